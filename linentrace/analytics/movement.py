@@ -46,14 +46,12 @@ def location_history(sightings: DataFrame) -> DataFrame:
     departs = F.col("departs")
     stay_no = F.col("stays_before") + (arrives & ~departs).cast("int")
     arrival = F.when(arrives & ~departs, F.struct("listing_id", "flow", "received_at"))
-    stays = (
-        numbered.withColumn("departs", F.explode(roles))
-        .groupBy("rfid_id", stay_no.alias("stay_no"))
-        .agg(
-            F.max(arrival).alias("arrival"),
-            F.max(F.when(departs, F.col("received_at"))).alias("valid_to"),
-            F.count_if(~departs).alias("n_sightings"),
-        )
+    stays = per_key(
+        numbered.withColumn("departs", F.explode(roles)).withColumn("stay_no", stay_no),
+        ["rfid_id", "stay_no"],
+        F.max(arrival).alias("arrival"),
+        F.max(F.when(departs, F.col("received_at"))).alias("valid_to"),
+        F.count_if(~departs).alias("n_sightings"),
     )
     return stays.select(
         "rfid_id",
@@ -116,12 +114,9 @@ def _nights(sightings: DataFrame, last_day: date) -> DataFrame:
 
     The window holds at most one row per calendar day, however often the tag was seen.
     """
-    day = F.col("received_at").cast("date")
-    day_ends = (
-        sightings.where(day <= F.lit(last_day))
-        .groupBy("rfid_id", day.alias("day"))
-        .agg(F.max_by("listing_id", F.struct(*BY_EVENT_TIME)).alias("listing_id"))
-    )
+    dated = sightings.withColumn("day", F.col("received_at").cast("date")).where(F.col("day") <= F.lit(last_day))
+    last_place = F.max_by("listing_id", F.struct(*BY_EVENT_TIME)).alias("listing_id")
+    day_ends = per_key(dated, ["rfid_id", "day"], last_place)
     by_day = Window.partitionBy("rfid_id").orderBy("day")
     return day_ends.withColumns({f"next_{name}": F.lead(name).over(by_day) for name in ("day", "listing_id")})
 

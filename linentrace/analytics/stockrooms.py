@@ -4,13 +4,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linentrace.domain import DEFECTIVE, INBOUND, REGULAR_ISSUE, SKU_IDS, TRANSFER_OUT
-from linentrace.functions.text import non_empty
+from linentrace.functions.text import PLAIN_INTEGER, non_empty, parse_integer
 from linentrace.operators.stock import (
     match_stock_rows,
     movement_outcome,
     normalize_entry_dates,
     open_movements,
-    quantity_cells,
+    unpivot_skus,
     unpivot_stock_entries,
 )
 
@@ -24,12 +24,13 @@ _CARD_COLUMNS = {
 
 def audit_quantities(entries: DataFrame) -> DataFrame:
     """The filled quantity cells that are not plain integers, and whether they are read or count as zero."""
-    unusual = non_empty("cell") & ~F.col("cell").eqNullSafe(F.col("qty").cast("string"))
-    verdict = F.when(F.col("qty").isNull(), "zeroed").otherwise("normalized")
+    cell = F.col("cell")
+    qty = parse_integer(cell)
+    verdict = F.when(qty.isNull(), "zeroed").otherwise("normalized")
     return (
-        quantity_cells(entries)
-        .where(unusual)
-        .select("row_no", "sku_name", "cell", F.coalesce("qty", F.lit(0)).alias("qty"), verdict.alias("verdict"))
+        unpivot_skus(entries, "cell")
+        .where(non_empty(cell) & ~cell.rlike(PLAIN_INTEGER) & ~cell.eqNullSafe(qty.cast("string")))
+        .select("row_no", "sku_name", "cell", F.coalesce(qty, F.lit(0)).alias("qty"), verdict.alias("verdict"))
     )
 
 

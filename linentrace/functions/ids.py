@@ -1,19 +1,18 @@
-"""Identifiers derived from the data, so that a retried task or a rerun gives a row the same id."""
+"""Identifiers spelled from arrival numbers.
+
+A retried task or a rerun therefore gives a row the same id, no two rows can collide, and the ids sort in
+order of arrival.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def stable_id(namespace: str, *key: Column | str) -> Column:
-    """A 128-bit id in lower-case hex for each value of the non-null ``key`` within ``namespace``."""
-    return F.substring(F.sha2(F.concat_ws(":", F.lit(namespace), *key), 256), 1, 32)
-
-
 def submission_id(flow: str, seq: Column | str) -> Column:
     """The ``log_id`` of a submission that came without one."""
-    return F.concat(F.lit("log_"), stable_id(flow, seq))
+    return F.format_string(f"log_{flow}%016x", seq)
 
 
 def read_id(request_id: Column | str, record_pos: Column | str) -> Column:
     """The id of one tag record of a reader message."""
-    return stable_id("read", request_id, record_pos)
+    return F.concat_ws("-", F.lit("R"), F.lpad(F.hex(request_id), 16, "0"), F.lpad(F.hex(record_pos), 8, "0"))

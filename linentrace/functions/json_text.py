@@ -1,30 +1,47 @@
 """Strict decoding of JSON request bodies."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def parse_json_object(body: Column | str, fields: str) -> Column:
-    """``body`` as a struct of the declared ``fields``, or null unless it is one complete JSON object.
+def _using(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, computing ``value`` once however often ``use`` mentions it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def parse_json_object(body: Column | str, fields: str, convert: Callable[[Column], Column]) -> Column:
+    """``convert`` applied to the declared ``fields`` of ``body``; null unless that is one whole JSON object.
 
     ``from_json`` stops after the first value and would overlook trailing text. The body is therefore
     parsed as the first element of an array, and counts only if the closing element follows directly.
     """
-    closed = F.concat(F.lit("["), body, F.lit(',{"_closing":true}]'))
-    parsed = F.from_json(closed, f"array<struct<{fields}, _closing: boolean>>", _STRICT)
 
     def only_object(values: Column) -> Column:
-        return F.when((F.size(values) == 2) & F.get(values, 1)["_closing"], F.get(values, 0))
+        first, second = F.get(values, 0), F.get(values, 1)
+        return F.when((F.size(values) == 2) & first.isNotNull() & second["_closing"], convert(first))
 
-    return F.transform(F.array(parsed), only_object)[0]
+    closed = F.concat(F.lit("["), body, F.lit(',{"_closing":true}]'))
+    return _using(F.from_json(closed, f"array<struct<{fields}, _closing: boolean>>", _STRICT), only_object)
 
 
 def required_text(value: Column) -> Column:
     """A variant as text if it is a non-empty string or a non-zero number, else null."""
-    kind = F.schema_of_variant(value)
-    text = value.try_cast("string")
-    is_text = (kind == "STRING") & (text != "")
-    is_number = kind.rlike(r"\A(BIGINT|DECIMAL|DOUBLE)") & (value.try_cast("double") != 0)
-    return F.when(is_text | is_number, text)
+
+    def if_usable(text: Column) -> Column:
+        may_be_other = text.rlike(r"\A([\[{]|(true|false|-?0(\.0)?)\z)")
+        return F.when((text != "") & (~may_be_other | (F.schema_of_variant(value) == "STRING")), text)
+
+    return _using(value.try_cast("string"), if_usable)
+
+
+def required_objects(value: Column, fields: str) -> Column:
+    """A variant as an array of structs of ``fields`` if it is a non-empty array of objects, else null."""
+
+    def if_usable(objects: Column) -> Column:
+        return F.when((F.size(objects) > 0) & F.forall(objects, F.isnotnull), objects)
+
+    return _using(value.try_cast(f"array<struct<{fields}>>"), if_usable)

@@ -1,4 +1,4 @@
-"""Reading hand-typed text: tag lists, quantities, flags and markers."""
+"""Reading hand-typed text: tag lists, quantities and flags."""
 
 from functools import reduce
 from operator import and_
@@ -7,19 +7,11 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode white space, as the body of a regular-expression class. ``trim`` and ``\s`` both miss the
-# ideographic space that Japanese keyboards produce.
-WHITE_SPACE = (
-    r"\x{09}-\x{0D}\x{1C}-\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
-)
+# All Unicode white space. ``trim`` and ``\s`` both miss the ideographic space of Japanese keyboards.
+WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(ord("\N{IDEOGRAPHIC SPACE}") + 1))))
 
-_TAG_EDGE = f"[^,{WHITE_SPACE}]"
-_DIGITS = "[0-9０-９]++"
-
-
-def _padded(pattern: str) -> str:
-    """A pattern for a whole text that is ``pattern`` with any white space around it."""
-    return rf"\A[{WHITE_SPACE}]*+{pattern}[{WHITE_SPACE}]*+\z"
+PLAIN_INTEGER = r"\A(0|-?[1-9][0-9]{0,17})\z"
+_TYPED_INTEGER = r"\A[+-]?[0-9０-９]++(?:_[0-9０-９]++)*+\z"
 
 
 def non_empty(*columns: Column | str) -> Column:
@@ -38,6 +30,11 @@ def fill_default(column: Column | str, default: str) -> Column:
     return F.coalesce(empty_to_null(column), F.lit(default))
 
 
+def strip(column: Column | str) -> Column:
+    """The text without white space at its ends."""
+    return F.btrim(column, F.lit(WHITE_SPACE))
+
+
 def ascii_upper(column: Column | str) -> Column:
     """The text with its ASCII letters in upper case and every other character untouched."""
     return F.translate(column, ascii_lowercase, ascii_uppercase)
@@ -48,35 +45,31 @@ def split_tag_list(column: Column | str) -> Column:
 
     Order, case and repeats are kept, and only the ASCII comma separates.
     """
-    tag = f"{_TAG_EDGE}(?:[^,]*{_TAG_EDGE})?"
-    return F.regexp_extract_all(F.coalesce(column, F.lit("")), F.lit(tag), 0)
+    return F.array_remove(F.transform(F.split(F.coalesce(column, F.lit("")), ","), strip), "")
 
 
 def has_tags(column: Column | str) -> Column:
     """Whether ``split_tag_list`` would find a tag, without splitting the list."""
-    return F.coalesce(column, F.lit("")).rlike(_TAG_EDGE)
+    return F.coalesce(column, F.lit("")).rlike(f"[^,{WHITE_SPACE}]")
 
 
-def parse_integer(column: Column | str) -> Column:
+def parse_integer(cell: Column) -> Column:
     """A typed quantity as ``bigint``, or null if it is no integer within 64 bits.
 
     Padding, a sign, full-width digits and single underscores between digits are accepted;
-    ``3.0``, ``1,000`` and ``1e2`` are not.
+    ``3.0``, ``1,000`` and ``1e2`` are not. Plain numbers, nearly all there are, take a shortcut.
     """
-    number = F.regexp_extract(column, _padded(f"([+-]?{_DIGITS}(?:_{_DIGITS})*+)"), 1)
-    return F.translate(number, "０１２３４５６７８９_", "0123456789").try_cast("bigint")
+    rewritten = F.translate(strip(cell), "０１２３４５６７８９_", "0123456789")
+    return F.when(cell.rlike(PLAIN_INTEGER), cell.cast("bigint")).when(
+        strip(cell).rlike(_TYPED_INTEGER), rewritten.try_cast("bigint")
+    )
 
 
 def is_flag(column: Column | str, value: bool) -> Column:
     """Whether a worksheet flag spells ``value``, in any case and with any padding. Never null."""
-    return F.coalesce(column, F.lit("")).rlike(_padded(f"(?i:{value})"))
+    return F.coalesce(column, F.lit("")).rlike(rf"\A[{WHITE_SPACE}]*+(?i:{value})[{WHITE_SPACE}]*+\z")
 
 
 def parse_text_flag(column: Column | str) -> Column:
     """A worksheet flag as a boolean; blanks and any other text give null."""
     return F.when(is_flag(column, True), True).when(is_flag(column, False), False)
-
-
-def is_marked(column: Column | str, mark: str) -> Column:
-    """Whether the cell holds exactly ``mark``, apart from padding. Never null."""
-    return F.coalesce(column, F.lit("")).rlike(_padded(rf"\Q{mark}\E"))

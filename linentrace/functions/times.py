@@ -62,7 +62,7 @@ def format_read_time(times: Column, separator: str = " ") -> Column:
     """A wall-clock time as ``yyyy-MM-dd HH:mm:ss.SSSSSS``; the separator ``T`` gives ISO 8601."""
     text = times.cast("string")
     with_fraction = F.concat(text, F.substring(F.lit(".000000"), F.length(text) - 18, 7))
-    return with_fraction if separator == " " else F.translate(with_fraction, " ", separator)
+    return with_fraction if separator == " " else F.replace(with_fraction, F.lit(" "), F.lit(separator))
 
 
 def parse_read_time(text: Column) -> Column:

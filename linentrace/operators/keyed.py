@@ -1,8 +1,9 @@
 """Reducing a table to one row per key, and joining such a table to one whose keys may be hot.
 
-Reductions are aggregates, so a hot key is combined before the shuffle. They group by a struct of the
-keys on purpose: a later join then gets a shuffle of its own on both sides, which is the only shape in
-which adaptive execution splits the other side's hot partition.
+Reductions are aggregates, so a hot key is combined before the shuffle. They group by a hash of the keys
+and then by the keys, for two reasons. Tags share a long prefix, which makes sorting by them slow, and the
+hash settles nearly every comparison. And a later join gets a shuffle of its own on both sides, which is
+the only shape in which adaptive execution splits the other side's hot partition.
 """
 
 from collections.abc import Mapping, Sequence
@@ -10,16 +11,23 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The most key hashes, of 8 bytes each, that ``narrow_to`` broadcasts.
+MAX_BROADCAST_KEYS = 2_000_000
+
+
+def key_hash(keys: Sequence[str]) -> Column:
+    """A 64-bit hash of ``keys``, named ``_hash``."""
+    return F.xxhash64(*keys).alias("_hash")
+
 
 def distinct_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each combination of ``keys`` once."""
-    return rows.select(F.struct(*keys).alias("_key")).distinct().select("_key.*")
+    return rows.select(key_hash(keys), *keys).distinct().drop("_hash")
 
 
 def per_key(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """``keys`` and their ``aggregates``."""
-    grouped = rows.groupBy(F.struct(*keys).alias("_key")).agg(*aggregates)
-    return grouped.select("_key.*", *grouped.columns[1:])
+    return rows.groupBy(key_hash(keys), *keys).agg(*aggregates).drop("_hash")
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -37,10 +45,23 @@ def last_per_key(
     """
     rest = F.struct(*[name for name in rows.columns if name not in keys and name not in totals])
     aggregates = [total.alias(name) for name, total in totals.items()]
-    last = rows.groupBy(*keys).agg(F.max_by(rest, F.struct(*order)).alias("_row"), *aggregates)
+    last = per_key(rows, keys, F.max_by(rest, F.struct(*order)).alias("_row"), *aggregates)
     return last.select(*keys, "_row.*", *totals)
 
 
+def narrow_to(
+    history: DataFrame, batch: DataFrame, keys: Sequence[str], max_keys: int = MAX_BROADCAST_KEYS
+) -> DataFrame:
+    """``history`` without most rows that ``batch`` cannot match on ``keys``, dropped before any shuffle.
+
+    A batch of more than ``max_keys`` rows is too large to broadcast, and gets all of ``history``.
+    """
+    if batch.count() > max_keys:
+        return history
+    wanted = F.broadcast(batch.select(key_hash(keys)).distinct())
+    return history.select("*", key_hash(keys)).join(wanted, "_hash", "left_semi").drop("_hash")
+
+
 def keep_matched(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose ``keys`` occur in ``others``. A null key matches nothing."""
     return rows.join(distinct_keys(others, keys), list(keys), "left_semi").select(rows.columns)

@@ -1,10 +1,12 @@
 """Decoding the calls to the service: reader messages, and requests that name a reader or a submission."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linentrace.functions.ids import read_id
-from linentrace.functions.json_text import parse_json_object, required_text
+from linentrace.functions.json_text import parse_json_object, required_objects, required_text
 from linentrace.functions.times import to_wall_clock
 from linentrace.operators.skips import first_broken
 
@@ -17,20 +19,19 @@ HANDHELD_SYNC = "handheld_sync"
 
 # The message of a gate reader. Readers send numbers quoted or bare, hence the variants.
 _MESSAGE_FIELDS = "commandCode: variant, hardwareKey: variant, tagRecNums: variant, tagRecords: variant"
-_TAG_RECORDS = "array<struct<Epc: string, antNo: string, Len: string>>"
-
+_RECORD_FIELDS = "Epc: string, antNo: string, Len: string"
 
-def _decode(requests: DataFrame, route: str, fields: str) -> DataFrame:
-    """The calls on ``route`` with their decoded ``payload``, which is null if the body is malformed."""
-    # Behind a generator the body is parsed once, instead of again in every filter on the payload.
-    payload = F.explode(F.array(parse_json_object("body", fields))).alias("payload")
-    return requests.where(F.col("route") == route).select("*", payload)
 
+def _decode(requests: DataFrame, route: str, payload: Column, required: Mapping[str, str]) -> DataFrame:
+    """The calls on ``route`` with the fields of their ``payload`` and, if they are refused, a ``reason``.
 
-def _refusal(required: dict[str, str]) -> Column:
-    """Why a call is refused, given the column into which each required key was decoded; or null."""
-    missing = {f"missing {key}": F.col(column).isNull() for key, column in required.items()}
-    return first_broken({"malformed": F.col("payload").isNull(), **missing})
+    ``required`` gives, for each JSON key that a call must have, the field into which it is decoded.
+    """
+    # Behind a generator the body is parsed once, instead of again in every filter on the payload.
+    calls = requests.where(F.col("route") == route).withColumn("payload", F.explode(F.array(payload)))
+    missing = {f"missing {key}": F.col(f"payload.{field}").isNull() for key, field in required.items()}
+    reason = first_broken({"malformed": F.col("payload").isNull(), **missing})
+    return calls.select(*requests.columns, "payload.*", reason.alias("reason"))
 
 
 def parse_reader_payloads(requests: DataFrame) -> DataFrame:
@@ -38,19 +39,18 @@ def parse_reader_payloads(requests: DataFrame) -> DataFrame:
 
     The announced number of records and the records' own fields are not checked.
     """
-    records = F.col("payload.tagRecords").try_cast(_TAG_RECORDS)
-    all_objects = (F.size(records) > 0) & F.forall(records, lambda record: record.isNotNull())
-    messages = _decode(requests, GATE_READS, _MESSAGE_FIELDS).withColumns(
-        {
-            "read_timestamp": to_wall_clock("requested_at"),
-            "command_code": required_text(F.col("payload.commandCode")),
-            "hardware_key": required_text(F.col("payload.hardwareKey")),
-            "tag_rec_nums": F.col("payload.tagRecNums").try_cast("string"),
-            "records": F.when(all_objects, records),
-        }
-    )
+
+    def fields_of(message: Column) -> Column:
+        return F.struct(
+            required_text(message["commandCode"]).alias("command_code"),
+            required_text(message["hardwareKey"]).alias("hardware_key"),
+            message["tagRecNums"].try_cast("string").alias("tag_rec_nums"),
+            required_objects(message["tagRecords"], _RECORD_FIELDS).alias("records"),
+        )
+
     required = {"commandCode": "command_code", "hardwareKey": "hardware_key", "tagRecords": "records"}
-    return messages.withColumn("reason", _refusal(required)).drop("payload")
+    messages = _decode(requests, GATE_READS, parse_json_object("body", _MESSAGE_FIELDS, fields_of), required)
+    return messages.withColumn("read_timestamp", to_wall_clock("requested_at"))
 
 
 def explode_tag_records(messages: DataFrame) -> DataFrame:
@@ -83,8 +83,10 @@ def answer_messages(messages: DataFrame) -> DataFrame:
 
 
 def _single_key_requests(requests: DataFrame, route: str, key: str, column: str) -> DataFrame:
-    calls = _decode(requests, route, f"{key}: variant").withColumn(column, required_text(F.col("payload")[key]))
-    return calls.withColumn("reason", _refusal({key: column})).drop("payload")
+    payload = parse_json_object(
+        "body", f"{key}: variant", lambda call: F.struct(required_text(call[key]).alias(column))
+    )
+    return _decode(requests, route, payload, {key: column})
 
 
 def reader_requests(requests: DataFrame, route: str) -> DataFrame:

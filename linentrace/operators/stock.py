@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from linentrace.domain import DONE_MARK, INBOUND, OUTBOUND, SKU_IDS
 from linentrace.functions.flows import look_up
-from linentrace.functions.text import fill_default, is_marked, parse_integer
+from linentrace.functions.text import fill_default, parse_integer, strip
 from linentrace.functions.times import parse_entry_date, parse_iso_date
 from linentrace.operators.keyed import first_per_key, per_key, update_matched
 from linentrace.operators.skips import first_broken
@@ -31,12 +31,16 @@ def quantity_columns(entries: DataFrame, required: Sequence[str] = ()) -> list[s
     return names[names.index("category") + 1 : names.index("done")]
 
 
-def quantity_cells(entries: DataFrame) -> DataFrame:
-    """One row per entry and SKU column: its ``sku_name``, the ``cell`` and, if an integer, its ``qty``."""
+def unpivot_skus(entries: DataFrame, value_name: str) -> DataFrame:
+    """One row per entry and SKU column, with the column's name as ``sku_name``."""
     skus = quantity_columns(entries)
-    others = [name for name in entries.columns if name not in skus]
-    cells = entries.unpivot(others, [f"`{sku}`" for sku in skus], "sku_name", "cell")
-    return cells.withColumn("qty", parse_integer("cell"))
+    others = [_column(name) for name in entries.columns if name not in skus]
+    return entries.unpivot(others, [_column(sku) for sku in skus], "sku_name", value_name)
+
+
+def _column(header: str) -> Column:
+    """The column under a hand-typed header, which may hold dots or backticks."""
+    return F.col("`" + header.replace("`", "``") + "`")
 
 
 def has_known_category() -> Column:
@@ -46,12 +50,14 @@ def has_known_category() -> Column:
 
 def unpivot_stock_entries(entries: DataFrame) -> DataFrame:
     """The long form: one row per non-zero integer cell of the entries of a known category, unsigned."""
-    return quantity_cells(entries.where(has_known_category())).where(F.col("qty") != 0).drop("cell", "done")
+    numbers = {sku: parse_integer(_column(sku)) for sku in quantity_columns(entries)}
+    known = entries.where(has_known_category()).withColumns(numbers)
+    return unpivot_skus(known, "qty").where(F.col("qty") != 0).drop("done")
 
 
 def is_open() -> Column:
     """Whether an entry is yet to be applied. One of an unknown category waits until that is corrected."""
-    return has_known_category() & ~is_marked("done", DONE_MARK)
+    return has_known_category() & ~strip("done").eqNullSafe(DONE_MARK)
 
 
 def filter_open_entries(entries: DataFrame) -> DataFrame:
@@ -125,7 +131,7 @@ def to_stock_table(sheet: DataFrame) -> DataFrame:
         "row_no",
         F.col("warehouse_id").alias("listing_id"),
         "sku_id",
-        parse_integer("quantity").alias("current_quantity"),
+        parse_integer(F.col("quantity")).alias("current_quantity"),
         parse_iso_date(F.col("updated_on")).alias("recorded_at"),
     )
 

@@ -12,13 +12,15 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from linentrace.operators.keyed import key_hash
 from linentrace.sources.files import materialize
 
 # A session may set this to the number of rows up to which a table is not worth slicing.
 UNSLICED_ROWS_SETTING = "spark.linentrace.timeline.unslicedRows"
-_UNSLICED_ROWS = 50_000
+_UNSLICED_ROWS = 250_000
 _SLICES_PER_PARTITION = 8
 _MAX_CUTS = 100_000
+_MAX_BIGINT = 2**63 - 1
 
 
 @dataclass(frozen=True)
@@ -63,7 +65,7 @@ class Timeline:
 
     def to_frame(self) -> DataFrame:
         """The rows with the columns added so far."""
-        return self.rows.drop("_whole", "_is_cut", "_slice")
+        return self.rows.drop("_whole", "_hash", "_is_cut", "_slice")
 
     def _nearest(self, name: str, value: Column, ahead: bool) -> "Timeline":
         def nearest(values: Column | str) -> Column:
@@ -79,8 +81,9 @@ class Timeline:
         return replace(self, rows=rows.withColumn(name, F.coalesce(found, "_carried")).drop("_carried"))
 
     def _within_slice(self, ahead: bool) -> Window:
-        # Partitioning by ``_is_cut`` too lets a later summary's filter pass this window and reach the scan.
-        return _rows_passed([*self.keys, "_is_cut", "_slice"] if self.sliced else self.keys, self.order, ahead)
+        # The hash speeds up the sort, and ``_is_cut`` lets a later summary's filter pass this window.
+        partition = ["_hash", *self.keys, "_is_cut", "_slice"] if self.sliced else self.keys
+        return _rows_passed(partition, self.order, ahead)
 
     def _with_carried(self, per_slice: Column, fold: Callable[[str], Column], ahead: bool) -> DataFrame:
         """The rows with ``_carried``: the ``fold`` of ``per_slice`` over the slices already passed."""
@@ -125,13 +128,26 @@ def _slice(
         further = F.col("_slice") + (1 << bit)
         passed = F.get("_cuts", further - 1) <= position
         sliced = sliced.withColumn("_slice", F.when(passed, further).otherwise(F.col("_slice")))
-    return sliced.drop("_cuts")
+    # The generator keeps the optimizer from expanding the search, whose size would triple with each step.
+    found = sliced.withColumn("_slice", F.explode(F.array("_slice"))).drop("_cuts")
+    return found.select("*", key_hash([*keys, "_slice"]))
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], name: str, after: Column) -> DataFrame:
-    """Set the column ``name`` to consecutive numbers in ``order``, beginning just above ``after``."""
-    counted = Timeline.of(rows, [], order).total_before("_earlier", F.lit(1)).to_frame()
-    return counted.withColumn(name, after + 1 + F.col("_earlier")).drop("_earlier")
+def number_rows(rows: DataFrame, name: str, after: int, parent: str, position: str | None = None) -> DataFrame:
+    """Set the column ``name`` to numbers above ``after`` that rise with ``parent`` and then ``position``.
+
+    The two are integers that tell the rows apart, and positions start at 0. Each parent is given a range
+    of numbers, which leaves gaps but needs no shuffle. Where that would use up over a thousandth of the
+    numbers left, the rows are numbered consecutively instead.
+    """
+    rows = rows.withColumn("_position", F.col(position) if position else F.lit(0))
+    bounds = rows.agg(F.min(parent), F.max(parent), F.max("_position") + 1).first()
+    first, last, width = (bound or 0 for bound in bounds)
+    if (last - first + 1) * width <= (_MAX_BIGINT - after) // 1000:
+        placed = rows.withColumn("_offset", (F.col(parent).cast("bigint") - first) * width + F.col("_position"))
+    else:
+        placed = Timeline.of(rows, [], [parent, "_position"]).total_before("_offset", F.lit(1)).to_frame()
+    return placed.withColumn(name, F.col("_offset") + (after + 1)).drop("_position", "_offset")
 
 
 def as_of_join(

@@ -19,8 +19,8 @@ from linentrace.operators.items import (
 )
 from linentrace.operators.keyed import flag_matched
 from linentrace.operators.ledger import pending_logs, record_applied, replay_skips, split_valid_logs
-from linentrace.plans.steps import StepReport, append_skips
-from linentrace.sources.store import Store
+from linentrace.plans.steps import StepReport, append_skips, relevant_history
+from linentrace.sources.store import Step, Store
 from linentrace.sources.tables import LEDGER, SKIP_LOG, TAG_ITEMS, TAG_LOG, Table
 
 ITEM_CHANGES = Table(
@@ -51,11 +51,12 @@ def update_inventory(store: Store, now: datetime, flow: str, strict: bool = Fals
     """Apply the pending log rows of ``flow``: each tag's latest valid row overwrites its item.
 
     Every valid row is ledgered, also one that lost or names an unknown tag; invalid rows go to the skip
-    log. A ``strict`` update refuses to choose between several rows for one item.
+    log. A ``strict`` update refuses to choose between several rows for one item. Only the part of the
+    log that was added since the flow's last update is read.
     """
     with store.step(f"{flow}_update") as step:
         items = step.read(TAG_ITEMS)
-        pending = step.cache(pending_logs(step.read(TAG_LOG), step.read(LEDGER), [flow]))
+        pending = _pending(step, step.take_new(TAG_LOG, step.name), [flow])
         summary = summarize_update(pending, items, [flow]).first()
         valid, invalid = split_valid_logs(pending)
         if strict and (conflict := find_merge_conflicts(items, valid).first()):
@@ -78,8 +79,8 @@ def update_if_newer(store: Store, now: datetime, flows: Sequence[str] = FLOWS) -
     """
     with store.step("update_if_newer") as step:
         items = step.read(TAG_ITEMS)
-        timed = step.read(TAG_LOG).where("received_at IS NOT NULL")
-        valid, invalid = split_valid_logs(step.cache(pending_logs(timed, step.read(LEDGER), flows)))
+        timed = step.take_new(TAG_LOG, step.name).where("received_at IS NOT NULL")
+        valid, invalid = split_valid_logs(_pending(step, timed, flows))
         report = StepReport.of(step.name, valid.count(), invalid.count())
         if report.n_done:
             updates = step.cache(newest_updates(valid))
@@ -123,3 +124,7 @@ def backfill(store: Store, now: datetime) -> StepReport:
         if report.n_done or not step.holds(BACKFILL_DAYS):
             step.replace(BACKFILL_DAYS, daily_cycle_totals(backlog, applied, items))
     return report
+
+
+def _pending(step: Step, log: DataFrame, flows: Sequence[str]) -> DataFrame:
+    return step.cache(pending_logs(log, relevant_history(step, step.read(LEDGER), log, ["log_id"]), flows))

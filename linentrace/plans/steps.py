@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linentrace.operators.keyed import narrow_to
 from linentrace.operators.skips import new_skips
 from linentrace.operators.timeline import number_rows
 from linentrace.sources.store import Step
@@ -36,14 +37,26 @@ class StepReport:
         return cls(step, SKIPPED, 0, 0, reason="no unprocessed rows")
 
 
+def relevant_history(step: Step, history: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The part of an ever-growing table against which ``batch`` has to be tested on ``keys``.
+
+    A step's first run works off the whole backlog and needs all of it. Later runs bring few rows, and
+    then the rest of the history is never shuffled.
+    """
+    return narrow_to(history, batch, keys) if step.name in step.base.marks else history
+
+
 def as_arrivals(step: Step, table: Table, rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """``rows`` numbered in ``order`` to follow those of ``table``, whose first column is the arrival number.
+    """``rows`` numbered to follow those of ``table``, whose first column is the arrival number.
 
-    New rows thus win ties against all older ones, and among themselves in ``order``.
+    New rows thus win ties against all older ones, and among themselves in ``order``: the arrival number of
+    what they came from and, if that gave several rows, their position in it.
     """
     arrival = table.columns[0]
-    last = step.read(table).agg(F.coalesce(F.max(arrival), F.lit(0))).scalar()
-    return number_rows(rows, order, arrival, last)
+    highest = f"{table.name}.highest_{arrival}"
+    newest = step.take_new(table, f"{highest}_as_of").agg(F.max(arrival)).first()[0]
+    step.marks[highest] = max(step.marks.get(highest, 0), newest or 0)
+    return number_rows(rows, arrival, step.marks[highest], *order)
 
 
 def append_in_order(step: Step, table: Table, rows: DataFrame, order: Sequence[str]) -> None:
@@ -53,7 +66,8 @@ def append_in_order(step: Step, table: Table, rows: DataFrame, order: Sequence[s
 
 def append_skips(step: Step, rejected: DataFrame, now: datetime) -> None:
     """Record the ``rejected`` rows that the skip log does not hold yet."""
-    step.append_if_any(SKIP_LOG, new_skips(rejected, step.read(SKIP_LOG), now))
+    logged = relevant_history(step, step.read(SKIP_LOG), rejected, ["log_id"])
+    step.append_if_any(SKIP_LOG, new_skips(rejected, logged, now))
 
 
 def quarantine_requests(step: Step, refused: DataFrame) -> None:

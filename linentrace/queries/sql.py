@@ -49,7 +49,7 @@ _LOG_COLUMNS = "seq, flow, log_id, rfid_id, warehouse_name, listing_id, source,
 
 HANDHELD_TOKENS = f"""(
     SELECT seq, 'handheld' AS flow, coalesce(log_id, '') = '' AS id_generated,
-        coalesce(nullif(log_id, ''), 'log_' || sha256('handheld:' || seq)[:32]) AS log_id,
+        coalesce(nullif(log_id, ''), printf('log_handheld%016x', seq)) AS log_id,
         CAST(generate_subscripts(tags, 1) - 1 AS INTEGER) AS tag_pos, unnest(tags) AS rfid_id,
         warehouse_name, listing_id, 'AppSheet' AS source, NULL::VARCHAR AS hardware_key,
         {RUN_CLOCK} AS received_at, submitted_at, false AS processed
@@ -57,7 +57,7 @@ HANDHELD_TOKENS = f"""(
 
 PICK_TOKENS = f"""(
     SELECT p.seq, 'picking' AS flow, cleaning_id, coalesce(log_id, '') = '' AS id_generated,
-        coalesce(nullif(log_id, ''), 'log_' || sha256('picking:' || p.seq)[:32]) AS log_id,
+        coalesce(nullif(log_id, ''), printf('log_picking%016x', p.seq)) AS log_id,
         CAST(generate_subscripts(tags, 1) - 1 AS INTEGER) AS tag_pos, unnest(tags) AS rfid_id,
         room_name_common_area_name AS warehouse_name, listing_id, 'AppSheet' AS source,
         NULL::VARCHAR AS hardware_key, {RUN_CLOCK} AS received_at, false AS processed
@@ -129,7 +129,7 @@ MESSAGES = f"""(
           FROM {calls("gate_reads", "commandCode", "hardwareKey")}))"""
 
 MESSAGE_READS = f"""(
-    SELECT request_id, record_pos, sha256('read:' || request_id || ':' || record_pos)[:32] AS read_id,
+    SELECT request_id, record_pos, printf('R-%016X-%08X', request_id, record_pos) AS read_id,
         read_timestamp, hardwareKey AS hardware_key, commandCode AS command_code,
         doc ->> '$.tagRecNums' AS tag_rec_nums, record ->> '$.Epc' AS epc, record ->> '$.antNo' AS ant_no,
         record ->> '$.Len' AS epc_len, false AS processed

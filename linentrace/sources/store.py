@@ -29,12 +29,12 @@ class ConcurrentStepError(RuntimeError):
 
 @dataclass(frozen=True)
 class Receipt:
-    """The state after a step: the folders of each changed table and the last batch of each stream."""
+    """The state after a step: the folders of each changed table, and how far each job has got."""
 
     number: int = 0
     step: str | None = None
     folders: dict[str, list[str]] = field(default_factory=dict)
-    batches: dict[str, int] = field(default_factory=dict)
+    marks: dict[str, int | str] = field(default_factory=dict)
 
     def folders_of(self, table: Table) -> list[str]:
         """The folders that together hold ``table``."""
@@ -42,7 +42,7 @@ class Receipt:
 
 
 class Store:
-    """The tables of ``data_dir``, which are only read, with the changes kept in ``state_dir``."""
+    """The opening tables in ``data_dir``, which are only read, with all changes kept in ``state_dir``."""
 
     def __init__(self, spark: SparkSession, data_dir: str, state_dir: str):
         self.spark = spark
@@ -90,22 +90,19 @@ class Store:
         return Receipt(**json.loads(files.read_text(self.spark, self._receipt_path(number))))
 
     @contextmanager
-    def step(self, name: str, batch_id: int | None = None) -> Iterator["Step"]:
-        """Collect changes to tables and publish them together when the block ends without an error.
-
-        A stream passes its ``batch_id``, which the receipt keeps under ``name``.
-        """
+    def step(self, name: str) -> Iterator["Step"]:
+        """Collect changes to tables and publish them together when the block ends without an error."""
         with ExitStack() as cleanup:
             step = Step(self, name, self.latest_receipt(), cleanup)
             yield step
-            if step.changes:
-                self._publish(step, batch_id)
+            if step.changes or step.marks != step.base.marks:
+                self._publish(step)
 
     def write(self, table: Table, rows: DataFrame, path: str) -> None:
         """Write one output of a step."""
         table.write(rows, path)
 
-    def _publish(self, step: "Step", batch_id: int | None) -> None:
+    def _publish(self, step: "Step") -> None:
         number = step.base.number + 1
         attempt = f"{number:010d}-{step.name}-{uuid4().hex[:8]}"
 
@@ -117,11 +114,10 @@ class Store:
 
         # The outputs do not depend on one another, so their jobs share the cluster.
         in_this_session = inheritable_thread_target(self.spark)
-        with ThreadPoolExecutor(len(step.changes)) as pool:
+        with ThreadPoolExecutor() as pool:
             saves = {table.name: pool.submit(in_this_session(save), table) for table in step.changes}
         folders = step.base.folders | {table: saved.result() for table, saved in saves.items()}
-        batches = step.base.batches | ({} if batch_id is None else {step.name: batch_id})
-        receipt = json.dumps(asdict(Receipt(number, step.name, folders, batches)), indent=1)
+        receipt = json.dumps(asdict(Receipt(number, step.name, folders, step.marks)), indent=1)
         try:
             files.publish_text(self.spark, self._receipt_path(number), receipt)
         except FileExistsError as taken:
@@ -132,12 +128,16 @@ class Store:
 
 
 class Step:
-    """One all-or-nothing change. It reads the tables as they were when it began."""
+    """One all-or-nothing change. It reads the tables as they were when it began.
+
+    Its ``marks`` start as those of the last receipt and are published together with its tables.
+    """
 
     def __init__(self, store: Store, name: str, base: Receipt, cleanup: ExitStack):
         self.store = store
         self.name = name
         self.base = base
+        self.marks = dict(base.marks)
         self.changes: dict[Table, tuple[DataFrame, bool]] = {}
         self._cleanup = cleanup
 
@@ -145,6 +145,16 @@ class Step:
         """``table`` before this step."""
         return self.store.read(table, self.base)
 
+    def take_new(self, table: Table, mark: str) -> DataFrame:
+        """The rows that ``table`` has gained since a published step last took them under ``mark``.
+
+        The first time, and after the table was replaced, these are all of its rows.
+        """
+        folders = self.base.folders_of(table)
+        taken, self.marks[mark] = self.base.marks.get(mark), folders[-1]
+        new = folders[folders.index(taken) + 1 :] if taken in folders else folders
+        return self.store.read(table, Receipt(folders={table.name: new}))
+
     def holds(self, table: Table) -> bool:
         """Whether ``table`` was given or has been written."""
         return any(files.exists(self.store.spark, path) for path in self.store.paths(table, self.base))
@@ -154,6 +164,11 @@ class Step:
         self._cleanup.callback(rows.unpersist)
         return rows.persist()
 
+    def measure(self, rows: DataFrame) -> DataFrame:
+        """``cache``, filled at once. The optimizer then knows whether the rows are few enough to broadcast."""
+        self.cache(rows).count()
+        return rows
+
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add ``rows`` to ``table``."""
         self._change(table, rows, appends=True)

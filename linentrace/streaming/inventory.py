@@ -32,7 +32,7 @@ from linentrace.operators.submissions import (
     review_picks,
     to_tag_log,
 )
-from linentrace.plans.steps import append_in_order, append_skips, as_arrivals
+from linentrace.plans.steps import append_in_order, append_skips, as_arrivals, relevant_history
 from linentrace.sources.store import Step, Store
 from linentrace.sources.tables import (
     CLEANING_TOURS,
@@ -63,7 +63,8 @@ def stream_handheld(store: Store, schedule: Schedule) -> StreamingQuery:
         usable, rejected = split_rejected(step.cache(review_handheld(batch)))
         tags = to_tag_log(usable.withColumnRenamed("seq", "submission_seq"), F.col("submitted_at"))
         log = as_arrivals(step, TAG_LOG, tags, ["submission_seq", "tag_pos"])
-        valid, invalid = split_valid_logs(step.cache(pending_logs(log, store.given(LEDGER), [HANDHELD])))
+        ledger = relevant_history(step, store.given(LEDGER), usable, ["log_id"])
+        valid, invalid = split_valid_logs(step.cache(pending_logs(log, ledger, [HANDHELD])))
         step.append(TAG_LOG, log)
         step.append(LEDGER, record_applied(valid, now))
         # The log's own numbers depend on the order of the batches; the submissions' do not.
@@ -80,7 +81,7 @@ def stream_picking(store: Store, schedule: Schedule) -> StreamingQuery:
 
     def apply_batch(step: Step, batch: DataFrame) -> None:
         now = schedule.clock()
-        tours = keep_matched(step.read(CLEANING_TOURS), batch, ["cleaning_id"])
+        tours = relevant_history(step, step.read(CLEANING_TOURS), batch, ["cleaning_id"])
         reviewed = step.cache(review_picks(batch, job_rooms(tours)))
         usable, rejected = split_rejected(reviewed)
         append_in_order(step, TAG_LOG, to_tag_log(usable, wall_clock(now)), ["seq", "tag_pos"])
@@ -96,7 +97,8 @@ def stream_inventory(store: Store, schedule: Schedule, flows: Sequence[str] = CY
 
     def apply_batch(step: Step, batch: DataFrame) -> None:
         now = schedule.clock()
-        valid, invalid = split_valid_logs(step.cache(pending_logs(batch, store.given(LEDGER), flows)))
+        ledger = relevant_history(step, store.given(LEDGER), batch, ["log_id"])
+        valid, invalid = split_valid_logs(step.cache(pending_logs(batch, ledger, flows)))
         step.append(LEDGER, record_applied(valid, now))
         _apply(step, LOG_WINNERS, valid, BY_EVENT_TIME)
         append_skips(step, invalid, now)

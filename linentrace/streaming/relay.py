@@ -20,6 +20,7 @@ from linentrace.operators.relay import (
     span_of_spans,
     usable_reads,
 )
+from linentrace.plans.steps import relevant_history
 from linentrace.sources.store import Step, Store
 from linentrace.sources.tables import GATE_STAGING, Table
 from linentrace.streaming.runner import Schedule, append_revision, follow, latest_revision, start_stream
@@ -62,7 +63,8 @@ def stream_visits(store: Store, schedule: Schedule, ttl: timedelta = RESEND_TTL)
 
     def apply_batch(step: Step, batch: DataFrame) -> None:
         cells = buffer_reads(batch, time_cell("read_timestamp", ttl).alias("cell")).drop("cell")
-        known = latest_revision(keep_matched(step.read(VISITS), batch, READER_AND_TAG), READER_AND_TAG)
+        visits = relevant_history(step, step.read(VISITS), batch, READER_AND_TAG)
+        known = latest_revision(keep_matched(visits, batch, READER_AND_TAG), READER_AND_TAG)
         append_revision(step, VISITS, merge_visits(known.unionByName(cells), ttl))
 
     reads = usable_reads(follow(store, GATE_STAGING, schedule)).select(*READER_AND_TAG, "read_timestamp")

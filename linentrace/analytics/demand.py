@@ -132,6 +132,7 @@ def _cluster(mixes: DataFrame, n_segments: int, restarts: int) -> DataFrame:
     if mixes.isEmpty():
         return mixes.withColumn("segment", F.lit(0))
     points = mixes.withColumn("features", array_to_vector("mix"))
-    kmeans = KMeans(k=n_segments, maxIter=100, tol=1e-6, initSteps=3, predictionCol="segment")
+    kmeans = KMeans(k=n_segments, maxIter=100, tol=1e-6, initSteps=n_segments - 1, solver="row")
     models = [kmeans.setSeed(seed).fit(points) for seed in range(restarts)]
-    return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")
+    best = min(models, key=lambda model: (model.summary.clusterSizes.count(0), model.summary.trainingCost))
+    return best.setPredictionCol("segment").transform(points).drop("features")

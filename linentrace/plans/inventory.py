@@ -71,8 +71,8 @@ def update_inventory(store: Store, now: datetime, flow: str, strict: bool = Fals
     )
 
 
-def update_if_newer(store: Store, now: datetime, flows: Sequence[str] = FLOWS) -> StepReport:
-    """Apply the pending rows of all ``flows`` by event time, so that a late row never undoes a newer state.
+def update_if_newer(store: Store, now: datetime) -> StepReport:
+    """Apply the pending rows of all flows by event time, so that a late row never undoes a newer state.
 
     Stale rows are ledgered like the others. Rows without a time cannot be ranked and stay pending.
     What changed is added to ``ITEM_CHANGES``.
@@ -80,7 +80,7 @@ def update_if_newer(store: Store, now: datetime, flows: Sequence[str] = FLOWS) -
     with store.step("update_if_newer") as step:
         items = step.read(TAG_ITEMS)
         timed = step.take_new(TAG_LOG, step.name).where("received_at IS NOT NULL")
-        valid, invalid = split_valid_logs(_pending(step, timed, flows))
+        valid, invalid = split_valid_logs(_pending(step, timed, FLOWS))
         report = StepReport.of(step.name, valid.count(), invalid.count())
         if report.n_done:
             updates = step.cache(newest_updates(valid))

@@ -1,12 +1,14 @@
 """Housekeeping for the ledger and the skip log."""
 
 from datetime import datetime, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linentrace.operators.ledger import fold_ledger, is_valid, pending_logs, split_valid_logs
+from linentrace.operators.ledger import fold_ledger, pending_logs, split_valid_logs
 from linentrace.operators.skips import RETENTION, expire_skips, new_skips
+from linentrace.plans.steps import StepReport
 from linentrace.sources.store import Store
 from linentrace.sources.tables import LEDGER, SKIP_LOG, TAG_LOG, Table
 
@@ -18,13 +20,22 @@ FOLDED_LEDGER = Table(
 )
 
 
-def log_invalid_rows(store: Store, now: datetime) -> DataFrame:
-    """Add the invalid pending rows of every flow to the skip log, once each, and return the new rows."""
+class LoggedSkips(NamedTuple):
+    """The rows that the skip log gained, each with the ``seq`` of its log row, and the step's report."""
+
+    skips: DataFrame
+    report: StepReport
+
+
+def log_invalid_rows(store: Store, now: datetime) -> LoggedSkips:
+    """Add the invalid pending rows of every flow to the skip log, once each. Without any, write nothing."""
     with store.step("skip_log_append") as step:
-        _, invalid = split_valid_logs(pending_logs(step.read(TAG_LOG).where(~is_valid()), step.read(LEDGER)))
-        skips = new_skips(invalid, step.read(SKIP_LOG), now)
-        step.append_if_any(SKIP_LOG, skips)
-    return skips
+        _, invalid = split_valid_logs(pending_logs(step.read(TAG_LOG), step.read(LEDGER)))
+        skips = step.cache(new_skips(invalid, step.read(SKIP_LOG), now))
+        report = StepReport.of(step.name, skips.count())
+        if report.n_done:
+            step.append(SKIP_LOG, skips)
+    return LoggedSkips(skips, report)
 
 
 def expire_skip_log(store: Store, now: datetime, retention: timedelta = RETENTION) -> None:
@@ -42,3 +53,9 @@ def compact_ledger(store: Store) -> None:
         folded = step.cache(fold_ledger(step.read(LEDGER)))
         step.replace(LEDGER, folded.withColumn("processed_at", F.col("first_processed_at")))
         step.replace(FOLDED_LEDGER, folded)
+
+
+def consolidate(store: Store, table: Table) -> None:
+    """Rewrite ``table``, which has a folder for every step that added to it, as one of evenly sized files."""
+    with store.step(f"{table.name}_consolidation") as step:
+        step.replace(table, step.read(table).hint("rebalance"))

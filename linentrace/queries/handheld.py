@@ -10,10 +10,17 @@ from linentrace.analytics.holdings import largest_scans, reconcile_stocktakes
 from linentrace.domain import HANDHELD, PICKING
 from linentrace.operators.ledger import filter_unprocessed
 from linentrace.operators.submissions import filter_finished_picks, plan_batches
-from linentrace.plans.forms import sync_handheld, sync_selected_submissions
+from linentrace.plans.forms import sync_handheld, sync_picking, sync_selected_submissions
 from linentrace.queries import RUN_TIME, sql
 from linentrace.sources.store import Store
-from linentrace.sources.tables import HANDHELD_STAGING, PICK_STAGING, SYNC_ANSWERS, TAG_LOG, scan_table
+from linentrace.sources.tables import (
+    HANDHELD_STAGING,
+    PICK_STAGING,
+    SUBMISSION_OUTCOMES,
+    SYNC_ANSWERS,
+    TAG_LOG,
+    scan_table,
+)
 
 # The columns of a synced tag that follow its submission's ``seq`` and its ``tag_pos``.
 SYNCED_TAG = (
@@ -80,6 +87,19 @@ HANDHELD_SYNC_ON_REQUEST_SQL = f"""
     FROM answers"""
 
 
+def submission_tag_counts(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME) -> DataFrame:
+    """Sync both staging tables and return, for each synced submission, the number of tags logged."""
+    store = Store.fresh(spark, data_dir)
+    sync_handheld(store, now)
+    sync_picking(store, now)
+    return store.read(SUBMISSION_OUTCOMES).select("flow", "seq", "log_id", "cleaning_id", "inserted")
+
+
+SUBMISSION_TAG_COUNTS_SQL = f"""
+    SELECT flow, seq, log_id, cleaning_id, count(*) AS inserted
+    FROM (FROM {sql.HANDHELD_TOKENS} UNION ALL BY NAME FROM {sql.PICK_TOKENS}) GROUP BY ALL"""
+
+
 def submission_batches(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:
     """Both staging backlogs, cut into runs of ``size`` whole submissions, oldest first."""
     handheld = filter_unprocessed(scan_table(spark, data_dir, HANDHELD_STAGING))

@@ -15,7 +15,7 @@ from linentrace.sources.tables import CLEANING_TOURS, HANDHELD_STAGING, PICK_STA
 
 def skip_log_append(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME) -> DataFrame:
     """Add the invalid pending rows of all flows to the skip log and return the rows that it gained."""
-    return log_invalid_rows(Store.fresh(spark, data_dir), now)
+    return log_invalid_rows(Store.fresh(spark, data_dir), now).skips
 
 
 SKIP_LOG_APPEND_SQL = f"""

@@ -157,10 +157,13 @@ DATED_ENTRIES = """(
         THEN try_strptime(entry_date, ['%Y/%m/%d %H:%M:%S', '%Y/%m/%d']) END AS entry_at
     FROM stock_entries)"""
 
+SIGN = """CASE WHEN category IN ('1_通常入庫', '2_追加発注入庫') THEN 1
+    WHEN category IN ('3_通常出庫', '4_横持ち出庫', '5_不具合品') THEN -1 END"""
+DONE_MARK = "chr(10004) || chr(65039)"
+NOT_DONE = f"{strip('done')} IS DISTINCT FROM {DONE_MARK}"
+
 STOCK_CELLS = f"""(
-    SELECT *, {integer("cell")} AS qty,
-        CASE WHEN category IN ('1_通常入庫', '2_追加発注入庫') THEN 1
-             WHEN category IN ('3_通常出庫', '4_横持ち出庫', '5_不具合品') THEN -1 END AS sign,
+    SELECT *, {integer("cell")} AS qty, {SIGN} AS sign,
         CASE sku_name WHEN 'bathmat' THEN '537545' WHEN 'bathtowel' THEN '847415'
             WHEN 'doubleduvetcover' THEN '486613' WHEN 'doublesheets' THEN '747762'
             WHEN 'handtowel' THEN '358431' WHEN 'singleduvetcover' THEN '276665'
@@ -170,7 +173,7 @@ STOCK_CELLS = f"""(
 
 OPEN_MOVEMENTS = f"""(
     SELECT *, sign * qty::HUGEINT AS delta FROM {STOCK_CELLS}
-    WHERE qty <> 0 AND sign IS NOT NULL AND {strip("done")} IS DISTINCT FROM chr(10004) || chr(65039))"""
+    WHERE qty <> 0 AND sign IS NOT NULL AND {NOT_DONE})"""
 
 STOCK_NETS = f"""(
     SELECT warehouse_id, sku_id, sum(delta) AS net_delta, count(*) AS n_movements

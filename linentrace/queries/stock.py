@@ -7,7 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from linentrace.analytics.stockrooms import audit_quantities, movement_outcomes, stock_card
 from linentrace.operators.stock import normalize_entry_dates, unpivot_stock_entries
 from linentrace.plans.reports import DEMAND_FORECAST, STOCKROOM_SEGMENTS, refresh_demand_forecast, refresh_segments
-from linentrace.plans.stock import publish_long_form, quarantine_undated_entries, sync_stockhouse
+from linentrace.plans.stock import (
+    STOCK_SYNC_TOTALS,
+    UNAPPLIED_DELTAS,
+    publish_long_form,
+    quarantine_undated_entries,
+    sync_stockhouse,
+)
 from linentrace.queries import RUN_TIME, sql
 from linentrace.sources.store import Store
 from linentrace.sources.tables import STOCK_BALANCES, STOCK_ENTRIES, STOCK_TABLE, scan_table
@@ -49,6 +55,40 @@ STOCK_TABLE_UPDATE_SQL = f"""
     LEFT JOIN {sql.STOCK_NETS} USING (warehouse_id, sku_id)"""
 
 
+def stock_entries_ack(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME) -> DataFrame:
+    """Apply the open movement forms and return all forms, the applied ones marked done."""
+    return _synced(spark, data_dir, now).read(STOCK_ENTRIES)
+
+
+STOCK_ENTRIES_ACK_SQL = f"""
+    SELECT * REPLACE (
+        if({sql.SIGN} IS NOT NULL AND {sql.NOT_DONE}, {sql.DONE_MARK}, done) AS done) FROM stock_entries"""
+
+
+def stock_unapplied_deltas(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME) -> DataFrame:
+    """Apply the open movement forms and return the unreadable balances, with the net that each missed."""
+    unapplied = _synced(spark, data_dir, now).read(UNAPPLIED_DELTAS).drop("run_at")
+    return unapplied.withColumn("net_delta", unapplied.net_delta.try_cast("bigint"))
+
+
+STOCK_UNAPPLIED_DELTAS_SQL = f"""
+    SELECT row_no AS balance_row_no, warehouse_id, sku_id, quantity,
+        try_cast(net_delta AS BIGINT) AS net_delta, n_movements
+    FROM {sql.FIRST_BALANCES} JOIN {sql.STOCK_NETS} USING (warehouse_id, sku_id) WHERE balance IS NULL"""
+
+
+def stockhouse_sync_summary(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME) -> DataFrame:
+    """Apply the open movement forms and return the run's counts of cells, bad balances and long rows."""
+    return _synced(spark, data_dir, now).read(STOCK_SYNC_TOTALS).drop("run_at")
+
+
+STOCKHOUSE_SYNC_SUMMARY_SQL = f"""
+    SELECT count(balance) AS applied_cells,
+        count(DISTINCT b.row_no) FILTER (balance IS NULL) AS unreadable_balances,
+        (SELECT count(*) FROM {sql.STOCK_CELLS} WHERE qty <> 0 AND sign IS NOT NULL) AS long_form_rows
+    FROM {sql.OPEN_MOVEMENTS} JOIN {sql.FIRST_BALANCES} b USING (warehouse_id, sku_id)"""
+
+
 def stock_entries_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the long-form worksheet and return its lines, one per entry and SKU, with their ``row_no``."""
     store = Store.fresh(spark, data_dir)

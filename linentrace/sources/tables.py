@@ -168,3 +168,18 @@ STOCK_TABLE = Table(
     "stock_table",
     "row_no bigint, listing_id string, sku_id string, current_quantity bigint, recorded_at date",
 )
+
+# The tables that gain rows all the time, from outside or from the jobs.
+GROWING_TABLES = (
+    HANDHELD_STAGING,
+    PICK_STAGING,
+    CLEANING_TOURS,
+    API_REQUESTS,
+    GATE_STAGING,
+    GATE_LOG,
+    STOCK_ENTRIES,
+    TAG_ITEMS,
+    TAG_LOG,
+    LEDGER,
+    SKIP_LOG,
+)

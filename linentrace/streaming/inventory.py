@@ -5,7 +5,6 @@ given: its own ledger rows would hide the rest of a submission that is split ove
 """
 
 from collections.abc import Sequence
-from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

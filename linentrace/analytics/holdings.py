@@ -44,8 +44,10 @@ def sku_breakdown(items: DataFrame) -> DataFrame:
         F.count_if(picking).alias("n_picking"),
         F.count_if(~receiving & ~picking).alias("n_other"),
     )
-    counts = finest.columns[2:]
-    totals = finest.rollup("listing_id", "sku_id").agg(*[F.sum(name).alias(name) for name in counts])
+    sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in finest.columns[2:]]
+    # A rollup would leave out the grand total of an empty table.
+    by_location = finest.groupingSets([["listing_id", "sku_id"], ["listing_id"]], "listing_id", "sku_id").agg(*sums)
+    totals = by_location.unionByName(finest.agg(*sums), allowMissingColumns=True)
     grain = F.when(F.col("listing_id").isNull(), "total").when(F.col("sku_id").isNull(), "listing")
     return totals.select(grain.otherwise("sku").alias("grain"), "*").fillna("(all)")
 
@@ -111,9 +113,9 @@ def reconcile_stocktakes(stocktakes: DataFrame, log: DataFrame) -> DataFrame:
     )
     outcome = F.when(F.bool_and(logged), "missing").when(F.bool_or(logged), "found").otherwise("unexpected")
     place = F.when(logged, F.col("listing_id")).otherwise(F.col("last_place"))
-    return (
-        events.join(stocktakes.drop("tags"), "listing_id")
-        .where(~logged | still_current)
-        .groupBy("listing_id", "rfid_id", "stocktake_seq", place.alias("logged_listing_id"))
-        .agg(outcome.alias("outcome"))
+    claims = events.join(stocktakes.drop("tags"), "listing_id").where(~logged | still_current)
+    return per_key(
+        claims.withColumn("logged_listing_id", place),
+        ["listing_id", "rfid_id", "stocktake_seq", "logged_listing_id"],
+        outcome.alias("outcome"),
     )

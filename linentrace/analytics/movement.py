@@ -109,14 +109,17 @@ def find_pools(sightings: DataFrame, min_tags: int = 3) -> DataFrame:
     )
 
 
+def _until(sightings: DataFrame, last_day: date) -> DataFrame:
+    return sightings.withColumn("day", F.col("received_at").cast("date")).where(F.col("day") <= F.lit(last_day))
+
+
 def _nights(sightings: DataFrame, last_day: date) -> DataFrame:
     """Where a tag ended each ``day`` on which it was seen, and its ``next_day`` and ``next_listing_id``.
 
     The window holds at most one row per calendar day, however often the tag was seen.
     """
-    dated = sightings.withColumn("day", F.col("received_at").cast("date")).where(F.col("day") <= F.lit(last_day))
     last_place = F.max_by("listing_id", F.struct(*BY_EVENT_TIME)).alias("listing_id")
-    day_ends = per_key(dated, ["rfid_id", "day"], last_place)
+    day_ends = per_key(_until(sightings, last_day), ["rfid_id", "day"], last_place)
     by_day = Window.partitionBy("rfid_id").orderBy("day")
     return day_ends.withColumns({f"next_{name}": F.lead(name).over(by_day) for name in ("day", "listing_id")})
 
@@ -180,10 +183,13 @@ def _overnight_counts(sightings: DataFrame, today: date) -> DataFrame:
         return F.struct(F.col(to).alias("to"), nights.alias("nights"), tags_now.alias("tags_now"))
 
     legs = F.array(leg("listing_id", unseen_nights, is_last.cast("int")), leg("next_listing_id", F.lit(1), F.lit(0)))
+    # A place that tags only pass through by day has no nights, but is a location all the same.
+    passed = _until(sightings, today).select("listing_id", F.inline(F.array(leg("listing_id", F.lit(0), F.lit(0)))))
     return (
         _nights(sightings, today)
         .select("listing_id", F.inline(legs))
         .where(F.col("to").isNotNull())
+        .unionByName(passed)
         .groupBy("listing_id", "to")
         .agg(F.sum("nights").alias("nights"), F.sum("tags_now").alias("tags_now"))
     )

@@ -1,4 +1,4 @@
-"""The command line: run a batch job or a stream, land new files, tidy a table, or compute a query."""
+"""The command line: run a batch job or a stream, move data in and out, or compute a query."""
 
 import json
 from argparse import ArgumentParser, Namespace
@@ -10,8 +10,8 @@ from pyspark.sql import SparkSession
 
 from linentrace.domain import CYCLE_FLOWS, FLOWS
 from linentrace.functions.times import site_day
-from linentrace.plans import cycle, forms, gate, inventory, reports, stock, upkeep
-from linentrace.plans.steps import ERROR
+from linentrace.plans import cycle, exchange, forms, gate, inventory, reports, stock, upkeep
+from linentrace.plans.steps import ERROR, StepReport
 from linentrace.queries.catalog import QUERIES
 from linentrace.session import session_builder
 from linentrace.sources.store import Store
@@ -25,9 +25,9 @@ from linentrace.streaming.totals import stream_alerts, stream_deltas
 # Each job takes the store and the parsed options, and returns a report, a list of reports or nothing.
 JOBS = {
     "cycle": lambda store, args: cycle.run_full_update(store, args.now, args.flow or CYCLE_FLOWS),
-    "sync-handheld": lambda store, args: forms.sync_handheld(store, args.now, args.batch_size).report,
-    "sync-picking": lambda store, args: forms.sync_picking(store, args.now, args.batch_size).report,
-    "sync-requested": lambda store, args: forms.sync_selected_submissions(store, args.now).report,
+    "sync-handheld": lambda store, args: forms.sync_handheld(store, args.now, args.batch_size),
+    "sync-picking": lambda store, args: forms.sync_picking(store, args.now, args.batch_size),
+    "sync-requested": lambda store, args: forms.sync_selected_submissions(store, args.now),
     "update": lambda store, args: [
         inventory.update_inventory(store, args.now, flow, args.strict) for flow in args.flow or FLOWS
     ],
@@ -35,7 +35,7 @@ JOBS = {
     "replay": lambda store, args: inventory.replay_corrected(store, args.now),
     "backfill": lambda store, args: inventory.backfill(store, args.now),
     "gate-screen": lambda store, args: gate.screen_gate_payloads(store),
-    "gate-ingest": lambda store, args: gate.ingest_gate_payloads(store).report,
+    "gate-ingest": lambda store, args: gate.ingest_gate_payloads(store),
     "gate-ingest-sheet": lambda store, args: gate.ingest_gate_sheet(store),
     "gate-receive": lambda store, args: gate.receive_gate_messages(store, args.now),
     "gate-sync-by-id": lambda store, args: gate.sync_gate_sheet(store, args.now),
@@ -58,6 +58,14 @@ JOBS = {
     "segments": lambda store, args: reports.refresh_segments(store),
 }
 
+# Each takes the store and the path of a file or folder outside it.
+TRANSFERS = {
+    "import-stock-form": exchange.import_stock_form,
+    "import-gate-sheet": exchange.import_gate_sheet,
+    "export-log": exchange.export_tag_log,
+    "archive-log": exchange.archive_tag_log,
+}
+
 STREAMS = {
     "handheld": stream_handheld,
     "picking": stream_picking,
@@ -82,8 +90,16 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _run(spark: SparkSession, args: Namespace) -> int:
     """Run a batch job and print the report of each step as a line of JSON."""
-    outcome = JOBS[args.job](Store(spark, args.data, args.state), args) or []
-    step_reports = outcome if isinstance(outcome, list) else [outcome]
+    return _print_reports(JOBS[args.job](Store(spark, args.data, args.state), args))
+
+
+def _transfer(spark: SparkSession, args: Namespace) -> int:
+    """Import a worksheet, or export or archive the tag log."""
+    return _print_reports(TRANSFERS[args.transfer](Store(spark, args.data, args.state), args.path))
+
+
+def _print_reports(outcome: StepReport | list[StepReport] | None) -> int:
+    step_reports = [outcome] if isinstance(outcome, StepReport) else outcome or []
     for report in step_reports:
         print(json.dumps(asdict(report), ensure_ascii=False))
     return int(any(report.status == ERROR for report in step_reports))
@@ -151,6 +167,10 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--once", action="store_true", help="work off the waiting files and stop")
     stream.add_argument("--files-per-batch", type=int, help="most files in one batch")
 
+    transfer = add("transfer", _transfer)
+    transfer.add_argument("transfer", choices=TRANSFERS, metavar="transfer", help=", ".join(TRANSFERS))
+    transfer.add_argument("path", help="the worksheet, the new export folder or the archive")
+
     land = add("land", _land)
     land.add_argument("--inbox", required=True, help="folder in which new files arrive, by table")
     for options in (land, add("consolidate", _consolidate)):

@@ -14,6 +14,11 @@ PLAIN_INTEGER = r"\A(0|-?[1-9][0-9]{0,17})\z"
 _TYPED_INTEGER = r"\A[+-]?[0-9０-９]++(?:_[0-9０-９]++)*+\z"
 
 
+def by_header(header: str) -> Column:
+    """The column under a hand-typed header, which may hold dots or backticks."""
+    return F.col("`" + header.replace("`", "``") + "`")
+
+
 def non_empty(*columns: Column | str) -> Column:
     """Whether all ``columns`` are neither null nor ``''``. Spaces count as text; never null itself."""
     cells = [F.col(column) if isinstance(column, str) else column for column in columns]

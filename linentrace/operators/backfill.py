@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from linentrace.domain import CYCLE_FLOWS, HANDHELD, ITEM_STATUS, PICKING
 from linentrace.functions.flows import flow_turn, is_receiving
 from linentrace.operators.keyed import per_key
-from linentrace.operators.ledger import filter_unprocessed, is_valid, pending_logs
+from linentrace.operators.ledger import filter_unprocessed, is_valid, with_log_type
 
 
 def dated_backlog(log: DataFrame) -> DataFrame:
@@ -23,10 +23,11 @@ def dated_backlog(log: DataFrame) -> DataFrame:
 def applied_by_daily_cycles(backlog: DataFrame, ledger: DataFrame) -> DataFrame:
     """The backlog rows that daily cycles apply: those of each submission's first day and flow."""
     submission = ["log_type", "log_id"]
-    pending = pending_logs(backlog, ledger, CYCLE_FLOWS)
-    update_no = F.unix_date("cycle_date") * len(CYCLE_FLOWS) + flow_turn()
-    first = per_key(pending, submission, F.min(update_no).alias("first_update"))
-    return pending.join(first, submission).where(update_no <= F.col("first_update")).drop("first_update")
+    rows = with_log_type(backlog).withColumn("update_no", F.unix_date("cycle_date") * len(CYCLE_FLOWS) + flow_turn())
+    mentions = rows.select(*submission, "update_no").unionByName(ledger.select(submission), allowMissingColumns=True)
+    is_ledgered = F.bool_or(F.col("update_no").isNull())
+    first = per_key(mentions, submission, F.when(~is_ledgered, F.min("update_no")).alias("first_update"))
+    return rows.join(first, submission).where("update_no <= first_update").drop("update_no", "first_update")
 
 
 def daily_cycle_totals(backlog: DataFrame, applied: DataFrame, items: DataFrame) -> DataFrame:

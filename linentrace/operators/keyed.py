@@ -1,9 +1,9 @@
 """Reducing a table to one row per key, and joining such a table to one whose keys may be hot.
 
-Reductions are aggregates, so a hot key is combined before the shuffle. They group by a hash of the keys
-and then by the keys, for two reasons. Tags share a long prefix, which makes sorting by them slow, and the
-hash settles nearly every comparison. And a later join gets a shuffle of its own on both sides, which is
-the only shape in which adaptive execution splits the other side's hot partition.
+Reductions are aggregates, so a hot key is combined before the shuffle. Joins leave a hot key to adaptive
+execution, which splits it only if the join shares its shuffles with no aggregate before or after. The
+reductions here therefore group by a struct of the keys, which no join does. A hash of the keys goes first:
+tags share a long prefix that makes sorting by them slow, and the hash settles nearly every comparison.
 """
 
 from collections.abc import Mapping, Sequence
@@ -22,12 +22,13 @@ def key_hash(keys: Sequence[str]) -> Column:
 
 def distinct_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each combination of ``keys`` once."""
-    return rows.select(key_hash(keys), *keys).distinct().drop("_hash")
+    return rows.select(F.struct(*keys).alias("_key")).distinct().select("_key.*")
 
 
 def per_key(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """``keys`` and their ``aggregates``."""
-    return rows.groupBy(key_hash(keys), *keys).agg(*aggregates).drop("_hash")
+    grouped = rows.groupBy(key_hash(keys), F.struct(*keys).alias("_key")).agg(*aggregates)
+    return grouped.select("_key.*", *grouped.columns[2:])
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:

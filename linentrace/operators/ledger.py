@@ -15,6 +15,7 @@ from linentrace.functions.text import non_empty
 from linentrace.functions.times import instant
 from linentrace.operators.keyed import drop_matched, keep_matched
 from linentrace.operators.skips import MISSING_FIELDS
+from linentrace.sources.files import materialize
 
 # What a log row needs in order to be applied.
 REQUIRED_FIELDS = ("log_id", "rfid_id", "listing_id", "warehouse_name")
@@ -67,7 +68,7 @@ def exclude_ledgered_null_aware(log: DataFrame, ledger: DataFrame) -> DataFrame:
     """
     stages = ledger.groupBy("log_type").agg(F.bool_or(F.col("log_id").isNull()).alias("has_null_id"))
     passes = F.col("has_null_id").isNull() | (F.col("log_id").isNotNull() & ~F.col("has_null_id"))
-    flagged = exclude_ledgered(log, ledger).join(stages, "log_type", "left")
+    flagged = exclude_ledgered(log, ledger).join(materialize(stages, "stages"), "log_type", "left")
     return flagged.withColumn("passes_strict", passes).drop("has_null_id")
 
 
@@ -96,10 +97,14 @@ def record_applied(applied: DataFrame, now: datetime) -> DataFrame:
 
 
 def fold_ledger(ledger: DataFrame) -> DataFrame:
-    """One row per stage, submission and tag, on which every ledger test gives the same answer."""
+    """One row per stage, submission and tag, on which every ledger test gives the same answer.
+
+    A row keeps its first ``processed_at`` and stands for ``n_rows`` up to ``last_processed_at``. These two
+    are null in rows that were never folded, so the result can be folded again together with newer rows.
+    """
     return ledger.groupBy(*LEDGER_KEY).agg(
-        F.count("*").alias("n_rows"),
-        F.min("processed_at").alias("first_processed_at"),
-        F.max("processed_at").alias("last_processed_at"),
+        F.sum(F.coalesce("n_rows", F.lit(1))).alias("n_rows"),
+        F.min("processed_at").alias("processed_at"),
+        F.max(F.coalesce("last_processed_at", "processed_at")).alias("last_processed_at"),
         F.min("seq").alias("seq"),
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from linentrace.domain import DONE_MARK, INBOUND, OUTBOUND, SKU_IDS
 from linentrace.functions.flows import look_up
-from linentrace.functions.text import fill_default, parse_integer, strip
+from linentrace.functions.text import by_header, fill_default, parse_integer, strip
 from linentrace.functions.times import parse_entry_date, parse_iso_date
 from linentrace.operators.keyed import first_per_key, per_key, update_matched
 from linentrace.operators.skips import first_broken
@@ -34,13 +34,8 @@ def quantity_columns(entries: DataFrame, required: Sequence[str] = ()) -> list[s
 def unpivot_skus(entries: DataFrame, value_name: str) -> DataFrame:
     """One row per entry and SKU column, with the column's name as ``sku_name``."""
     skus = quantity_columns(entries)
-    others = [_column(name) for name in entries.columns if name not in skus]
-    return entries.unpivot(others, [_column(sku) for sku in skus], "sku_name", value_name)
-
-
-def _column(header: str) -> Column:
-    """The column under a hand-typed header, which may hold dots or backticks."""
-    return F.col("`" + header.replace("`", "``") + "`")
+    others = [by_header(name) for name in entries.columns if name not in skus]
+    return entries.unpivot(others, [by_header(sku) for sku in skus], "sku_name", value_name)
 
 
 def has_known_category() -> Column:
@@ -50,7 +45,7 @@ def has_known_category() -> Column:
 
 def unpivot_stock_entries(entries: DataFrame) -> DataFrame:
     """The long form: one row per non-zero integer cell of the entries of a known category, unsigned."""
-    numbers = {sku: parse_integer(_column(sku)) for sku in quantity_columns(entries)}
+    numbers = {sku: parse_integer(by_header(sku)) for sku in quantity_columns(entries)}
     known = entries.where(has_known_category()).withColumns(numbers)
     return unpivot_skus(known, "qty").where(F.col("qty") != 0).drop("done")
 

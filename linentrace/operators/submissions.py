@@ -19,6 +19,8 @@ from linentrace.operators.timeline import Timeline
 EMPTY_TAG_LIST = "empty tag list"
 UNKNOWN_CLEANING_JOB = "unknown cleaning_id"
 
+TAG_ORDER = ("submission_seq", "tag_pos")
+
 
 def filter_open_picks(staging: DataFrame) -> DataFrame:
     """The picking rows that are neither synced nor being worked on. A null flag is not false."""
@@ -97,8 +99,8 @@ def explode_tag_list(submissions: DataFrame) -> DataFrame:
 
 
 def to_tag_log(submissions: DataFrame, received_at: Column) -> DataFrame:
-    """One unprocessed log row per tag. ``seq`` is still the submission's, until the log numbers the rows."""
-    return explode_tag_list(submissions).withColumns(
+    """One unprocessed log row per tag. It has no ``seq`` until the log numbers the rows in ``TAG_ORDER``."""
+    return explode_tag_list(submissions.withColumnRenamed("seq", "submission_seq")).withColumns(
         {
             "source": F.lit(FORM_SOURCE),
             "hardware_key": F.lit(None).cast("string"),
@@ -142,7 +144,7 @@ def ack_submissions(staging: DataFrame, synced: DataFrame) -> DataFrame:
             "id_generated": done & F.col("id_generated"),
         }
     )
-    return acknowledged.select(*staging.columns, "id_generated")
+    return acknowledged.drop("given_id", "flow", "done")
 
 
 def ack_picks(staging: DataFrame, synced: DataFrame) -> DataFrame:

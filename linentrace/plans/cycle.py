@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import partial
 
 from linentrace.domain import CYCLE_FLOWS, HANDHELD, PICKING
 from linentrace.plans.forms import sync_handheld, sync_picking
@@ -11,6 +12,7 @@ from linentrace.plans.steps import ERROR, StepReport
 from linentrace.sources.store import Store
 
 _LOGGER = logging.getLogger(__name__)
+_SYNCS = {HANDHELD: sync_handheld, PICKING: sync_picking}
 
 
 class CycleError(RuntimeError):
@@ -42,6 +44,5 @@ def raise_on_error(reports: Sequence[StepReport]) -> None:
 
 
 def _steps_of(flow: str) -> dict[str, Callable[[Store, datetime], StepReport]]:
-    update = {f"{flow}_update": lambda store, now: update_inventory(store, now, flow)}
-    sync = {HANDHELD: sync_handheld, PICKING: sync_picking}.get(flow)
-    return {f"{flow}_sync": lambda store, now: sync(store, now).report, **update} if sync else update
+    sync = {f"{flow}_sync": _SYNCS[flow]} if flow in _SYNCS else {}
+    return sync | {f"{flow}_update": partial(update_inventory, flow=flow)}

@@ -1,7 +1,6 @@
 """Syncing form submissions: staged tag lists become log rows, and the submissions are acknowledged."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -11,6 +10,7 @@ from linentrace.functions.times import wall_clock
 from linentrace.operators.requests import submission_requests
 from linentrace.operators.skips import split_rejected
 from linentrace.operators.submissions import (
+    TAG_ORDER,
     ack_picks,
     ack_submissions,
     answer_sync_requests,
@@ -23,10 +23,9 @@ from linentrace.operators.submissions import (
     take_batch,
     to_tag_log,
 )
-from linentrace.plans.steps import StepReport, append_in_order, append_skips
+from linentrace.plans.steps import StepReport, append_in_order, append_skips, unanswered
 from linentrace.sources.store import Step, Store
 from linentrace.sources.tables import (
-    API_REQUESTS,
     CLEANING_TOURS,
     HANDHELD_STAGING,
     PICK_STAGING,
@@ -36,47 +35,40 @@ from linentrace.sources.tables import (
     Table,
 )
 
+# The log with the origin of each synced tag, and the staging tables with what the latest sync did to them.
+SYNCED_TAGS = TAG_LOG.plus("submission_seq bigint, tag_pos int, id_generated boolean, cleaning_id string")
+ACKED_HANDHELD = HANDHELD_STAGING.plus("id_generated boolean")
+ACKED_PICKS = PICK_STAGING.plus("id_generated boolean, closed_by_seq bigint")
 
-@dataclass(frozen=True)
-class Sync:
-    """A finished sync: its report, the log rows it added by submission, and staging as it left it."""
 
-    report: StepReport
-    tags: DataFrame
-    staging: DataFrame
-
-
-def sync_handheld(store: Store, now: datetime, batch_size: int | None = None) -> Sync:
+def sync_handheld(store: Store, now: datetime, batch_size: int | None = None) -> StepReport:
     """Log every tag of the waiting handheld submissions, or of the oldest ``batch_size`` usable ones.
 
     A submission without tags goes to the skip log and stays waiting.
     """
     with store.step("handheld_sync") as step:
         reviewed = review_handheld(step.read(HANDHELD_STAGING))
-        return _sync(step, HANDHELD_STAGING, reviewed, ack_submissions, now, batch_size)
+        return _sync(step, ACKED_HANDHELD, reviewed, ack_submissions, now, batch_size)
 
 
-def sync_picking(store: Store, now: datetime, batch_size: int | None = None) -> Sync:
+def sync_picking(store: Store, now: datetime, batch_size: int | None = None) -> StepReport:
     """Log every tag of the finished pick lists, or of the oldest ``batch_size`` usable ones, at its room.
 
     A list without tags or without a known cleaning job goes to the skip log and stays waiting.
     """
     with store.step("picking_sync") as step:
         reviewed = review_picks(step.read(PICK_STAGING), job_rooms(step.read(CLEANING_TOURS)))
-        return _sync(step, PICK_STAGING, reviewed, ack_picks, now, batch_size)
+        return _sync(step, ACKED_PICKS, reviewed, ack_picks, now, batch_size)
 
 
-def sync_selected_submissions(store: Store, now: datetime) -> Sync:
+def sync_selected_submissions(store: Store, now: datetime) -> StepReport:
     """Sync the handheld submissions that unanswered requests name, and answer each request."""
     with store.step("handheld_sync_on_request") as step:
-        unanswered = submission_requests(step.read(API_REQUESTS)).join(
-            step.read(SYNC_ANSWERS), "request_id", "left_anti"
-        )
-        requests = step.cache(unanswered.select("request_id", "log_id"))
+        requests = step.cache(submission_requests(unanswered(step, SYNC_ANSWERS)).select("request_id", "log_id"))
         selected = select_submissions(step.read(HANDHELD_STAGING), requests)
-        sync = _sync(step, HANDHELD_STAGING, selected, ack_submissions, now)
+        report = _sync(step, ACKED_HANDHELD, selected, ack_submissions, now)
         step.append_if_any(SYNC_ANSWERS, answer_sync_requests(requests, selected))
-        return sync
+    return report
 
 
 def _sync(
@@ -86,18 +78,16 @@ def _sync(
     acknowledge: Callable[[DataFrame, DataFrame], DataFrame],
     now: datetime,
     batch_size: int | None = None,
-) -> Sync:
+) -> StepReport:
     usable, rejected = split_rejected(step.cache(reviewed))
     # Rejected submissions never leave the queue, so they must not use up a capped run's places.
     taken = take_batch(usable, batch_size)
     totals = count_inserted(taken.unionByName(rejected)).agg(F.sum("inserted"), F.count("reason"))
     n_tags, n_rejected = totals.first()
-    tags = to_tag_log(taken, wall_clock(now))
-    acknowledged = acknowledge(step.read(staging), taken)
     if n_tags:
-        append_in_order(step, TAG_LOG, tags, ["seq", "tag_pos"])
+        append_in_order(step, SYNCED_TAGS, to_tag_log(taken, wall_clock(now)), TAG_ORDER)
         step.append(SUBMISSION_OUTCOMES, count_inserted(taken))
-        step.replace(staging, acknowledged)
+        step.replace(staging, acknowledge(step.read(staging), taken))
     if n_rejected:
         append_skips(step, as_rejected_rows(rejected), now)
-    return Sync(StepReport.of(step.name, n_tags or 0, n_rejected), tags, acknowledged)
+    return StepReport.of(step.name, n_tags or 0, n_rejected)

@@ -11,7 +11,7 @@ from linentrace.operators.keyed import narrow_to
 from linentrace.operators.skips import new_skips
 from linentrace.operators.timeline import number_rows
 from linentrace.sources.store import Step
-from linentrace.sources.tables import REJECTED_REQUESTS, SKIP_LOG, Table
+from linentrace.sources.tables import API_REQUESTS, REJECTED_REQUESTS, SKIP_LOG, Table
 
 SUCCESS = "success"
 SKIPPED = "skipped"
@@ -70,6 +70,13 @@ def append_skips(step: Step, rejected: DataFrame, now: datetime) -> None:
     step.append_if_any(SKIP_LOG, new_skips(rejected, logged, now))
 
 
+def unanswered(step: Step, answers: Table) -> DataFrame:
+    """The calls that have come in since this step last ran and have no row in ``answers``."""
+    requests = step.take_new(API_REQUESTS, step.name)
+    answered = relevant_history(step, step.read(answers), requests, ["request_id"])
+    return requests.join(answered, "request_id", "left_anti")
+
+
 def quarantine_requests(step: Step, refused: DataFrame) -> None:
     """Keep the ``refused`` calls, with their bodies and reasons, once each."""
     step.append_if_any(REJECTED_REQUESTS, refused.join(step.read(REJECTED_REQUESTS), "request_id", "left_anti"))

@@ -1,9 +1,11 @@
 """The stockroom jobs: applying movement forms to the balances, and publishing the forms' long form."""
 
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import functions as F
 
+from linentrace.domain import SKU_IDS
 from linentrace.functions.times import instant, site_day
 from linentrace.operators import stock
 from linentrace.plans.steps import StepReport
@@ -25,7 +27,7 @@ STOCK_SYNC_TOTALS = Table(
 UNDATED_ENTRIES = ExtensibleTable("undated_entries", STOCK_ENTRIES.schema)
 
 
-def sync_stockhouse(store: Store, now: datetime) -> StepReport:
+def sync_stockhouse(store: Store, now: datetime, sku_ids: Mapping[str, str] = SKU_IDS) -> StepReport:
     """Add the open entries to the balance sheet and the typed table, and mark them done, all in one step.
 
     The long-form sheet is replaced. Movements that met an unreadable balance go to ``UNAPPLIED_DELTAS``
@@ -36,7 +38,7 @@ def sync_stockhouse(store: Store, now: datetime) -> StepReport:
         entries, sheet = step.read(STOCK_ENTRIES), step.read(STOCK_BALANCES)
         has_table = step.holds(STOCK_TABLE)
         table = step.read(STOCK_TABLE) if has_table else stock.to_stock_table(sheet)
-        nets = stock.net_stock_deltas(stock.open_movements(entries))
+        nets = stock.net_stock_deltas(stock.open_movements(entries, sku_ids))
         report = StepReport.of(step.name, stock.filter_open_entries(entries).count())
         if report.n_done or not has_table:
             matched = step.cache(stock.match_stock_rows(nets, sheet))

@@ -1,10 +1,6 @@
 """Housekeeping for the ledger and the skip log."""
 
 from datetime import datetime, timedelta
-from typing import NamedTuple
-
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from linentrace.operators.ledger import fold_ledger, pending_logs, split_valid_logs
 from linentrace.operators.skips import RETENTION, expire_skips, new_skips
@@ -12,30 +8,22 @@ from linentrace.plans.steps import StepReport
 from linentrace.sources.store import Store
 from linentrace.sources.tables import LEDGER, SKIP_LOG, TAG_LOG, Table
 
-FOLDED_LEDGER = Table(
-    "folded_ledger",
-    "log_type string, log_id string, rfid_id string, n_rows bigint, first_processed_at timestamp, "
-    "last_processed_at timestamp",
-    starts_empty=True,
-)
-
-
-class LoggedSkips(NamedTuple):
-    """The rows that the skip log gained, each with the ``seq`` of its log row, and the step's report."""
+FOLDED_LEDGER = LEDGER.plus("n_rows bigint, last_processed_at timestamp")
+TRACED_SKIPS = SKIP_LOG.plus("seq bigint")
 
-    skips: DataFrame
-    report: StepReport
 
+def log_invalid_rows(store: Store, now: datetime) -> StepReport:
+    """Add the invalid pending rows of every flow to the skip log, once each. Without any, write nothing.
 
-def log_invalid_rows(store: Store, now: datetime) -> LoggedSkips:
-    """Add the invalid pending rows of every flow to the skip log, once each. Without any, write nothing."""
+    ``TRACED_SKIPS`` shows the ``seq`` of the log row behind each.
+    """
     with store.step("skip_log_append") as step:
         _, invalid = split_valid_logs(pending_logs(step.read(TAG_LOG), step.read(LEDGER)))
         skips = step.cache(new_skips(invalid, step.read(SKIP_LOG), now))
         report = StepReport.of(step.name, skips.count())
         if report.n_done:
-            step.append(SKIP_LOG, skips)
-    return LoggedSkips(skips, report)
+            step.append(TRACED_SKIPS, skips)
+    return report
 
 
 def expire_skip_log(store: Store, now: datetime, retention: timedelta = RETENTION) -> None:
@@ -45,14 +33,9 @@ def expire_skip_log(store: Store, now: datetime, retention: timedelta = RETENTIO
 
 
 def compact_ledger(store: Store) -> None:
-    """Shrink the ledger to one row per stage, submission and tag, stamped with its first processing.
-
-    ``FOLDED_LEDGER`` records what each row stands for.
-    """
+    """Shrink the ledger to one row per stage, submission and tag. The old one serves until that is written."""
     with store.step("ledger_compaction") as step:
-        folded = step.cache(fold_ledger(step.read(LEDGER)))
-        step.replace(LEDGER, folded.withColumn("processed_at", F.col("first_processed_at")))
-        step.replace(FOLDED_LEDGER, folded)
+        step.replace(FOLDED_LEDGER, fold_ledger(step.read(FOLDED_LEDGER)))
 
 
 def consolidate(store: Store, table: Table) -> None:

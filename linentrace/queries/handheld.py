@@ -10,7 +10,7 @@ from linentrace.analytics.holdings import largest_scans, reconcile_stocktakes
 from linentrace.domain import HANDHELD, PICKING
 from linentrace.operators.ledger import filter_unprocessed
 from linentrace.operators.submissions import filter_finished_picks, plan_batches
-from linentrace.plans.forms import sync_handheld, sync_picking, sync_selected_submissions
+from linentrace.plans.forms import ACKED_HANDHELD, SYNCED_TAGS, sync_handheld, sync_picking, sync_selected_submissions
 from linentrace.queries import RUN_TIME, sql
 from linentrace.sources.store import Store
 from linentrace.sources.tables import (
@@ -22,22 +22,15 @@ from linentrace.sources.tables import (
     scan_table,
 )
 
-# The columns of a synced tag that follow its submission's ``seq`` and its ``tag_pos``.
-SYNCED_TAG = (
-    "log_id",
-    "id_generated",
-    "rfid_id",
-    "warehouse_name",
-    "listing_id",
-    "source",
-    "received_at",
-    "processed",
-)
+# What the results of both syncs show of a logged tag, after its origin.
+SYNCED_TAG = ("log_id", "id_generated", "rfid_id", "warehouse_name", "listing_id", "source", "received_at", "processed")
 
 
 def handheld_sync(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME) -> DataFrame:
     """Sync the waiting handheld submissions and return the new log rows, one per scanned tag."""
-    return sync_handheld(Store.fresh(spark, data_dir), now).tags.select("seq", "tag_pos", *SYNCED_TAG)
+    store = Store.fresh(spark, data_dir)
+    sync_handheld(store, now)
+    return store.written(SYNCED_TAGS).select(F.col("submission_seq").alias("seq"), "tag_pos", *SYNCED_TAG)
 
 
 HANDHELD_SYNC_SQL = f"""
@@ -48,7 +41,9 @@ HANDHELD_SYNC_SQL = f"""
 
 def handheld_staging_ack(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME) -> DataFrame:
     """Sync the waiting handheld submissions and return their staging table as acknowledged."""
-    return sync_handheld(Store.fresh(spark, data_dir), now).staging.select(
+    store = Store.fresh(spark, data_dir)
+    sync_handheld(store, now)
+    return store.read(ACKED_HANDHELD).select(
         "seq", "log_id", "id_generated", "rfid_list", "warehouse_name", "listing_id", "processed"
     )
 

@@ -3,7 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from linentrace.analytics.audits import ledger_gaps, ledger_lag
-from linentrace.operators.ledger import exclude_ledgered_null_aware, exclude_ledgered_tags, filter_unprocessed
+from linentrace.operators.ledger import (
+    LEDGER_KEY,
+    exclude_ledgered_null_aware,
+    exclude_ledgered_tags,
+    filter_unprocessed,
+)
 from linentrace.plans.upkeep import FOLDED_LEDGER, compact_ledger
 from linentrace.queries import sql
 from linentrace.sources.store import Store
@@ -41,7 +46,8 @@ def ledger_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the ledger and return its rows, one per stage, submission and tag."""
     store = Store.fresh(spark, data_dir)
     compact_ledger(store)
-    return store.read(FOLDED_LEDGER)
+    folded = store.read(FOLDED_LEDGER).withColumnRenamed("processed_at", "first_processed_at")
+    return folded.select(*LEDGER_KEY, "n_rows", "first_processed_at", "last_processed_at")
 
 
 LEDGER_COMPACTION_SQL = """

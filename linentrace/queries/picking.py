@@ -8,7 +8,7 @@ from linentrace.analytics.picking import check_step_skus, job_progress
 from linentrace.domain import PICKING
 from linentrace.operators.items import find_merge_conflicts
 from linentrace.operators.ledger import is_valid, pending_logs
-from linentrace.plans.forms import sync_picking
+from linentrace.plans.forms import ACKED_PICKS, SYNCED_TAGS, sync_picking
 from linentrace.plans.reports import PICKING_LISTS, refresh_picking_lists
 from linentrace.queries import RUN_TIME, sql
 from linentrace.queries.handheld import SYNCED_TAG
@@ -18,8 +18,10 @@ from linentrace.sources.tables import CLEANING_TOURS, LEDGER, PICK_STAGING, TAG_
 
 def picking_sync(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME) -> DataFrame:
     """Sync the finished pick lists and return the new log rows, one per tag, at their job's room."""
-    tags = sync_picking(Store.fresh(spark, data_dir), now).tags
-    return tags.select("seq", "tag_pos", "cleaning_id", *SYNCED_TAG)
+    store = Store.fresh(spark, data_dir)
+    sync_picking(store, now)
+    tags = store.written(SYNCED_TAGS)
+    return tags.select(tags.submission_seq.alias("seq"), "tag_pos", "cleaning_id", *SYNCED_TAG)
 
 
 PICKING_SYNC_SQL = f"""
@@ -30,9 +32,11 @@ PICKING_SYNC_SQL = f"""
 
 def pick_staging_ack(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME) -> DataFrame:
     """Sync the finished pick lists and return their staging table, every row of a synced job closed."""
-    staging = sync_picking(Store.fresh(spark, data_dir), now).staging
-    flags = ("is_formatted", "is_processing")
-    return staging.select("seq", "log_id", "id_generated", "cleaning_id", "selected_sku", *flags, "closed_by_seq")
+    store = Store.fresh(spark, data_dir)
+    sync_picking(store, now)
+    return store.read(ACKED_PICKS).select(
+        "seq", "log_id", "id_generated", "cleaning_id", "selected_sku", "is_formatted", "is_processing", "closed_by_seq"
+    )
 
 
 PICK_STAGING_ACK_SQL = f"""

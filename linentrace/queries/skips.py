@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from linentrace.analytics.audits import explain_rejections
 from linentrace.operators import skips
 from linentrace.plans.inventory import REPLAYED_ROWS, replay_corrected
-from linentrace.plans.upkeep import expire_skip_log, log_invalid_rows
+from linentrace.plans.upkeep import TRACED_SKIPS, expire_skip_log, log_invalid_rows
 from linentrace.queries import RUN_TIME, sql
 from linentrace.sources.store import Store
 from linentrace.sources.tables import CLEANING_TOURS, HANDHELD_STAGING, PICK_STAGING, SKIP_LOG, TAG_LOG, scan_table
@@ -15,7 +15,9 @@ from linentrace.sources.tables import CLEANING_TOURS, HANDHELD_STAGING, PICK_STA
 
 def skip_log_append(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME) -> DataFrame:
     """Add the invalid pending rows of all flows to the skip log and return the rows that it gained."""
-    return log_invalid_rows(Store.fresh(spark, data_dir), now).skips
+    store = Store.fresh(spark, data_dir)
+    log_invalid_rows(store, now)
+    return store.written(TRACED_SKIPS).select("seq", *SKIP_LOG.columns)
 
 
 SKIP_LOG_APPEND_SQL = f"""

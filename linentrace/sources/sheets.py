@@ -13,7 +13,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linentrace.functions.text import parse_text_flag
+from linentrace.functions.text import by_header, parse_text_flag
 from linentrace.functions.times import format_read_time
 from linentrace.sources.tables import STOCK_ENTRIES, Table
 
@@ -52,13 +52,9 @@ def write_sheet(rows: DataFrame, path: str, headers: Mapping[str, str]) -> None:
 
     Nulls become empty cells and wall-clock times ISO 8601 text with microseconds.
     """
-    cells = [
-        (format_read_time(rows[name], "T") if kind == "timestamp_ntz" else rows[name]).alias(
-            headers.get(name, name)
-        )
-        for name, kind in rows.dtypes
-    ]
-    rows.select(*cells).write.options(**_WRITE_OPTIONS).csv(path)
+    times = {name: format_read_time(by_header(name), "T") for name, kind in rows.dtypes if kind == "timestamp_ntz"}
+    titled = rows.withColumns(times).toDF(*[headers.get(name, name) for name in rows.columns])
+    titled.write.options(**_WRITE_OPTIONS).csv(path)
 
 
 def read_typed_sheet(spark: SparkSession, paths: Sequence[str], schema: str) -> DataFrame:
@@ -103,7 +99,13 @@ def read_stock_form(spark: SparkSession, path: str, sku_names: Sequence[str]) ->
     known = [*leading, *sku_names]
     form = read_sheet(spark, path, [*known, marker], STOCK_HEADERS)
     further = sorted(set(form.columns) - {*known, marker})
-    return form.select(*known, *further, marker).withColumn("row_no", F.col("row_no").cast("bigint"))
+    ordered = form.select(*map(by_header, [*known, *further, marker]))
+    return ordered.withColumn("row_no", F.col("row_no").try_cast("bigint"))
+
+
+def read_gate_export(spark: SparkSession, path: str) -> DataFrame:
+    """The gate worksheet from its CSV export, by position: ``row_no``, eight text columns and two flags."""
+    return read_typed_sheet(spark, [path], f"row_no bigint, {GATE_SHEET.schema}")
 
 
 def _read_cells(spark: SparkSession, paths: Sequence[str], names: Sequence[str]) -> DataFrame:

@@ -183,6 +183,6 @@ class Step:
         self._change(table, rows, appends=False)
 
     def _change(self, table: Table, rows: DataFrame, appends: bool) -> None:
-        if table in self.changes:
+        if any(table.name == changed.name for changed in self.changes):
             raise ValueError(f"this step already changes {table.name}")
         self.changes[table] = (rows, appends)

@@ -1,6 +1,6 @@
 """The declared schema of every Parquet table. Identifiers are text: leading zeros matter."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,6 +21,10 @@ class Table:
         """The column names, in order."""
         return [field.split()[0] for field in self.schema.split(", ")]
 
+    def plus(self, columns: str) -> "Table":
+        """The same table, seen with further ``columns`` that some job fills. Other rows have nulls in them."""
+        return replace(self, schema=f"{self.schema}, {columns}")
+
     def path_in(self, data_dir: str) -> str:
         """The file or folder that holds this table among the tables of ``data_dir``."""
         return f"{data_dir}/{self.name}.parquet"
@@ -40,7 +44,7 @@ class ExtensibleTable(Table):
 
     def read(self, spark: SparkSession, *paths: str) -> DataFrame:
         """The rows with all stored columns. The declared ones must be there, with their declared types."""
-        rows = spark.read.parquet(*paths)
+        rows = spark.read.parquet(*paths, mergeSchema=len(paths) > 1)
         declared = super().read(spark).dtypes
         missing = [f"{name} {kind}" for name, kind in declared if (name, kind) not in rows.dtypes]
         if missing:
@@ -144,7 +148,11 @@ GATE_LOG = Table(
     "processed boolean, due_at timestamp_ntz",
     starts_empty=True,
 )
-READS_WITHOUT_ID = Table("reads_without_id", GATE_STAGING.schema, starts_empty=True)
+READS_WITHOUT_ID = Table(
+    "reads_without_id",
+    "row_no bigint, read_timestamp timestamp_ntz, hardware_key string, epc string",
+    starts_empty=True,
+)
 READER_TOTALS = Table(
     "reader_totals",
     "step string, run_at timestamp, hardware_key string, inserted bigint, without_epc bigint, "

@@ -23,6 +23,7 @@ from linentrace.operators.keyed import keep_matched
 from linentrace.operators.ledger import filter_unprocessed, pending_logs, record_applied, split_valid_logs
 from linentrace.operators.skips import split_rejected
 from linentrace.operators.submissions import (
+    TAG_ORDER,
     as_rejected_rows,
     count_inserted,
     filter_finished_picks,
@@ -31,6 +32,7 @@ from linentrace.operators.submissions import (
     review_picks,
     to_tag_log,
 )
+from linentrace.plans.forms import SYNCED_TAGS
 from linentrace.plans.steps import append_in_order, append_skips, as_arrivals, relevant_history
 from linentrace.sources.store import Step, Store
 from linentrace.sources.tables import (
@@ -60,11 +62,10 @@ def stream_handheld(store: Store, schedule: Schedule) -> StreamingQuery:
     def apply_batch(step: Step, batch: DataFrame) -> None:
         now = schedule.clock()
         usable, rejected = split_rejected(step.cache(review_handheld(batch)))
-        tags = to_tag_log(usable.withColumnRenamed("seq", "submission_seq"), F.col("submitted_at"))
-        log = as_arrivals(step, TAG_LOG, tags, ["submission_seq", "tag_pos"])
+        log = as_arrivals(step, SYNCED_TAGS, to_tag_log(usable, F.col("submitted_at")), TAG_ORDER)
         ledger = relevant_history(step, store.given(LEDGER), usable, ["log_id"])
         valid, invalid = split_valid_logs(step.cache(pending_logs(log, ledger, [HANDHELD])))
-        step.append(TAG_LOG, log)
+        step.append(SYNCED_TAGS, log)
         step.append(LEDGER, record_applied(valid, now))
         # The log's own numbers depend on the order of the batches; the submissions' do not.
         _apply(step, HANDHELD_WINNERS, valid.withColumn("seq", F.col("submission_seq")), BY_ARRIVAL)
@@ -83,7 +84,7 @@ def stream_picking(store: Store, schedule: Schedule) -> StreamingQuery:
         tours = relevant_history(step, step.read(CLEANING_TOURS), batch, ["cleaning_id"])
         reviewed = step.cache(review_picks(batch, job_rooms(tours)))
         usable, rejected = split_rejected(reviewed)
-        append_in_order(step, TAG_LOG, to_tag_log(usable, wall_clock(now)), ["seq", "tag_pos"])
+        append_in_order(step, SYNCED_TAGS, to_tag_log(usable, wall_clock(now)), TAG_ORDER)
         step.append(SUBMISSION_OUTCOMES, count_inserted(reviewed))
         append_skips(step, as_rejected_rows(rejected), now)
 

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from linentrace.analytics import demand, readers, returns
+from linentrace.analytics import demand, movement, readers, returns
 from linentrace.analytics.stockrooms import regular_issues
 from linentrace.domain import SKU_IDS
 from linentrace.plans import reports
@@ -78,6 +78,15 @@ def test_the_projection_equals_brute_force(spark, data_dir):
     assert list(projected) == pytest.approx(expected)
 
 
+def test_the_projection_lists_places_that_tags_only_pass_through(spark):
+    seen = [("dock", at("09:00")), ("room", at("10:00")), ("later", at("09:00", "2025-06-02"))]
+    log = [
+        {"seq": seq, "rfid_id": "A", "listing_id": place, "received_at": time} for seq, (place, time) in enumerate(seen)
+    ]
+    projected = movement.project_positions(movement.sightings_of(frame(spark, TAG_LOG, *log)), date(2025, 6, 1), days=2)
+    assert rows_of(projected) == [("dock", 0, 0), ("room", 1, 1)]
+
+
 def test_lag_percentiles_lie_at_their_rank(spark, data_dir):
     statement = f"""
         SELECT flow, list((epoch_us(first_at) - epoch_us(received_at - INTERVAL 9 HOUR)) / 1e6) AS lags

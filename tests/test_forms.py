@@ -33,7 +33,7 @@ def test_handheld_sync_logs_acknowledges_and_skips(store_of):
     ]
     store = store_of({HANDHELD_STAGING: staging, TAG_LOG: [(70, "gate")]})
 
-    assert sync_handheld(store, NOW).report == StepReport("handheld_sync", "success", 4, 1)
+    assert sync_handheld(store, NOW) == StepReport("handheld_sync", "success", 4, 1)
 
     generated = rows_of(store.read(HANDHELD_STAGING), "seq", "log_id")[1][1]
     log = rows_of(store.written(TAG_LOG), "seq", "log_id", "rfid_id", "flow", "received_at", "processed")
@@ -48,7 +48,7 @@ def test_handheld_sync_logs_acknowledges_and_skips(store_of):
 def test_capped_syncs_take_whole_submissions_and_are_not_blocked_by_rejected_ones(store_of):
     staging = [submission(1, "s1", ""), submission(2, "s2", None)]
     store = store_of({HANDHELD_STAGING: staging + [submission(seq, f"s{seq}", "A,B") for seq in (5, 3, 4)]})
-    assert [sync_handheld(store, NOW, batch_size=2).report.n_done for _ in range(3)] == [4, 2, 0]
+    assert [sync_handheld(store, NOW, batch_size=2).n_done for _ in range(3)] == [4, 2, 0]
     log = rows_of(store.read(TAG_LOG), "seq", "log_id")
     assert [log_id for _, log_id in log] == ["s3", "s3", "s4", "s4", "s5", "s5"]
     assert len(dict(log)) == 6
@@ -65,7 +65,7 @@ def test_picking_sync_closes_whole_jobs_at_their_first_tour(store_of):
     tours = [(9, "c1", "L9", "Room 9"), (1, "c1", "L1", None), (2, "c3", "L3", "Room 3")]
     store = store_of({PICK_STAGING: staging, CLEANING_TOURS: tours})
 
-    assert sync_picking(store, NOW).report == StepReport("picking_sync", "success", 2, 2)
+    assert sync_picking(store, NOW) == StepReport("picking_sync", "success", 2, 2)
 
     (generated,) = set(values_of(store.read(TAG_LOG), "log_id"))
     assert rows_of(store.read(TAG_LOG), "rfid_id", "listing_id", "warehouse_name") == [

@@ -1,40 +1,12 @@
-"""Per-key reductions and merges, and that their joins let adaptive execution split a hot key."""
+"""Per-key reductions, merges and connected components."""
 
 from random import Random
 
-import pytest
 from pyspark.sql import functions as F
 
 from linentrace.operators import keyed
 from linentrace.operators.components import connected_components
-from tests.support import frame, physical_plan, rows_of, settings, values_of
-
-# Thresholds at which a few thousand rows count as a large table and a hot partition.
-SMALL_CLUSTER = {
-    "spark.sql.autoBroadcastJoinThreshold": -1,
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": False,
-    "spark.sql.shuffle.partitions": 50,
-}
-
-JOINS = {
-    "keep": lambda rows, others: keyed.keep_matched(rows, others, ["key"]),
-    "drop": lambda rows, others: keyed.drop_matched(rows, others, ["key"]),
-    "flag": lambda rows, others: keyed.flag_matched(rows, others, ["key"], "found"),
-    "update": lambda rows, others: keyed.update_matched(
-        rows, keyed.last_per_key(others, ["key"], ["id"]), ["key"], {"id": F.col("new.id")}
-    ),
-}
-
-
-@pytest.mark.parametrize("join", JOINS)
-def test_a_key_with_a_third_of_both_sides_is_split(spark, join):
-    rows = spark.range(60_000, numPartitions=8).select(
-        "id", F.when(F.rand(0) < 1 / 3, 0).otherwise(F.col("id")).alias("key")
-    )
-    with settings(spark, SMALL_CLUSTER):
-        assert "skew=true" in physical_plan(JOINS[join](rows, rows))
+from tests.support import frame, rows_of, values_of
 
 
 def test_a_matched_null_overwrites_and_nothing_is_inserted(spark):

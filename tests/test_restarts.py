@@ -61,7 +61,7 @@ def test_a_restart_after_a_stop_ends_as_an_unbroken_run(spark, odd_dir, job):
 
     class Stopping(Store):
         def write(self, table, rows, path):
-            if table == last_table:
+            if table.name == last_table.name:
                 raise InterruptedError
             super().write(table, rows, path)
 
@@ -82,7 +82,10 @@ def test_a_restart_after_a_stop_ends_as_an_unbroken_run(spark, odd_dir, job):
 def test_compaction_shrinks_the_ledger_without_changing_any_test(spark, odd_dir):
     store = Store.fresh(spark, odd_dir)
     upkeep.compact_ledger(store)
-    assert store.read(LEDGER).count() < store.given(LEDGER).count()
+    compacted = rows_of(store.read(upkeep.FOLDED_LEDGER))
+    upkeep.compact_ledger(store)
+    assert rows_of(store.read(upkeep.FOLDED_LEDGER)) == compacted
+    assert len(compacted) < store.given(LEDGER).count()
     for exclude in (exclude_ledgered_null_aware, exclude_ledgered_tags):
         before, after = (exclude(store.read(TAG_LOG), ledger) for ledger in (store.given(LEDGER), store.read(LEDGER)))
         assert rows_of(after) == rows_of(before)

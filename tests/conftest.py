@@ -15,8 +15,6 @@ from tests.support import add_file, settings
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A session in a zone with daylight saving, which must not show in any result."""
-    # Thousands of tiny jobs finish sooner without the JVM's optimizing compiler.
-    os.environ.setdefault("SPARK_SUBMIT_OPTS", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m")
     session = (
         session_builder("tests")
         .master("local[*]")

@@ -22,6 +22,7 @@ SMALL_CLUSTER = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": False,
     "spark.sql.shuffle.partitions": 24,
 }

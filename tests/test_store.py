@@ -89,7 +89,7 @@ def test_the_shared_folder_is_the_one_that_the_session_names(spark):
     assert shared_folder(spark) == spark.conf.get("spark.checkpoint.dir")
 
 
-@pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
+@pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "k8s://host"])
 def test_a_cluster_without_a_shared_folder_is_refused(master):
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

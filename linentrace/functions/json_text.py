@@ -5,12 +5,9 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-
+from linentrace.functions.evaluation import using
 
-def _using(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, computing ``value`` once however often ``use`` mentions it."""
-    return F.transform(F.array(value), use)[0]
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def parse_json_object(body: Column | str, fields: str, convert: Callable[[Column], Column]) -> Column:
@@ -25,7 +22,7 @@ def parse_json_object(body: Column | str, fields: str, convert: Callable[[Column
         return F.when((F.size(values) == 2) & first.isNotNull() & second["_closing"], convert(first))
 
     closed = F.concat(F.lit("["), body, F.lit(',{"_closing":true}]'))
-    return _using(F.from_json(closed, f"array<struct<{fields}, _closing: boolean>>", _STRICT), only_object)
+    return using(F.from_json(closed, f"array<struct<{fields}, _closing: boolean>>", _STRICT), only_object)
 
 
 def required_text(value: Column) -> Column:
@@ -35,7 +32,7 @@ def required_text(value: Column) -> Column:
         may_be_other = text.rlike(r"\A([\[{]|(true|false|-?0(\.0)?)\z)")
         return F.when((text != "") & (~may_be_other | (F.schema_of_variant(value) == "STRING")), text)
 
-    return _using(value.try_cast("string"), if_usable)
+    return using(value.try_cast("string"), if_usable)
 
 
 def required_objects(value: Column, fields: str) -> Column:
@@ -44,4 +41,4 @@ def required_objects(value: Column, fields: str) -> Column:
     def if_usable(objects: Column) -> Column:
         return F.when((F.size(objects) > 0) & F.forall(objects, F.isnotnull), objects)
 
-    return _using(value.try_cast(f"array<struct<{fields}>>"), if_usable)
+    return using(value.try_cast(f"array<struct<{fields}>>"), if_usable)

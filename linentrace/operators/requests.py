@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linentrace.functions.evaluation import opaque
 from linentrace.functions.ids import read_id
 from linentrace.functions.json_text import parse_json_object, required_objects, required_text
 from linentrace.functions.times import to_wall_clock
@@ -27,8 +28,7 @@ def _decode(requests: DataFrame, route: str, payload: Column, required: Mapping[
 
     ``required`` gives, for each JSON key that a call must have, the field into which it is decoded.
     """
-    # Behind a generator the body is parsed once, instead of again in every filter on the payload.
-    calls = requests.where(F.col("route") == route).withColumn("payload", F.explode(F.array(payload)))
+    calls = requests.where(F.col("route") == route).withColumn("payload", opaque(payload))
     missing = {f"missing {key}": F.col(f"payload.{field}").isNull() for key, field in required.items()}
     reason = first_broken({"malformed": F.col("payload").isNull(), **missing})
     return calls.select(*requests.columns, "payload.*", reason.alias("reason"))

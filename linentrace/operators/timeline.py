@@ -12,6 +12,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from linentrace.functions.evaluation import opaque
 from linentrace.operators.keyed import key_hash
 from linentrace.sources.files import materialize
 
@@ -36,7 +37,8 @@ class Timeline:
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Timeline":
         """A timeline over ``rows``. Keys and order hold no nulls, and together they tell rows apart."""
         if not keys:
-            rows, keys = rows.withColumn("_whole", F.lit(True)), ["_whole"]
+            # A plain constant would be folded away, turning the joins on it into nested loops.
+            rows, keys = rows.withColumn("_whole", opaque(F.lit(True))), ["_whole"]
         settings = rows.sparkSession.conf
         small = int(settings.get(UNSLICED_ROWS_SETTING, str(_UNSLICED_ROWS)))
         n_rows = rows.count()
@@ -112,24 +114,24 @@ def _slice(
     Every row has the same chance of becoming a cut, so a key gets cuts in proportion to its rows, even
     if these share one time. Cuts only balance the work, which is why their number can be bounded.
     """
-    position = F.struct(*order)
+    placed = rows.withColumn("_place", F.struct(*order))
     cuts = (
-        rows.select(*keys, position.alias("_cut"))
+        placed.select(*keys, "_place")
         .sample(min(cut_rate, 0.5), seed=0)
         .limit(max_cuts)
         .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
+        .agg(F.sort_array(F.collect_list("_place")).alias("_cuts"))
     )
-    sliced = rows.join(F.broadcast(materialize(cuts, "cuts")), list(keys), "left").withColumns(
+    sliced = placed.join(F.broadcast(materialize(cuts, "cuts")), list(keys), "left").withColumns(
         {"_is_cut": F.col("_cuts").isNotNull(), "_slice": F.lit(0)}
     )
     # A binary search in the key's cuts, unrolled so that it stays in generated code.
     for bit in reversed(range(max_cuts.bit_length())):
         further = F.col("_slice") + (1 << bit)
-        passed = F.get("_cuts", further - 1) <= position
+        passed = F.get("_cuts", further - 1) <= F.col("_place")
         sliced = sliced.withColumn("_slice", F.when(passed, further).otherwise(F.col("_slice")))
-    # The generator keeps the optimizer from expanding the search, whose size would triple with each step.
-    found = sliced.withColumn("_slice", F.explode(F.array("_slice"))).drop("_cuts")
+    # Written out as one expression, the search would triple in size with each step.
+    found = sliced.withColumn("_slice", opaque(F.col("_slice"))).drop("_cuts", "_place")
     return found.select("*", key_hash([*keys, "_slice"]))
 
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from linentrace.operators.timeline import Timeline, as_of_join, number_rows
-from tests.support import frame, rows_of, settings, values_of
+from tests.support import frame, physical_plan, rows_of, settings, values_of
 
 pytestmark = pytest.mark.usefixtures("always_sliced")
 EVENTS = "key string, time int, id bigint, value bigint"
@@ -71,5 +71,7 @@ def test_as_of_join_equals_brute_force(spark, ahead):
 @pytest.mark.parametrize("parents", [[5, 7, 900], [-(2**63), 0, 2**63 - 1]], ids=["close", "far apart"])
 def test_rows_are_numbered_in_order_above_the_last_number(spark, parents):
     rows = frame(spark, "parent bigint, position int", *[(parent, at) for parent in parents for at in (2, 0, 1)])
-    numbers = [number for *_, number in rows_of(number_rows(rows, "number", 100, "parent", "position"))]
+    numbered = number_rows(rows, "number", 100, "parent", "position")
+    numbers = [number for *_, number in rows_of(numbered)]
+    assert "NestedLoopJoin" not in physical_plan(numbered)
     assert numbers[0] == 101 and numbers == sorted(set(numbers)) and len(numbers) == 9

@@ -133,7 +133,9 @@ def parked_tags(staging: DataFrame, share: float = 0.005) -> DataFrame:
     suspects are then counted, so the counts are exact although the other tags are never shuffled.
     """
     reads = staging.where(non_empty("epc")).select("epc")
-    suspects = reads.stat.freqItems(["epc"], share / 2).first()[0]
+    # One summary per core, not per file, keeps the task that merges them short.
+    per_core = reads.coalesce(reads.sparkSession.sparkContext.defaultParallelism)
+    suspects = per_core.stat.freqItems(["epc"], share / 2).first()[0]
     counts = reads.groupBy(F.when(F.col("epc").isin(suspects), F.col("epc")).alias("epc")).agg(
         F.count("*").alias("reads_estimate")
     )

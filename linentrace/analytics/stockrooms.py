@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linentrace.domain import DEFECTIVE, INBOUND, REGULAR_ISSUE, SKU_IDS, TRANSFER_OUT
+from linentrace.functions.evaluation import opaque
 from linentrace.functions.text import PLAIN_INTEGER, non_empty, parse_integer
 from linentrace.operators.stock import (
     match_stock_rows,
@@ -24,12 +25,13 @@ _CARD_COLUMNS = {
 
 def audit_quantities(entries: DataFrame) -> DataFrame:
     """The filled quantity cells that are not plain integers, and whether they are read or count as zero."""
-    cell = F.col("cell")
-    qty = parse_integer(cell)
+    cell, qty = F.col("cell"), F.col("qty")
     verdict = F.when(qty.isNull(), "zeroed").otherwise("normalized")
     return (
         unpivot_skus(entries, "cell")
-        .where(non_empty(cell) & ~cell.rlike(PLAIN_INTEGER) & ~cell.eqNullSafe(qty.cast("string")))
+        .where(non_empty(cell) & ~cell.rlike(PLAIN_INTEGER))
+        .withColumn("qty", opaque(parse_integer(cell)))
+        .where(~cell.eqNullSafe(qty.cast("string")))
         .select("row_no", "sku_name", "cell", F.coalesce(qty, F.lit(0)).alias("qty"), verdict.alias("verdict"))
     )
 

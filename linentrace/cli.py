@@ -16,10 +16,11 @@ from linentrace.queries.catalog import QUERIES
 from linentrace.session import session_builder
 from linentrace.sources.store import Store
 from linentrace.sources.tables import GROWING_TABLES
+from linentrace.streaming.arrivals import stream_arrivals
 from linentrace.streaming.gate import stream_messages, stream_reads, stream_sync_loads
 from linentrace.streaming.inventory import stream_handheld, stream_inventory, stream_picking
 from linentrace.streaming.relay import stream_buffer, stream_visits
-from linentrace.streaming.runner import Schedule, stream_arrivals
+from linentrace.streaming.runner import Schedule
 from linentrace.streaming.totals import stream_alerts, stream_deltas
 
 # Each job takes the store and the parsed options, and returns a report, a list of reports or nothing.

@@ -177,6 +177,7 @@ def answer_sync_requests(requests: DataFrame, selected: DataFrame) -> DataFrame:
         "log_id", "first_request", "inserted", non_empty("tag_list").alias("has_list")
     )
     repeated = (F.col("inserted") > 0) & (F.col("request_id") > F.col("first_request"))
+    # The wording of the answers is what the calling forms expect.
     reason = first_broken(
         {
             "Missing log_id": F.col("log_id").isNull(),

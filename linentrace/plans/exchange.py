@@ -30,7 +30,10 @@ def import_stock_form(store: Store, path: str) -> StepReport:
 
 
 def import_gate_sheet(store: Store, path: str) -> StepReport:
-    """Add the new lines of the gate worksheet's CSV export to the staged reads."""
+    """Add the new lines of the gate worksheet's CSV export to the staged reads.
+
+    This is for sites whose reads all come by worksheet, since the lines keep their own ``row_no``.
+    """
     with store.step("gate_sheet_import") as step:
         lines, report = _new_lines(step, read_gate_export(store.spark, path), step.read(GATE_STAGING))
         if report.n_done:

@@ -5,12 +5,12 @@ Cells are read and written as text, exactly: padding, quotes, backslashes and li
 
 import csv
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import reduce
 from operator import or_
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linentrace.functions.text import by_header, parse_text_flag
@@ -57,16 +57,16 @@ def write_sheet(rows: DataFrame, path: str, headers: Mapping[str, str]) -> None:
     titled.write.options(**_WRITE_OPTIONS).csv(path)
 
 
-def read_typed_sheet(spark: SparkSession, paths: Sequence[str], schema: str) -> DataFrame:
-    """A worksheet read by position into ``schema``, whatever its header says.
+def read_typed_sheet(spark: SparkSession, paths: Sequence[str], types: Mapping[str, str]) -> DataFrame:
+    """A worksheet read by position into the columns of ``types``, whatever its header says.
 
     An empty cell, or one that does not spell a value of its column's type, gives null.
     """
-    fields = spark.read.schema(schema).csv([]).dtypes
-    cells = _read_cells(spark, paths, [name for name, _ in fields])
-    return cells.withColumns(
-        {name: parse_text_flag(name) if kind == "boolean" else cells[name].try_cast(kind) for name, kind in fields}
-    )
+
+    def typed(name: str) -> Column:
+        return parse_text_flag(name) if types[name] == "boolean" else F.col(name).try_cast(types[name])
+
+    return _read_cells(spark, paths, list(types)).withColumns({name: typed(name) for name in types})
 
 
 def read_sheet(
@@ -105,7 +105,7 @@ def read_stock_form(spark: SparkSession, path: str, sku_names: Sequence[str]) ->
 
 def read_gate_export(spark: SparkSession, path: str) -> DataFrame:
     """The gate worksheet from its CSV export, by position: ``row_no``, eight text columns and two flags."""
-    return read_typed_sheet(spark, [path], f"row_no bigint, {GATE_SHEET.schema}")
+    return read_typed_sheet(spark, [path], {"row_no": "bigint", **GATE_SHEET.types})
 
 
 def _read_cells(spark: SparkSession, paths: Sequence[str], names: Sequence[str]) -> DataFrame:
@@ -136,15 +136,15 @@ def _files_by_header(spark: SparkSession, path: str, titles: Sequence[str]) -> d
 class Worksheet(Table):
     """A table that a store keeps as a worksheet, for people to open."""
 
-    headers: Mapping[str, str] | None = None
+    headers: Mapping[str, str] = field(default_factory=dict)
 
     def read(self, spark: SparkSession, *paths: str) -> DataFrame:
         """The rows of the worksheet, typed as declared."""
-        return read_typed_sheet(spark, paths, self.schema)
+        return read_typed_sheet(spark, paths, self.types)
 
     def write(self, rows: DataFrame, path: str) -> None:
         """Write this worksheet's columns of ``rows`` to the new folder ``path``."""
-        write_sheet(rows.select(*self.columns), path, self.headers or {})
+        write_sheet(rows.select(*self.columns), path, self.headers)
 
 
 GATE_SHEET = Worksheet(

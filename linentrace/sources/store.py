@@ -56,7 +56,7 @@ class Store:
 
     def read(self, table: Table, receipt: Receipt | None = None) -> DataFrame:
         """``table`` as the latest step, or the step of ``receipt``, left it."""
-        return table.read(self.spark, *self.paths(table, receipt))
+        return self._read_paths(table, self.paths(table, receipt))
 
     def given(self, table: Table) -> DataFrame:
         """``table`` as it stands in ``data_dir``."""
@@ -65,7 +65,7 @@ class Store:
     def written(self, table: Table) -> DataFrame:
         """The part of ``table`` that jobs have written."""
         given = table.path_in(self.data_dir)
-        return table.read(self.spark, *[path for path in self.paths(table) if path != given])
+        return self._read_paths(table, [path for path in self.paths(table) if path != given])
 
     def paths(self, table: Table, receipt: Receipt | None = None) -> list[str]:
         """Where the files of ``table`` lie, for use by other tools."""
@@ -102,6 +102,9 @@ class Store:
         """Write one output of a step."""
         table.write(rows, path)
 
+    def _read_paths(self, table: Table, paths: list[str]) -> DataFrame:
+        return table.read(self.spark, *paths) if paths else table.empty(self.spark)
+
     def _publish(self, step: "Step") -> None:
         number = step.base.number + 1
         attempt = f"{number:010d}-{step.name}-{uuid4().hex[:8]}"

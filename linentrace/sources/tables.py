@@ -3,6 +3,7 @@
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True)
@@ -16,10 +17,19 @@ class Table:
     schema: str
     starts_empty: bool = False
 
+    @property
+    def types(self) -> dict[str, str]:
+        """The type of each column, in order."""
+        return dict(field.split() for field in self.schema.split(", "))
+
     @property
     def columns(self) -> list[str]:
         """The column names, in order."""
-        return [field.split()[0] for field in self.schema.split(", ")]
+        return list(self.types)
+
+    def empty(self, spark: SparkSession) -> DataFrame:
+        """The table without rows, in a form from which the optimizer can tell that there are none."""
+        return spark.range(0).select(F.inline(F.lit(None).cast(f"array<struct<{self.schema}>>"))).limit(0)
 
     def plus(self, columns: str) -> "Table":
         """The same table, seen with further ``columns`` that some job fills. Other rows have nulls in them."""
@@ -45,8 +55,7 @@ class ExtensibleTable(Table):
     def read(self, spark: SparkSession, *paths: str) -> DataFrame:
         """The rows with all stored columns. The declared ones must be there, with their declared types."""
         rows = spark.read.parquet(*paths, mergeSchema=len(paths) > 1)
-        declared = super().read(spark).dtypes
-        missing = [f"{name} {kind}" for name, kind in declared if (name, kind) not in rows.dtypes]
+        missing = [f"{name} {kind}" for name, kind in self.types.items() if (name, kind) not in rows.dtypes]
         if missing:
             raise ValueError(f"{self.name} lacks the column(s) {', '.join(missing)}")
         return rows

@@ -41,7 +41,7 @@ def at(clock: str, day: str = "2025-06-01") -> datetime:
 
 def to_arrow(schema: str, rows: Sequence[Mapping | tuple]) -> pa.Table:
     """Rows, as dicts or as tuples of the leading columns, with nulls for the columns left out."""
-    fields = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in map(str.split, schema.split(", "))])
+    fields = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in Table("", schema).types.items()])
     named = [row if isinstance(row, Mapping) else dict(zip(fields.names, row, strict=False)) for row in rows]
     return pa.Table.from_pylist(named, fields)
 

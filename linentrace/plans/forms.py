@@ -16,6 +16,7 @@ from linentrace.operators.submissions import (
     answer_sync_requests,
     as_rejected_rows,
     count_inserted,
+    filter_finished_picks,
     job_rooms,
     review_handheld,
     review_picks,
@@ -23,7 +24,7 @@ from linentrace.operators.submissions import (
     take_batch,
     to_tag_log,
 )
-from linentrace.plans.steps import StepReport, append_in_order, append_skips, unanswered
+from linentrace.plans.steps import StepReport, append_in_order, append_skips, relevant_history, unanswered
 from linentrace.sources.store import Step, Store
 from linentrace.sources.tables import (
     CLEANING_TOURS,
@@ -57,8 +58,14 @@ def sync_picking(store: Store, now: datetime, batch_size: int | None = None) ->
     A list without tags or without a known cleaning job goes to the skip log and stays waiting.
     """
     with store.step("picking_sync") as step:
-        reviewed = review_picks(step.read(PICK_STAGING), job_rooms(step.read(CLEANING_TOURS)))
-        return _sync(step, ACKED_PICKS, reviewed, ack_picks, now, batch_size)
+        return _sync(step, ACKED_PICKS, locate_picks(step, step.read(PICK_STAGING)), ack_picks, now, batch_size)
+
+
+def locate_picks(step: Step, staging: DataFrame) -> DataFrame:
+    """The finished pick lists in ``staging``, reviewed against the store's tours."""
+    finished = filter_finished_picks(staging)
+    tours = relevant_history(step, step.read(CLEANING_TOURS), finished, ["cleaning_id"])
+    return review_picks(finished, job_rooms(tours))
 
 
 def sync_selected_submissions(store: Store, now: datetime) -> StepReport:

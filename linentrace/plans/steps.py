@@ -43,7 +43,7 @@ def relevant_history(step: Step, history: DataFrame, batch: DataFrame, keys: Seq
     A step's first run works off the whole backlog and needs all of it. Later runs bring few rows, and
     then the rest of the history is never shuffled.
     """
-    return narrow_to(history, batch, keys) if step.name in step.base.marks else history
+    return narrow_to(history, batch, keys) if step.name in step.base.steps else history
 
 
 def as_arrivals(step: Step, table: Table, rows: DataFrame, order: Sequence[str]) -> DataFrame:

@@ -6,13 +6,16 @@ from pyspark.sql import functions as F
 from linentrace.sources import files
 from linentrace.sources.tables import TAG_LOG
 
+_ARCHIVED = TAG_LOG.plus("log_day string")
 _LAYOUT = ("flow", "log_day")
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """The archived rows with their ``log_day``. A filter on flow or day skips the other folders."""
-    paths = [path] if files.exists(spark, path) else []
-    return spark.read.schema(f"{TAG_LOG.schema}, log_day string").parquet(*paths)
+    if not files.exists(spark, path):
+        return _ARCHIVED.empty(spark)
+    # A flow is never null, but an empty one is read back as null from its folder's name.
+    return _ARCHIVED.read(spark, path).fillna({"flow": ""})
 
 
 def append_log(log: DataFrame, path: str) -> None:

@@ -29,10 +29,14 @@ class ConcurrentStepError(RuntimeError):
 
 @dataclass(frozen=True)
 class Receipt:
-    """The state after a step: the folders of each changed table, and how far each job has got."""
+    """The state after a step.
+
+    It has the number of each step's last receipt, the folders of each changed table, and the marks by
+    which jobs remember how far they have got.
+    """
 
     number: int = 0
-    step: str | None = None
+    steps: dict[str, int] = field(default_factory=dict)
     folders: dict[str, list[str]] = field(default_factory=dict)
     marks: dict[str, int | str] = field(default_factory=dict)
 
@@ -120,9 +124,9 @@ class Store:
         with ThreadPoolExecutor() as pool:
             saves = {table.name: pool.submit(in_this_session(save), table) for table in step.changes}
         folders = step.base.folders | {table: saved.result() for table, saved in saves.items()}
-        receipt = json.dumps(asdict(Receipt(number, step.name, folders, step.marks)), indent=1)
+        receipt = Receipt(number, step.base.steps | {step.name: number}, folders, step.marks)
         try:
-            files.publish_text(self.spark, self._receipt_path(number), receipt)
+            files.publish_text(self.spark, self._receipt_path(number), json.dumps(asdict(receipt), indent=1))
         except FileExistsError as taken:
             raise ConcurrentStepError(f"another run has published step {number} meanwhile") from taken
 

@@ -27,16 +27,13 @@ from linentrace.operators.submissions import (
     as_rejected_rows,
     count_inserted,
     filter_finished_picks,
-    job_rooms,
     review_handheld,
-    review_picks,
     to_tag_log,
 )
-from linentrace.plans.forms import SYNCED_TAGS
+from linentrace.plans.forms import SYNCED_TAGS, locate_picks
 from linentrace.plans.steps import append_in_order, append_skips, as_arrivals, relevant_history
 from linentrace.sources.store import Step, Store
 from linentrace.sources.tables import (
-    CLEANING_TOURS,
     HANDHELD_STAGING,
     LEDGER,
     PICK_STAGING,
@@ -81,8 +78,7 @@ def stream_picking(store: Store, schedule: Schedule) -> StreamingQuery:
 
     def apply_batch(step: Step, batch: DataFrame) -> None:
         now = schedule.clock()
-        tours = relevant_history(step, step.read(CLEANING_TOURS), batch, ["cleaning_id"])
-        reviewed = step.cache(review_picks(batch, job_rooms(tours)))
+        reviewed = step.cache(locate_picks(step, batch))
         usable, rejected = split_rejected(reviewed)
         append_in_order(step, SYNCED_TAGS, to_tag_log(usable, wall_clock(now)), TAG_ORDER)
         step.append(SUBMISSION_OUTCOMES, count_inserted(reviewed))

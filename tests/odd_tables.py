@@ -105,7 +105,7 @@ def odd_tables(seed: int) -> dict[Table, list[dict]]:
         tables.TAG_LOG: rows(
             500,
             "seq",
-            flow=[*FLOWS, *FLOWS[:3], "repair"],
+            flow=[*FLOWS, *FLOWS[:3], "repair", ""],
             log_id=LOG_IDS,
             rfid_id=TAGS,
             source=["form", None],

@@ -29,7 +29,8 @@ def test_landing_and_a_cycle_report_each_step(store, tmp_path, capsys):
     assert set(rows_of(store.read(TAG_ITEMS), "read_timestamp")) == {("2025-06-01 09:00:00.000000",)}
 
     assert run(store, "consolidate", "tag_log") == run(store, "status") == 0
-    assert json.loads(capsys.readouterr().out)["step"] == "tag_log_consolidation"
+    (folder,) = json.loads(capsys.readouterr().out)["folders"]["tag_log"]
+    assert "consolidation" in folder
 
 
 def test_a_failed_step_fails_the_command(store):

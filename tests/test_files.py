@@ -1,6 +1,7 @@
 """Worksheets, JSON lines and the archive lose nothing on the way out and back."""
 
 import json
+import re
 from datetime import UTC, datetime
 
 import pytest
@@ -71,8 +72,8 @@ def test_the_archive_holds_each_row_once_after_overlapping_deliveries(spark, odd
     assert rows_of(read_archive(spark, archive), *TAG_LOG.columns) == rows_of(log)
     manifest = rows_of(archive_manifest(spark, archive), "flow", "log_day", "n_rows")
     assert sum(n_rows for *_, n_rows in manifest) == log.count()
-    assert all((tmp_path / "archive" / f"flow={flow}" / f"log_day={day}").is_dir() for flow, day, _ in manifest)
+    assert all((tmp_path / "archive" / f"flow={flow}/log_day={day}").is_dir() for flow, day, _ in manifest if flow)
 
     one_day = read_archive(spark, archive).where("flow = 'gate' AND log_day = 'unknown'")
-    assert "PartitionFilters: [isnotnull(flow" in physical_plan(one_day)
+    assert re.search(r"PartitionFilters: \[[^\]]*log_day[^\]]*flow", physical_plan(one_day))
     assert one_day.count() == log.where("flow = 'gate' AND received_at IS NULL").count()

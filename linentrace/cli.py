@@ -1,7 +1,7 @@
 """The command line: run a batch job or a stream, move data in and out, or compute a query."""
 
 import json
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Sequence
 from dataclasses import asdict
 from datetime import UTC, datetime, timedelta
@@ -15,7 +15,7 @@ from linentrace.plans.steps import ERROR, StepReport
 from linentrace.queries.catalog import QUERIES
 from linentrace.session import session_builder
 from linentrace.sources.store import Store
-from linentrace.sources.tables import GROWING_TABLES
+from linentrace.sources.tables import INCOMING_TABLES
 from linentrace.streaming.arrivals import stream_arrivals
 from linentrace.streaming.gate import stream_messages, stream_reads, stream_sync_loads
 from linentrace.streaming.inventory import stream_handheld, stream_inventory, stream_picking
@@ -80,7 +80,7 @@ STREAMS = {
     "stock-deltas": stream_deltas,
 }
 
-TABLES = {table.name: table for table in GROWING_TABLES}
+INCOMING = {table.name: table for table in INCOMING_TABLES}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -117,13 +117,13 @@ def _land(spark: SparkSession, args: Namespace) -> None:
     """Add the inbox's new files to their tables."""
     store = Store(spark, args.data, args.state)
     for name in args.tables:
-        stream_arrivals(store, TABLES[name], Schedule(every=None, inbox=args.inbox)).awaitTermination()
+        stream_arrivals(store, INCOMING[name], Schedule(every=None, inbox=args.inbox)).awaitTermination()
 
 
 def _consolidate(spark: SparkSession, args: Namespace) -> None:
     """Rewrite tables that many steps have added to as one folder each."""
     for name in args.tables:
-        upkeep.consolidate(Store(spark, args.data, args.state), TABLES[name])
+        upkeep.consolidate(Store(spark, args.data, args.state), name)
 
 
 def _status(spark: SparkSession, args: Namespace) -> None:
@@ -174,12 +174,14 @@ def _parser() -> ArgumentParser:
 
     land = add("land", _land)
     land.add_argument("--inbox", required=True, help="folder in which new files arrive, by table")
-    for options in (land, add("consolidate", _consolidate)):
-        options.add_argument("tables", nargs="+", choices=TABLES, metavar="table", help=", ".join(TABLES))
+    land.add_argument("tables", nargs="+", choices=INCOMING, metavar="table", help=", ".join(INCOMING))
 
+    add("consolidate", _consolidate).add_argument("tables", nargs="+", metavar="table", help="as named by status")
     add("status", _status)
 
     query = add("query", _query, keeps_state=False)
-    query.add_argument("query", choices=QUERIES, metavar="query", help=", ".join(QUERIES))
+    query.add_argument("query", choices=QUERIES, metavar="query", help="one of those listed below")
+    query.epilog = "\n".join(f"{name}\n    {function.__doc__}" for name, function in QUERIES.items())
+    query.formatter_class = RawDescriptionHelpFormatter
     query.add_argument("--output", help="new folder for the result as Parquet")
     return parser

@@ -6,7 +6,7 @@ from linentrace.operators.ledger import fold_ledger, pending_logs, split_valid_l
 from linentrace.operators.skips import RETENTION, expire_skips, new_skips
 from linentrace.plans.steps import StepReport
 from linentrace.sources.store import Store
-from linentrace.sources.tables import LEDGER, SKIP_LOG, TAG_LOG, Table
+from linentrace.sources.tables import LEDGER, SKIP_LOG, TAG_LOG, ExtensibleTable
 
 FOLDED_LEDGER = LEDGER.plus("n_rows bigint, last_processed_at timestamp")
 TRACED_SKIPS = SKIP_LOG.plus("seq bigint")
@@ -38,7 +38,10 @@ def compact_ledger(store: Store) -> None:
         step.replace(FOLDED_LEDGER, fold_ledger(step.read(FOLDED_LEDGER)))
 
 
-def consolidate(store: Store, table: Table) -> None:
-    """Rewrite ``table``, which has a folder for every step that added to it, as one of evenly sized files."""
-    with store.step(f"{table.name}_consolidation") as step:
+def consolidate(store: Store, name: str) -> None:
+    """Rewrite a Parquet table, which has a folder for every step that added to it, as one of even files."""
+    table = ExtensibleTable(name, schema="", starts_empty=True)
+    with store.step(f"{name}_consolidation") as step:
+        if not step.holds(table):
+            raise ValueError(f"there is no table {name}")
         step.replace(table, step.read(table).hint("rebalance"))

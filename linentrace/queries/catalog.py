@@ -13,8 +13,3 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     for name, query in getmembers(module, isfunction)
     if getmodule(query) is module and not name.startswith("_")
 }
-
-
-def sql_of(name: str) -> str | None:
-    """The SQL that states the result of the query ``name``, if SQL can."""
-    return getattr(getmodule(QUERIES[name]), f"{name.upper()}_SQL", None)

@@ -171,11 +171,6 @@ class Step:
         self._cleanup.callback(rows.unpersist)
         return rows.persist()
 
-    def measure(self, rows: DataFrame) -> DataFrame:
-        """``cache``, filled at once. The optimizer then knows whether the rows are few enough to broadcast."""
-        self.cache(rows).count()
-        return rows
-
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add ``rows`` to ``table``."""
         self._change(table, rows, appends=True)

@@ -20,7 +20,7 @@ class Table:
     @property
     def types(self) -> dict[str, str]:
         """The type of each column, in order."""
-        return dict(field.split() for field in self.schema.split(", "))
+        return dict(field.split() for field in self.schema.split(", ") if field)
 
     @property
     def columns(self) -> list[str]:
@@ -186,17 +186,15 @@ STOCK_TABLE = Table(
     "row_no bigint, listing_id string, sku_id string, current_quantity bigint, recorded_at date",
 )
 
-# The tables that gain rows all the time, from outside or from the jobs.
-GROWING_TABLES = (
+# The tables that gain rows from outside.
+INCOMING_TABLES = (
     HANDHELD_STAGING,
     PICK_STAGING,
     CLEANING_TOURS,
     API_REQUESTS,
     GATE_STAGING,
-    GATE_LOG,
+    GATE_READERS,
     STOCK_ENTRIES,
     TAG_ITEMS,
     TAG_LOG,
-    LEDGER,
-    SKIP_LOG,
 )

@@ -4,6 +4,7 @@ from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime
+from inspect import getmodule
 from pathlib import Path
 
 import duckdb
@@ -13,6 +14,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from linentrace.domain import SKU_IDS
+from linentrace.queries.catalog import QUERIES
 from linentrace.sources.tables import STOCK_ENTRIES, Table
 
 _ARROW_TYPES = {
@@ -80,6 +82,11 @@ def values_of(result: DataFrame, column: str) -> list:
     return [value for (value,) in rows_of(result, column)]
 
 
+def sql_of(name: str) -> str | None:
+    """The SQL that stands beside the query ``name``, if there is any."""
+    return getattr(getmodule(QUERIES[name]), f"{name.upper()}_SQL", None)
+
+
 def run_sql(data_dir: str | Path, statement: str) -> pa.Table:
     """The result of DuckDB's ``statement`` over the tables of ``data_dir``."""
     with duckdb.connect() as connection:

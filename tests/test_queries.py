@@ -2,8 +2,8 @@
 
 import pytest
 
-from linentrace.queries.catalog import QUERIES, sql_of
-from tests.support import assert_equals_sql
+from linentrace.queries.catalog import QUERIES
+from tests.support import assert_equals_sql, sql_of
 
 STATED = [name for name in QUERIES if sql_of(name)]
 

@@ -59,7 +59,7 @@ def test_new_rows_are_taken_once_and_all_rows_after_a_rewrite(store_of):
     add(store, 3)
     assert take_new(store) == [2, 3]
     assert take_new(store) == []
-    consolidate(store, NUMBERS)
+    consolidate(store, NUMBERS.name)
     assert len(store.paths(NUMBERS)) == 1
     assert take_new(store) == [1, 2, 3]
 

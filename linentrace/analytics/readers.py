@@ -139,6 +139,7 @@ def parked_tags(staging: DataFrame, share: float = 0.005) -> DataFrame:
     counts = reads.groupBy(F.when(F.col("epc").isin(suspects), F.col("epc")).alias("epc")).agg(
         F.count("*").alias("reads_estimate")
     )
+    # There is one row per suspect, and one for all other tags together.
     tallied = counts.agg(F.collect_list(F.struct("*")).alias("tags"), F.sum("reads_estimate").alias("total_reads"))
     return tallied.select(F.inline("tags"), "total_reads").where(
         F.col("epc").isNotNull() & (F.col("reads_estimate") / F.col("total_reads") >= share)

@@ -2,7 +2,7 @@
 
 import json
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from datetime import UTC, datetime, timedelta
 
@@ -144,7 +144,7 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="linentrace", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    def add(name: str, command, keeps_state: bool = True) -> ArgumentParser:
+    def add(name: str, command: Callable, keeps_state: bool = True) -> ArgumentParser:
         options = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         options.set_defaults(command=command)
         options.add_argument("--data", required=True, help="folder of the opening tables")

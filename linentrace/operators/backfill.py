@@ -5,7 +5,7 @@ has a closed form: a submission is applied by the first update that meets it and
 and an item ends each day in the state of its last applied row.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linentrace.domain import CYCLE_FLOWS, HANDHELD, ITEM_STATUS, PICKING
@@ -39,12 +39,10 @@ def daily_cycle_totals(backlog: DataFrame, applied: DataFrame, items: DataFrame)
         F.count("*").alias("rows_applied"),
         F.when(F.bool_and(is_receiving()), receiving).otherwise(picking).alias("status"),
     )
-    before = F.coalesce(
-        F.lag("status").over(Window.partitionBy("rfid_id").orderBy("cycle_date")), "item.status"
-    )
+    before = F.coalesce(F.lag("status").over(Window.partitionBy("rfid_id").orderBy("cycle_date")), "item.status")
     touched = F.col("item").isNotNull().cast("bigint")
 
-    def gain(status):
+    def gain(status: Column) -> Column:
         return touched * ((F.col("status") == status).cast("int") - before.eqNullSafe(status).cast("int"))
 
     changes = tag_days.join(stored, "rfid_id", "left").select(

@@ -34,9 +34,7 @@ def ack_reads(staging: DataFrame, readers: DataFrame) -> DataFrame:
 
     Reads that lost to a later one are marked too; otherwise they would win on the next run.
     """
-    return update_matched(
-        staging, readers, ["hardware_key"], {"processed": F.lit("TRUE")}, is_flag("processed", False)
-    )
+    return update_matched(staging, readers, ["hardware_key"], {"processed": F.lit("TRUE")}, is_flag("processed", False))
 
 
 def logged_read_ids(tag_log: DataFrame) -> DataFrame:
@@ -69,9 +67,7 @@ def to_read_log(reads: DataFrame) -> DataFrame:
 def locate_reads(reads: DataFrame, readers: DataFrame) -> DataFrame:
     """Reads with the columns of the tag log, placed where their reader stands, if it is ``reader_known``."""
     located = reads.join(readers.withColumn("reader_known", F.lit(True)), "hardware_key", "left")
-    renamed = located.withColumnsRenamed(
-        {"read_id": "log_id", "epc": "rfid_id", "read_timestamp": "received_at"}
-    )
+    renamed = located.withColumnsRenamed({"read_id": "log_id", "epc": "rfid_id", "read_timestamp": "received_at"})
     return renamed.withColumns(
         {
             "flow": F.lit(GATE),

@@ -37,9 +37,7 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return per_key(rows, keys, F.min_by(rest, F.struct(*order)).alias("_row")).select(*keys, "_row.*")
 
 
-def last_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **totals: Column
-) -> DataFrame:
+def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **totals: Column) -> DataFrame:
     """The row of each key that comes last by ``order``, in which nulls come first.
 
     ``totals`` are aggregates over all rows of the key; they replace columns of the same name.

@@ -91,9 +91,7 @@ def replay_skips(skip_log: DataFrame, log: DataFrame, ledger: DataFrame) -> Data
 
 def record_applied(applied: DataFrame, now: datetime) -> DataFrame:
     """One ledger row, with the log row's ``seq``, for every applied log row."""
-    return applied.select(
-        "seq", "log_id", "rfid_id", log_type().alias("log_type"), instant(now).alias("processed_at")
-    )
+    return applied.select("seq", "log_id", "rfid_id", log_type().alias("log_type"), instant(now).alias("processed_at"))
 
 
 def fold_ledger(ledger: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ wherever the cuts fall.
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from linentrace.functions.evaluation import opaque
@@ -77,12 +77,10 @@ class Timeline:
         if not self.sliced:
             return replace(self, rows=self.rows.withColumn(name, found))
         at_edge = F.min_by if ahead else F.max_by
-        rows = self._with_carried(
-            at_edge(value, F.when(value.isNotNull(), F.struct(*self.order))), nearest, ahead
-        )
+        rows = self._with_carried(at_edge(value, F.when(value.isNotNull(), F.struct(*self.order))), nearest, ahead)
         return replace(self, rows=rows.withColumn(name, F.coalesce(found, "_carried")).drop("_carried"))
 
-    def _within_slice(self, ahead: bool) -> Window:
+    def _within_slice(self, ahead: bool) -> WindowSpec:
         # The hash speeds up the sort, and ``_is_cut`` lets a later summary's filter pass this window.
         partition = ["_hash", *self.keys, "_is_cut", "_slice"] if self.sliced else self.keys
         return _rows_passed(partition, self.order, ahead)
@@ -99,16 +97,14 @@ class Timeline:
         return self.rows.join(F.broadcast(carried), [*self.keys, "_slice"], "left")
 
 
-def _rows_passed(partition: Sequence[str], order: Sequence[str], ahead: bool) -> Window:
+def _rows_passed(partition: Sequence[str], order: Sequence[str], ahead: bool) -> WindowSpec:
     """The rows before the current one; looking ahead reverses the order, which keeps the frame linear."""
     direction = F.desc if ahead else F.asc
     ordered = Window.partitionBy(*partition).orderBy(*map(direction, order))
     return ordered.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _slice(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], cut_rate: float, max_cuts: int
-) -> DataFrame:
+def _slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str], cut_rate: float, max_cuts: int) -> DataFrame:
     """Add ``_slice``, the number of the key's cuts up to the row, and whether the key ``_is_cut`` at all.
 
     Every row has the same chance of becoming a cut, so a key gets cuts in proportion to its rows, even

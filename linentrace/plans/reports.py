@@ -48,9 +48,7 @@ DEMAND_QUALITY = Table(
     "demand_quality",
     "n_rows bigint, model_error double, baseline_error double, half_life_days double, pooling double",
 )
-STOCKROOM_SEGMENTS = Table(
-    "stockroom_segments", "warehouse_id string, issued_qty bigint, segment int, distance double"
-)
+STOCKROOM_SEGMENTS = Table("stockroom_segments", "warehouse_id string, issued_qty bigint, segment int, distance double")
 SEGMENT_MIXES = Table(
     "segment_mixes", "segment int, n_stockrooms bigint, " + ", ".join(f"{sku} double" for sku in SKU_IDS)
 )

@@ -3,10 +3,12 @@
 import tempfile
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's ``FileSystem`` and ``Path`` for ``path``."""
     located = spark._jvm.org.apache.hadoop.fs.Path(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
@@ -17,6 +19,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(located)
 
 
+def last_match(spark: SparkSession, pattern: str) -> str | None:
+    """The path that comes last by name among those matching the glob ``pattern``, if any does."""
+    system, located = _locate(spark, pattern)
+    in_order = system.globStatus(located)
+    return in_order[-1].getPath().toString() if in_order else None
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, located = _locate(spark, path)

@@ -69,9 +69,7 @@ def read_typed_sheet(spark: SparkSession, paths: Sequence[str], types: Mapping[s
     return _read_cells(spark, paths, list(types)).withColumns({name: typed(name) for name in types})
 
 
-def read_sheet(
-    spark: SparkSession, path: str, required: Sequence[str], headers: Mapping[str, str]
-) -> DataFrame:
+def read_sheet(spark: SparkSession, path: str, required: Sequence[str], headers: Mapping[str, str]) -> DataFrame:
     """A worksheet read by header, every cell as text and empty cells as ``''``.
 
     Each file may order its columns differently. ``required`` names columns, not headers; a file that
@@ -121,6 +119,7 @@ def _files_by_header(spark: SparkSession, path: str, titles: Sequence[str]) -> d
         F.when(mentions_title, F.col("value")).alias("line"),
         F.monotonically_increasing_id().alias("position"),
     )
+    # Only one line of each file is collected.
     first_lines = (
         lines.groupBy("file")
         .agg(F.min_by("line", F.when(F.col("line").isNotNull(), F.col("position"))).alias("line"))

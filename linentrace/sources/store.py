@@ -82,16 +82,8 @@ class Store:
 
     def latest_receipt(self) -> Receipt:
         """The receipt of the last finished step."""
-        # Receipts are numbered without gaps, so a galloping search finds the last without a listing.
-        number, stride = 0, 1
-        while stride:
-            if files.exists(self.spark, self._receipt_path(number + stride)):
-                number, stride = number + stride, stride * 2
-            else:
-                stride //= 2
-        if not number:
-            return Receipt()
-        return Receipt(**json.loads(files.read_text(self.spark, self._receipt_path(number))))
+        path = files.last_match(self.spark, f"{self.state_dir}/receipts/*.json")
+        return Receipt(**json.loads(files.read_text(self.spark, path))) if path else Receipt()
 
     @contextmanager
     def step(self, name: str) -> Iterator["Step"]:
@@ -125,14 +117,12 @@ class Store:
             saves = {table.name: pool.submit(in_this_session(save), table) for table in step.changes}
         folders = step.base.folders | {table: saved.result() for table, saved in saves.items()}
         receipt = Receipt(number, step.base.steps | {step.name: number}, folders, step.marks)
+        path = f"{self.state_dir}/receipts/{number:010d}.json"
         try:
-            files.publish_text(self.spark, self._receipt_path(number), json.dumps(asdict(receipt), indent=1))
+            files.publish_text(self.spark, path, json.dumps(asdict(receipt), indent=1))
         except FileExistsError as taken:
             raise ConcurrentStepError(f"another run has published step {number} meanwhile") from taken
 
-    def _receipt_path(self, number: int) -> str:
-        return f"{self.state_dir}/receipts/{number:010d}.json"
-
 
 class Step:
     """One all-or-nothing change. It reads the tables as they were when it began.

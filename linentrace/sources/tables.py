@@ -5,6 +5,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linentrace.domain import SKU_IDS
+
 
 @dataclass(frozen=True)
 class Table:
@@ -70,9 +72,7 @@ def scan_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return table.read(spark, table.path_in(data_dir))
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, table: Table, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, table: Table, files_per_batch: int | None = None) -> DataFrame:
     """One table of the folder ``data_dir`` as a stream of its present and future files."""
     reader = spark.readStream.schema(scan_table(spark, data_dir, table).schema)
     if files_per_batch:
@@ -175,6 +175,11 @@ STOCK_ENTRIES = ExtensibleTable(
     "row_no bigint, transaction_id string, entry_date string, user_name string, warehouse_id string, "
     "warehouse_name string, category string, done string",
 )
+# Just the columns of the form that move a balance, all declared, as a stream needs them.
+MAPPED_ENTRIES = Table(
+    STOCK_ENTRIES.name,
+    "warehouse_id string, category string, " + "".join(f"{sku} string, " for sku in SKU_IDS) + "done string",
+)
 STOCK_BALANCES = Table(
     "stock_balances",
     "row_no bigint, warehouse_id string, warehouse_name string, sku_id string, sku_name string, "

@@ -8,7 +8,7 @@ from linentrace.functions.text import non_empty
 from linentrace.operators.skips import ALERT_THRESHOLD, sliding_skip_alerts
 from linentrace.operators.stock import net_stock_deltas, open_movements
 from linentrace.sources.store import Store
-from linentrace.sources.tables import SKIP_LOG, STOCK_ENTRIES, Table
+from linentrace.sources.tables import MAPPED_ENTRIES, SKIP_LOG, Table
 from linentrace.streaming.runner import Schedule, follow, start_stream
 
 SKIP_ALERTS = Table(
@@ -31,7 +31,7 @@ def stream_alerts(store: Store, schedule: Schedule, threshold: int = ALERT_THRES
 
 def stream_deltas(store: Store, schedule: Schedule) -> StreamingQuery:
     """Keep ``STOCK_DELTAS``: the net of the open movements per stockroom and SKU."""
-    entries = follow(store, STOCK_ENTRIES, schedule).where(non_empty("warehouse_id"))
+    entries = follow(store, MAPPED_ENTRIES, schedule).where(non_empty("warehouse_id"))
     nets = net_stock_deltas(open_movements(entries))
     return _keep_current(
         store, STOCK_DELTAS, nets.withColumn("net_delta", F.col("net_delta").try_cast("bigint")), schedule

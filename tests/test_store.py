@@ -64,12 +64,14 @@ def test_new_rows_are_taken_once_and_all_rows_after_a_rewrite(store_of):
     assert take_new(store) == [1, 2, 3]
 
 
-def test_the_latest_of_many_receipts_is_found(store_of):
+def test_the_latest_receipt_is_found_also_after_old_ones_have_expired(store_of, tmp_path):
     store = store_of({})
     for number in range(1, 20):
         with store.step("count") as step:
             step.marks["count"] = step.marks.get("count", 0) + 1
         assert (store.latest_receipt().number, store.latest_receipt().marks) == (number, {"count": number})
+    min(tmp_path.glob("state/receipts/*.json")).unlink()
+    assert store.latest_receipt().number == 19
 
 
 def test_an_idle_step_writes_nothing(store_of, tmp_path):

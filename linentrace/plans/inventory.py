@@ -17,7 +17,7 @@ from linentrace.operators.items import (
     newest_updates,
     summarize_update,
 )
-from linentrace.operators.keyed import flag_matched
+from linentrace.operators.keyed import distinct_keys, flag_matched, narrow_to
 from linentrace.operators.ledger import pending_logs, record_applied, replay_skips, split_valid_logs
 from linentrace.plans.steps import StepReport, append_skips, relevant_history
 from linentrace.sources.store import Step, Store
@@ -99,7 +99,9 @@ def replay_corrected(store: Store, now: datetime) -> StepReport:
     """
     with store.step("skip_replay") as step:
         items = step.read(TAG_ITEMS)
-        corrected = step.cache(replay_skips(step.read(SKIP_LOG), step.read(TAG_LOG), step.read(LEDGER)))
+        skipped = step.cache(distinct_keys(step.read(SKIP_LOG), ["log_type", "log_id"]))
+        log, ledger = (narrow_to(step.read(table), skipped, ["log_id"]) for table in (TAG_LOG, LEDGER))
+        corrected = step.cache(replay_skips(skipped, log, ledger))
         report = StepReport.of(step.name, corrected.count())
         if report.n_done:
             step.replace(TAG_ITEMS, merge_items(items, corrected, BY_TURN))

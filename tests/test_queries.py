@@ -1,23 +1,36 @@
-"""Every query against the SQL that states its result."""
+"""Every query against the SQL that states its result, on the sample tables and on odd rows."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from linentrace.operators.timeline import UNSLICED_ROWS_SETTING
 from linentrace.queries.catalog import QUERIES
 from tests.support import assert_equals_sql, sql_of
 
-STATED = [name for name in QUERIES if sql_of(name)]
+
+def compare(spark, data_dir: str, name: str) -> None:
+    result = QUERIES[name](spark, data_dir)
+    assert_equals_sql(result, data_dir, sql_of(name))
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert not [node for node in ("CartesianProduct", "NestedLoopJoin", "EvalPython") if node in plan]
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_query_equals_its_sql_on_the_sample_tables(spark, sample_dirs, name):
-    data_dir = str(sample_dirs / "sf0.001")
-    assert_equals_sql(QUERIES[name](spark, data_dir), data_dir, sql_of(name))
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_dirs, odd_dir):
+    """The selected comparisons, run several at a time, since each leaves most cores idle."""
+    slicing = spark.newSession()
+    slicing.conf.set(UNSLICED_ROWS_SETTING, "1")
+    inputs = {"sample": (spark, str(sample_dirs / "sf0.001")), "odd": (slicing, odd_dir)}
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["tables"], case["name"]): pool.submit(compare, *inputs[case["tables"]], case["name"]) for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.usefixtures("always_sliced")
-@pytest.mark.parametrize("name", [name for name in STATED if not name.startswith("stream_")])
-def test_query_equals_its_sql_on_odd_rows(spark, odd_dir, name):
-    result = QUERIES[name](spark, odd_dir)
-    assert_equals_sql(result, odd_dir, sql_of(name))
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not [node for node in ("CartesianProduct", "NestedLoopJoin", "EvalPython") if node in plan]
+@pytest.mark.parametrize("name", [name for name in QUERIES if sql_of(name)])
+@pytest.mark.parametrize("tables", ["sample", "odd"])
+def test_query_equals_its_sql(comparisons, tables, name):
+    comparisons[tables, name].result()

@@ -43,9 +43,8 @@ def handheld_staging_ack(spark: SparkSession, data_dir: str, now: datetime = RUN
     """Sync the waiting handheld submissions and return their staging table as acknowledged."""
     store = Store.fresh(spark, data_dir)
     sync_handheld(store, now)
-    return store.read(ACKED_HANDHELD).select(
-        "seq", "log_id", "id_generated", "rfid_list", "warehouse_name", "listing_id", "processed"
-    )
+    staging = store.read(ACKED_HANDHELD).fillna({"id_generated": False})
+    return staging.select("seq", "log_id", "id_generated", "rfid_list", "warehouse_name", "listing_id", "processed")
 
 
 HANDHELD_STAGING_ACK_SQL = f"""

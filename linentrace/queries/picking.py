@@ -34,7 +34,8 @@ def pick_staging_ack(spark: SparkSession, data_dir: str, now: datetime = RUN_TIM
     """Sync the finished pick lists and return their staging table, every row of a synced job closed."""
     store = Store.fresh(spark, data_dir)
     sync_picking(store, now)
-    return store.read(ACKED_PICKS).select(
+    staging = store.read(ACKED_PICKS).fillna({"id_generated": False})
+    return staging.select(
         "seq", "log_id", "id_generated", "cleaning_id", "selected_sku", "is_formatted", "is_processing", "closed_by_seq"
     )
 

@@ -5,9 +5,11 @@ from pathlib import Path
 
 import pytest
 
+from linentrace.domain import DONE_MARK
 from linentrace.operators.timeline import UNSLICED_ROWS_SETTING
 from linentrace.session import session_builder
 from linentrace.sources.store import Store
+from linentrace.sources.tables import API_REQUESTS, GATE_STAGING
 from tests.odd_tables import odd_tables
 from tests.support import add_file, settings
 
@@ -50,6 +52,16 @@ def odd_dir(tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def idle_dir(tmp_path_factory) -> str:
+    """A folder of a few odd rows, none of which is waiting for any job."""
+    folder = tmp_path_factory.mktemp("idle")
+    for table, rows in odd_tables(seed=4).items():
+        settled = {"processed": "TRUE" if table == GATE_STAGING else True, "is_formatted": True, "done": DONE_MARK}
+        add_file(folder, table, [] if table == API_REQUESTS else [row | settled for row in rows[:10]])
+    return str(folder)
+
+
 @pytest.fixture
 def store_of(spark, tmp_path):
     """Build a store whose opening tables hold the given rows."""

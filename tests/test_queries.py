@@ -1,4 +1,4 @@
-"""Every query against the SQL that states its result, on the sample tables and on odd rows."""
+"""Every query against the SQL that states its result, on the sample tables, odd rows and an empty backlog."""
 
 from concurrent.futures import ThreadPoolExecutor
 
@@ -17,11 +17,11 @@ def compare(spark, data_dir: str, name: str) -> None:
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, sample_dirs, odd_dir):
+def comparisons(request, spark, sample_dirs, odd_dir, idle_dir):
     """The selected comparisons, run several at a time, since each leaves most cores idle."""
     slicing = spark.newSession()
     slicing.conf.set(UNSLICED_ROWS_SETTING, "1")
-    inputs = {"sample": (spark, str(sample_dirs / "sf0.001")), "odd": (slicing, odd_dir)}
+    inputs = {"sample": (spark, str(sample_dirs / "sf0.001")), "odd": (slicing, odd_dir), "idle": (spark, idle_dir)}
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(4)
     yield {
@@ -31,6 +31,6 @@ def comparisons(request, spark, sample_dirs, odd_dir):
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if sql_of(name)])
-@pytest.mark.parametrize("tables", ["sample", "odd"])
+@pytest.mark.parametrize("tables", ["sample", "odd", "idle"])
 def test_query_equals_its_sql(comparisons, tables, name):
     comparisons[tables, name].result()

@@ -122,7 +122,7 @@ def find_double_submissions(staging: DataFrame, within: timedelta = timedelta(mi
 def find_drifted_items(items: DataFrame, log: DataFrame, ledger: DataFrame) -> DataFrame:
     """The items whose status or place is not that of their latest applied log row."""
     candidates = with_log_type(log.where(F.col("flow").isin(*FLOWS) & is_valid()))
-    expected = newest_updates(keep_matched(candidates, ledger, LEDGER_KEY)).select(
+    expected = newest_updates(keep_matched(candidates, ledger, LEDGER_KEY), "status", "listing_id").select(
         "rfid_id",
         F.col("status").alias("expected_status"),
         F.col("listing_id").alias("expected_listing_id"),

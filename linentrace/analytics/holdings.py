@@ -28,9 +28,9 @@ def latest_sightings(log: DataFrame) -> DataFrame:
 def items_as_of(items: DataFrame, log: DataFrame, moment: datetime) -> DataFrame:
     """Every item's status and place at ``moment``, from the log alone; null if it was not seen by then."""
     by_then = F.col("flow").isin(*FLOWS) & (F.col("received_at") <= wall_clock(moment))
-    states = newest_updates(log.where(by_then & non_empty(*_LOCATED))).select(
-        "rfid_id", "seq", "status", "listing_id", "wh_name", F.col("received_at").alias("seen_at")
-    )
+    state = ("status", "listing_id", "wh_name")
+    newest = newest_updates(log.where(by_then & non_empty(*_LOCATED)), *state)
+    states = newest.select("rfid_id", "seq", *state, F.col("received_at").alias("seen_at"))
     return items.select("rfid_id", "sku_id").join(states, "rfid_id", "left")
 
 

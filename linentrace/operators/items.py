@@ -61,9 +61,14 @@ def merge_items(items: DataFrame, log: DataFrame, order: Sequence[str] = BY_EVEN
     return apply_item_updates(items, latest_per_tag(to_item_updates(log), order))
 
 
-def newest_updates(log: DataFrame) -> DataFrame:
-    """Each tag's latest update by event time. Unlike in ``latest_per_tag``, the others leave no trace."""
-    return last_per_key(to_item_updates(log), ["rfid_id"], BY_EVENT_TIME)
+def newest_updates(log: DataFrame, *columns: str) -> DataFrame:
+    """Each tag's latest update by event time. Unlike in ``latest_per_tag``, the others leave no trace.
+
+    Naming the ``columns`` wanted, besides tag, time and ``seq``, spares reading and shuffling the rest.
+    """
+    updates = to_item_updates(log)
+    wanted = updates.select("rfid_id", *BY_EVENT_TIME, *columns) if columns else updates
+    return last_per_key(wanted, ["rfid_id"], BY_EVENT_TIME)
 
 
 def item_changes(items: DataFrame, updates: DataFrame) -> DataFrame:

@@ -114,17 +114,10 @@ def _read_cells(spark: SparkSession, paths: Sequence[str], names: Sequence[str])
 def _files_by_header(spark: SparkSession, path: str, titles: Sequence[str]) -> dict[tuple, list[str]]:
     """The files of a worksheet, grouped by their header: the first line that mentions one of ``titles``."""
     mentions_title = reduce(or_, [F.col("value").contains(title) for title in titles])
-    lines = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file"),
-        F.when(mentions_title, F.col("value")).alias("line"),
-        F.monotonically_increasing_id().alias("position"),
-    )
+    candidate = F.when(mentions_title, F.struct(F.monotonically_increasing_id().alias("position"), "value"))
+    candidates = spark.read.text(path).select("_metadata.file_path", candidate.alias("line")).distinct()
     # Only one line of each file is collected.
-    first_lines = (
-        lines.groupBy("file")
-        .agg(F.min_by("line", F.when(F.col("line").isNotNull(), F.col("position"))).alias("line"))
-        .collect()
-    )
+    first_lines = candidates.groupBy("file_path").agg(F.min("line")["value"]).collect()
     layouts: dict[tuple, list[str]] = {}
     for file, line in sorted(first_lines):
         layouts.setdefault(tuple(next(csv.reader([line or ""]))), []).append(unquote(file))

@@ -12,7 +12,7 @@ from linentrace.functions.ids import read_id, submission_id
 from tests.odd_tables import WIDE_SPACE
 from tests.support import frame, rows_of
 
-few_examples = settings(max_examples=8, deadline=None, database=None)
+few_examples = settings(max_examples=8, deadline=None, database=None, derandomize=True)
 
 
 def evaluate(spark, function, values, kind="string") -> list:

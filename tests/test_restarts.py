@@ -79,6 +79,19 @@ def test_a_restart_after_a_stop_ends_as_an_unbroken_run(spark, odd_dir, job):
         assert rows_of(restarted.read(table)) == rows_of(unbroken.read(table))
 
 
+def test_outputs_agree_when_cached_rows_are_lost_and_recomputed(spark, odd_dir):
+    class LosesItsCache(Store):
+        def write(self, table, rows, path):
+            spark.catalog.clearCache()
+            super().write(table, rows, path)
+
+    forgetful, intact = LosesItsCache.fresh(spark, odd_dir), Store.fresh(spark, odd_dir)
+    for store in (forgetful, intact):
+        gate.receive_gate_messages(store, RUN_TIME)
+    for table in (TAG_LOG, LEDGER, SKIP_LOG, TAG_ITEMS):
+        assert rows_of(forgetful.written(table)) == rows_of(intact.written(table)) != []
+
+
 def test_compaction_shrinks_the_ledger_without_changing_any_test(spark, odd_dir):
     store = Store.fresh(spark, odd_dir)
     upkeep.compact_ledger(store)

@@ -7,22 +7,26 @@ from pyspark.sql import functions as F
 
 from linentrace.functions.evaluation import using
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
 
 
 def parse_json_object(body: Column | str, fields: str, convert: Callable[[Column], Column]) -> Column:
     """``convert`` applied to the declared ``fields`` of ``body``; null unless that is one whole JSON object.
 
-    ``from_json`` stops after the first value and would overlook trailing text. The body is therefore
-    parsed as the first element of an array, and counts only if the closing element follows directly.
+    ``from_json`` is lenient in two ways. It reads on past an error within a field, which only the corrupt
+    record gives away. And it overlooks whatever follows the first value, so the body is parsed as the
+    first element of an array and counts only if the closing element comes directly after it.
     """
 
-    def only_object(values: Column) -> Column:
+    def only_object(parsed: Column) -> Column:
+        values = parsed["values"]
         first, second = F.get(values, 0), F.get(values, 1)
-        return F.when((F.size(values) == 2) & first.isNotNull() & second["_closing"], convert(first))
+        is_whole = parsed["corrupt"].isNull() & (F.size(values) == 2) & first.isNotNull() & second["_closing"]
+        return F.when(is_whole, convert(first))
 
-    closed = F.concat(F.lit("["), body, F.lit(',{"_closing":true}]'))
-    return using(F.from_json(closed, f"array<struct<{fields}, _closing: boolean>>", _STRICT), only_object)
+    wrapped = F.concat(F.lit('{"values":['), body, F.lit(',{"_closing":true}]}'))
+    schema = f"values array<struct<{fields}, _closing: boolean>>, corrupt string"
+    return using(F.from_json(wrapped, schema, _STRICT), only_object)
 
 
 def required_text(value: Column) -> Column:

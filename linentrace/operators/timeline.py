@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from linentrace.functions.evaluation import opaque
-from linentrace.operators.keyed import key_hash
+from linentrace.operators.keyed import key_hash, per_key
 from linentrace.sources.files import materialize
 
 # A session may set this to the number of rows up to which a table is not worth slicing.
@@ -87,12 +87,8 @@ class Timeline:
 
     def _with_carried(self, per_slice: Column, fold: Callable[[str], Column], ahead: bool) -> DataFrame:
         """The rows with ``_carried``: the ``fold`` of ``per_slice`` over the slices already passed."""
-        carried = (
-            self.rows.where("_is_cut")
-            .groupBy(*self.keys, "_slice")
-            .agg(per_slice.alias("_carried"))
-            .withColumn("_carried", fold("_carried").over(_rows_passed(self.keys, ["_slice"], ahead)))
-        )
+        slices = per_key(self.rows.where("_is_cut"), [*self.keys, "_slice"], per_slice.alias("_carried"))
+        carried = slices.withColumn("_carried", fold("_carried").over(_rows_passed(self.keys, ["_slice"], ahead)))
         # There are at most two slices per cut.
         return self.rows.join(F.broadcast(carried), [*self.keys, "_slice"], "left")
 

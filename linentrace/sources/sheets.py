@@ -17,14 +17,9 @@ from linentrace.functions.text import by_header, parse_text_flag
 from linentrace.functions.times import format_read_time
 from linentrace.sources.tables import STOCK_ENTRIES, Table
 
-_READ_OPTIONS = {"header": True, "escape": '"', "multiLine": True}
-_WRITE_OPTIONS = {
-    "header": True,
-    "escape": '"',
-    "emptyValue": "",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
+_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
+_READ_OPTIONS = {**_DIALECT, "multiLine": True}
+_WRITE_OPTIONS = {**_DIALECT, "emptyValue": "", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 # The headers that the worksheets show, by column name. Other columns show their own name.
 STOCK_HEADERS = {
@@ -72,19 +67,19 @@ def read_typed_sheet(spark: SparkSession, paths: Sequence[str], types: Mapping[s
 def read_sheet(spark: SparkSession, path: str, required: Sequence[str], headers: Mapping[str, str]) -> DataFrame:
     """A worksheet read by header, every cell as text and empty cells as ``''``.
 
-    Each file may order its columns differently. ``required`` names columns, not headers; a file that
-    lacks the header of one raises ``ValueError``.
+    Each file may order its columns differently, and a header's case does not matter. ``required`` names
+    columns, not headers; a file that lacks the header of one raises ``ValueError``.
     """
-    wanted = [headers.get(name, name) for name in required]
-    names = {header: name for name, header in headers.items()}
+    wanted = {name: headers.get(name, name) for name in required}
+    known = {title.lower(): name for name, title in {**headers, **wanted}.items()}
+    layouts = _files_by_header(spark, path, list(wanted.values())) or {(): [path]}
     parts = []
-    for header, paths in _files_by_header(spark, path, wanted).items():
-        missing = [title for title in wanted if title not in header]
+    for header, paths in layouts.items():
+        names = [known.get(title.lower(), title) for title in header]
+        missing = [title for name, title in wanted.items() if name not in names]
         if missing:
             raise ValueError(f"{paths[0]} lacks the header(s) {', '.join(missing)}")
-        parts.append(_read_cells(spark, paths, [names.get(title, title) for title in header]))
-    if not parts:
-        raise ValueError(f"{path} lacks the header(s) {', '.join(wanted)}")
+        parts.append(_read_cells(spark, paths, names))
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts).fillna("")
 
 

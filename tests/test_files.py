@@ -17,7 +17,7 @@ AWKWARD = [" a ", "007", '"', '""', "\\", '\\"', "a,b", "a\nb", "a\r\nb", "\r",
 
 
 def test_cells_survive_a_worksheet_exactly(spark, tmp_path):
-    rows = [(cell, str(number)) for number, cell in enumerate([*AWKWARD, "x" * 50_000, "", None])]
+    rows = [(cell, str(number)) for number, cell in enumerate([*AWKWARD, "x" * 50_000, '\0"', "", None])]
     write_sheet(frame(spark, "note string, done string", *rows), str(tmp_path / "sheet"), STOCK_HEADERS)
     sheet = read_sheet(spark, str(tmp_path / "sheet"), ["note", "done"], STOCK_HEADERS)
     assert rows_of(sheet) == sorted((cell or "", number) for cell, number in rows)
@@ -33,7 +33,7 @@ def test_the_stock_form_comes_back_as_exported(spark, odd_dir, tmp_path):
 
 def test_each_file_may_have_its_own_column_order_and_dialect(spark, tmp_path):
     (tmp_path / "五月 100%.csv").write_text("row_no,区分\r\n1,in\r\n", encoding="utf-8-sig", newline="")
-    (tmp_path / "june.csv").write_text("区分,row_no\nout,2\n", encoding="utf-8")
+    (tmp_path / "june.csv").write_text("区分,Row_No\nout,2\n", encoding="utf-8")
     sheet = read_sheet(spark, str(tmp_path), ["row_no", "category"], STOCK_HEADERS)
     assert rows_of(sheet, "row_no", "category") == [("1", "in"), ("2", "out")]
 

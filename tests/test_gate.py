@@ -40,6 +40,8 @@ def test_each_refusal_has_its_reason(spark):
         head + "[{}]}," + head + "[{}]}": "malformed",
         f"[{head}[{{}}]}}]": "malformed",
         head + "[{}": "malformed",
+        head + '[{"Epc": "A"}0, {}]}': "malformed",
+        head + '[{"x": [1, }]}': "malformed",
         "null": "malformed",
         None: "malformed",
         '{"CommandCode": "1"}': "missing commandCode",

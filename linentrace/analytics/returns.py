@@ -60,8 +60,7 @@ def forecast_returns(picks: DataFrame, start: datetime, end: datetime) -> Return
     described = picks
     for feature in _FEATURES:
         described = _with_share(described, picks.where(is_past), feature, overall)
-    described = materialize(described, "features")
-    scored = _fit_and_score(described.where(is_past), described.where(is_held_out), overall)
+    scored = materialize(_fit_and_score(described.where(is_past), described.where(is_held_out), overall), "scores")
 
     quality = scored.agg(F.count("*").alias("n_rows")).withColumns(
         {
@@ -82,7 +81,7 @@ def _with_share(picks: DataFrame, past: DataFrame, feature: str, overall: float)
     # Wrapped in a struct, a null is a group like any other.
     group = F.struct(feature)
     counts = F.array(*map(outside, range(_FOLDS + 1))).alias("counts")
-    groups = per_key(past.withColumn("group", group), ["group"], counts)
+    groups = materialize(per_key(past.withColumn("group", group), ["group"], counts), "shares")
     n_picks, n_back = (F.coalesce(F.get("counts", "fold")[name], F.lit(0)) for name in ("picks", "back"))
     shares = {
         f"{feature}_share": F.coalesce(F.try_divide(n_back, n_picks), F.lit(overall)),

@@ -33,13 +33,14 @@ def to_item_updates(log: DataFrame) -> DataFrame:
     )
 
 
-def latest_per_tag(updates: DataFrame, order: Sequence[str] = BY_EVENT_TIME) -> DataFrame:
+def latest_per_tag(updates: DataFrame, order: Sequence[str] = BY_EVENT_TIME, **totals: Column) -> DataFrame:
     """The one update per tag that has the effect of applying all of them in ``order``.
 
     Receiving resets the EPC and later stages leave it alone, so the reset outlives a losing update.
-    The result can be combined with further updates by applying this again.
+    The result can be combined with further updates by applying this again. ``totals`` are further
+    aggregates over all of a tag's updates.
     """
-    return last_per_key(updates, ["rfid_id"], order, resets_epc=F.bool_or("resets_epc"))
+    return last_per_key(updates, ["rfid_id"], order, resets_epc=F.bool_or("resets_epc"), **totals)
 
 
 def is_newer(update_time: Column) -> Column:

@@ -19,7 +19,6 @@ from linentrace.operators.items import (
     latest_per_tag,
     to_item_updates,
 )
-from linentrace.operators.keyed import keep_matched
 from linentrace.operators.ledger import filter_unprocessed, pending_logs, record_applied, split_valid_logs
 from linentrace.operators.skips import split_rejected
 from linentrace.operators.submissions import (
@@ -105,6 +104,8 @@ def stream_inventory(store: Store, schedule: Schedule, flows: Sequence[str] = CY
 
 def _apply(step: Step, state: Table, valid: DataFrame, order: Sequence[str]) -> None:
     """Rank the ``valid`` rows against the winners so far, and update the items of their tags."""
-    winners = step.cache(latest_per_tag(step.read(state).unionByName(to_item_updates(valid)), order))
+    updates = to_item_updates(valid).withColumn("in_batch", F.lit(True))
+    candidates = step.read(state).unionByName(updates, allowMissingColumns=True)
+    winners = step.cache(latest_per_tag(candidates, order, in_batch=F.bool_or("in_batch")))
     step.replace(state, winners)
-    step.replace(TAG_ITEMS, apply_item_updates(step.read(TAG_ITEMS), keep_matched(winners, valid, ["rfid_id"])))
+    step.replace(TAG_ITEMS, apply_item_updates(step.read(TAG_ITEMS), winners.where("in_batch")))

@@ -22,9 +22,9 @@ def comparable(docs: DataFrame) -> DataFrame:
     return identified(docs).where(F.col("doc_id").isNotNull() & F.col("text").isNotNull())
 
 
-def unused_name(rows: DataFrame) -> str:
-    """A column name that ``rows`` does not have, for a value that is needed only on the way."""
-    return "_" * (1 + max(map(len, rows.columns), default=0))
+def unused_name(*tables: DataFrame) -> str:
+    """A name longer than that of any column of ``tables``, for a value that is needed only on the way."""
+    return "_" * (1 + max(len(name) for table in tables for name in table.columns))
 
 
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
@@ -35,7 +35,7 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
 
 def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
     """``docs`` with the columns of ``findings``, which has at most one row per document; null where it has none."""
-    holder = unused_name(docs)
+    holder = unused_name(docs, findings)
     key = F.col(f"{holder}key")
     packed = findings.select(
         F.struct(*DOCUMENT).alias(f"{holder}key"), F.struct(*findings.drop(*DOCUMENT).columns).alias(holder)

@@ -16,6 +16,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from linentrace.functions.evaluation import using
 from linentrace.llm.batches import MEGABYTE, Columns, map_groups, map_rows
 from linentrace.llm.documents import DOCUMENT, comparable, stash, with_findings
 from linentrace.llm.flat import flat_bytes, gram_hashes, owners_of, ranges, slide
@@ -165,5 +166,4 @@ def _without(data: Column, spans: Column) -> Column:
         parts = F.zip_with(starts, ends, lambda start, end: F.substring(whole, start + 1, end - start).cast("string"))
         return F.array_join(parts, "").cast("binary")
 
-    # Passing ``data`` through a list has it computed once, not once for each span.
-    return F.transform(F.array(data), remainder)[0]
+    return using(data, remainder)

@@ -13,6 +13,7 @@ from linentrace.llm import bpe
 from linentrace.llm.byte_repeats import remove_repeated_bytes
 from linentrace.llm.contamination import flag_contaminated
 from linentrace.llm.language import fit_language_models, identify_language
+from linentrace.llm.lines import remove_similar_lines
 from linentrace.llm.near_duplicates import near_duplicate_groups
 from linentrace.llm.neighbours import nearest_neighbours
 from linentrace.llm.sharding import document_size, layout_of_files, read_shards, reshard
@@ -107,6 +108,11 @@ def repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every text without the lines that are similar to an earlier line, and how many it had and lost."""
+    return remove_similar_lines(read_table(spark, data_dir, "documents")).select("doc_id", "text", "n_lines", "n_removed")
+
+
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest embeddings to each one whose id is divisible by 20."""
     vectors = read_table(spark, data_dir, "embeddings")

@@ -33,6 +33,14 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return _unpack(rows.withColumn(holder, struct), holder)
 
 
+def beside_texts(rows: DataFrame) -> DataFrame:
+    """``rows``, a few small values per document, marked for a hash join with the texts.
+
+    The texts are then not sorted, and ``rows``, which grow with the corpus, are not broadcast for compressing well.
+    """
+    return rows.hint("shuffle_hash")
+
+
 def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
     """``docs`` with the columns of ``findings``, which has at most one row per document; null where it has none."""
     holder = unused_name(docs, findings)
@@ -41,7 +49,7 @@ def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
         F.struct(*DOCUMENT).alias(f"{holder}key"), F.struct(*findings.drop(*DOCUMENT).columns).alias(holder)
     )
     same = F.col("doc_id").cast("long").eqNullSafe(key["doc_id"]) & (F.xxhash64("text") == key["version"])
-    return _unpack(docs.join(packed, same, "left").drop(f"{holder}key"), holder)
+    return _unpack(docs.join(beside_texts(packed), same, "left").drop(f"{holder}key"), holder)
 
 
 def _unpack(rows: DataFrame, holder: str) -> DataFrame:

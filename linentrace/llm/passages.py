@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from linentrace.functions.evaluation import using
 from linentrace.llm.batches import MEGABYTE, Columns, map_groups, map_rows
-from linentrace.llm.documents import DOCUMENT, comparable, stash, with_findings
+from linentrace.llm.documents import DOCUMENT, beside_texts, comparable, stash, with_findings
 from linentrace.llm.flat import flat_bytes, gram_hashes, owners_of, ranges, slide
 from linentrace.operators.keyed import per_key
 
@@ -109,7 +109,8 @@ def _with_bytes(places: DataFrame, texts: DataFrame) -> DataFrame:
         data = F.substring("data", place["start"] - F.col("offset") + 1, place["end"] - place["start"])
         return F.struct(place["start"].alias("offset"), data.alias("data"), place["anchor"], place["crowd"])
 
-    return stash(texts.join(wanted, _TEXT).select(*DOCUMENT, F.inline(F.transform("places", piece))), "pieces")
+    pieces = texts.join(beside_texts(wanted), _TEXT).select(*DOCUMENT, F.inline(F.transform("places", piece)))
+    return stash(pieces, "pieces")
 
 
 def _cut(batch: pa.RecordBatch, repeats: Repeats, gram: int) -> Columns:

@@ -47,7 +47,7 @@ def find_leaks(
     sure_words: int = 13,
     min_words: int = 5,
     seed_words: int = 3,
-    max_seed_items: int = 20,
+    max_sharing_items: int = 20,
 ) -> DataFrame:
     """One row per document and ``benchmark`` item (``item_id``, ``text``) that leaked into it.
 
@@ -56,21 +56,14 @@ def find_leaks(
     An item has leaked if it scores ``threshold`` or the points of ``sure_words`` equal words, but never with
     less than those of ``min_words``, as shorter matches happen by chance.
 
-    An n-gram of ``seed_words`` that more than ``max_seed_items`` items hold is part of a template and seeds only
-    items that have no rarer one. Items with equal words are reported once, under their smallest id.
+    N-grams of ``seed_words`` that more than ``max_sharing_items`` items hold are a template, such as an
+    instruction. Their words are left out of every item that has enough others. Items with equal words are
+    reported once, under their smallest id.
     """
-    frequencies = _word_frequencies(docs)
-    described = map_rows(
-        benchmark.select("item_id", F.make_valid_utf8("text").alias("text")),
-        partial(_describe_items, frequencies=frequencies, seed_words=seed_words),
-        f"item_id {benchmark.schema['item_id'].dataType.simpleString()}, item array<long>, seeds array<long>",
-    )
-    items = described.where(F.size("item") >= max(min_words, seed_words)).groupBy("item", "seeds")
-    items = stash(items.agg(F.min("item_id").alias("item_id")).withColumn("item_key", F.xxhash64("item")), "items")
-    n_seeds, longest = items.agg(F.sum(F.size("seeds")), F.max(F.size("item"))).first()
-    seeds = stash(_rare_seeds(items, max_seed_items), "seeds")
-
-    cut = partial(_cut_passages, cells=_seed_filter(seeds, n_seeds or 0), seed_words=seed_words, reach=2 * (longest or 0))
+    items = _items(benchmark, _word_frequencies(docs), seed_words, max(min_words, seed_words), max_sharing_items)
+    n_seeds, longest = items.agg(F.sum(F.size("seeds")), F.max(F.size("item"))).fillna(0).first()
+    seeds = items.select("item_key", F.explode("seeds").alias("seed"))
+    cut = partial(_cut_passages, cells=_seed_filter(seeds, n_seeds), seed_words=seed_words, reach=2 * longest)
     passages = map_rows(
         identified(docs).withColumn("text", F.make_valid_utf8("text")),
         cut,
@@ -156,24 +149,42 @@ def _dense(entries: DataFrame, size: int) -> np.ndarray:
     return array
 
 
-def _describe_items(batch: pa.RecordBatch, frequencies: np.ndarray, seed_words: int) -> Columns:
-    words, bounds = _word_hashes(batch["text"])
+def _items(benchmark: DataFrame, frequencies: np.ndarray, seed_words: int, min_words: int, max_sharing: int) -> DataFrame:
+    """Each distinct item of at least ``min_words``: its key and id, its own words as ``item``, and its ``seeds``."""
+
+    def split(batch: pa.RecordBatch) -> Columns:
+        words, bounds = _word_hashes(batch["text"])
+        grams = [gram_hashes(item, seed_words).view(np.int64) for item in np.split(words, bounds[1:-1])]
+        return {"item_id": batch["item_id"], "item": to_lists(words.view(np.int64), bounds), "grams": grams}
+
+    def own_words(item: np.ndarray, template: np.ndarray) -> np.ndarray:
+        in_template = np.convolve(np.isin(gram_hashes(item, seed_words), template), np.ones(seed_words, bool))
+        return item[~in_template] if np.count_nonzero(~in_template) >= min_words else item
 
     def rarest_grams(item: np.ndarray) -> np.ndarray:
-        if len(item) < seed_words:
-            return item[:0]
         commonness = np.convolve(np.log1p(frequencies[_bucket(item)]), np.ones(seed_words), "valid").round(6)
         return np.unique(gram_hashes(item, seed_words)[commonness <= np.quantile(commonness, _SEED_SHARE)])
 
-    seeds = [rarest_grams(item).view(np.int64) for item in np.split(words, bounds[1:-1])]
-    return {"item_id": batch["item_id"], "item": to_lists(words.view(np.int64), bounds), "seeds": seeds}
-
-
-def _rare_seeds(items: DataFrame, max_seed_items: int) -> DataFrame:
-    seeds = items.select("item_key", F.explode("seeds").alias("seed"))
-    counted = seeds.join(per_key(seeds, ["seed"], F.count("*").alias("holders")), "seed")
-    allowed = F.greatest(F.min("holders").over(Window.partitionBy("item_key")), F.lit(max_seed_items))
-    return counted.withColumn("rare", F.col("holders") <= allowed).where("rare").select("seed", "item_key")
+    def seed(batch: pa.RecordBatch) -> Columns:
+        flats = (flat_lists(batch[name]) for name in ("item", "template"))
+        items = list(map(own_words, *[np.split(hashes.view(np.uint64), bounds[1:-1]) for hashes, bounds in flats]))
+        return {
+            "item_key": batch["item_key"],
+            "item_id": batch["item_id"],
+            "item": [item.view(np.int64) for item in items],
+            "seeds": [rarest_grams(item).view(np.int64) for item in items],
+        }
+
+    item = f"item_id {benchmark.schema['item_id'].dataType.simpleString()}, item array<long>"
+    texts = benchmark.select("item_id", F.make_valid_utf8("text").alias("text"))
+    worded = map_rows(texts, split, f"{item}, grams array<long>").where(F.size("item") >= min_words)
+    distinct = worded.groupBy(F.xxhash64("item").alias("item_key"), "item", "grams").agg(F.min("item_id").alias("item_id"))
+    distinct = stash(distinct, "items")
+    grams = distinct.select("item_key", F.explode(F.array_distinct("grams")).alias("gram"))
+    common = per_key(grams, ["gram"], F.count("*").alias("n")).where(F.col("n") > max_sharing)
+    templates = grams.join(common, "gram").groupBy("item_key").agg(F.collect_list("gram").alias("template"))
+    described = distinct.drop("grams").join(templates, "item_key", "left")
+    return stash(map_rows(described, seed, f"item_key long, {item}, seeds array<long>"), "items")
 
 
 def _seed_filter(seeds: DataFrame, n_seeds: int) -> np.ndarray:
@@ -216,11 +227,11 @@ def _align_pairs(passages: DataFrame, seeds: DataFrame, items: DataFrame) -> Dat
         found = {"points": points, "end_word": batch["start"].to_numpy() + ends, "n_words": batch["item"].value_lengths()}
         return {name: batch[name] for name in ("doc_id", "version", "item_key")} | found
 
-    passage = [*DOCUMENT, "start"]
-    hits = passages.select(*passage, F.inline(F.arrays_zip("seeds", "places")).alias("seed", "place"))
+    passages = passages.withColumn("passage_key", F.xxhash64(*DOCUMENT, "start"))
+    hits = passages.select("passage_key", F.inline(F.arrays_zip("seeds", "places")).alias("seed", "place"))
     extent = F.min("place").alias("first"), F.max("place").alias("last")
-    pairs = per_key(hits.join(seeds, "seed"), [*passage, "item_key"], *extent)
-    pairs = pairs.join(items.select("item_key", "item"), "item_key").join(passages.select(*passage, "passage"), passage)
+    pairs = per_key(hits.join(seeds, "seed"), ["passage_key", "item_key"], *extent)
+    pairs = pairs.join(items.select("item_key", "item"), "item_key").join(passages, "passage_key")
     reach = 2 * F.size("item")
     skipped = F.greatest(F.col("first") - reach, F.lit(0))
     nearby = pairs.select(

@@ -1,6 +1,9 @@
-"""Strict decoding of JSON request bodies."""
+"""Strict decoding of JSON request bodies.
 
-from collections.abc import Callable
+Values are declared as text, which keeps every digit of a number and lets a key occur twice; the last one counts.
+"""
+
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,39 +13,41 @@ from linentrace.functions.evaluation import using
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
 
 
-def parse_json_object(body: Column | str, fields: str, convert: Callable[[Column], Column]) -> Column:
-    """``convert`` applied to the declared ``fields`` of ``body``; null unless that is one whole JSON object.
+def parse_json_object(body: Column | str, fields: Mapping[str, str], convert: Callable[[Column], Column]) -> Column:
+    """``convert`` applied to the ``fields`` of ``body``; null unless that is one whole JSON object of such types.
 
     ``from_json`` is lenient in two ways. It reads on past an error within a field, which only the corrupt
-    record gives away. And it overlooks whatever follows the first value, so the body is parsed as the
-    first element of an array and counts only if the closing element comes directly after it.
+    record gives away. And it overlooks whatever follows the first value, so the body is parsed between two
+    seals in an array and counts only if nothing else stands between them. A seal has the digest of the body,
+    which no body can contain, in the first of ``fields``; that one must be text.
     """
+    sealed_field = next(iter(fields))
 
-    def only_object(parsed: Column) -> Column:
-        values = parsed["values"]
-        first, second = F.get(values, 0), F.get(values, 1)
-        is_whole = parsed["corrupt"].isNull() & (F.size(values) == 2) & first.isNotNull() & second["_closing"]
-        return F.when(is_whole, convert(first))
-
-    wrapped = F.concat(F.lit('{"values":['), body, F.lit(',{"_closing":true}]}'))
-    schema = f"values array<struct<{fields}, _closing: boolean>>, corrupt string"
-    return using(F.from_json(wrapped, schema, _STRICT), only_object)
+    def parse_between_seals(digest: Column) -> Column:
+        def only_object(parsed: Column) -> Column:
+            opening, value, closing = (F.get(parsed["values"], position) for position in range(3))
+            is_sealed = (opening[sealed_field] == digest) & (closing[sealed_field] == digest)
+            return F.when(parsed["corrupt"].isNull() & is_sealed & value.isNotNull(), convert(value))
 
+        seal = F.concat(F.lit(f'{{"{sealed_field}":"'), digest, F.lit('"}'))
+        wrapped = F.concat(F.lit('{"values":['), seal, F.lit(","), body, F.lit(","), seal, F.lit("]}"))
+        declared = ", ".join(f"{name}: {kind}" for name, kind in fields.items())
+        return using(F.from_json(wrapped, f"values array<struct<{declared}>>, corrupt string", _STRICT), only_object)
 
-def required_text(value: Column) -> Column:
-    """A variant as text if it is a non-empty string or a non-zero number, else null."""
+    return using(F.md5(body), parse_between_seals)
 
-    def if_usable(text: Column) -> Column:
-        may_be_other = text.rlike(r"\A([\[{]|(true|false|-?0(\.0)?)\z)")
-        return F.when((text != "") & (~may_be_other | (F.schema_of_variant(value) == "STRING")), text)
 
-    return using(value.try_cast("string"), if_usable)
+def required_text(body: Column | str, parsed: Column, key: str) -> Column:
+    """The text of ``key`` in the ``parsed`` ``body`` if it is a non-empty string or a non-zero number, else null.
 
+    Only a text that other values are spelled like, such as ``0`` or ``true``, has its type looked up in the body.
+    """
+    text = parsed[key]
+    may_be_other = text.rlike(r"\A([\[{]|(true|false|-?0(\.0)?)\z)")
+    is_string = F.schema_of_variant(F.from_json(body, f"{key} variant")[key]) == "STRING"
+    return F.when((text != "") & (~may_be_other | is_string), text)
 
-def required_objects(value: Column, fields: str) -> Column:
-    """A variant as an array of structs of ``fields`` if it is a non-empty array of objects, else null."""
-
-    def if_usable(objects: Column) -> Column:
-        return F.when((F.size(objects) > 0) & F.forall(objects, F.isnotnull), objects)
 
-    return using(value.try_cast(f"array<struct<{fields}>>"), if_usable)
+def required_objects(objects: Column) -> Column:
+    """A parsed array of structs if it is not empty and has no null element, else null."""
+    return F.when((F.size(objects) > 0) & F.forall(objects, F.isnotnull), objects)

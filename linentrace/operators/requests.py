@@ -18,9 +18,9 @@ GATE_ENQUEUE = "gate_enqueue"
 RELAY_CONFIRM = "relay_confirm"
 HANDHELD_SYNC = "handheld_sync"
 
-# The message of a gate reader. Readers send numbers quoted or bare, hence the variants.
-_MESSAGE_FIELDS = "commandCode: variant, hardwareKey: variant, tagRecNums: variant, tagRecords: variant"
-_RECORD_FIELDS = "Epc: string, antNo: string, Len: string"
+# The message of a gate reader. Numbers come quoted or bare, and are read as text either way.
+_MESSAGE_HEAD = {"commandCode": "string", "hardwareKey": "string", "tagRecNums": "string"}
+_RECORDS = "array<struct<Epc: string, antNo: string, Len: string>>"
 
 
 def _decode(requests: DataFrame, route: str, payload: Column, required: Mapping[str, str]) -> DataFrame:
@@ -40,16 +40,21 @@ def parse_reader_payloads(requests: DataFrame) -> DataFrame:
     The announced number of records and the records' own fields are not checked.
     """
 
-    def fields_of(message: Column) -> Column:
+    def fields_of(message: Column, records: Column) -> Column:
         return F.struct(
-            required_text(message["commandCode"]).alias("command_code"),
-            required_text(message["hardwareKey"]).alias("hardware_key"),
-            message["tagRecNums"].try_cast("string").alias("tag_rec_nums"),
-            required_objects(message["tagRecords"], _RECORD_FIELDS).alias("records"),
+            required_text("body", message, "commandCode").alias("command_code"),
+            required_text("body", message, "hardwareKey").alias("hardware_key"),
+            message["tagRecNums"].alias("tag_rec_nums"),
+            required_objects(records).alias("records"),
         )
 
+    # Records of the wrong type fail like broken JSON. Reading the head alone tells the two apart.
+    payload = F.coalesce(
+        parse_json_object("body", _MESSAGE_HEAD | {"tagRecords": _RECORDS}, lambda full: fields_of(full, full.tagRecords)),
+        parse_json_object("body", _MESSAGE_HEAD, lambda head: fields_of(head, F.lit(None).cast(_RECORDS))),
+    )
     required = {"commandCode": "command_code", "hardwareKey": "hardware_key", "tagRecords": "records"}
-    messages = _decode(requests, GATE_READS, parse_json_object("body", _MESSAGE_FIELDS, fields_of), required)
+    messages = _decode(requests, GATE_READS, payload, required)
     return messages.withColumn("read_timestamp", to_wall_clock("requested_at"))
 
 
@@ -84,7 +89,7 @@ def answer_messages(messages: DataFrame) -> DataFrame:
 
 def _single_key_requests(requests: DataFrame, route: str, key: str, column: str) -> DataFrame:
     payload = parse_json_object(
-        "body", f"{key}: variant", lambda call: F.struct(required_text(call[key]).alias(column))
+        "body", {key: "string"}, lambda call: F.struct(required_text("body", call, key).alias(column))
     )
     return _decode(requests, route, payload, {key: column})
 

@@ -1,36 +1,23 @@
 """What the gate jobs write, and the limits of the relay's rules. The message bodies are made up."""
 
-import json
 from datetime import timedelta
 from pathlib import Path
 
 from linentrace.analytics.readers import cart_passes, cross_reads
 from linentrace.functions.times import at_site
 from linentrace.operators.relay import suppress_resends
-from linentrace.operators.requests import parse_reader_payloads
+from linentrace.operators.requests import explode_tag_records, parse_reader_payloads
 from linentrace.plans import gate
 from linentrace.plans.inventory import update_inventory
 from linentrace.sources import tables
 from linentrace.sources.sheets import GATE_SHEET
 from linentrace.sources.tables import API_REQUESTS, GATE_LOG, GATE_READERS, GATE_STAGING, TAG_ITEMS, TAG_LOG
+from tests.gate_rows import call, message, read
 from tests.support import at, frame, rows_of, values_of
 
 NOW = at("12:00")
 
 
-def call(number, route, clock="09:00", **body):
-    return (number, route, at_site(at(clock)), json.dumps(body))
-
-
-def message(number, reader, *records, clock="09:00"):
-    return call(number, "gate_reads", clock, commandCode=57, hardwareKey=reader, tagRecords=list(records))
-
-
-def read(row_no, read_id, clock, reader="G1", epc="A", processed="FALSE"):
-    values = {"read_id": read_id, "hardware_key": reader, "epc": epc, "processed": processed}
-    return {"row_no": row_no, "read_timestamp": clock and at(clock), **values}
-
-
 def test_each_refusal_has_its_reason(spark):
     head = '{"commandCode": "1", "hardwareKey": " ", "tagRecords": '
     reasons = {
@@ -42,6 +29,15 @@ def test_each_refusal_has_its_reason(spark):
         head + "[{}": "malformed",
         head + '[{"Epc": "A"}0, {}]}': "malformed",
         head + '[{"x": [1, }]}': "malformed",
+        head + '[{}], "_closing": "x", "values": 1, "corrupt": 2}': None,
+        head + '[{}]},{"_closing":true}]} junk': "malformed",
+        head + '[{}]}],"values":[{},' + head + "[{}]}": "malformed",
+        '{"commandCode": -0.0}': "missing commandCode",
+        '{"commandCode": {"a": 1, "a": 2}}': "missing commandCode",
+        '{"commandCode": "[]", "hardwareKey": []}': "missing hardwareKey",
+        head + '""}': "missing tagRecords",
+        head + '[{}, ""]}': "missing tagRecords",
+        head + "[[{}]]}": "missing tagRecords",
         "null": "malformed",
         None: "malformed",
         '{"CommandCode": "1"}': "missing commandCode",
@@ -55,6 +51,14 @@ def test_each_refusal_has_its_reason(spark):
     assert dict(rows_of(parse_reader_payloads(requests), "body", "reason")) == reasons
 
 
+def test_repeated_keys_and_long_numbers_lose_nothing(spark):
+    digits = "1234567890" * 4
+    records = f'[{{"Epc": {digits}}}, {{"Epc": "B", "rssi": 1, "rssi": 2}}]'
+    body = f'{{"commandCode": 1, "hardwareKey": {digits}, "tagRecords": {records}}}'
+    reads = explode_tag_records(parse_reader_payloads(frame(spark, API_REQUESTS, (0, "gate_reads", at_site(NOW), body))))
+    assert rows_of(reads, "hardware_key", "epc") == [(digits, digits), (digits, "B")]
+
+
 def test_ingest_stages_answers_and_quarantines(store_of):
     requests = [message(1, "G1", {"Epc": "A", "antNo": 1, "Len": "24"}, {"epc": "B"}), message(2, "G1")]
     store = store_of({API_REQUESTS: requests, GATE_STAGING: [read(50, "r0", "08:00")]})

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from linentrace.domain import END_OF_PICK, SKU_IDS
 from linentrace.functions.text import non_empty, split_tag_list
-from linentrace.operators.keyed import per_key
+from linentrace.operators.keyed import last_per_key, per_key
 from linentrace.operators.submissions import job_rooms
 
 
@@ -13,6 +13,11 @@ def _distinct_tags() -> Column:
     return F.array_distinct(split_tag_list("scanned_rfid_list_str"))
 
 
+def _picked_quantities(steps: DataFrame) -> DataFrame:
+    tags = steps.select("cleaning_id", F.col("selected_sku").alias("sku_id"), F.explode(_distinct_tags()).alias("tag"))
+    return tags.groupBy("cleaning_id", "sku_id").agg(F.count_distinct("tag").alias("picked_qty"))
+
+
 def job_progress(tours: DataFrame, staging: DataFrame) -> DataFrame:
     """One header per cleaning job: its room, what was scanned, and how far its picking has got."""
     closes = F.col("selected_sku").eqNullSafe(END_OF_PICK)
@@ -69,13 +74,10 @@ def log_headers(staging: DataFrame) -> DataFrame:
 def picking_lists(jobs: DataFrame, staging: DataFrame) -> DataFrame:
     """For each unfinished job of ``job_progress`` and each SKU: how much to pick, and how much is picked.
 
-    Rooms have no stated kit. The ``usual_qty`` is the mean that the room's finished jobs took, to the
-    nearest piece, or for a room without any the mean of all rooms; ``basis`` tells which.
+    The ``usual_qty`` is the mean that the room's finished jobs took, to the nearest piece, or for a room
+    without any the mean of all rooms; ``basis`` tells which.
     """
-    steps = staging.where(F.col("selected_sku").isin(*SKU_IDS.values())).select(
-        "cleaning_id", F.col("selected_sku").alias("sku_id"), F.explode(_distinct_tags()).alias("rfid_id")
-    )
-    picked = steps.groupBy("cleaning_id", "sku_id").agg(F.count_distinct("rfid_id").alias("picked_qty"))
+    picked = _picked_quantities(staging.where(F.col("selected_sku").isin(*SKU_IDS.values())))
     lines = (
         jobs.where("has_tour")
         .select("cleaning_id", "listing_id", "room_name", "progress")
@@ -107,3 +109,24 @@ def picking_lists(jobs: DataFrame, staging: DataFrame) -> DataFrame:
             F.greatest(usual - F.col("picked_qty"), F.lit(0)).alias("remaining_qty"),
         )
     )
+
+
+def current_kits(kits: DataFrame) -> DataFrame:
+    """Each room's ``kit_qty`` of each SKU, by its last line with a quantity of 0 or more. 0 takes the SKU out."""
+    usable = kits.where(non_empty("listing_id", "sku_id") & (F.col("quantity") >= 0))
+    latest = last_per_key(usable, ["listing_id", "sku_id"], ["row_no"]).where(F.col("quantity") > 0)
+    return latest.select("listing_id", "sku_id", F.col("quantity").alias("kit_qty"))
+
+
+def kit_deviations(tours: DataFrame, staging: DataFrame, kits: DataFrame) -> DataFrame:
+    """Where a closed pick list has more or fewer distinct tags of a SKU than its room's kit asks for.
+
+    ``surplus`` is negative for a shortfall. Jobs in rooms without a kit are not judged.
+    """
+    closes = F.col("selected_sku") == END_OF_PICK
+    jobs = job_rooms(tours.where(non_empty("cleaning_id"))).join(staging.where(closes), "cleaning_id", "left_semi")
+    wanted = jobs.join(current_kits(kits), "listing_id").select("cleaning_id", "sku_id", "listing_id", "kit_qty")
+    picked = _picked_quantities(staging.where(non_empty("selected_sku") & ~closes))
+    judged = picked.join(wanted.select("cleaning_id", "listing_id").distinct(), "cleaning_id")
+    lines = wanted.join(judged, ["cleaning_id", "sku_id", "listing_id"], "full").fillna(0)
+    return lines.withColumn("surplus", F.col("picked_qty") - F.col("kit_qty")).where(F.col("surplus") != 0)

@@ -107,7 +107,6 @@ def daily_tag_sketches(reads: DataFrame) -> DataFrame:
     """
     return reads.groupBy("hardware_key", F.col("read_timestamp").cast("date").alias("day")).agg(
         F.count("*").alias("n_reads"),
-        F.max("row_no").alias("last_row_no"),
         F.theta_sketch_agg("epc", _SKETCH_BITS).alias("tags"),
     )
 

@@ -5,10 +5,13 @@ from pyspark.sql import functions as F
 
 from linentrace.domain import DEFECTIVE, INBOUND, REGULAR_ISSUE, SKU_IDS, TRANSFER_OUT
 from linentrace.functions.evaluation import opaque
-from linentrace.functions.text import PLAIN_INTEGER, non_empty, parse_integer
+from linentrace.functions.text import PLAIN_INTEGER, fill_default, non_empty, parse_integer
+from linentrace.operators.keyed import first_per_key
 from linentrace.operators.stock import (
+    STOCK_KEY,
     match_stock_rows,
     movement_outcome,
+    net_stock_deltas,
     normalize_entry_dates,
     open_movements,
     unpivot_skus,
@@ -79,3 +82,20 @@ def regular_issues(entries: DataFrame) -> DataFrame:
     cells = _dated_cells(entries.where(F.col("category") == REGULAR_ISSUE))
     issues = cells.where((F.col("qty") > 0) & F.col("sku_name").isin(*SKU_IDS))
     return issues.select("warehouse_id", "sku_name", "entry_day", "qty")
+
+
+def correction_effects(before: DataFrame, corrected: DataFrame, after: DataFrame) -> DataFrame:
+    """Each readable balance that movements reach, ``before`` and ``after`` the ``corrected`` entries were synced.
+
+    ``corrected_cells`` counts the movements that these entries brought to it.
+    """
+    quantity = parse_integer(fill_default("quantity", "0"))
+    first = first_per_key(before.dropna(subset=STOCK_KEY), STOCK_KEY, ["row_no"])
+    return (
+        first.select("row_no", *STOCK_KEY, quantity.alias("first_quantity"))
+        .where(F.col("first_quantity").isNotNull())
+        .join(net_stock_deltas(open_movements(corrected)), list(STOCK_KEY), "left")
+        .join(after.select("row_no", quantity.alias("final_quantity")), "row_no")
+        .withColumn("corrected_cells", F.coalesce("n_movements", F.lit(0)))
+        .select("row_no", *STOCK_KEY, "first_quantity", "final_quantity", "corrected_cells")
+    )

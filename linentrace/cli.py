@@ -8,6 +8,7 @@ from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import SparkSession
 
+from linentrace.consolidation import consolidate
 from linentrace.domain import CYCLE_FLOWS, FLOWS
 from linentrace.functions.times import site_day
 from linentrace.plans import cycle, exchange, forms, gate, inventory, reports, stock, upkeep
@@ -26,8 +27,8 @@ from linentrace.streaming.totals import stream_alerts, stream_deltas
 # Each job takes the store and the parsed options, and returns a report, a list of reports or nothing.
 JOBS = {
     "cycle": lambda store, args: cycle.run_full_update(store, args.now, args.flow or CYCLE_FLOWS),
-    "sync-handheld": lambda store, args: forms.sync_handheld(store, args.now, args.batch_size),
-    "sync-picking": lambda store, args: forms.sync_picking(store, args.now, args.batch_size),
+    "sync-handheld": lambda store, args: forms.sync_handheld(store, args.now),
+    "sync-picking": lambda store, args: forms.sync_picking(store, args.now),
     "sync-requested": lambda store, args: forms.sync_selected_submissions(store, args.now),
     "update": lambda store, args: [
         inventory.update_inventory(store, args.now, flow, args.strict) for flow in args.flow or FLOWS
@@ -35,11 +36,13 @@ JOBS = {
     "update-if-newer": lambda store, args: inventory.update_if_newer(store, args.now),
     "replay": lambda store, args: inventory.replay_corrected(store, args.now),
     "backfill": lambda store, args: inventory.backfill(store, args.now),
+    "register-tags": lambda store, args: inventory.register_tags(store),
     "gate-screen": lambda store, args: gate.screen_gate_payloads(store),
     "gate-ingest": lambda store, args: gate.ingest_gate_payloads(store),
     "gate-ingest-sheet": lambda store, args: gate.ingest_gate_sheet(store),
     "gate-receive": lambda store, args: gate.receive_gate_messages(store, args.now),
     "gate-sync-by-id": lambda store, args: gate.sync_gate_sheet(store, args.now),
+    "gate-sync-worksheet": lambda store, args: gate.sync_gate_worksheet(store, args.now),
     "gate-sync-latest": lambda store, args: gate.sync_gate_staging(store, args.now),
     "gate-sync-delayed": lambda store, args: gate.sync_gate_delayed(store, args.now),
     "gate-publish": lambda store, args: gate.publish_gate_log(store),
@@ -63,6 +66,8 @@ JOBS = {
 TRANSFERS = {
     "import-stock-form": exchange.import_stock_form,
     "import-gate-sheet": exchange.import_gate_sheet,
+    "import-balances": exchange.import_balances,
+    "export-balances": exchange.export_balances,
     "export-log": exchange.export_tag_log,
     "archive-log": exchange.archive_tag_log,
 }
@@ -95,7 +100,7 @@ def _run(spark: SparkSession, args: Namespace) -> int:
 
 
 def _transfer(spark: SparkSession, args: Namespace) -> int:
-    """Import a worksheet, or export or archive the tag log."""
+    """Import or export a worksheet, or export or archive the tag log."""
     return _print_reports(TRANSFERS[args.transfer](Store(spark, args.data, args.state), args.path))
 
 
@@ -123,7 +128,7 @@ def _land(spark: SparkSession, args: Namespace) -> None:
 def _consolidate(spark: SparkSession, args: Namespace) -> None:
     """Rewrite tables that many steps have added to as one folder each."""
     for name in args.tables:
-        upkeep.consolidate(Store(spark, args.data, args.state), name)
+        consolidate(Store(spark, args.data, args.state), name)
 
 
 def _status(spark: SparkSession, args: Namespace) -> None:
@@ -158,7 +163,6 @@ def _parser() -> ArgumentParser:
         "--now", type=datetime.fromisoformat, default=datetime.now(UTC), help="run time; site time if zoneless"
     )
     run.add_argument("--flow", action="append", help="for cycle and update: a flow to run; may be repeated")
-    run.add_argument("--batch-size", type=int, help="for the form syncs: take only the oldest submissions")
     run.add_argument("--strict", action="store_true", help="for update: fail on several rows for one item")
 
     stream = add("stream", _stream)

@@ -84,14 +84,18 @@ def schedule_syncs(requests: DataFrame, delay: timedelta = SYNC_DELAY) -> DataFr
     return requests.select("request_id", "hardware_key", due_at.alias("due_at"))
 
 
+def timed_reads(reads: DataFrame) -> DataFrame:
+    """The reads that have a reader and a time, without which no sync ever picks them up."""
+    return reads.where(F.col("hardware_key").isNotNull() & F.col("read_timestamp").isNotNull())
+
+
 def assign_delayed_sync(reads: DataFrame, syncs: DataFrame) -> DataFrame:
     """The reads that a sync picks up, each with the ``request_id`` and ``due_at`` of the first such sync.
 
     A sync picks up its reader's reads up to its due time; a later request never postpones it.
     """
-    timed = reads.where(F.col("hardware_key").isNotNull() & F.col("read_timestamp").isNotNull())
     matched = as_of_join(
-        timed, syncs, ["hardware_key"], ("read_timestamp", "row_no"), ("due_at", "request_id"), ahead=True
+        timed_reads(reads), syncs, ["hardware_key"], ("read_timestamp", "row_no"), ("due_at", "request_id"), ahead=True
     )
     return matched.where(F.col("mark").isNotNull()).select(*reads.columns, "mark.request_id", "mark.due_at")
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from linentrace.functions.flows import flow_turn, is_receiving, item_status, scanning_device
@@ -16,6 +16,10 @@ BY_ARRIVAL = ("seq",)
 BY_TURN = ("turn", "received_at", "seq")
 BY_DAY_AND_TURN = ("day", "turn", "received_at", "seq")
 
+# Why an update changes nothing.
+NOTHING_PENDING = "no unprocessed logs"
+NOTHING_VALID = "all invalid records"
+
 
 def to_item_updates(log: DataFrame) -> DataFrame:
     """Log rows as the item state that they propose, with the columns by which updates are ranked."""
@@ -39,8 +43,14 @@ def latest_per_tag(updates: DataFrame, order: Sequence[str] = BY_EVENT_TIME, **t
     Receiving resets the EPC and later stages leave it alone, so the reset outlives a losing update.
     The result can be combined with further updates by applying this again. ``totals`` are further
     aggregates over all of a tag's updates.
+
+    The result and the item table both have one row per tag, so their join has no hot key to split. It is
+    grouped by the plain tag, which lets that join use the same shuffle.
     """
-    return last_per_key(updates, ["rfid_id"], order, resets_epc=F.bool_or("resets_epc"), **totals)
+    totals = {"resets_epc": F.bool_or("resets_epc"), **totals}
+    winner = F.max_by(F.struct(*updates.drop("rfid_id", *totals).columns), F.struct(*order)).alias("winner")
+    latest = updates.groupBy("rfid_id").agg(winner, *[total.alias(name) for name, total in totals.items()])
+    return latest.select("rfid_id", "winner.*", *totals)
 
 
 def is_newer(update_time: Column) -> Column:
@@ -48,18 +58,35 @@ def is_newer(update_time: Column) -> Column:
     return F.coalesce(update_time > parse_read_time(F.col("read_timestamp")), F.lit(True))
 
 
-def apply_item_updates(items: DataFrame, updates: DataFrame, only_if_newer: bool = False) -> DataFrame:
+def _proposed_state() -> dict[str, Column]:
+    """The status, place and time that the update ``new`` gives its item."""
+    state = {name: F.col(f"new.{name}") for name in ("status", "hardware_key", "listing_id", "wh_name")}
+    return state | {"read_timestamp": format_read_time(F.col("new.received_at"))}
+
+
+def _proposed_epc() -> dict[str, Column]:
+    return {"epc": F.coalesce(F.when(~F.col("new.resets_epc"), F.col("epc")), "rfid_id")}
+
+
+def apply_item_updates(
+    items: DataFrame, updates: DataFrame, only_if_newer: bool = False, tally: Observation | None = None
+) -> DataFrame:
     """All items, overwritten by their one update, nulls included. Unknown tags are not inserted."""
-    assignments = {name: F.col(f"new.{name}") for name in ("status", "hardware_key", "listing_id", "wh_name")}
-    assignments["read_timestamp"] = format_read_time(F.col("new.received_at"))
-    assignments["epc"] = F.coalesce(F.when(~F.col("new.resets_epc"), F.col("epc")), "rfid_id")
     condition = is_newer(F.col("new.received_at")) if only_if_newer else None
-    return update_matched(items, updates, ["rfid_id"], assignments, condition)
+    return update_matched(items, updates, ["rfid_id"], _proposed_state() | _proposed_epc(), condition, tally)
+
+
+def apply_changed_winners(items: DataFrame, winners: DataFrame) -> DataFrame:
+    """As ``apply_item_updates``, but a winner that is not ``fresh`` was applied before and only resets the EPC."""
+    state = {name: F.when(F.col("new.fresh"), value).otherwise(F.col(name)) for name, value in _proposed_state().items()}
+    return update_matched(items, winners, ["rfid_id"], state | _proposed_epc())
 
 
-def merge_items(items: DataFrame, log: DataFrame, order: Sequence[str] = BY_EVENT_TIME) -> DataFrame:
+def merge_items(
+    items: DataFrame, log: DataFrame, order: Sequence[str] = BY_EVENT_TIME, tally: Observation | None = None
+) -> DataFrame:
     """All items after the valid rows of ``log`` are applied, even where the item's own time is later."""
-    return apply_item_updates(items, latest_per_tag(to_item_updates(log), order))
+    return apply_item_updates(items, latest_per_tag(to_item_updates(log), order), tally=tally)
 
 
 def newest_updates(log: DataFrame, *columns: str) -> DataFrame:
@@ -124,7 +151,7 @@ def summarize_update(pending: DataFrame, items: DataFrame, flows: Sequence[str])
         )
     )
     succeeds = F.col("updated") > 0
-    reason = F.when(F.col("skipped") > 0, "all invalid records").otherwise("no unprocessed logs")
+    reason = F.when(F.col("skipped") > 0, NOTHING_VALID).otherwise(NOTHING_PENDING)
     return totals.select(
         "flow",
         F.when(succeeds, "success").otherwise("skipped").alias("status"),

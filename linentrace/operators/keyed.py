@@ -8,9 +8,11 @@ tags share a long prefix that makes sorting by them slow, and the hash settles n
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from linentrace.functions.text import by_header
+
 # The most key hashes, of 8 bytes each, that ``narrow_to`` broadcasts.
 MAX_BROADCAST_KEYS = 2_000_000
 
@@ -53,12 +55,17 @@ def narrow_to(
 ) -> DataFrame:
     """``history`` without most rows that ``batch`` cannot match on ``keys``, dropped before any shuffle.
 
-    A batch of more than ``max_keys`` rows is too large to broadcast, and gets all of ``history``.
+    The batch's range of the first key reaches the Parquet scan, which skips the files and pages outside it.
+    The hashes of its keys do the rest, unless it has more than ``max_keys`` rows and is too large to broadcast.
     """
-    if batch.count() > max_keys:
-        return history
+    lead = F.col(keys[0])
+    n_rows, n_keyed, lowest, highest = batch.agg(F.count("*"), F.count(lead), F.min(lead), F.max(lead)).first()
+    in_range = lead.between(lowest, highest) if n_keyed else F.lit(False)
+    nearby = history.where(in_range | lead.isNull() if n_keyed < n_rows else in_range)
+    if n_rows > max_keys:
+        return nearby
     wanted = F.broadcast(batch.select(key_hash(keys)).distinct())
-    return history.select("*", key_hash(keys)).join(wanted, "_hash", "left_semi").drop("_hash")
+    return nearby.select("*", key_hash(keys)).join(wanted, "_hash", "left_semi").drop("_hash")
 
 
 def keep_matched(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -83,13 +90,24 @@ def update_matched(
     keys: Sequence[str],
     assignments: Mapping[str, Column],
     condition: Column | None = None,
+    tally: Observation | None = None,
 ) -> DataFrame:
     """All rows of ``target``, with ``assignments`` made where ``source`` has their ``keys``.
 
     This is an update-only merge: ``source`` has at most one row per key and inserts nothing. Its columns
-    are seen as ``new.<name>`` by ``assignments`` and ``condition``. An assigned null overwrites.
+    are seen as ``new.<name>`` by ``assignments`` and ``condition``. An assigned null overwrites. Once the
+    result is written, ``tally`` has the number of ``updated`` rows.
     """
-    changes = source.select(*keys, F.struct(*source.columns).alias("new"))
+    changes = source.select(*keys, F.struct("*").alias("new"))
     applies = F.col("new").isNotNull() if condition is None else F.col("new").isNotNull() & condition
     assigned = {name: F.when(applies, value).otherwise(F.col(name)) for name, value in assignments.items()}
-    return target.join(changes, list(keys), "left").withColumns(assigned).select(target.columns)
+    joined = target.join(changes, list(keys), "left")
+    counted = joined.observe(tally, F.count_if(applies).alias("updated")) if tally else joined
+    return counted.withColumns(assigned).select(*map(by_header, target.columns))
+
+
+def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``update_matched`` with all columns of ``source``, whose other rows are inserted. Either may have more columns."""
+    widened = target.unionByName(source.limit(0), allowMissingColumns=True)
+    updated = update_matched(widened, source, keys, {name: F.col("new")[name] for name in source.columns})
+    return updated.unionByName(drop_matched(source, target, keys), allowMissingColumns=True)

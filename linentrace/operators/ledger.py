@@ -105,4 +105,5 @@ def fold_ledger(ledger: DataFrame) -> DataFrame:
         F.min("processed_at").alias("processed_at"),
         F.max(F.coalesce("last_processed_at", "processed_at")).alias("last_processed_at"),
         F.min("seq").alias("seq"),
+        F.when(F.count("stream") == F.count("*"), F.min("stream")).alias("stream"),
     )

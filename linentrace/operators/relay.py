@@ -11,8 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linentrace.functions.text import non_empty
-from linentrace.functions.times import time_cell, to_wall_clock
-from linentrace.operators.timeline import as_of_join
+from linentrace.functions.times import time_cell
 
 RESEND_TTL = timedelta(minutes=10)
 READER_AND_TAG = ("hardware_key", "epc")
@@ -65,6 +64,13 @@ def merge_visits(spans: DataFrame, ttl: timedelta, *extra: Column) -> DataFrame:
     return sessions.agg(*span_of_spans(), *extra).drop("session_start")
 
 
+def latest_visits(versions: DataFrame) -> DataFrame:
+    """The latest version of each visit. Visits only grow and join, so it covers all earlier ones."""
+    overlapping = with_session_start(versions, READER_AND_TAG, timedelta(0)).groupBy(*READER_AND_TAG, "session_start")
+    latest = overlapping.agg(F.max("last_seen").alias("last_seen"), F.max("n_reads").alias("n_reads"))
+    return latest.withColumnRenamed("session_start", "first_seen")
+
+
 def suppress_resends(reads: DataFrame, ttl: timedelta = RESEND_TTL) -> DataFrame:
     """The reads to forward, with the number suppressed after each.
 
@@ -81,19 +87,10 @@ def suppress_resends(reads: DataFrame, ttl: timedelta = RESEND_TTL) -> DataFrame
     )
 
 
-def flush_buffer(reads: DataFrame, confirmations: DataFrame) -> DataFrame:
-    """One span per reader, tag and the confirmation that releases it, the first at or after the read.
+def flush_buffer(reads: DataFrame, confirmed_at: Column) -> DataFrame:
+    """One span per reader, tag and time of the confirmation that releases its reads.
 
     Spans that no confirmation has released are in ``state`` ``kept``, the others ``sent``.
     """
-    confirmed = confirmations.select("hardware_key", "request_id", to_wall_clock("requested_at").alias("at"))
-    released = as_of_join(
-        reads.select(*READER_AND_TAG, "read_timestamp", "row_no"),
-        confirmed,
-        ["hardware_key"],
-        ("read_timestamp", "row_no"),
-        ("at", "request_id"),
-        ahead=True,
-    )
-    entries = buffer_reads(released, F.col("mark.at").alias("confirmed_at"))
+    entries = buffer_reads(reads, confirmed_at.alias("confirmed_at"))
     return entries.withColumn("state", F.when(F.col("confirmed_at").isNull(), "kept").otherwise("sent"))

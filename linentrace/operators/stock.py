@@ -5,6 +5,8 @@ Deltas are summed as decimals, so that one absurd hand-typed quantity cannot ove
 
 from collections.abc import Mapping, Sequence
 from datetime import date
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,9 +52,14 @@ def unpivot_stock_entries(entries: DataFrame) -> DataFrame:
     return unpivot_skus(known, "qty").where(F.col("qty") != 0).drop("done")
 
 
+def is_done() -> Column:
+    """Whether an entry carries the mark of an applied one. Never null."""
+    return strip("done").eqNullSafe(DONE_MARK)
+
+
 def is_open() -> Column:
     """Whether an entry is yet to be applied. One of an unknown category waits until that is corrected."""
-    return has_known_category() & ~strip("done").eqNullSafe(DONE_MARK)
+    return has_known_category() & ~is_done()
 
 
 def filter_open_entries(entries: DataFrame) -> DataFrame:
@@ -65,6 +72,24 @@ def mark_entries_done(entries: DataFrame) -> DataFrame:
     return entries.withColumn("done", F.when(is_open(), DONE_MARK).otherwise(F.col("done")))
 
 
+def merge_form(entries: DataFrame, form: DataFrame) -> DataFrame:
+    """The stored ``entries`` with the new and the corrected lines of ``form``, each flagged ``is_changed``.
+
+    A line corrects the entry with its ``row_no`` unless that is done. A worksheet cannot tell null from empty
+    text, so that difference is no correction. Either side may have SKU columns of its own.
+    """
+    stored = entries.unionByName(form.limit(0), allowMissingColumns=True)
+    lines = form.select("row_no", F.struct("*").alias("line"))
+    paired = stored.withColumn("is_stored", F.lit(True)).join(lines, "row_no", "full")
+    is_new, may_change = F.col("is_stored").isNull(), F.col("line").isNotNull() & ~is_done()
+    differs = {
+        name: is_new | may_change & (fill_default(F.col("line")[name], "") != fill_default(by_header(name), ""))
+        for name in form.drop("row_no").columns
+    }
+    cells = {name: F.when(test, F.col("line")[name]).otherwise(by_header(name)) for name, test in differs.items()}
+    return paired.withColumns(cells | {"is_changed": reduce(or_, differs.values())}).drop("is_stored", "line")
+
+
 def sign_movements(long_form: DataFrame) -> DataFrame:
     """Add ``delta``: the quantity for a receipt and its negative for an issue."""
     qty = F.col("qty").cast("decimal(20, 0)")
@@ -120,6 +145,35 @@ def apply_sheet_deltas(sheet: DataFrame, matched: DataFrame, today: date) -> Dat
     return update_matched(sheet, changes, ["row_no"], assignments)
 
 
+def is_unreadable(quantity: Column | str) -> Column:
+    """Whether a balance is neither blank nor an integer, so that no movement can be added to it."""
+    return parse_integer(fill_default(quantity, "0")).isNull()
+
+
+def label_balance_edits(sheet: DataFrame, edited: DataFrame) -> DataFrame:
+    """The rows of the ``edited`` balances with their ``change`` from ``sheet``, and the numbers of the ``removed``.
+
+    A row is ``added``, ``kept`` if it differs by no more than empty text for null, ``repaired`` if its
+    quantity has become readable, or else ``edited``.
+    """
+
+    def as_row(rows: DataFrame, name: str) -> DataFrame:
+        return rows.fillna("").select("row_no", F.struct(*sheet.drop("row_no").columns).alias(name))
+
+    old, new = F.col("old"), F.col("new")
+    change = first_broken(
+        {
+            "removed": new.isNull(),
+            "added": old.isNull(),
+            "kept": old == new,
+            "repaired": is_unreadable(old["quantity"]) & ~is_unreadable(new["quantity"]),
+            "edited": F.lit(True),
+        }
+    )
+    paired = as_row(sheet, "old").join(as_row(edited, "new"), "row_no", "full")
+    return paired.select("row_no", "new.*", change.alias("change"))
+
+
 def to_stock_table(sheet: DataFrame) -> DataFrame:
     """The typed balance table that mirrors ``sheet``. What cannot be read is null."""
     return sheet.select(

@@ -74,11 +74,6 @@ def review_picks(staging: DataFrame, rooms: DataFrame) -> DataFrame:
     return located.withColumn("reason", first_broken(rules))
 
 
-def take_batch(submissions: DataFrame, size: int | None) -> DataFrame:
-    """The oldest ``size`` submissions, each whole, or all of them if no size is given."""
-    return submissions if size is None else submissions.orderBy("seq").limit(size)
-
-
 def plan_batches(queued: DataFrame, size: int) -> DataFrame:
     """Cut each ``queue_name`` into runs of ``size`` submissions, oldest first, and total every run."""
     counted = queued.select("queue_name", "seq", F.size(split_tag_list("tag_list")).alias("tags"))

@@ -2,8 +2,8 @@
 
 A plain window would sort a hot key in one task. A timeline cuts long keys into slices of consecutive
 rows and runs the window per slice. What a slice needs from the others, their nearest value or their
-total, comes from a summary with one row per slice. The rows are shuffled once, and the result is exact
-wherever the cuts fall.
+total, comes from a summary with one row per slice. The input is read twice, once for the cuts and once
+for the one shuffle that windows and summaries share. The result is exact wherever the cuts fall.
 """
 
 from collections.abc import Callable, Sequence
@@ -13,15 +13,10 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from linentrace.functions.evaluation import opaque
-from linentrace.operators.keyed import key_hash, per_key
-from linentrace.sources.files import materialize
+from linentrace.operators.keyed import key_hash
 
-# A session may set this to the number of rows up to which a table is not worth slicing.
-UNSLICED_ROWS_SETTING = "spark.linentrace.timeline.unslicedRows"
-_UNSLICED_ROWS = 250_000
-_SLICES_PER_PARTITION = 8
-_MAX_CUTS = 100_000
-_MAX_BIGINT = 2**63 - 1
+_CUTS_PER_PARTITION = 4
+_MAX_CUTS = 10_000
 
 
 @dataclass(frozen=True)
@@ -31,7 +26,6 @@ class Timeline:
     rows: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
-    sliced: bool
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Timeline":
@@ -39,14 +33,12 @@ class Timeline:
         if not keys:
             # A plain constant would be folded away, turning the joins on it into nested loops.
             rows, keys = rows.withColumn("_whole", opaque(F.lit(True))), ["_whole"]
-        settings = rows.sparkSession.conf
-        small = int(settings.get(UNSLICED_ROWS_SETTING, str(_UNSLICED_ROWS)))
-        n_rows = rows.count()
-        if n_rows <= small:
-            return cls(rows, keys, order, sliced=False)
-        partitions = min(int(settings.get("spark.sql.shuffle.partitions")), n_rows // max(small, 1) + 1)
-        n_slices = min(partitions * _SLICES_PER_PARTITION, _MAX_CUTS // 2)
-        return cls(_slice(rows, keys, order, n_slices / n_rows, 2 * n_slices), keys, order, sliced=True)
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        sliced = _slice(rows, keys, order, min(partitions * _CUTS_PER_PARTITION, _MAX_CUTS))
+        shuffled = sliced.select("*", key_hash([*keys, "_slice"])).repartition("_hash")
+        # If a summary's filter and choice of columns passed the shuffle, it would read the input anew.
+        sealed = shuffled.select(F.inline(F.array(F.struct(*sliced.columns))), "_hash")
+        return cls(sealed, keys, order)
 
     def previous(self, name: str, value: Column) -> "Timeline":
         """Add the nearest non-null ``value`` among the key's earlier rows."""
@@ -58,37 +50,34 @@ class Timeline:
 
     def total_before(self, name: str, value: Column) -> "Timeline":
         """Add the sum of ``value`` over the key's earlier rows, 0 for its first row."""
-        total = F.coalesce(F.sum(value).over(self._within_slice(ahead=False)), F.lit(0))
-        if not self.sliced:
-            return replace(self, rows=self.rows.withColumn(name, total))
         rows = self._with_carried(F.sum(value), F.sum, ahead=False)
-        total += F.coalesce("_carried", F.lit(0))
+        within = F.sum(value).over(_rows_passed(self._slice_key, self.order, ahead=False))
+        total = F.coalesce(within, F.lit(0)) + F.coalesce("_carried", F.lit(0))
         return replace(self, rows=rows.withColumn(name, total).drop("_carried"))
 
     def to_frame(self) -> DataFrame:
         """The rows with the columns added so far."""
         return self.rows.drop("_whole", "_hash", "_is_cut", "_slice")
 
+    @property
+    def _slice_key(self) -> list[str]:
+        # The hash speeds up the sort, and ``_is_cut`` lets a later summary's filter pass a window.
+        return ["_hash", *self.keys, "_is_cut", "_slice"]
+
     def _nearest(self, name: str, value: Column, ahead: bool) -> "Timeline":
         def nearest(values: Column | str) -> Column:
             return F.last(values, ignorenulls=True)
 
-        found = nearest(value).over(self._within_slice(ahead))
-        if not self.sliced:
-            return replace(self, rows=self.rows.withColumn(name, found))
+        found = nearest(value).over(_rows_passed(self._slice_key, self.order, ahead))
         at_edge = F.min_by if ahead else F.max_by
         rows = self._with_carried(at_edge(value, F.when(value.isNotNull(), F.struct(*self.order))), nearest, ahead)
         return replace(self, rows=rows.withColumn(name, F.coalesce(found, "_carried")).drop("_carried"))
 
-    def _within_slice(self, ahead: bool) -> WindowSpec:
-        # The hash speeds up the sort, and ``_is_cut`` lets a later summary's filter pass this window.
-        partition = ["_hash", *self.keys, "_is_cut", "_slice"] if self.sliced else self.keys
-        return _rows_passed(partition, self.order, ahead)
-
     def _with_carried(self, per_slice: Column, fold: Callable[[str], Column], ahead: bool) -> DataFrame:
         """The rows with ``_carried``: the ``fold`` of ``per_slice`` over the slices already passed."""
-        slices = per_key(self.rows.where("_is_cut"), [*self.keys, "_slice"], per_slice.alias("_carried"))
-        carried = slices.withColumn("_carried", fold("_carried").over(_rows_passed(self.keys, ["_slice"], ahead)))
+        slices = self.rows.where("_is_cut").groupBy(self._slice_key).agg(per_slice.alias("_carried"))
+        passed = fold("_carried").over(_rows_passed(self.keys, ["_slice"], ahead))
+        carried = slices.select(*self.keys, "_slice", passed.alias("_carried"))
         # There are at most two slices per cut.
         return self.rows.join(F.broadcast(carried), [*self.keys, "_slice"], "left")
 
@@ -100,48 +89,40 @@ def _rows_passed(partition: Sequence[str], order: Sequence[str], ahead: bool) ->
     return ordered.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str], cut_rate: float, max_cuts: int) -> DataFrame:
+def _slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str], n_cuts: int) -> DataFrame:
     """Add ``_slice``, the number of the key's cuts up to the row, and whether the key ``_is_cut`` at all.
 
-    Every row has the same chance of becoming a cut, so a key gets cuts in proportion to its rows, even
-    if these share one time. Cuts only balance the work, which is why their number can be bounded.
+    The cuts are the rows with the lowest hashes. A key thus gets cuts in proportion to its rows, even if
+    these share one time, and a repeated task finds the same ones.
     """
     placed = rows.withColumn("_place", F.struct(*order))
     cuts = (
-        placed.select(*keys, "_place")
-        .sample(min(cut_rate, 0.5), seed=0)
-        .limit(max_cuts)
+        placed.select(*keys, "_place", key_hash([*keys, "_place"]))
+        # One short list per core, not per file, keeps the task that merges them short.
+        .coalesce(rows.sparkSession.sparkContext.defaultParallelism)
+        .orderBy("_hash")
+        .limit(n_cuts)
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list("_place")).alias("_cuts"))
+        # A stage of its own keeps the scan out of the time limit for broadcasts.
+        .repartition(1)
     )
-    sliced = placed.join(F.broadcast(materialize(cuts, "cuts")), list(keys), "left").withColumns(
+    sliced = placed.join(F.broadcast(cuts), list(keys), "left").withColumns(
         {"_is_cut": F.col("_cuts").isNotNull(), "_slice": F.lit(0)}
     )
     # A binary search in the key's cuts, unrolled so that it stays in generated code.
-    for bit in reversed(range(max_cuts.bit_length())):
+    for bit in reversed(range(n_cuts.bit_length())):
         further = F.col("_slice") + (1 << bit)
         passed = F.get("_cuts", further - 1) <= F.col("_place")
         sliced = sliced.withColumn("_slice", F.when(passed, further).otherwise(F.col("_slice")))
     # Written out as one expression, the search would triple in size with each step.
-    found = sliced.withColumn("_slice", opaque(F.col("_slice"))).drop("_cuts", "_place")
-    return found.select("*", key_hash([*keys, "_slice"]))
+    return sliced.withColumn("_slice", opaque(F.col("_slice"))).drop("_cuts", "_place")
 
 
-def number_rows(rows: DataFrame, name: str, after: int, parent: str, position: str | None = None) -> DataFrame:
-    """Set the column ``name`` to numbers above ``after`` that rise with ``parent`` and then ``position``.
-
-    The two are integers that tell the rows apart, and positions start at 0. Each parent is given a range
-    of numbers, which leaves gaps but needs no shuffle. Where that would use up over a thousandth of the
-    numbers left, the rows are numbered consecutively instead.
-    """
-    rows = rows.withColumn("_position", F.col(position) if position else F.lit(0))
-    bounds = rows.agg(F.min(parent), F.max(parent), F.max("_position") + 1).first()
-    first, last, width = (bound or 0 for bound in bounds)
-    if (last - first + 1) * width <= (_MAX_BIGINT - after) // 1000:
-        placed = rows.withColumn("_offset", (F.col(parent).cast("bigint") - first) * width + F.col("_position"))
-    else:
-        placed = Timeline.of(rows, [], [parent, "_position"]).total_before("_offset", F.lit(1)).to_frame()
-    return placed.withColumn(name, F.col("_offset") + (after + 1)).drop("_position", "_offset")
+def number_rows(rows: DataFrame, name: str, after: int, *order: str) -> DataFrame:
+    """Set the column ``name`` to the consecutive numbers above ``after``, in an ``order`` that tells rows apart."""
+    placed = Timeline.of(rows, [], order).total_before("_before", F.lit(1)).to_frame()
+    return placed.withColumn(name, F.col("_before") + (after + 1)).drop("_before")
 
 
 def as_of_join(

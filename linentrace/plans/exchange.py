@@ -1,31 +1,64 @@
-"""Moving data between a store and the outside: worksheets come in, the tag log goes out.
+"""Moving data between a store and the outside: worksheets come in and go out, and the tag log goes out.
 
-Spark keeps no order of lines, so a worksheet's export must begin each line with its ``row_no``. A line is
-imported once, however often it is exported again.
+Spark keeps no order of lines, so a worksheet's export must begin each line with its ``row_no``. Importing the
+same worksheet again changes nothing.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linentrace.domain import SKU_IDS
-from linentrace.functions.text import ascii_upper, by_header
+from linentrace.functions.text import ascii_upper
+from linentrace.operators.stock import label_balance_edits, merge_form, to_stock_table
 from linentrace.plans.steps import StepReport
 from linentrace.sources.archive import append_log
 from linentrace.sources.json_lines import export_json
-from linentrace.sources.sheets import read_gate_export, read_stock_form
+from linentrace.sources.sheets import BALANCE_SHEET, read_gate_export, read_stock_form
 from linentrace.sources.store import Step, Store
-from linentrace.sources.tables import GATE_STAGING, STOCK_ENTRIES, TAG_LOG
+from linentrace.sources.tables import GATE_STAGING, STOCK_BALANCES, STOCK_ENTRIES, STOCK_TABLE, TAG_LOG
+
+# The balances with what an import did to each row, until the next sync.
+EDITED_BALANCES = STOCK_BALANCES.plus("change string")
 
 
 def import_stock_form(store: Store, path: str) -> StepReport:
-    """Add the new lines of the stock form's CSV export to the entries, along with any new SKU column."""
+    """Take the new and the corrected lines of the stock form's CSV export, along with any new SKU column."""
     with store.step("stock_form_import") as step:
-        form = read_stock_form(store.spark, path, list(SKU_IDS))
-        entries = step.read(STOCK_ENTRIES) if step.holds(STOCK_ENTRIES) else form.limit(0)
-        lines, report = _new_lines(step, form, entries)
+        return take_stock_lines(step, _numbered_lines(step, read_stock_form(store.spark, path, list(SKU_IDS))))
+
+
+def take_stock_lines(step: Step, form: DataFrame) -> StepReport:
+    """Add the new lines of ``form`` to the entries and let the others correct theirs. A done entry never changes."""
+    merged = step.cache(merge_form(step.read(STOCK_ENTRIES) if step.holds(STOCK_ENTRIES) else form.limit(0), form))
+    report = StepReport.of(step.name, merged.where("is_changed").count())
+    if report.n_done:
+        step.replace(STOCK_ENTRIES, merged.drop("is_changed"))
+    return report
+
+
+def export_balances(store: Store, path: str) -> None:
+    """Write the balances as a worksheet to the new folder ``path``, for staff to edit."""
+    BALANCE_SHEET.write(store.read(STOCK_BALANCES), path)
+
+
+def import_balances(store: Store, path: str) -> StepReport:
+    """Replace the balances by an edited worksheet, read as text and by position. The report counts changed rows.
+
+    This is how stockrooms are added and unreadable balances repaired. The typed table follows for the rows that
+    changed. A sync between export and import is undone, as the worksheet has the older quantities.
+    """
+    with store.step("balance_import") as step:
+        lines = _numbered_lines(step, BALANCE_SHEET.read(store.spark, path))
+        stored = step.read(STOCK_BALANCES) if step.holds(STOCK_BALANCES) else lines.limit(0)
+        edits = step.cache(label_balance_edits(stored, lines))
+        changed, balances = edits.where("change <> 'kept'"), edits.where("change <> 'removed'")
+        report = StepReport.of(step.name, changed.count())
         if report.n_done:
-            merged = entries.unionByName(lines, allowMissingColumns=True)
-            step.replace(STOCK_ENTRIES, merged.select(*map(by_header, merged.drop("done").columns), "done"))
+            step.replace(EDITED_BALANCES, balances)
+            step.replace(BALANCE_SHEET, balances)
+        if report.n_done and step.holds(STOCK_TABLE):
+            untouched = step.read(STOCK_TABLE).join(changed, "row_no", "left_anti")
+            step.replace(STOCK_TABLE, untouched.unionByName(to_stock_table(balances.where("change <> 'kept'"))))
     return report
 
 
@@ -35,7 +68,9 @@ def import_gate_sheet(store: Store, path: str) -> StepReport:
     This is for sites whose reads all come by worksheet, since the lines keep their own ``row_no``.
     """
     with store.step("gate_sheet_import") as step:
-        lines, report = _new_lines(step, read_gate_export(store.spark, path), step.read(GATE_STAGING))
+        sheet = _numbered_lines(step, read_gate_export(store.spark, path))
+        lines = step.cache(sheet.join(step.read(GATE_STAGING), "row_no", "left_anti"))
+        report = StepReport.of(step.name, lines.count())
         if report.n_done:
             staged = {flag: ascii_upper(F.col(flag).cast("string")) for flag in ("is_sync", "processed")}
             staged["read_timestamp"] = F.col("read_timestamp").try_cast("timestamp_ntz")
@@ -54,9 +89,9 @@ def archive_tag_log(store: Store, path: str) -> None:
         append_log(step.take_new(TAG_LOG, f"archived to {path}"), path)
 
 
-def _new_lines(step: Step, sheet: DataFrame, imported: DataFrame) -> tuple[DataFrame, StepReport]:
-    lines = step.cache(sheet.join(imported, "row_no", "left_anti"))
-    n_lines, n_numbered = lines.agg(F.count("*"), F.count_distinct("row_no")).first()
-    if n_numbered < n_lines:
+def _numbered_lines(step: Step, sheet: DataFrame) -> DataFrame:
+    lines = step.cache(sheet)
+    n_lines, n_numbers = lines.agg(F.count("*"), F.count_distinct("row_no")).first()
+    if n_numbers < n_lines:
         raise ValueError("every line of the worksheet needs a row_no of its own")
-    return lines, StepReport.of(step.name, n_lines)
+    return lines

@@ -1,12 +1,19 @@
-"""Syncing form submissions: staged tag lists become log rows, and the submissions are acknowledged."""
+"""Syncing form submissions: staged tag lists become log rows, and the submissions are acknowledged.
+
+Acknowledged rows move from their staging table to one that only grows. A sync therefore reads and rewrites
+just the rows that can still change, and ``all_handheld`` and ``all_picks`` show both parts together.
+"""
 
 from collections.abc import Callable
+from dataclasses import replace
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linentrace.functions.times import wall_clock
+from linentrace.operators.keyed import flag_matched
 from linentrace.operators.requests import submission_requests
 from linentrace.operators.skips import split_rejected
 from linentrace.operators.submissions import (
@@ -21,7 +28,6 @@ from linentrace.operators.submissions import (
     review_handheld,
     review_picks,
     select_submissions,
-    take_batch,
     to_tag_log,
 )
 from linentrace.plans.steps import StepReport, append_in_order, append_skips, relevant_history, unanswered
@@ -36,29 +42,62 @@ from linentrace.sources.tables import (
     Table,
 )
 
-# The log with the origin of each synced tag, and the staging tables with what the latest sync did to them.
+# The log with the origin of each synced tag, and the acknowledged staging rows with what their sync did to them.
 SYNCED_TAGS = TAG_LOG.plus("submission_seq bigint, tag_pos int, id_generated boolean, cleaning_id string")
-ACKED_HANDHELD = HANDHELD_STAGING.plus("id_generated boolean")
-ACKED_PICKS = PICK_STAGING.plus("id_generated boolean, closed_by_seq bigint")
+ACKED_HANDHELD = replace(HANDHELD_STAGING.plus("id_generated boolean"), name="handheld_acked", starts_empty=True)
+ACKED_PICKS = replace(
+    PICK_STAGING.plus("id_generated boolean, closed_by_seq bigint"), name="picks_acked", starts_empty=True
+)
 
 
-def sync_handheld(store: Store, now: datetime, batch_size: int | None = None) -> StepReport:
-    """Log every tag of the waiting handheld submissions, or of the oldest ``batch_size`` usable ones.
+class _Queue(NamedTuple):
+    """A staging table, how its rows are acknowledged, how that shows in SQL, and where they then go."""
 
-    A submission without tags goes to the skip log and stays waiting.
-    """
+    waiting: Table
+    acknowledge: Callable[[DataFrame, DataFrame], DataFrame]
+    is_acked: str
+    acked: Table
+
+
+_HANDHELD_QUEUE = _Queue(HANDHELD_STAGING, ack_submissions, "processed IS TRUE", ACKED_HANDHELD)
+_PICK_QUEUE = _Queue(PICK_STAGING, ack_picks, "is_formatted IS TRUE", ACKED_PICKS)
+
+
+def sync_handheld(store: Store, now: datetime) -> StepReport:
+    """Log every tag of the waiting handheld submissions. One without tags goes to the skip log and stays waiting."""
     with store.step("handheld_sync") as step:
-        reviewed = review_handheld(step.read(HANDHELD_STAGING))
-        return _sync(step, ACKED_HANDHELD, reviewed, ack_submissions, now, batch_size)
+        return _sync(step, _HANDHELD_QUEUE, review_handheld(step.read(HANDHELD_STAGING)), now)
 
 
-def sync_picking(store: Store, now: datetime, batch_size: int | None = None) -> StepReport:
-    """Log every tag of the finished pick lists, or of the oldest ``batch_size`` usable ones, at its room.
+def sync_picking(store: Store, now: datetime) -> StepReport:
+    """Log every tag of the finished pick lists at its room.
 
     A list without tags or without a known cleaning job goes to the skip log and stays waiting.
     """
     with store.step("picking_sync") as step:
-        return _sync(step, ACKED_PICKS, locate_picks(step, step.read(PICK_STAGING)), ack_picks, now, batch_size)
+        return _sync(step, _PICK_QUEUE, locate_picks(step, step.read(PICK_STAGING)), now)
+
+
+def sync_selected_submissions(store: Store, now: datetime) -> StepReport:
+    """Sync the handheld submissions that unanswered requests name, and answer each request."""
+    with store.step("handheld_sync_on_request") as step:
+        requests = step.cache(submission_requests(unanswered(step, SYNC_ANSWERS)).select("request_id", "log_id"))
+        selected = select_submissions(step.read(HANDHELD_STAGING), requests)
+        report = _sync(step, _HANDHELD_QUEUE, selected, now)
+        step.append_if_any(SYNC_ANSWERS, answer_sync_requests(requests, flag_logged(step, selected).where("NOT logged")))
+    return report
+
+
+def all_handheld(tables: Store | Step) -> DataFrame:
+    """Every handheld staging row, waiting or acknowledged, and whether a sync gave it its id."""
+    return _with_waiting(tables.read(ACKED_HANDHELD), tables.read(HANDHELD_STAGING))
+
+
+def all_picks(tables: Store | Step) -> DataFrame:
+    """Every picking staging row. All rows of a synced job carry the id of its last list, whichever sync took that."""
+    acked = tables.read(ACKED_PICKS)
+    closed = ack_picks(acked, acked.where(F.col("seq") == F.col("closed_by_seq")))
+    return _with_waiting(closed, tables.read(PICK_STAGING))
 
 
 def locate_picks(step: Step, staging: DataFrame) -> DataFrame:
@@ -68,33 +107,30 @@ def locate_picks(step: Step, staging: DataFrame) -> DataFrame:
     return review_picks(finished, job_rooms(tours))
 
 
-def sync_selected_submissions(store: Store, now: datetime) -> StepReport:
-    """Sync the handheld submissions that unanswered requests name, and answer each request."""
-    with store.step("handheld_sync_on_request") as step:
-        requests = step.cache(submission_requests(unanswered(step, SYNC_ANSWERS)).select("request_id", "log_id"))
-        selected = select_submissions(step.read(HANDHELD_STAGING), requests)
-        report = _sync(step, ACKED_HANDHELD, selected, ack_submissions, now)
-        step.append_if_any(SYNC_ANSWERS, answer_sync_requests(requests, selected))
-    return report
+def flag_logged(step: Step, reviewed: DataFrame) -> DataFrame:
+    """Reviewed submissions, flagged ``logged`` if a sync or a stream has put their tags in the log already."""
+    outcomes = relevant_history(step, step.read(SUBMISSION_OUTCOMES).where("inserted > 0"), reviewed, ["seq"])
+    return flag_matched(reviewed, outcomes, ["flow", "seq"], "logged")
+
+
+def _with_waiting(acked: DataFrame, waiting: DataFrame) -> DataFrame:
+    return acked.unionByName(waiting.withColumn("id_generated", F.lit(False)), allowMissingColumns=True)
 
 
-def _sync(
-    step: Step,
-    staging: Table,
-    reviewed: DataFrame,
-    acknowledge: Callable[[DataFrame, DataFrame], DataFrame],
-    now: datetime,
-    batch_size: int | None = None,
-) -> StepReport:
-    usable, rejected = split_rejected(step.cache(reviewed))
-    # Rejected submissions never leave the queue, so they must not use up a capped run's places.
-    taken = take_batch(usable, batch_size)
-    totals = count_inserted(taken.unionByName(rejected)).agg(F.sum("inserted"), F.count("reason"))
-    n_tags, n_rejected = totals.first()
+def _sync(step: Step, queue: _Queue, reviewed: DataFrame, now: datetime) -> StepReport:
+    """Log the usable submissions that no stream has logged, and acknowledge all usable ones."""
+    flagged = step.cache(flag_logged(step, reviewed))
+    usable, rejected = split_rejected(flagged)
+    new_tags = F.sum(F.when(~F.col("logged"), F.col("inserted")))
+    n_tags, n_rejected, n_waiting = count_inserted(flagged).agg(new_tags, F.count("reason"), F.count("*")).first()
     if n_tags:
+        taken = usable.where("NOT logged")
         append_in_order(step, SYNCED_TAGS, to_tag_log(taken, wall_clock(now)), TAG_ORDER)
         step.append(SUBMISSION_OUTCOMES, count_inserted(taken))
-        step.replace(staging, acknowledge(step.read(staging), taken))
+    if n_waiting > n_rejected:
+        rows, is_acked = queue.acknowledge(step.read(queue.waiting), usable), F.expr(queue.is_acked)
+        step.replace(queue.waiting, rows.where(~is_acked))
+        step.append(queue.acked, rows.where(is_acked))
     if n_rejected:
         append_skips(step, as_rejected_rows(rejected), now)
     return StepReport.of(step.name, n_tags or 0, n_rejected)

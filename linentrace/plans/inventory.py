@@ -3,23 +3,27 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from linentrace.domain import FLOWS
 from linentrace.operators.backfill import applied_by_daily_cycles, daily_cycle_totals, dated_backlog
 from linentrace.operators.items import (
     BY_DAY_AND_TURN,
     BY_TURN,
+    NOTHING_PENDING,
+    NOTHING_VALID,
     apply_item_updates,
     find_merge_conflicts,
     item_changes,
     merge_items,
     newest_updates,
-    summarize_update,
 )
 from linentrace.operators.keyed import distinct_keys, flag_matched, narrow_to
-from linentrace.operators.ledger import pending_logs, record_applied, replay_skips, split_valid_logs
-from linentrace.plans.steps import StepReport, append_skips, relevant_history
+from linentrace.operators.ledger import is_valid, pending_logs, record_applied, replay_skips, split_valid_logs
+from linentrace.operators.registration import new_items
+from linentrace.plans.forms import all_picks
+from linentrace.plans.steps import SKIPPED, SUCCESS, StepReport, append_skips, relevant_history
 from linentrace.sources.store import Step, Store
 from linentrace.sources.tables import LEDGER, SKIP_LOG, TAG_ITEMS, TAG_LOG, Table
 
@@ -54,21 +58,22 @@ def update_inventory(store: Store, now: datetime, flow: str, strict: bool = Fals
     log. A ``strict`` update refuses to choose between several rows for one item. Only the part of the
     log that was added since the flow's last update is read.
     """
+    tally = Observation()
     with store.step(f"{flow}_update") as step:
         items = step.read(TAG_ITEMS)
         pending = _pending(step, step.take_new(TAG_LOG, step.name), [flow])
-        summary = summarize_update(pending, items, [flow]).first()
+        n_valid, n_invalid = pending.agg(F.count_if(is_valid()), F.count_if(~is_valid())).first()
         valid, invalid = split_valid_logs(pending)
         if strict and (conflict := find_merge_conflicts(items, valid).first()):
             raise MergeConflictError(f"{conflict.n_rows} pending {flow} rows update {conflict.rfid_id}")
-        if summary.updated:
-            step.replace(TAG_ITEMS, merge_items(items, valid))
+        if n_valid:
+            step.replace(TAG_ITEMS, merge_items(items, valid, tally=tally))
             step.append(LEDGER, record_applied(valid, now))
-        if summary.skipped:
+        if n_invalid:
             append_skips(step, invalid, now)
-    return StepReport(
-        step.name, summary.status, summary.updated, summary.skipped, summary.matched_items, summary.reason
-    )
+    if n_valid:
+        return StepReport(step.name, SUCCESS, n_valid, n_invalid, tally.get["updated"])
+    return StepReport(step.name, SKIPPED, 0, n_invalid, 0, NOTHING_VALID if n_invalid else NOTHING_PENDING)
 
 
 def update_if_newer(store: Store, now: datetime) -> StepReport:
@@ -128,5 +133,16 @@ def backfill(store: Store, now: datetime) -> StepReport:
     return report
 
 
+def register_tags(store: Store) -> StepReport:
+    """Add the circulating tags that the item table lacks to it, each with the SKU that it was picked under."""
+    with store.step("tag_registration") as step:
+        items = step.cache(new_items(step.read(TAG_LOG), step.read(TAG_ITEMS), all_picks(step)))
+        report = StepReport.of(step.name, items.count())
+        if report.n_done:
+            step.append(TAG_ITEMS, items)
+    return report
+
+
 def _pending(step: Step, log: DataFrame, flows: Sequence[str]) -> DataFrame:
-    return step.cache(pending_logs(log, relevant_history(step, step.read(LEDGER), log, ["log_id"]), flows))
+    ledger = relevant_history(step, step.read(LEDGER), log.where(F.col("flow").isin(*flows)), ["log_id"])
+    return step.cache(pending_logs(log, ledger, flows))

@@ -9,16 +9,9 @@ from linentrace.analytics.returns import forecast_returns, label_picks
 from linentrace.analytics.stockrooms import regular_issues
 from linentrace.domain import SKU_IDS
 from linentrace.operators.relay import usable_reads
+from linentrace.plans.forms import all_picks
 from linentrace.sources.store import Store
-from linentrace.sources.tables import (
-    CLEANING_TOURS,
-    GATE_STAGING,
-    PICK_STAGING,
-    STOCK_ENTRIES,
-    TAG_ITEMS,
-    TAG_LOG,
-    Table,
-)
+from linentrace.sources.tables import CLEANING_TOURS, GATE_STAGING, STOCK_ENTRIES, TAG_ITEMS, TAG_LOG, Table
 
 TASK_HEADERS = Table(
     "task_headers",
@@ -37,7 +30,7 @@ PICKING_LOG_HEADERS = Table(
 )
 TAG_SKETCHES = Table(
     "tag_sketches",
-    "hardware_key string, day date, n_reads bigint, last_row_no bigint, tags binary",
+    "hardware_key string, day date, n_reads bigint, tags binary",
     starts_empty=True,
 )
 DEMAND_FORECAST = Table(
@@ -59,7 +52,7 @@ RETURN_QUALITY = Table("return_quality", "n_rows bigint, model_auc double, basel
 def refresh_picking_lists(store: Store) -> None:
     """Rebuild the three tables of the picking form together, so that they never disagree."""
     with store.step("picking_list_refresh") as step:
-        staging = step.read(PICK_STAGING)
+        staging = all_picks(step)
         jobs = step.cache(job_progress(step.read(CLEANING_TOURS), staging))
         step.replace(TASK_HEADERS, jobs)
         step.replace(PICKING_LISTS, picking_lists(jobs, staging))
@@ -67,13 +60,14 @@ def refresh_picking_lists(store: Store) -> None:
 
 
 def refresh_tag_sketches(store: Store) -> None:
-    """Sketch the gate reads staged since the last refresh. Late reads simply add a sketch to their day."""
+    """Sketch the gate reads staged since the last refresh, whatever their numbers and times.
+
+    Late reads simply add a sketch to their day. Once staging was rewritten, so are the sketches.
+    """
     with store.step("tag_sketch_refresh") as step:
-        reads = usable_reads(step.read(GATE_STAGING))
-        sketched_until = step.read(TAG_SKETCHES).agg({"last_row_no": "max"}).first()[0]
-        if sketched_until is not None:
-            reads = reads.where(reads.row_no > sketched_until)
-        step.append_if_any(TAG_SKETCHES, daily_tag_sketches(reads))
+        sketches = daily_tag_sketches(usable_reads(step.take_new(GATE_STAGING, step.name)))
+        store_sketches = step.append_if_any if step.continues(GATE_STAGING, step.name) else step.replace
+        store_sketches(TAG_SKETCHES, sketches)
 
 
 def refresh_demand_forecast(store: Store, start: date) -> None:

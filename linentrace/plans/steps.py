@@ -41,7 +41,7 @@ def relevant_history(step: Step, history: DataFrame, batch: DataFrame, keys: Seq
     """The part of an ever-growing table against which ``batch`` has to be tested on ``keys``.
 
     A step's first run works off the whole backlog and needs all of it. Later runs bring few rows, and
-    then the rest of the history is never shuffled.
+    then the rest of the history is never shuffled, and mostly not read.
     """
     return narrow_to(history, batch, keys) if step.name in step.base.steps else history
 
@@ -49,14 +49,14 @@ def relevant_history(step: Step, history: DataFrame, batch: DataFrame, keys: Seq
 def as_arrivals(step: Step, table: Table, rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """``rows`` numbered to follow those of ``table``, whose first column is the arrival number.
 
-    New rows thus win ties against all older ones, and among themselves in ``order``: the arrival number of
-    what they came from and, if that gave several rows, their position in it.
+    New rows thus win ties against all older ones, and among themselves in ``order``.
     """
     arrival = table.columns[0]
     highest = f"{table.name}.highest_{arrival}"
     newest = step.take_new(table, f"{highest}_as_of").agg(F.max(arrival)).first()[0]
     step.marks[highest] = max(step.marks.get(highest, 0), newest or 0)
-    return number_rows(rows, arrival, step.marks[highest], *order)
+    stored = rows.select(*dict.fromkeys([*order, *table.columns[1:]]))
+    return number_rows(stored, arrival, step.marks[highest], *order)
 
 
 def append_in_order(step: Step, table: Table, rows: DataFrame, order: Sequence[str]) -> None:
@@ -70,13 +70,16 @@ def append_skips(step: Step, rejected: DataFrame, now: datetime) -> None:
     step.append_if_any(SKIP_LOG, new_skips(rejected, logged, now))
 
 
+def not_yet_in(step: Step, table: Table, rows: DataFrame, key: str) -> DataFrame:
+    """The ``rows`` whose ``key`` the ever-growing ``table`` lacks."""
+    return rows.join(relevant_history(step, step.read(table), rows, [key]), key, "left_anti")
+
+
 def unanswered(step: Step, answers: Table) -> DataFrame:
     """The calls that have come in since this step last ran and have no row in ``answers``."""
-    requests = step.take_new(API_REQUESTS, step.name)
-    answered = relevant_history(step, step.read(answers), requests, ["request_id"])
-    return requests.join(answered, "request_id", "left_anti")
+    return not_yet_in(step, answers, step.take_new(API_REQUESTS, step.name), "request_id")
 
 
 def quarantine_requests(step: Step, refused: DataFrame) -> None:
     """Keep the ``refused`` calls, with their bodies and reasons, once each."""
-    step.append_if_any(REJECTED_REQUESTS, refused.join(step.read(REJECTED_REQUESTS), "request_id", "left_anti"))
+    step.append_if_any(REJECTED_REQUESTS, not_yet_in(step, REJECTED_REQUESTS, refused, "request_id"))

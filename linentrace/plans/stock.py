@@ -9,7 +9,7 @@ from linentrace.domain import SKU_IDS
 from linentrace.functions.times import instant, site_day
 from linentrace.operators import stock
 from linentrace.plans.steps import StepReport
-from linentrace.sources.sheets import STOCK_LONG_FORM
+from linentrace.sources.sheets import BALANCE_SHEET, STOCK_LONG_FORM
 from linentrace.sources.store import Store
 from linentrace.sources.tables import STOCK_BALANCES, STOCK_ENTRIES, STOCK_TABLE, ExtensibleTable, Table
 
@@ -30,9 +30,9 @@ UNDATED_ENTRIES = ExtensibleTable("undated_entries", STOCK_ENTRIES.schema)
 def sync_stockhouse(store: Store, now: datetime, sku_ids: Mapping[str, str] = SKU_IDS) -> StepReport:
     """Add the open entries to the balance sheet and the typed table, and mark them done, all in one step.
 
-    The long-form sheet is replaced. Movements that met an unreadable balance go to ``UNAPPLIED_DELTAS``
-    and the run's counts to ``STOCK_SYNC_TOTALS``. If there is no typed table yet, it starts as a copy
-    of the sheet. The report counts entries.
+    The balance worksheet is published anew, and so is the long form, even if no entry was open. Movements
+    that met an unreadable balance go to ``UNAPPLIED_DELTAS`` and the run's counts to ``STOCK_SYNC_TOTALS``.
+    If there is no typed table yet, it starts as a copy of the sheet. The report counts entries.
     """
     with store.step("stockhouse_sync") as step:
         entries, sheet = step.read(STOCK_ENTRIES), step.read(STOCK_BALANCES)
@@ -40,15 +40,17 @@ def sync_stockhouse(store: Store, now: datetime, sku_ids: Mapping[str, str] = SK
         table = step.read(STOCK_TABLE) if has_table else stock.to_stock_table(sheet)
         nets = stock.net_stock_deltas(stock.open_movements(entries, sku_ids))
         report = StepReport.of(step.name, stock.filter_open_entries(entries).count())
+        long_form = stock.unpivot_stock_entries(entries)
+        step.replace(STOCK_LONG_FORM, long_form)
         if report.n_done or not has_table:
             matched = step.cache(stock.match_stock_rows(nets, sheet))
-            long_form = stock.unpivot_stock_entries(entries)
+            balances = step.cache(stock.apply_sheet_deltas(sheet, matched, site_day(now)))
             unapplied = matched.where(stock.movement_outcome() == "bad_balance")
             totals = stock.summarize_stock_sync(matched, long_form)
-            step.replace(STOCK_BALANCES, stock.apply_sheet_deltas(sheet, matched, site_day(now)))
+            step.replace(STOCK_BALANCES, balances)
+            step.replace(BALANCE_SHEET, balances)
             step.replace(STOCK_TABLE, stock.apply_table_deltas(table, matched, site_day(now)))
             step.replace(STOCK_ENTRIES, stock.mark_entries_done(entries))
-            step.replace(STOCK_LONG_FORM, long_form)
             step.append(UNAPPLIED_DELTAS, unapplied.withColumn("run_at", instant(now)))
             step.append(STOCK_SYNC_TOTALS, totals.withColumn("run_at", instant(now)))
     return report

@@ -1,14 +1,17 @@
 """Housekeeping for the ledger and the skip log."""
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
+from pyspark.sql import DataFrame
+
 from linentrace.operators.ledger import fold_ledger, pending_logs, split_valid_logs
 from linentrace.operators.skips import RETENTION, expire_skips, new_skips
 from linentrace.plans.steps import StepReport
 from linentrace.sources.store import Store
-from linentrace.sources.tables import LEDGER, SKIP_LOG, TAG_LOG, ExtensibleTable
+from linentrace.sources.tables import LEDGER, SKIP_LOG, STREAMED_LEDGER, TAG_LOG
 
-FOLDED_LEDGER = LEDGER.plus("n_rows bigint, last_processed_at timestamp")
+FOLDED_LEDGER = STREAMED_LEDGER.plus("n_rows bigint, last_processed_at timestamp")
 TRACED_SKIPS = SKIP_LOG.plus("seq bigint")
 
 
@@ -35,13 +38,9 @@ def expire_skip_log(store: Store, now: datetime, retention: timedelta = RETENTIO
 def compact_ledger(store: Store) -> None:
     """Shrink the ledger to one row per stage, submission and tag. The old one serves until that is written."""
     with store.step("ledger_compaction") as step:
-        step.replace(FOLDED_LEDGER, fold_ledger(step.read(FOLDED_LEDGER)))
+        step.replace(FOLDED_LEDGER, in_even_files(fold_ledger(step.read(FOLDED_LEDGER)), LEDGER.sorted_by))
 
 
-def consolidate(store: Store, name: str) -> None:
-    """Rewrite a Parquet table, which has a folder for every step that added to it, as one of even files."""
-    table = ExtensibleTable(name, schema="", starts_empty=True)
-    with store.step(f"{name}_consolidation") as step:
-        if not step.holds(table):
-            raise ValueError(f"there is no table {name}")
-        step.replace(table, step.read(table).hint("rebalance"))
+def in_even_files(rows: DataFrame, sorted_by: Sequence[str]) -> DataFrame:
+    """``rows`` in partitions of even size, which cover separate ranges of ``sorted_by`` if there is such an order."""
+    return rows.orderBy(*sorted_by) if sorted_by else rows.hint("rebalance")

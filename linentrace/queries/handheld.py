@@ -10,7 +10,7 @@ from linentrace.analytics.holdings import largest_scans, reconcile_stocktakes
 from linentrace.domain import HANDHELD, PICKING
 from linentrace.operators.ledger import filter_unprocessed
 from linentrace.operators.submissions import filter_finished_picks, plan_batches
-from linentrace.plans.forms import ACKED_HANDHELD, SYNCED_TAGS, sync_handheld, sync_picking, sync_selected_submissions
+from linentrace.plans.forms import SYNCED_TAGS, all_handheld, sync_handheld, sync_picking, sync_selected_submissions
 from linentrace.queries import RUN_TIME, sql
 from linentrace.sources.store import Store
 from linentrace.sources.tables import (
@@ -43,7 +43,7 @@ def handheld_staging_ack(spark: SparkSession, data_dir: str, now: datetime = RUN
     """Sync the waiting handheld submissions and return their staging table as acknowledged."""
     store = Store.fresh(spark, data_dir)
     sync_handheld(store, now)
-    staging = store.read(ACKED_HANDHELD).fillna({"id_generated": False})
+    staging = all_handheld(store)
     return staging.select("seq", "log_id", "id_generated", "rfid_list", "warehouse_name", "listing_id", "processed")
 
 

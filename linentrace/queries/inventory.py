@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linentrace.analytics.audits import find_drifted_items
 from linentrace.analytics.holdings import items_as_of, overdue_items, sku_breakdown
@@ -11,7 +12,14 @@ from linentrace.domain import CLEANING, CYCLE_FLOWS, FLOWS, GATE, HANDHELD, PICK
 from linentrace.operators.items import summarize_update
 from linentrace.operators.ledger import pending_logs
 from linentrace.plans.cycle import raise_on_error, run_full_update
-from linentrace.plans.inventory import BACKFILL_DAYS, ITEM_CHANGES, backfill, update_if_newer, update_inventory
+from linentrace.plans.inventory import (
+    BACKFILL_DAYS,
+    ITEM_CHANGES,
+    backfill,
+    register_tags,
+    update_if_newer,
+    update_inventory,
+)
 from linentrace.queries import RUN_TIME, sql
 from linentrace.sources.store import Store
 from linentrace.sources.tables import LEDGER, TAG_ITEMS, TAG_LOG, scan_table
@@ -254,3 +262,30 @@ OVERDUE_LINEN_SQL = f"""
         FROM tag_log WHERE flow IN ('picking', 'handheld', 'gate') AND received_at <= {sql.RUN_CLOCK}
         QUALIFY row_number() OVER (PARTITION BY rfid_id ORDER BY {sql.LATEST_FIRST}) = 1) w USING (rfid_id)
     WHERE flow = 'picking' AND received_at < TIMESTAMP '2025-06-17 00:00:00'"""
+
+
+def tag_registration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register the business's own circulating tags that have no item, and return all items, the new ones flagged."""
+    store = Store.fresh(spark, data_dir)
+    register_tags(store)
+    old, new = (part(TAG_ITEMS).select(TAG_ITEMS.columns) for part in (store.given, store.written))
+    return old.withColumn("is_new", F.lit(False)).union(new.withColumn("is_new", F.lit(True)))
+
+
+TAG_REGISTRATION_SQL = f"""
+    WITH winners AS (
+        FROM tag_log WHERE flow IN {list(_ALL_FLOWS)} AND listing_id <> '' AND warehouse_name <> ''
+            AND regexp_full_match(rfid_id, '[0-9A-F]{{24}}') AND rfid_id NOT IN (SELECT rfid_id FROM tag_items)
+            AND rfid_id[:8] IN (SELECT rfid_id[:8] FROM tag_items)
+        QUALIFY row_number() OVER (PARTITION BY rfid_id ORDER BY {sql.LATEST_FIRST}) = 1),
+    listed AS (
+        SELECT seq, selected_sku AS sku_id, unnest({sql.tokens("scanned_rfid_list_str")}) AS rfid_id
+        FROM pick_staging WHERE regexp_full_match(selected_sku, '[0-9]{{6}}')),
+    skus AS (
+        SELECT rfid_id, sku_id FROM listed GROUP BY rfid_id, sku_id
+        QUALIFY row_number() OVER (PARTITION BY rfid_id ORDER BY count(DISTINCT seq) DESC, sku_id) = 1)
+    SELECT *, false AS is_new FROM tag_items UNION ALL
+    SELECT rfid_id, {sql.STATUS}, rfid_id,
+        CASE flow WHEN 'handheld' THEN 'AppSheet' WHEN 'gate' THEN hardware_key ELSE source END,
+        {sql.as_text("received_at")}, listing_id, warehouse_name, sku_id, true
+    FROM winners LEFT JOIN skus USING (rfid_id)"""

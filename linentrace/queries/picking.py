@@ -4,16 +4,16 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linentrace.analytics.picking import check_step_skus, job_progress
+from linentrace.analytics.picking import check_step_skus, job_progress, kit_deviations
 from linentrace.domain import PICKING
 from linentrace.operators.items import find_merge_conflicts
 from linentrace.operators.ledger import is_valid, pending_logs
-from linentrace.plans.forms import ACKED_PICKS, SYNCED_TAGS, sync_picking
+from linentrace.plans.forms import SYNCED_TAGS, all_picks, sync_picking
 from linentrace.plans.reports import PICKING_LISTS, refresh_picking_lists
 from linentrace.queries import RUN_TIME, sql
 from linentrace.queries.handheld import SYNCED_TAG
 from linentrace.sources.store import Store
-from linentrace.sources.tables import CLEANING_TOURS, LEDGER, PICK_STAGING, TAG_ITEMS, TAG_LOG, scan_table
+from linentrace.sources.tables import CLEANING_TOURS, LEDGER, PICK_STAGING, ROOM_KITS, TAG_ITEMS, TAG_LOG, scan_table
 
 
 def picking_sync(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME) -> DataFrame:
@@ -34,8 +34,7 @@ def pick_staging_ack(spark: SparkSession, data_dir: str, now: datetime = RUN_TIM
     """Sync the finished pick lists and return their staging table, every row of a synced job closed."""
     store = Store.fresh(spark, data_dir)
     sync_picking(store, now)
-    staging = store.read(ACKED_PICKS).fillna({"id_generated": False})
-    return staging.select(
+    return all_picks(store).select(
         "seq", "log_id", "id_generated", "cleaning_id", "selected_sku", "is_formatted", "is_processing", "closed_by_seq"
     )
 
@@ -129,3 +128,25 @@ PICKING_LIST_REFRESH_SQL = f"""
         floor(coalesce(of_room, of_all, 0) + 0.5)::BIGINT AS usual_qty, picked_qty,
         greatest(usual_qty - picked_qty, 0) AS remaining_qty
     FROM means WHERE final_qty IS NULL"""
+
+
+def pick_kit_deviations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SKUs of which a closed pick list took more or less than its room's standard kit."""
+    return kit_deviations(*[scan_table(spark, data_dir, table) for table in (CLEANING_TOURS, PICK_STAGING, ROOM_KITS)])
+
+
+PICK_KIT_DEVIATIONS_SQL = f"""
+    WITH kits AS (
+        FROM room_kits WHERE listing_id <> '' AND sku_id <> '' AND quantity >= 0
+        QUALIFY row_number() OVER (PARTITION BY listing_id, sku_id ORDER BY row_no DESC) = 1 AND quantity > 0),
+    jobs AS (
+        FROM {sql.FIRST_TOURS} WHERE cleaning_id <> '' AND listing_id IN (SELECT listing_id FROM kits)
+            AND cleaning_id IN (SELECT cleaning_id FROM pick_staging WHERE selected_sku = 'END')),
+    pieces AS (
+        SELECT cleaning_id, sku_id, listing_id, quantity, NULL AS tag FROM jobs JOIN kits USING (listing_id)
+        UNION ALL
+        SELECT cleaning_id, selected_sku, listing_id, 0, unnest({sql.tokens("scanned_rfid_list_str")})
+        FROM jobs JOIN pick_staging USING (cleaning_id) WHERE selected_sku NOT IN ('', 'END'))
+    SELECT cleaning_id, sku_id, listing_id, max(quantity) AS kit_qty, count(DISTINCT tag) AS picked_qty,
+        picked_qty - kit_qty AS surplus
+    FROM pieces GROUP BY cleaning_id, sku_id, listing_id HAVING surplus <> 0"""

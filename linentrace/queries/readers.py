@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linentrace.analytics.readers import cart_passes, cross_reads, estimate_distinct_tags, parked_tags, sync_status
 from linentrace.operators.relay import buffer_reads, suppress_resends, usable_reads
-from linentrace.plans.gate import RELAY_KEPT, RELAY_SENT, flush_relay
+from linentrace.plans.gate import flush_relay, relay_entries
 from linentrace.plans.reports import TAG_SKETCHES, refresh_tag_sketches
 from linentrace.queries import sql
 from linentrace.sources.store import Store
@@ -41,7 +41,7 @@ def relay_flush(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flush the readers' buffers at every confirmation and return the entries, sent and still kept."""
     store = Store.fresh(spark, data_dir)
     flush_relay(store)
-    return store.read(RELAY_SENT).unionByName(store.read(RELAY_KEPT))
+    return relay_entries(store)
 
 
 RELAY_FLUSH_SQL = f"""

@@ -18,12 +18,12 @@ FINISHED_PICKS = "(FROM pick_staging WHERE selected_sku = 'END' AND NOT is_forma
 READS = "(FROM gate_staging WHERE read_timestamp IS NOT NULL AND hardware_key <> '' AND epc <> '')"
 GATE_LOG_IDS = "(SELECT log_id FROM tag_log WHERE flow = 'gate' AND log_id IS NOT NULL)"
 
-_SPACE = r"[\x09-\x0D\x1C-\x20\x85\xA0\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+SPACE = r"[\x09-\x0D\x1C-\x20\x85\xA0\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 
 
 def strip(text: str) -> str:
     """``text`` without white space at its ends."""
-    return f"regexp_replace({text}, '^{_SPACE}+|{_SPACE}+$', '', 'g')"
+    return f"regexp_replace({text}, '^{SPACE}+|{SPACE}+$', '', 'g')"
 
 
 def tokens(text: str) -> str:

@@ -36,6 +36,19 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def first_line(spark: SparkSession, path: str) -> str:
+    """The first line of a UTF-8 file, compressed or not, that is not blank; ``''`` if there is none."""
+    jvm = spark._jvm
+    system, located = _locate(spark, path)
+    codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(spark._jsc.hadoopConfiguration()).getCodec(located)
+    stream = codec.createInputStream(system.open(located)) if codec else system.open(located)
+    lines = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+    try:
+        return next(filter(str.strip, iter(lines.readLine, None)), "").removeprefix("\N{BYTE ORDER MARK}")
+    finally:
+        lines.close()
+
+
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Make a small file appear whole at ``path``; raise ``FileExistsError`` if the name is taken."""
     system, located = _locate(spark, path)

@@ -7,7 +7,6 @@ import csv
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
-from operator import or_
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,7 +14,8 @@ from pyspark.sql import functions as F
 
 from linentrace.functions.text import by_header, parse_text_flag
 from linentrace.functions.times import format_read_time
-from linentrace.sources.tables import STOCK_ENTRIES, Table
+from linentrace.sources.files import first_line
+from linentrace.sources.tables import STOCK_BALANCES, STOCK_ENTRIES, Table
 
 _DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
 _READ_OPTIONS = {**_DIALECT, "multiLine": True}
@@ -64,7 +64,9 @@ def read_typed_sheet(spark: SparkSession, paths: Sequence[str], types: Mapping[s
     return _read_cells(spark, paths, list(types)).withColumns({name: typed(name) for name in types})
 
 
-def read_sheet(spark: SparkSession, path: str, required: Sequence[str], headers: Mapping[str, str]) -> DataFrame:
+def read_sheet(
+    spark: SparkSession, path: str | Sequence[str], required: Sequence[str], headers: Mapping[str, str]
+) -> DataFrame:
     """A worksheet read by header, every cell as text and empty cells as ``''``.
 
     Each file may order its columns differently, and a header's case does not matter. ``required`` names
@@ -72,7 +74,8 @@ def read_sheet(spark: SparkSession, path: str, required: Sequence[str], headers:
     """
     wanted = {name: headers.get(name, name) for name in required}
     known = {title.lower(): name for name, title in {**headers, **wanted}.items()}
-    layouts = _files_by_header(spark, path, list(wanted.values())) or {(): [path]}
+    places = [path] if isinstance(path, str) else path
+    layouts = _files_by_header(spark, places) or {(): places}
     parts = []
     for header, paths in layouts.items():
         names = [known.get(title.lower(), title) for title in header]
@@ -106,16 +109,12 @@ def _read_cells(spark: SparkSession, paths: Sequence[str], names: Sequence[str])
     return spark.read.schema(as_text).options(**_READ_OPTIONS).csv(list(paths)).toDF(*names)
 
 
-def _files_by_header(spark: SparkSession, path: str, titles: Sequence[str]) -> dict[tuple, list[str]]:
-    """The files of a worksheet, grouped by their header: the first line that mentions one of ``titles``."""
-    mentions_title = reduce(or_, [F.col("value").contains(title) for title in titles])
-    candidate = F.when(mentions_title, F.struct(F.monotonically_increasing_id().alias("position"), "value"))
-    candidates = spark.read.text(path).select("_metadata.file_path", candidate.alias("line")).distinct()
-    # Only one line of each file is collected.
-    first_lines = candidates.groupBy("file_path").agg(F.min("line")["value"]).collect()
+def _files_by_header(spark: SparkSession, paths: Sequence[str]) -> dict[tuple, list[str]]:
+    """The files of a worksheet that are not empty, grouped by their header. Only that line of each is read."""
     layouts: dict[tuple, list[str]] = {}
-    for file, line in sorted(first_lines):
-        layouts.setdefault(tuple(next(csv.reader([line or ""]))), []).append(unquote(file))
+    for file in sorted(map(unquote, spark.read.text(list(paths)).inputFiles())):
+        if header := first_line(spark, file):
+            layouts.setdefault(tuple(next(csv.reader([header]))), []).append(file)
     return layouts
 
 
@@ -134,6 +133,15 @@ class Worksheet(Table):
         write_sheet(rows.select(*self.columns), path, self.headers)
 
 
+@dataclass(frozen=True, eq=False)
+class WorksheetLines(Worksheet):
+    """A stored worksheet as it is read back from people, who may have moved its columns."""
+
+    def read(self, spark: SparkSession, *paths: str) -> DataFrame:
+        """The declared columns, found by their headers, as text."""
+        return read_sheet(spark, paths, self.columns, self.headers).select(*self.columns)
+
+
 GATE_SHEET = Worksheet(
     "gate_sheet",
     "read_id string, read_timestamp string, hardware_key string, epc string, command_code string, "
@@ -141,6 +149,10 @@ GATE_SHEET = Worksheet(
     starts_empty=True,
     headers=GATE_HEADERS,
 )
+GATE_SHEET_LINES = WorksheetLines(
+    GATE_SHEET.name, GATE_SHEET.schema.replace("boolean", "string"), starts_empty=True, headers=GATE_HEADERS
+)
+BALANCE_SHEET = Worksheet("balance_sheet", STOCK_BALANCES.schema, starts_empty=True, headers=STOCK_HEADERS)
 STOCK_LONG_FORM = Worksheet(
     "stock_long_form",
     "transaction_id string, entry_date string, user_name string, warehouse_id string, "

@@ -148,10 +148,14 @@ class Step:
         The first time, and after the table was replaced, these are all of its rows.
         """
         folders = self.base.folders_of(table)
-        taken, self.marks[mark] = self.base.marks.get(mark), folders[-1]
-        new = folders[folders.index(taken) + 1 :] if taken in folders else folders
+        self.marks[mark] = folders[-1]
+        new = folders[folders.index(self.base.marks[mark]) + 1 :] if self.continues(table, mark) else folders
         return self.store.read(table, Receipt(folders={table.name: new}))
 
+    def continues(self, table: Table, mark: str) -> bool:
+        """Whether ``take_new`` goes on from an earlier step instead of giving all rows."""
+        return self.base.marks.get(mark) in self.base.folders_of(table)
+
     def holds(self, table: Table) -> bool:
         """Whether ``table`` was given or has been written."""
         return any(files.exists(self.store.spark, path) for path in self.store.paths(table, self.base))

@@ -6,18 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linentrace.domain import SKU_IDS
+from linentrace.functions.text import by_header
 
 
 @dataclass(frozen=True)
 class Table:
     """A named table and its columns in DDL.
 
-    A table that ``starts_empty`` is filled by the jobs, so it need not exist before their first run.
+    A table that ``starts_empty`` is filled by the jobs, so it need not exist before their first run. Its
+    files are sorted by ``sorted_by``, so that a scan for one stage or a few ids skips most of them.
     """
 
     name: str
     schema: str
     starts_empty: bool = False
+    sorted_by: tuple[str, ...] = ()
 
     @property
     def types(self) -> dict[str, str]:
@@ -47,7 +50,8 @@ class Table:
 
     def write(self, rows: DataFrame, path: str) -> None:
         """Store this table's columns of ``rows`` in the new folder ``path``."""
-        rows.select(*self.columns).write.parquet(path)
+        stored = rows.select(*self.columns)
+        (stored.sortWithinPartitions(*self.sorted_by) if self.sorted_by else stored).write.parquet(path)
 
 
 @dataclass(frozen=True)
@@ -56,7 +60,7 @@ class ExtensibleTable(Table):
 
     def read(self, spark: SparkSession, *paths: str) -> DataFrame:
         """The rows with all stored columns. The declared ones must be there, with their declared types."""
-        rows = spark.read.parquet(*paths, mergeSchema=len(paths) > 1)
+        rows = spark.read.parquet(*paths, mergeSchema=True)
         missing = [f"{name} {kind}" for name, kind in self.types.items() if (name, kind) not in rows.dtypes]
         if missing:
             raise ValueError(f"{self.name} lacks the column(s) {', '.join(missing)}")
@@ -67,6 +71,16 @@ class ExtensibleTable(Table):
         rows.write.parquet(path)
 
 
+@dataclass(frozen=True)
+class FormTable(ExtensibleTable):
+    """An extensible table whose last declared column closes each line, whatever columns later files add."""
+
+    def read(self, spark: SparkSession, *paths: str) -> DataFrame:
+        """The rows with all stored columns, the closing one last."""
+        rows, closing = super().read(spark, *paths), self.columns[-1]
+        return rows.select(*map(by_header, rows.drop(closing).columns), closing)
+
+
 def scan_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """One table of the folder ``data_dir``."""
     return table.read(spark, table.path_in(data_dir))
@@ -95,6 +109,7 @@ CLEANING_TOURS = Table(
     "cleaning_tours",
     "seq bigint, cleaning_id string, listing_id string, room_name_common_area_name string",
 )
+ROOM_KITS = Table("room_kits", "row_no bigint, listing_id string, sku_id string, quantity bigint")
 SUBMISSION_OUTCOMES = Table(
     "submission_outcomes",
     "flow string, seq bigint, log_id string, cleaning_id string, listing_id string, warehouse_name string, "
@@ -106,6 +121,7 @@ TAG_LOG = Table(
     "seq bigint, flow string, log_id string, rfid_id string, warehouse_name string, listing_id string, "
     "source string, hardware_key string, received_at timestamp_ntz, processed boolean",
     starts_empty=True,
+    sorted_by=("flow", "log_id"),
 )
 TAG_ITEMS = ExtensibleTable(
     "tag_items",
@@ -117,12 +133,16 @@ LEDGER = Table(
     "processed_ledger",
     "log_id string, rfid_id string, log_type string, processed_at timestamp, seq bigint",
     starts_empty=True,
+    sorted_by=("log_type", "log_id"),
 )
+# The ledger with the name of the stream that applied each row, if one did.
+STREAMED_LEDGER = LEDGER.plus("stream string")
 SKIP_LOG = Table(
     "skip_log",
     "log_id string, rfid_id string, log_type string, reason string, received_at timestamp_ntz, "
     "logged_at timestamp",
     starts_empty=True,
+    sorted_by=("log_type", "log_id"),
 )
 
 API_REQUESTS = Table("api_requests", "request_id bigint, route string, requested_at timestamp, body string")
@@ -170,7 +190,7 @@ READER_TOTALS = Table(
 )
 
 # The form has one more text column per SKU, between ``category`` and ``done``.
-STOCK_ENTRIES = ExtensibleTable(
+STOCK_ENTRIES = FormTable(
     "stock_entries",
     "row_no bigint, transaction_id string, entry_date string, user_name string, warehouse_id string, "
     "warehouse_name string, category string, done string",
@@ -196,6 +216,7 @@ INCOMING_TABLES = (
     HANDHELD_STAGING,
     PICK_STAGING,
     CLEANING_TOURS,
+    ROOM_KITS,
     API_REQUESTS,
     GATE_STAGING,
     GATE_READERS,

@@ -1,26 +1,40 @@
 """Bringing new files into a store. The stream's checkpoint remembers which were taken."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from linentrace.operators.keyed import upsert
+from linentrace.plans.exchange import take_stock_lines
 from linentrace.plans.steps import append_in_order
 from linentrace.sources.store import Step, Store
-from linentrace.sources.tables import GATE_STAGING, TAG_LOG, Table
+from linentrace.sources.tables import GATE_READERS, GATE_STAGING, STOCK_ENTRIES, TAG_ITEMS, TAG_LOG, Table
 from linentrace.streaming.runner import Schedule, follow, start_stream
 
 
 def stream_arrivals(store: Store, table: Table, schedule: Schedule) -> StreamingQuery:
     """Add each file that lands in the inbox to ``table``, once, for the batch jobs to find.
 
-    In a table to which the jobs add rows as well, the arrivals are numbered anew so that none collide.
+    In a table to which the jobs add rows as well, the arrivals are numbered anew so that none collide. A reader
+    or an item replaces the stored one with its key, and a stock entry corrects the stored one unless that is
+    done. Of several such rows with one key, the last in the newest file counts.
     """
     if schedule.inbox in (None, store.data_dir):
         raise ValueError("the inbox must be a folder apart from the opening tables")
+    key = table.columns[0]
 
     def apply_batch(step: Step, batch: DataFrame) -> None:
+        rows = batch.select("row.*")
+        latest = batch.groupBy(f"row.{key}").agg(F.max_by("row", "origin").alias("row")).select("row.*")
         if table in (TAG_LOG, GATE_STAGING):
-            append_in_order(step, table, batch, table.columns[:1])
+            append_in_order(step, table, batch.select("row.*", "origin"), [key, "origin"])
+        elif table in (GATE_READERS, TAG_ITEMS):
+            step.replace(table, upsert(step.read(table), latest, [key]) if step.holds(table) else latest)
+        elif table == STOCK_ENTRIES:
+            take_stock_lines(step, latest)
         else:
-            step.append(table, batch)
+            step.append(table, rows)
 
-    return start_stream(store, f"{table.name}_arrivals", follow(store, table, schedule), apply_batch, schedule)
+    origin = F.struct(*[f"_metadata.{name}" for name in ("file_modification_time", "file_path", "row_index")])
+    arrivals = follow(store, table, schedule).select(F.struct("*").alias("row"), origin.alias("origin"))
+    return start_stream(store, f"{table.name}_arrivals", arrivals, apply_batch, schedule)

@@ -1,10 +1,12 @@
 """Keeping the tag log and the item table current from the streams of submissions and log rows.
 
-A stream's checkpoint already tells what it has applied. It therefore tests only the ledger that it was
-given: its own ledger rows would hide the rest of a submission that is split over two batches.
+Streams and batch jobs share the ledger and the outcomes of submissions, so neither repeats the other's work.
+A stream passes over only its own ledger rows: its checkpoint already tells what it has applied, and they would
+hide the rest of a submission that is split over two batches.
 """
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,13 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from linentrace.domain import CYCLE_FLOWS, HANDHELD
 from linentrace.functions.times import wall_clock
-from linentrace.operators.items import (
-    BY_ARRIVAL,
-    BY_EVENT_TIME,
-    apply_item_updates,
-    latest_per_tag,
-    to_item_updates,
-)
+from linentrace.operators.items import BY_ARRIVAL, BY_EVENT_TIME, apply_changed_winners, latest_per_tag, to_item_updates
 from linentrace.operators.ledger import filter_unprocessed, pending_logs, record_applied, split_valid_logs
 from linentrace.operators.skips import split_rejected
 from linentrace.operators.submissions import (
@@ -29,13 +25,13 @@ from linentrace.operators.submissions import (
     review_handheld,
     to_tag_log,
 )
-from linentrace.plans.forms import SYNCED_TAGS, locate_picks
+from linentrace.plans.forms import SYNCED_TAGS, flag_logged, locate_picks
 from linentrace.plans.steps import append_in_order, append_skips, as_arrivals, relevant_history
 from linentrace.sources.store import Step, Store
 from linentrace.sources.tables import (
     HANDHELD_STAGING,
-    LEDGER,
     PICK_STAGING,
+    STREAMED_LEDGER,
     SUBMISSION_OUTCOMES,
     TAG_ITEMS,
     TAG_LOG,
@@ -43,13 +39,14 @@ from linentrace.sources.tables import (
 )
 from linentrace.streaming.runner import Schedule, follow, start_stream
 
-# Each tag's winning update so far, against which late rows are ranked.
+# Each tag's successive winning updates, against which late rows are ranked.
 _WINNER = (
     "rfid_id string, seq bigint, received_at timestamp_ntz, day date, turn int, status string, "
     "hardware_key string, listing_id string, wh_name string, resets_epc boolean"
 )
 HANDHELD_WINNERS = Table("handheld_winners", _WINNER, starts_empty=True)
 LOG_WINNERS = Table("log_winners", _WINNER, starts_empty=True)
+WINNING_ORDER = {HANDHELD_WINNERS: BY_ARRIVAL, LOG_WINNERS: BY_EVENT_TIME}
 
 
 def stream_handheld(store: Store, schedule: Schedule) -> StreamingQuery:
@@ -57,14 +54,12 @@ def stream_handheld(store: Store, schedule: Schedule) -> StreamingQuery:
 
     def apply_batch(step: Step, batch: DataFrame) -> None:
         now = schedule.clock()
-        usable, rejected = split_rejected(step.cache(review_handheld(batch)))
-        log = as_arrivals(step, SYNCED_TAGS, to_tag_log(usable, F.col("submitted_at")), TAG_ORDER)
-        ledger = relevant_history(step, store.given(LEDGER), usable, ["log_id"])
-        valid, invalid = split_valid_logs(step.cache(pending_logs(log, ledger, [HANDHELD])))
+        usable, rejected = split_rejected(_not_logged(step, review_handheld(batch)))
+        log = step.cache(as_arrivals(step, SYNCED_TAGS, to_tag_log(usable, F.col("submitted_at")), TAG_ORDER))
         step.append(SYNCED_TAGS, log)
-        step.append(LEDGER, record_applied(valid, now))
+        valid, invalid = _ledger_pending(step, log, [HANDHELD], now)
         # The log's own numbers depend on the order of the batches; the submissions' do not.
-        _apply(step, HANDHELD_WINNERS, valid.withColumn("seq", F.col("submission_seq")), BY_ARRIVAL)
+        _apply(step, HANDHELD_WINNERS, valid.withColumn("seq", F.col("submission_seq")))
         skipped = as_rejected_rows(rejected)
         append_skips(step, skipped.unionByName(invalid.select(skipped.columns)), now)
 
@@ -77,10 +72,8 @@ def stream_picking(store: Store, schedule: Schedule) -> StreamingQuery:
 
     def apply_batch(step: Step, batch: DataFrame) -> None:
         now = schedule.clock()
-        reviewed = step.cache(locate_picks(step, batch))
-        usable, rejected = split_rejected(reviewed)
+        usable, rejected = split_rejected(_not_logged(step, locate_picks(step, batch)))
         append_in_order(step, SYNCED_TAGS, to_tag_log(usable, wall_clock(now)), TAG_ORDER)
-        step.append(SUBMISSION_OUTCOMES, count_inserted(reviewed))
         append_skips(step, as_rejected_rows(rejected), now)
 
     finished = filter_finished_picks(follow(store, PICK_STAGING, schedule))
@@ -92,20 +85,37 @@ def stream_inventory(store: Store, schedule: Schedule, flows: Sequence[str] = CY
 
     def apply_batch(step: Step, batch: DataFrame) -> None:
         now = schedule.clock()
-        ledger = relevant_history(step, store.given(LEDGER), batch, ["log_id"])
-        valid, invalid = split_valid_logs(step.cache(pending_logs(batch, ledger, flows)))
-        step.append(LEDGER, record_applied(valid, now))
-        _apply(step, LOG_WINNERS, valid, BY_EVENT_TIME)
+        valid, invalid = _ledger_pending(step, batch, flows, now)
+        _apply(step, LOG_WINNERS, valid)
         append_skips(step, invalid, now)
 
     waiting = filter_unprocessed(follow(store, TAG_LOG, schedule)).where(F.col("flow").isin(*flows))
     return start_stream(store, "inventory_stream", waiting, apply_batch, schedule)
 
 
-def _apply(step: Step, state: Table, valid: DataFrame, order: Sequence[str]) -> None:
-    """Rank the ``valid`` rows against the winners so far, and update the items of their tags."""
-    updates = to_item_updates(valid).withColumn("in_batch", F.lit(True))
-    candidates = step.read(state).unionByName(updates, allowMissingColumns=True)
-    winners = step.cache(latest_per_tag(candidates, order, in_batch=F.bool_or("in_batch")))
-    step.replace(state, winners)
-    step.replace(TAG_ITEMS, apply_item_updates(step.read(TAG_ITEMS), winners.where("in_batch")))
+def _not_logged(step: Step, reviewed: DataFrame) -> DataFrame:
+    """The submissions that no batch sync has logged. Their outcomes are recorded, so that none logs them later."""
+    new = step.cache(flag_logged(step, reviewed).where("NOT logged"))
+    step.append(SUBMISSION_OUTCOMES, count_inserted(new))
+    return new
+
+
+def _ledger_pending(step: Step, log: DataFrame, flows: Sequence[str], now: datetime) -> tuple[DataFrame, DataFrame]:
+    """The valid and the invalid rows of ``log`` that no other job has applied. The valid ones are ledgered."""
+    others = step.read(STREAMED_LEDGER).where(~F.col("stream").eqNullSafe(step.name))
+    pending = pending_logs(log, relevant_history(step, others, log, ["log_id"]), flows)
+    valid, invalid = split_valid_logs(step.cache(pending))
+    step.append(STREAMED_LEDGER, record_applied(valid, now).withColumn("stream", F.lit(step.name)))
+    return valid, invalid
+
+
+def _apply(step: Step, state: Table, valid: DataFrame) -> None:
+    """Rank the ``valid`` rows against their tags' winners so far, and record and apply what that changes."""
+    order = WINNING_ORDER[state]
+    updates = to_item_updates(valid).withColumn("fresh", F.lit(True))
+    earlier = relevant_history(step, step.read(state), valid, ["rfid_id"]).withColumn("fresh", F.lit(False))
+    was_reset = F.bool_or(~F.col("fresh") & F.col("resets_epc"))
+    winners = latest_per_tag(earlier.unionByName(updates), order, was_reset=was_reset)
+    changed = step.cache(winners.where("fresh OR resets_epc AND NOT was_reset"))
+    step.append(state, changed)
+    step.replace(TAG_ITEMS, apply_changed_winners(step.read(TAG_ITEMS), changed))

@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from linentrace.functions.times import time_cell
-from linentrace.operators.keyed import keep_matched
+from linentrace.functions.times import time_cell, wall_clock
+from linentrace.operators.keyed import per_key
 from linentrace.operators.relay import (
     READER_AND_TAG,
     RESEND_TTL,
     buffer_reads,
+    latest_visits,
     merge_visits,
     span_of_spans,
     usable_reads,
@@ -23,7 +24,7 @@ from linentrace.operators.relay import (
 from linentrace.plans.steps import relevant_history
 from linentrace.sources.store import Step, Store
 from linentrace.sources.tables import GATE_STAGING, Table
-from linentrace.streaming.runner import Schedule, append_revision, follow, latest_revision, start_stream
+from linentrace.streaming.runner import Schedule, follow, start_stream
 
 BUFFER_SPANS = Table(
     "buffer_spans",
@@ -33,8 +34,7 @@ BUFFER_SPANS = Table(
 )
 VISITS = Table(
     "visits",
-    "hardware_key string, epc string, first_seen timestamp_ntz, last_seen timestamp_ntz, n_reads bigint, "
-    "revision bigint",
+    "hardware_key string, epc string, first_seen timestamp_ntz, last_seen timestamp_ntz, n_reads bigint",
     starts_empty=True,
 )
 
@@ -58,14 +58,13 @@ def current_buffer(store: Store) -> DataFrame:
 def stream_visits(store: Store, schedule: Schedule, ttl: timedelta = RESEND_TTL) -> StreamingQuery:
     """Forward a tag once per visit to a reader; ``current_visits`` has the result.
 
-    A late read may extend a visit or join two, so a batch revises the visits of the pairs that it holds.
+    A late read may extend a visit or join two, so a batch adds a new version of each visit that it touches.
     """
 
     def apply_batch(step: Step, batch: DataFrame) -> None:
-        cells = buffer_reads(batch, time_cell("read_timestamp", ttl).alias("cell")).drop("cell")
-        visits = relevant_history(step, step.read(VISITS), batch, READER_AND_TAG)
-        known = latest_revision(keep_matched(visits, batch, READER_AND_TAG), READER_AND_TAG)
-        append_revision(step, VISITS, merge_visits(known.unionByName(cells), ttl))
+        cells = step.cache(buffer_reads(batch, time_cell("read_timestamp", ttl).alias("cell")).drop("cell"))
+        spans = _visits_near(step, cells, ttl).unionByName(cells.withColumn("touched", F.lit(True)), True)
+        step.append(VISITS, merge_visits(spans, ttl, F.bool_or("touched").alias("touched")).where("touched"))
 
     reads = usable_reads(follow(store, GATE_STAGING, schedule)).select(*READER_AND_TAG, "read_timestamp")
     return start_stream(store, "visit_stream", reads, apply_batch, schedule)
@@ -73,9 +72,22 @@ def stream_visits(store: Store, schedule: Schedule, ttl: timedelta = RESEND_TTL)
 
 def current_visits(store: Store) -> DataFrame:
     """One forwarded entry per visit, with the number of reads that it stands in for."""
-    return latest_revision(store.read(VISITS), READER_AND_TAG).select(
+    return latest_visits(store.read(VISITS)).select(
         *READER_AND_TAG,
         F.col("first_seen").alias("forwarded_at"),
         "last_seen",
         (F.col("n_reads") - 1).alias("n_suppressed"),
     )
+
+
+def _visits_near(step: Step, cells: DataFrame, ttl: timedelta) -> DataFrame:
+    """The stored visits that come within ``ttl`` of the stretch that ``cells`` cover for their reader and tag."""
+    if not step.holds(VISITS):
+        return step.read(VISITS)
+    since, until = (F.min("first_seen") - F.lit(ttl)).alias("since"), (F.max("last_seen") + F.lit(ttl)).alias("until")
+    (earliest,) = cells.agg(since).first()
+    # The bound that holds for all pairs reaches the Parquet scan, which then skips the old files.
+    recent = step.read(VISITS).where(F.col("last_seen") >= wall_clock(earliest) if earliest else F.lit(False))
+    stretches = per_key(cells, READER_AND_TAG, since, until)
+    visits = relevant_history(step, recent, cells, READER_AND_TAG).join(stretches, list(READER_AND_TAG))
+    return latest_visits(visits.where("last_seen >= since AND first_seen <= until"))

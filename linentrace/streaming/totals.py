@@ -9,28 +9,30 @@ from linentrace.operators.skips import ALERT_THRESHOLD, sliding_skip_alerts
 from linentrace.operators.stock import net_stock_deltas, open_movements
 from linentrace.sources.store import Store
 from linentrace.sources.tables import MAPPED_ENTRIES, SKIP_LOG, Table
-from linentrace.streaming.runner import Schedule, follow, start_stream
+from linentrace.streaming.runner import Schedule, append_revision, follow, latest_revision, start_stream
 
 SKIP_ALERTS = Table(
     "skip_alerts",
-    "log_type string, window_start timestamp, n_skips bigint, n_without_tag bigint, last_logged_at timestamp",
+    "log_type string, window_start timestamp, n_skips bigint, n_without_tag bigint, last_logged_at timestamp, "
+    "revision bigint",
     starts_empty=True,
 )
 STOCK_DELTAS = Table(
     "stock_deltas",
-    "warehouse_id string, sku_id string, net_delta bigint, n_movements bigint",
+    "warehouse_id string, sku_id string, net_delta bigint, n_movements bigint, revision bigint",
     starts_empty=True,
 )
+TOTAL_KEYS = {SKIP_ALERTS: ("log_type", "window_start"), STOCK_DELTAS: ("warehouse_id", "sku_id")}
 
 
 def stream_alerts(store: Store, schedule: Schedule, threshold: int = ALERT_THRESHOLD) -> StreamingQuery:
-    """Keep ``SKIP_ALERTS``: the sliding hours in which a stage skipped more than ``threshold`` rows."""
+    """Keep ``current_alerts``: the sliding hours in which a stage skipped more than ``threshold`` rows."""
     alerts = sliding_skip_alerts(follow(store, SKIP_LOG, schedule), threshold)
     return _keep_current(store, SKIP_ALERTS, alerts, schedule)
 
 
 def stream_deltas(store: Store, schedule: Schedule) -> StreamingQuery:
-    """Keep ``STOCK_DELTAS``: the net of the open movements per stockroom and SKU."""
+    """Keep ``current_deltas``: the net of the open movements per stockroom and SKU."""
     entries = follow(store, MAPPED_ENTRIES, schedule).where(non_empty("warehouse_id"))
     nets = net_stock_deltas(open_movements(entries))
     return _keep_current(
@@ -38,6 +40,17 @@ def stream_deltas(store: Store, schedule: Schedule) -> StreamingQuery:
     )
 
 
+def current_alerts(store: Store) -> DataFrame:
+    """Every alert so far, with its latest counts."""
+    return latest_revision(store.read(SKIP_ALERTS), TOTAL_KEYS[SKIP_ALERTS])
+
+
+def current_deltas(store: Store) -> DataFrame:
+    """The latest net of every stockroom and SKU."""
+    return latest_revision(store.read(STOCK_DELTAS), TOTAL_KEYS[STOCK_DELTAS])
+
+
 def _keep_current(store: Store, table: Table, totals: DataFrame, schedule: Schedule) -> StreamingQuery:
+    """Have each batch write just the totals that it changes."""
     name = f"{table.name}_stream"
-    return start_stream(store, name, totals, lambda step, rows: step.replace(table, rows), schedule, "complete")
+    return start_stream(store, name, totals, lambda step, rows: append_revision(step, table, rows), schedule, "update")

@@ -6,12 +6,11 @@ from pathlib import Path
 import pytest
 
 from linentrace.domain import DONE_MARK
-from linentrace.operators.timeline import UNSLICED_ROWS_SETTING
 from linentrace.session import session_builder
 from linentrace.sources.store import Store
 from linentrace.sources.tables import API_REQUESTS, GATE_STAGING
 from tests.odd_tables import odd_tables
-from tests.support import add_file, settings
+from tests.support import add_file
 
 
 @pytest.fixture(scope="session")
@@ -30,16 +29,11 @@ def spark(tmp_path_factory):
     return session
 
 
-@pytest.fixture
-def always_sliced(spark):
-    """Make timelines slice even tiny tables."""
-    with settings(spark, {UNSLICED_ROWS_SETTING: 1}):
-        yield
-
-
 @pytest.fixture(scope="session")
 def sample_dirs() -> Path:
     """The folder that holds the sample tables at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the sample tables")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

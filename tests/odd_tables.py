@@ -184,4 +184,5 @@ def odd_tables(seed: int) -> dict[Table, list[dict]]:
             quantity=QUANTITIES,
             updated_on=["2025-06-01", "2025-6-1", "2025-06-31", "2025-06-01 ", "6/1", *BLANKS],
         ),
+        tables.ROOM_KITS: rows(60, "row_no", listing_id=LISTINGS, sku_id=SKUS, quantity=[1, 1, 2, 0, -1, None]),
     }

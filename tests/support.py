@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from datetime import datetime
 from inspect import getmodule
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linentrace.domain import SKU_IDS
 from linentrace.queries.catalog import QUERIES
+from linentrace.sources.store import Store
 from linentrace.sources.tables import STOCK_ENTRIES, Table
 
 _ARROW_TYPES = {
@@ -64,6 +66,12 @@ def add_file(folder: Path, table: Table, rows: Sequence[Mapping | tuple]) -> Non
     (target / f".{name}").rename(target / name)
 
 
+def arrive(store: Store, table: Table, *rows: Mapping | tuple) -> None:
+    """Add ``rows`` to a table of ``store``, as a step of their own."""
+    with store.step("arrivals") as step:
+        step.append(table, frame(store.spark, table, *rows).coalesce(1))
+
+
 def _tuples(table: pa.Table) -> list[tuple]:
     return list(zip(*[column.to_pylist() for column in table.columns], strict=True))
 
@@ -130,3 +138,19 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+@contextmanager
+def work_done(spark: SparkSession) -> Iterator[Counter]:
+    """After the block, the rows that its Spark jobs ``read``, ``shuffled`` and wrote (``written``)."""
+    context, work, group = spark.sparkContext, Counter(), uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield work
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    for number in {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}:
+        stage = context._jsc.sc().statusStore().lastStageAttempt(number)
+        work.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords(), written=stage.outputRecords())

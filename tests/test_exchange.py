@@ -1,5 +1,7 @@
 """Worksheets are imported once, and the log reaches the archive once."""
 
+from dataclasses import replace
+
 import pytest
 
 from linentrace.domain import DONE_MARK, REGULAR_RECEIPT, SKU_IDS
@@ -7,9 +9,12 @@ from linentrace.operators.gate import unprocessed_reads
 from linentrace.operators.stock import unpivot_stock_entries
 from linentrace.plans import exchange
 from linentrace.plans.stock import sync_stockhouse
+from linentrace.queries.streams import ONCE
 from linentrace.sources.archive import read_archive
-from linentrace.sources.tables import GATE_STAGING, STOCK_BALANCES, STOCK_ENTRIES, TAG_LOG
-from tests.support import at, frame, rows_of, values_of
+from linentrace.sources.sheets import BALANCE_SHEET, STOCK_LONG_FORM
+from linentrace.sources.tables import GATE_STAGING, STOCK_BALANCES, STOCK_ENTRIES, STOCK_TABLE, TAG_LOG
+from linentrace.streaming.arrivals import stream_arrivals
+from tests.support import STOCK_FORM, add_file, arrive, at, frame, rows_of, values_of
 
 FORM_HEADER = "row_no,区分," + ",".join(SKU_IDS) + ",transaction_id,日付,ユーザー,倉庫ID,倉庫名,処理済"
 
@@ -30,6 +35,51 @@ def test_a_longer_and_wider_form_adds_only_its_new_lines(store_of, tmp_path):
     assert rows_of(unpivot_stock_entries(entries), "sku_name", "qty") == [("bathmat", 5), ("robe no. 2", 7)]
 
 
+def test_a_corrected_entry_is_applied_once_and_a_done_one_never_reopens(store_of, tmp_path):
+    store = store_of({STOCK_BALANCES: [(1, "D1", None, SKU_IDS["bathmat"], None, "0")]})
+    outcomes = []
+    for number, (first_qty, category) in enumerate([(5, "typo"), (500, REGULAR_RECEIPT), (500, REGULAR_RECEIPT)]):
+        lines = [f"1,{REGULAR_RECEIPT},{first_qty}", f"2,{category},20", "3,unknown,100"]
+        form = tmp_path / f"{number}.csv"
+        form.write_text("\n".join([FORM_HEADER, *[f"{line}{',' * 11}D1" for line in lines]]), encoding="utf-8")
+        imported = exchange.import_stock_form(store, str(form)).n_done
+        sync_stockhouse(store, at("09:00"))
+        outcomes.append((imported, *values_of(store.read(STOCK_BALANCES), "quantity")))
+    assert outcomes == [(3, "5"), (1, "25"), (0, "25")]
+    assert values_of(store.read(STOCK_TABLE), "current_quantity") == [25]
+    assert rows_of(store.read(STOCK_ENTRIES), "row_no", "done") == [(1, DONE_MARK), (2, DONE_MARK), (3, "")]
+
+
+def test_a_landed_entry_reaches_the_long_form_with_its_new_sku_although_it_is_done(store_of, tmp_path):
+    store = store_of({STOCK_FORM: [{"row_no": 1, "category": REGULAR_RECEIPT, "bathmat": "5"}], STOCK_BALANCES: []})
+    sync_stockhouse(store, at("09:00"))
+    landed = {"row_no": 2, "category": REGULAR_RECEIPT, "apron": "7", "done": DONE_MARK}
+    add_file(tmp_path / "inbox", STOCK_FORM.plus("apron string"), [landed])
+    stream_arrivals(store, STOCK_ENTRIES, replace(ONCE, inbox=str(tmp_path / "inbox"))).awaitTermination()
+    assert sync_stockhouse(store, at("09:00")).n_done == 0
+    assert rows_of(store.read(STOCK_LONG_FORM), "sku_name", "qty") == [("apron", 7), ("bathmat", 5)]
+
+
+def test_edited_balances_come_back_and_later_syncs_work_from_them(store_of, tmp_path):
+    mat = SKU_IDS["bathmat"]
+    balances = [(row_no, f"D{row_no}", None, mat, None, quantity) for row_no, quantity in enumerate(["many", " 07", "1"])]
+    store = store_of({STOCK_FORM: [], STOCK_BALANCES: balances})
+    sync_stockhouse(store, at("09:00"))
+    exchange.export_balances(store, str(tmp_path / "export"))
+    (exported,) = (tmp_path / "export").glob("*.csv")
+    edited = tmp_path / "edited.csv"
+    edited.write_bytes(exported.read_bytes().replace(b"many", b"10").replace(b"2,D2", b"9,D9").replace(b"row_no", b"#"))
+
+    assert [exchange.import_balances(store, str(edited)).n_done for _ in range(2)] == [3, 0]
+    stored = rows_of(store.read(exchange.EDITED_BALANCES), "row_no", "quantity", "change")
+    assert stored == [(0, "10", "repaired"), (1, " 07", "kept"), (9, "1", "added")]
+    entries = [{"row_no": number, "category": REGULAR_RECEIPT, "warehouse_id": f"D{number}", "bathmat": "2"} for number in (0, 9)]
+    arrive(store, STOCK_FORM, *entries)
+    sync_stockhouse(store, at("09:00"))
+    assert rows_of(store.read(BALANCE_SHEET), "row_no", "quantity") == [(0, "12"), (1, " 07"), (9, "3")]
+    assert rows_of(store.read(STOCK_TABLE), "row_no", "current_quantity") == [(0, 12), (1, 7), (9, 3)]
+
+
 def test_the_gate_worksheet_becomes_staged_reads(store_of, tmp_path):
     store = store_of({})
     lines = ["header", "1,r1,2025-06-01T09:00:00.000001,G1,A,,,,,, false", "2,r2,,G1,A,,,,,,0"]

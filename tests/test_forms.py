@@ -2,7 +2,7 @@
 
 from datetime import UTC, datetime
 
-from linentrace.plans.forms import sync_handheld, sync_picking, sync_selected_submissions
+from linentrace.plans.forms import all_handheld, all_picks, sync_handheld, sync_picking, sync_selected_submissions
 from linentrace.plans.steps import StepReport
 from linentrace.sources.tables import (
     API_REQUESTS,
@@ -14,7 +14,7 @@ from linentrace.sources.tables import (
     SYNC_ANSWERS,
     TAG_LOG,
 )
-from tests.support import at, rows_of, values_of
+from tests.support import arrive, at, rows_of, values_of
 
 NOW = datetime(2025, 6, 1, 15, tzinfo=UTC)
 
@@ -35,24 +35,31 @@ def test_handheld_sync_logs_acknowledges_and_skips(store_of):
 
     assert sync_handheld(store, NOW) == StepReport("handheld_sync", "success", 4, 1)
 
-    generated = rows_of(store.read(HANDHELD_STAGING), "seq", "log_id")[1][1]
+    generated = rows_of(all_handheld(store), "seq", "log_id")[1][1]
     log = rows_of(store.written(TAG_LOG), "seq", "log_id", "rfid_id", "flow", "received_at", "processed")
     assert [row[1:3] for row in log] == [("s1", "A"), ("s1", "B"), ("s1", "A"), (generated, "C")]
     assert {row[3:] for row in log} == {("handheld", datetime(2025, 6, 2), False)}
     assert log[0][0] > 70 and generated.startswith("log_")
-    assert [flag for _, flag in rows_of(store.read(HANDHELD_STAGING), "seq", "processed")] == [True] * 3 + [False, None]
+    assert [flag for _, flag in rows_of(all_handheld(store), "seq", "processed")] == [True] * 3 + [False, None]
     assert rows_of(store.read(SKIP_LOG)) == [("s4", None, "receiving", "empty tag list", at("09:00"), NOW)]
     assert rows_of(store.read(SUBMISSION_OUTCOMES), "seq", "inserted") == [(1, 3), (2, 1)]
 
 
-def test_capped_syncs_take_whole_submissions_and_are_not_blocked_by_rejected_ones(store_of):
-    staging = [submission(1, "s1", ""), submission(2, "s2", None)]
-    store = store_of({HANDHELD_STAGING: staging + [submission(seq, f"s{seq}", "A,B") for seq in (5, 3, 4)]})
-    assert [sync_handheld(store, NOW, batch_size=2).n_done for _ in range(3)] == [4, 2, 0]
-    log = rows_of(store.read(TAG_LOG), "seq", "log_id")
-    assert [log_id for _, log_id in log] == ["s3", "s3", "s4", "s4", "s5", "s5"]
-    assert len(dict(log)) == 6
-    assert values_of(store.read(SKIP_LOG), "log_id") == ["s1", "s2"]
+def test_submissions_that_share_an_id_are_all_logged(store_of):
+    store = store_of({HANDHELD_STAGING: [submission(1, "s1", "A"), submission(2**62, "s1", "B,C")]})
+    sync_handheld(store, NOW)
+    assert rows_of(store.read(TAG_LOG), "seq", "rfid_id") == [(1, "A"), (2, "B"), (3, "C")]
+    assert values_of(all_handheld(store), "processed") == [True, True]
+
+
+def test_every_list_of_a_job_is_logged_and_the_last_names_all_its_rows(store_of):
+    lists = [(seq, f"p{seq}", "c1", "END", tag, False, False) for seq, tag in enumerate("ABC", 1)]
+    store = store_of({PICK_STAGING: lists[:2], CLEANING_TOURS: [(1, "c1", "L1", "Room")]})
+    sync_picking(store, NOW)
+    arrive(store, PICK_STAGING, lists[2])
+    sync_picking(store, NOW)
+    assert rows_of(store.read(TAG_LOG), "log_id", "rfid_id") == [("p1", "A"), ("p2", "B"), ("p3", "C")]
+    assert rows_of(all_picks(store), "log_id", "closed_by_seq") == [("p3", 3)] * 3
 
 
 def test_picking_sync_closes_whole_jobs_at_their_first_tour(store_of):
@@ -72,7 +79,7 @@ def test_picking_sync_closes_whole_jobs_at_their_first_tour(store_of):
         ("A", "L1", None),
         ("B", "L1", None),
     ]
-    assert rows_of(store.read(PICK_STAGING), "seq", "log_id", "is_formatted", "is_processing") == [
+    assert rows_of(all_picks(store), "seq", "log_id", "is_formatted", "is_processing") == [
         (1, generated, True, False),
         (2, generated, True, False),
         (3, "p3", False, False),
@@ -99,4 +106,4 @@ def test_a_request_syncs_the_first_row_of_its_id_and_acknowledges_all(store_of):
         (2, None, "error", "Missing log_id", 0),
     ]
     assert values_of(store.read(TAG_LOG), "rfid_id") == ["A", "A"]
-    assert rows_of(store.read(HANDHELD_STAGING), "seq", "processed") == [(1, True), (2, True), (3, False)]
+    assert rows_of(all_handheld(store), "seq", "processed") == [(1, True), (2, True), (3, False)]

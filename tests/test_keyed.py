@@ -23,11 +23,14 @@ def test_nulls_come_first_in_an_order_and_form_a_key_of_their_own(spark):
     assert values_of(keyed.first_per_key(rows, ["key"], ["time", "id"]), "id") == [3, 9]
 
 
-def test_history_is_narrowed_only_for_a_batch_that_is_small_enough(spark):
-    history = frame(spark, "key string", ("a",), ("b",), ("c",), (None,))
-    batch = frame(spark, "key string", ("a",), (None,))
-    assert values_of(keyed.narrow_to(history, batch, ["key"]), "key") == [None, "a"]
-    assert keyed.narrow_to(history, batch, ["key"], max_keys=1) is history
+def test_history_is_narrowed_to_the_keys_of_a_small_batch_and_to_the_range_of_a_large_one(spark):
+    history = frame(spark, "key string", ("a",), ("b",), ("c",), ("d",), (None,))
+    batch = frame(spark, "key string", ("a",), ("c",), (None,))
+    assert values_of(keyed.narrow_to(history, batch, ["key"]), "key") == [None, "a", "c"]
+    assert values_of(keyed.narrow_to(history, batch.limit(0), ["key"]), "key") == []
+    for_large_batch = keyed.narrow_to(history, batch, ["key"], max_keys=1)
+    assert values_of(for_large_batch, "key") == [None, "a", "b", "c"]
+    assert "Broadcast" not in physical_plan(for_large_batch)
 
 
 def test_components_span_long_chains_hubs_and_cycles(spark):

@@ -1,36 +1,62 @@
-"""Every query against the SQL that states its result, on the sample tables, odd rows and an empty backlog."""
+"""Every query against the SQL that states its result, on the sample tables, odd rows and an empty backlog.
+
+No plan, neither that of a result nor that of any table that a job writes on the way, may pair all rows or run Python.
+"""
 
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrame
 
-from linentrace.operators.timeline import UNSLICED_ROWS_SETTING
 from linentrace.queries.catalog import QUERIES
+from linentrace.sources.store import Store
+from linentrace.sources.tables import GATE_READERS
 from tests.support import assert_equals_sql, sql_of
 
 
+def assert_scalable(rows: DataFrame) -> None:
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert not [node for node in ("CartesianProduct", "NestedLoopJoin", "Python", "InArrow", "InPandas") if node in plan]
+
+
 def compare(spark, data_dir: str, name: str) -> None:
     result = QUERIES[name](spark, data_dir)
     assert_equals_sql(result, data_dir, sql_of(name))
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not [node for node in ("CartesianProduct", "NestedLoopJoin", "EvalPython") if node in plan]
+    assert_scalable(result)
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, sample_dirs, odd_dir, idle_dir):
-    """The selected comparisons, run several at a time, since each leaves most cores idle."""
-    slicing = spark.newSession()
-    slicing.conf.set(UNSLICED_ROWS_SETTING, "1")
-    inputs = {"sample": (spark, str(sample_dirs / "sf0.001")), "odd": (slicing, odd_dir), "idle": (spark, idle_dir)}
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+def inspected_writes():
+    """Have every store look at the plan of what it writes."""
+    write = Store.write
+
+    def inspect_and_write(store, table, rows, path):
+        assert_scalable(rows)
+        write(store, table, rows, path)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Store, "write", inspect_and_write)
+        yield
+
+
+@pytest.fixture(scope="module", params=["sample", "odd", "idle"])
+def comparisons(request, spark, inspected_writes):
+    """The selected comparisons on one set of tables, run several at a time, since each leaves most cores idle."""
+    is_sample = request.param == "sample"
+    folder = request.getfixturevalue("sample_dirs") / "sf0.001" if is_sample else request.getfixturevalue(f"{request.param}_dir")
+    cases = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    names = [case["name"] for case in cases if case["comparisons"] == request.param]
     pool = ThreadPoolExecutor(4)
-    yield {
-        (case["tables"], case["name"]): pool.submit(compare, *inputs[case["tables"]], case["name"]) for case in selected
-    }
+    yield {name: pool.submit(compare, spark, str(folder), name) for name in names}
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if sql_of(name)])
-@pytest.mark.parametrize("tables", ["sample", "odd", "idle"])
-def test_query_equals_its_sql(comparisons, tables, name):
-    comparisons[tables, name].result()
+def test_query_equals_its_sql(comparisons, name):
+    comparisons[name].result()
+
+
+def test_a_job_that_pairs_all_rows_is_noticed(store_of, inspected_writes):
+    store = store_of({GATE_READERS: [("G1",), ("G2",)]})
+    with pytest.raises(AssertionError), store.step("pairs") as step:
+        step.replace(GATE_READERS, step.read(GATE_READERS).crossJoin(store.spark.range(2)))

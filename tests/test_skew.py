@@ -11,13 +11,11 @@ from linentrace.operators.gate import filter_reader_pending, latest_read_per_epc
 from linentrace.operators.keyed import distinct_keys
 from linentrace.operators.ledger import exclude_ledgered_tags, pending_logs, replay_skips
 from linentrace.operators.submissions import ack_picks, ack_submissions, review_handheld
-from linentrace.operators.timeline import UNSLICED_ROWS_SETTING
 from linentrace.sources.tables import GATE_STAGING, HANDHELD_STAGING, LEDGER, PICK_STAGING, SKIP_LOG, TAG_ITEMS, TAG_LOG
 from tests.support import frame, physical_plan, settings
 
 # Thresholds at which some thousand rows count as a large table and a hot partition.
 SMALL_CLUSTER = {
-    UNSLICED_ROWS_SETTING: 1000,
     "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,

@@ -4,7 +4,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from linentrace.plans.upkeep import consolidate
+from linentrace.consolidation import consolidate
 from linentrace.sources.files import shared_folder
 from linentrace.sources.store import ConcurrentStepError
 from linentrace.sources.tables import TAG_ITEMS, Table

@@ -7,9 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from linentrace.operators.timeline import Timeline, as_of_join, number_rows
-from tests.support import frame, physical_plan, rows_of, settings, values_of
+from linentrace.queries.tag_log import tag_location_history
+from tests.support import frame, physical_plan, rows_of, settings, values_of, work_done
 
-pytestmark = pytest.mark.usefixtures("always_sliced")
 EVENTS = "key string, time int, id bigint, value bigint"
 
 
@@ -35,7 +35,6 @@ def test_neighbours_and_totals_equal_brute_force(spark, seed):
         earlier = [other[3] for other in valued if other[:3] < event[:3]]
         later = [other[3] for other in valued if other[:3] > event[:3]]
         expected.append((*event, earlier[-1] if earlier else None, later[0] if later else None, sum(earlier)))
-    assert timeline.sliced
     assert rows_of(result) == expected
 
 
@@ -74,4 +73,10 @@ def test_rows_are_numbered_in_order_above_the_last_number(spark, parents):
     numbered = number_rows(rows, "number", 100, "parent", "position")
     numbers = [number for *_, number in rows_of(numbered)]
     assert "NestedLoopJoin" not in physical_plan(numbered)
-    assert numbers[0] == 101 and numbers == sorted(set(numbers)) and len(numbers) == 9
+    assert numbers == list(range(101, 110))
+
+
+def test_the_location_history_reads_the_log_twice(spark, odd_dir):
+    with work_done(spark) as work:
+        tag_location_history(spark, odd_dir).collect()
+    assert work["read"] == 2 * spark.read.parquet(f"{odd_dir}/tag_log.parquet").count()

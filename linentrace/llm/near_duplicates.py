@@ -4,7 +4,7 @@ Documents with equal sets are first reduced to one. The first document of a band
 buckets of one leader form its circle, so any two candidates share a circle. Members are compared with their
 leader, which joins most of a group of near copies in linear time. Then the members that are still apart from
 the circle's main group are compared with all others, so that no link is lost. Both rounds work on tiles of two
-bounded blocks, and a tile gives only the links that join what it has not joined yet.
+bounded blocks, and a tile confirms only pairs that it has not joined yet.
 """
 
 from collections.abc import Iterator
@@ -158,14 +158,14 @@ def _sift(batch: pa.RecordBatch, threshold: float) -> Columns:
 
 
 def _confirm(batch: pa.RecordBatch, shingle_words: int, threshold: float) -> Columns:
+    """Link each group, named by one of its documents, to the lowest that confirmed pairs of ``batch`` join it with."""
     sets = minhash.shingle_sets(batch["text"], shingle_words)
     sizes = np.array(list(map(len, sets)))
     numbers, shingles = number_distinct(np.concatenate(sets))
     numbered = np.split(numbers.astype(np.intp), bounds_of(sizes)[1:-1])
     share = Fraction(threshold).limit_denominator()
-    doc_ids, group = batch["doc_id"].to_numpy(), batch["group"].to_numpy().copy()
+    group = batch["group"].to_numpy().copy()
     held = np.zeros(len(shingles), bool)
-    links = [np.empty((0, 2), np.int64)]
     for row, likely in _likely_partners(batch, threshold):
         partners = likely[group[likely] != group[row]]
         if not len(partners):
@@ -176,8 +176,8 @@ def _confirm(batch: pa.RecordBatch, shingle_words: int, threshold: float) -> Col
         shared = np.add.reduceat(hits, bounds_of(sizes[partners])[:-1], dtype=np.int64)
         similar = partners[shared * share.denominator >= (sizes[row] + sizes[partners] - shared) * share.numerator]
         if len(similar):
-            joined, one_each = np.unique(group[similar], return_index=True)
-            group[np.isin(group, joined)] = group[row]
-            links.append(np.column_stack(np.broadcast_arrays(doc_ids[row], doc_ids[similar[one_each]])))
-    ends = np.concatenate(links)
-    return {"low": ends.min(axis=1), "high": ends.max(axis=1)}
+            joined = np.append(group[similar], group[row])
+            group[np.isin(group, joined)] = joined.min()
+    former, example = np.unique(batch["group"], return_index=True)
+    merged = group[example] != former
+    return {"low": group[example[merged]], "high": former[merged]}

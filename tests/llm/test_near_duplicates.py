@@ -62,7 +62,8 @@ def test_a_large_group_of_near_copies_takes_linear_work(spark, monkeypatch):
     text = " ".join(made_up_words(random.Random(1), 80))
     rows = [(number, f"{text} {number}") for number in range(1500)] + [(0, f"{text} 0"), (None, text), (None, text)]
     assert rows_of(drop_near_duplicates(corpus(spark, rows), block_docs=16), "doc_id") == [(None,), (None,), (0,)]
-    assert sum(rows.count() for rows in placed) < 2 * 1500
+    with_leaders, with_stragglers = (rows.count() for rows in placed)
+    assert with_leaders < 5 * 1500 and with_stragglers == 0
 
 
 def test_an_empty_table_stays_empty(spark):

@@ -2,7 +2,7 @@
 
 The anchor of a window is the smallest hash among its shorter n-grams, so equal windows have equal anchors.
 Consecutive windows with one anchor form a piece, and pieces go to shards by anchor. Most need not travel: a
-piece that is alone under its anchor repeats nothing, and of equal pieces only the first is searched. Where an
+piece whose anchor occurs only once repeats nothing, and of equal pieces only the first is searched. Where an
 anchor is crowded, its pieces are cut again by longer n-grams, and finally by the windows themselves.
 """
 
@@ -30,6 +30,10 @@ _GRAM_SHARES = (1 / 4, 7 / 8, 1)
 _TEXT = [*DOCUMENT, "offset"]
 _SPAN = [*DOCUMENT, "start", "end"]
 _DIGEST = ["digest_high", "digest_low"]
+_PLACE = (
+    "doc_id long, version long, offset int, start int, end int, anchor long, recurs boolean, "
+    "digest_high long, digest_low long"
+)
 
 ByteSpans = tuple[np.ndarray, np.ndarray]
 
@@ -87,14 +91,14 @@ def remove_repeats(docs: DataFrame, repeats: Repeats, max_crowd: int) -> DataFra
 
 
 def _shared_places(texts: DataFrame, repeats: Repeats, gram: int) -> DataFrame:
-    """Where the pieces stand that are not alone under their anchor.
+    """Where the pieces stand whose anchor occurs more than once.
 
-    A piece is ``contested`` if a different one has its anchor; ``n_copies`` and ``first_doc_id`` tell of equal ones.
+    A piece is ``contested`` if its anchor recurs within it or in a different piece. ``n_copies`` and
+    ``first_doc_id`` tell of equal pieces.
     """
-    schema = "doc_id long, version long, offset int, start int, end int, anchor long, digest_high long, digest_low long"
-    places = stash(map_rows(texts, partial(_cut, repeats=repeats, gram=gram), schema, MEGABYTE // 4), "places")
-    contested = (F.min("digest_high") != F.max("digest_high")).alias("contested")
-    anchors = per_key(places, ["anchor"], F.count("*").alias("n"), contested).where("n > 1").drop("n")
+    places = stash(map_rows(texts, partial(_cut, repeats=repeats, gram=gram), _PLACE, MEGABYTE // 4), "places")
+    contested = (F.bool_or("recurs") | (F.min("digest_high") != F.max("digest_high"))).alias("contested")
+    anchors = per_key(places, ["anchor"], F.count("*").alias("n"), contested).where("n > 1 OR contested").drop("n")
     shared = stash(places.join(anchors, "anchor"), "shared-places")
     equals = per_key(shared, _DIGEST, F.count("*").alias("n_copies"), F.min("doc_id").alias("first_doc_id"))
     return stash(shared.join(equals, _DIGEST), "shared-places")
@@ -117,7 +121,8 @@ def _cut(batch: pa.RecordBatch, repeats: Repeats, gram: int) -> Columns:
     data, byte_bounds = flat_bytes(batch["data"])
     values, bounds, locate = repeats.symbols(data, byte_bounds)
     length = repeats.length
-    anchors = slide(gram_hashes(values, gram), length - gram + 1, lambda left, right, _: np.minimum(left, right))
+    grams = gram_hashes(values, gram)
+    anchors = slide(grams, length - gram + 1, lambda left, right, _: np.minimum(left, right))
     past_last_window = np.maximum(bounds[1:] - length + 1, bounds[:-1])
     opens = np.zeros(len(values) + 1, bool)
     opens[1 : len(anchors)] = anchors[1:] != anchors[:-1]
@@ -132,8 +137,15 @@ def _cut(batch: pa.RecordBatch, repeats: Repeats, gram: int) -> Columns:
     stops = np.minimum(firsts + length, np.repeat(cuts[1:], n_pieces)) + length - 1
     contents = map(memoryview(values).__getitem__, map(slice, firsts.tolist(), stops.tolist()))
     digests = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, contents)), np.int64)
-    described = {"anchor": anchors[firsts].view(np.int64), "digest_high": digests[::2], "digest_low": digests[1::2]}
-    return _in_documents(batch, byte_bounds, locate(firsts, stops)) | {"offset": batch["offset"].take(row)} | described
+    # If a window starts with its anchor and is not the last of its piece, the next one has that anchor anew.
+    led_by_anchor = np.flatnonzero(grams[: len(anchors)] == anchors)
+    return _in_documents(batch, byte_bounds, locate(firsts, stops)) | {
+        "offset": batch["offset"].take(row),
+        "anchor": anchors[firsts].view(np.int64),
+        "recurs": np.searchsorted(led_by_anchor, firsts) < np.searchsorted(led_by_anchor, stops - length),
+        "digest_high": digests[::2],
+        "digest_low": digests[1::2],
+    }
 
 
 def _search_shard(batch: pa.RecordBatch, repeats: Repeats) -> Columns:

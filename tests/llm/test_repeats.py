@@ -72,6 +72,14 @@ def test_repeated_words_equal_brute_force(spark, length, max_crowd):
     assert {doc_id: kept.encode().split() for doc_id, kept in rows_of(result, "doc_id", "kept")} == kept_words(rows, length)
 
 
+def test_overlapping_repeats_in_periodic_texts_equal_brute_force(spark):
+    draw = random.Random(1)
+    units = ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=draw.randint(1, 30))) for _ in range(2000)]
+    rows = [(number, f"{number}{(unit * 99)[: draw.randint(20, 70)]}{number}") for number, unit in enumerate(units)]
+    found = rows_of(remove_repeated_bytes(corpus(spark, rows), 24), "doc_id", "kept")
+    assert found == [(doc_id, kept) for doc_id, (kept, _) in kept_bytes(rows, 24).items()]
+
+
 def test_odd_rows_lose_the_stated_bytes(spark):
     rows = [(None, "0123456789"), (1, "0123456789"), (2, "abcdefghij"), (2, "abcdefghij"), (2, "another one")]
     rows += [(3, None), (4, ""), (5, "éLMNOPQRSé"), (6, "ĩLMNOPQRSè")]

@@ -1,6 +1,8 @@
 """Small files and folders on whatever file system the cluster uses, through Hadoop's client."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -82,6 +84,18 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession) -> Iterator[str]:
+    """A ``new_folder`` that is made for the length of a block and then removed."""
+    folder = new_folder(spark, "temporary")
+    system, located = _locate(spark, folder)
+    system.mkdirs(located)
+    try:
+        yield folder
+    finally:
+        system.delete(located, True)
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """``rows``, computed once and read back from Parquet in the shared folder.
 

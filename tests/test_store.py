@@ -1,11 +1,12 @@
 """A step is published whole or not at all, and never over another."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from linentrace.consolidation import consolidate
-from linentrace.sources.files import shared_folder
+from linentrace.sources.files import shared_folder, temporary_folder
 from linentrace.sources.store import ConcurrentStepError
 from linentrace.sources.tables import TAG_ITEMS, Table
 from tests.support import frame, values_of
@@ -91,6 +92,13 @@ def test_the_shared_folder_is_the_one_that_the_session_names(spark):
     assert shared_folder(spark) == spark.conf.get("spark.checkpoint.dir")
 
 
+def test_a_temporary_folder_takes_nothing_else_with_it(spark):
+    with temporary_folder(spark) as outer:
+        with temporary_folder(spark) as inner:
+            Path(inner, "file").touch()
+        assert Path(outer).exists() and not Path(inner).exists()
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "k8s://host"])
 def test_a_cluster_without_a_shared_folder_is_refused(master):
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))

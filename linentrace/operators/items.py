@@ -78,7 +78,9 @@ def apply_item_updates(
 
 def apply_changed_winners(items: DataFrame, winners: DataFrame) -> DataFrame:
     """As ``apply_item_updates``, but a winner that is not ``fresh`` was applied before and only resets the EPC."""
-    state = {name: F.when(F.col("new.fresh"), value).otherwise(F.col(name)) for name, value in _proposed_state().items()}
+    state = {
+        name: F.when(F.col("new.fresh"), value).otherwise(F.col(name)) for name, value in _proposed_state().items()
+    }
     return update_matched(items, winners, ["rfid_id"], state | _proposed_epc())
 
 

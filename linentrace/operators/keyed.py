@@ -107,7 +107,7 @@ def update_matched(
 
 
 def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``update_matched`` with all columns of ``source``, whose other rows are inserted. Either may have more columns."""
+    """``update_matched`` with all columns of ``source``, whose other rows are inserted. The columns may differ."""
     widened = target.unionByName(source.limit(0), allowMissingColumns=True)
     updated = update_matched(widened, source, keys, {name: F.col("new")[name] for name in source.columns})
     return updated.unionByName(drop_matched(source, target, keys), allowMissingColumns=True)

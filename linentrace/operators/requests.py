@@ -21,6 +21,7 @@ HANDHELD_SYNC = "handheld_sync"
 # The message of a gate reader. Numbers come quoted or bare, and are read as text either way.
 _MESSAGE_HEAD = {"commandCode": "string", "hardwareKey": "string", "tagRecNums": "string"}
 _RECORDS = "array<struct<Epc: string, antNo: string, Len: string>>"
+_MESSAGE = _MESSAGE_HEAD | {"tagRecords": _RECORDS}
 
 
 def _decode(requests: DataFrame, route: str, payload: Column, required: Mapping[str, str]) -> DataFrame:
@@ -48,13 +49,11 @@ def parse_reader_payloads(requests: DataFrame) -> DataFrame:
             required_objects(records).alias("records"),
         )
 
+    whole = parse_json_object("body", _MESSAGE, lambda message: fields_of(message, message["tagRecords"]))
     # Records of the wrong type fail like broken JSON. Reading the head alone tells the two apart.
-    payload = F.coalesce(
-        parse_json_object("body", _MESSAGE_HEAD | {"tagRecords": _RECORDS}, lambda full: fields_of(full, full.tagRecords)),
-        parse_json_object("body", _MESSAGE_HEAD, lambda head: fields_of(head, F.lit(None).cast(_RECORDS))),
-    )
+    head = parse_json_object("body", _MESSAGE_HEAD, lambda message: fields_of(message, F.lit(None).cast(_RECORDS)))
     required = {"commandCode": "command_code", "hardwareKey": "hardware_key", "tagRecords": "records"}
-    messages = _decode(requests, GATE_READS, payload, required)
+    messages = _decode(requests, GATE_READS, F.coalesce(whole, head), required)
     return messages.withColumn("read_timestamp", to_wall_clock("requested_at"))
 
 

@@ -84,7 +84,8 @@ def sync_selected_submissions(store: Store, now: datetime) -> StepReport:
         requests = step.cache(submission_requests(unanswered(step, SYNC_ANSWERS)).select("request_id", "log_id"))
         selected = select_submissions(step.read(HANDHELD_STAGING), requests)
         report = _sync(step, _HANDHELD_QUEUE, selected, now)
-        step.append_if_any(SYNC_ANSWERS, answer_sync_requests(requests, flag_logged(step, selected).where("NOT logged")))
+        newly_logged = flag_logged(step, selected).where("NOT logged")
+        step.append_if_any(SYNC_ANSWERS, answer_sync_requests(requests, newly_logged))
     return report
 
 

@@ -42,7 +42,8 @@ def first_line(spark: SparkSession, path: str) -> str:
     """The first line of a UTF-8 file, compressed or not, that is not blank; ``''`` if there is none."""
     jvm = spark._jvm
     system, located = _locate(spark, path)
-    codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(spark._jsc.hadoopConfiguration()).getCodec(located)
+    codecs = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(spark._jsc.hadoopConfiguration())
+    codec = codecs.getCodec(located)
     stream = codec.createInputStream(system.open(located)) if codec else system.open(located)
     lines = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
     try:

@@ -62,7 +62,9 @@ def test_a_landed_entry_reaches_the_long_form_with_its_new_sku_although_it_is_do
 
 def test_edited_balances_come_back_and_later_syncs_work_from_them(store_of, tmp_path):
     mat = SKU_IDS["bathmat"]
-    balances = [(row_no, f"D{row_no}", None, mat, None, quantity) for row_no, quantity in enumerate(["many", " 07", "1"])]
+    balances = [
+        (row_no, f"D{row_no}", None, mat, None, quantity) for row_no, quantity in enumerate(["many", " 07", "1"])
+    ]
     store = store_of({STOCK_FORM: [], STOCK_BALANCES: balances})
     sync_stockhouse(store, at("09:00"))
     exchange.export_balances(store, str(tmp_path / "export"))
@@ -73,7 +75,10 @@ def test_edited_balances_come_back_and_later_syncs_work_from_them(store_of, tmp_
     assert [exchange.import_balances(store, str(edited)).n_done for _ in range(2)] == [3, 0]
     stored = rows_of(store.read(exchange.EDITED_BALANCES), "row_no", "quantity", "change")
     assert stored == [(0, "10", "repaired"), (1, " 07", "kept"), (9, "1", "added")]
-    entries = [{"row_no": number, "category": REGULAR_RECEIPT, "warehouse_id": f"D{number}", "bathmat": "2"} for number in (0, 9)]
+    entries = [
+        {"row_no": number, "category": REGULAR_RECEIPT, "warehouse_id": f"D{number}", "bathmat": "2"}
+        for number in (0, 9)
+    ]
     arrive(store, STOCK_FORM, *entries)
     sync_stockhouse(store, at("09:00"))
     assert rows_of(store.read(BALANCE_SHEET), "row_no", "quantity") == [(0, "12"), (1, " 07"), (9, "3")]

@@ -55,7 +55,9 @@ def test_repeated_keys_and_long_numbers_lose_nothing(spark):
     digits = "1234567890" * 4
     records = f'[{{"Epc": {digits}}}, {{"Epc": "B", "rssi": 1, "rssi": 2}}]'
     body = f'{{"commandCode": 1, "hardwareKey": {digits}, "tagRecords": {records}}}'
-    reads = explode_tag_records(parse_reader_payloads(frame(spark, API_REQUESTS, (0, "gate_reads", at_site(NOW), body))))
+    reads = explode_tag_records(
+        parse_reader_payloads(frame(spark, API_REQUESTS, (0, "gate_reads", at_site(NOW), body)))
+    )
     assert rows_of(reads, "hardware_key", "epc") == [(digits, digits), (digits, "B")]
 
 

@@ -47,8 +47,12 @@ def drain(start, store, table=None, *rows, schedule=ONCE):
 
 # For each flow: its stream, its batch job, and the tables that must end with one written row.
 TWINS = {
-    "handheld": (inventory.stream_handheld, lambda store: cycle.run_full_update(store, RUN_TIME, ["handheld"]), [TAG_LOG, LEDGER]),
-    "picking": (inventory.stream_picking, lambda store: forms.sync_picking(store, RUN_TIME), [TAG_LOG, forms.ACKED_PICKS]),
+    "handheld": (
+        inventory.stream_handheld, lambda store: cycle.run_full_update(store, RUN_TIME, ["handheld"]), [TAG_LOG, LEDGER]
+    ),
+    "picking": (
+        inventory.stream_picking, lambda store: forms.sync_picking(store, RUN_TIME), [TAG_LOG, forms.ACKED_PICKS]
+    ),
     "inventory": (inventory.stream_inventory, lambda store: update_inventory(store, RUN_TIME, "gate"), [LEDGER]),
     "messages": (stream_messages, gate.ingest_gate_payloads, [GATE_STAGING]),
 }
@@ -79,7 +83,13 @@ def test_a_stream_does_not_undo_a_later_batch_update(store_of):
     drain(inventory.stream_inventory, store)
     update_inventory(store, RUN_TIME, "shipping")
     upkeep.compact_ledger(store)
-    drain(inventory.stream_inventory, store, TAG_LOG, logged(3, "gate", "g1", "A", "08:00"), logged(4, "picking", "p1", "B"))
+    drain(
+        inventory.stream_inventory,
+        store,
+        TAG_LOG,
+        logged(3, "gate", "g1", "A", "08:00"),
+        logged(4, "picking", "p1", "B"),
+    )
     assert rows_of(store.read(TAG_ITEMS), "rfid_id", "status", "epc") == [("A", "Shipping", "A"), ("B", "Picking", "B")]
 
     drain(inventory.stream_inventory, store, TAG_LOG, logged(5, "gate", "g2", "A", "08:30"))
@@ -117,10 +127,17 @@ def test_the_item_merge_shuffles_each_side_once(store_of):
         assert physical_plan(merge_items(store.read(TAG_ITEMS), store.read(TAG_LOG))).count("Exchange") == 2
 
 
-@pytest.mark.parametrize("job", [gate.sync_gate_sheet, gate.sync_gate_delayed, lambda store, now: gate.flush_relay(store)])
+@pytest.mark.parametrize(
+    "job", [gate.sync_gate_sheet, gate.sync_gate_delayed, lambda store, now: gate.flush_relay(store)]
+)
 def test_an_idle_gate_job_does_next_to_nothing(store_of, job):
-    requests = [call(number, route, hardwareKey="G1") for number, route in enumerate(["gate_sync", "gate_enqueue", "relay_confirm"])]
-    store = store_of({GATE_STAGING: [read(number, f"r{number}", "08:00") for number in range(HISTORY)], API_REQUESTS: requests})
+    requests = [
+        call(number, route, hardwareKey="G1")
+        for number, route in enumerate(["gate_sync", "gate_enqueue", "relay_confirm"])
+    ]
+    store = store_of(
+        {GATE_STAGING: [read(number, f"r{number}", "08:00") for number in range(HISTORY)], API_REQUESTS: requests}
+    )
     job(store, RUN_TIME)
     with work_done(store.spark) as work:
         job(store, RUN_TIME)
@@ -197,7 +214,9 @@ def test_landed_readers_and_items_replace_by_key(store_of, tmp_path):
         from_inbox = replace(ONCE, inbox=str(tmp_path / "inbox"))
         drain(lambda store, schedule: stream_arrivals(store, table, schedule), store, table, *rows, schedule=from_inbox)
 
-    store = store_of({GATE_READERS: [("G1", "W1"), ("G2", "W2")], TAG_ITEMS.plus("note string"): [{"rfid_id": "A", "note": "torn"}]})
+    store = store_of(
+        {GATE_READERS: [("G1", "W1"), ("G2", "W2")], TAG_ITEMS.plus("note string"): [{"rfid_id": "A", "note": "torn"}]}
+    )
     land(GATE_READERS, ("G1", "W8"), ("G1", "W9"), ("G3", "W3"))
     land(TAG_ITEMS, ("A", "Cleaning"), ("B", "registered"))
     assert rows_of(store.read(GATE_READERS), "hardware_key", "listing_id") == [("G1", "W9"), ("G2", "W2"), ("G3", "W3")]

@@ -64,7 +64,12 @@ def entry(row_no, category, day=None, stockroom="D1", **cells):
 def test_skip_reasons(answer):
     tables = {
         HANDHELD_STAGING: [scan(1, "h", " ,"), scan(2, "h", None, processed=None), scan(3, "h", "A")],
-        PICK_STAGING: [pick(1, None, "END", ""), pick(2, "c1", "END", "A"), pick(3, "c1", "end", "A"), pick(4, "x", MAT, "")],
+        PICK_STAGING: [
+            pick(1, None, "END", ""),
+            pick(2, "c1", "END", "A"),
+            pick(3, "c1", "end", "A"),
+            pick(4, "x", MAT, ""),
+        ],
         CLEANING_TOURS: [(1, "c1"), (2, None)],
         TAG_LOG: [seen(1, "", None, None), seen(2, " ", " ", None), seen(3, None, "W1", None, processed=None)],
     }
@@ -93,7 +98,9 @@ def test_skip_log_retention(answer):
 
 
 def test_submission_batches(answer):
-    scans = [scan(10 * seq, "s", "A,A") for seq in range(10, 0, -1)] + [scan(5, "s", None), scan(1, "s", "A", processed=None)]
+    scans = [
+        scan(10 * seq, "s", "A,A") for seq in range(10, 0, -1)
+    ] + [scan(5, "s", None), scan(1, "s", "A", processed=None)]
     picks = [pick(7, None, "END", "A, ,B"), pick(8, "c", MAT, "A"), pick(9, "c", "END", "A", formatted=None)]
     assert answer("submission_batches", {HANDHELD_STAGING: scans, PICK_STAGING: picks}) == [
         ("handheld", 1, 5, 90, 10, 18),
@@ -105,7 +112,9 @@ def test_submission_batches(answer):
 def test_ledger_gap_audit(answer):
     log = [seen(seq, tag, place, None, log_id="s") for seq, (tag, place) in enumerate(["AW", "AW", "BW", ("C", "")])]
     log += [seen(8, "A", "W", None), seen(9, "A", "W", None)]
-    ledger = [("s", tag, "receiving") for tag in ("A", "A", "C", "")] + [("s8", "A", "receiving"), (None, "A", "picking")]
+    ledger = [
+        ("s", tag, "receiving") for tag in ("A", "A", "C", "")
+    ] + [("s8", "A", "receiving"), (None, "A", "picking")]
     assert answer("ledger_gap_audit", {TAG_LOG: log, LEDGER: ledger}) == [("receiving", "s", 2, 2, 1, 1)]
 
 
@@ -129,7 +138,12 @@ def test_double_submissions(answer):
 
 def test_unregistered_tags(answer):
     known, whole = "A" * 24, "B" * 24
-    log = [seen(1, known, "W1", NINE), seen(2, known.lower(), "", None), seen(3, f"{whole}\n", "W1", NINE), seen(4, "", "W1", NINE)]
+    log = [
+        seen(1, known, "W1", NINE),
+        seen(2, known.lower(), "", None),
+        seen(3, f"{whole}\n", "W1", NINE),
+        seen(4, "", "W1", NINE),
+    ]
     log += [seen(5, whole, "W1", TEN), seen(6, whole, "W1", NINE), seen(7, whole, "W2", None)]
     assert answer("unregistered_tags", {TAG_LOG: log, TAG_ITEMS: [item(known)]}) == [
         (whole, "well_formed", 3, 2, NINE, TEN),
@@ -142,7 +156,12 @@ def test_tag_registration(answer):
     known, own, foreign = "A" * 24, "A" * 8 + "0" * 16, "B" * 24
     log = [seen(1, own, "L1", NINE, "picking", source="form"), seen(2, own, "W1", None), seen(3, own, "", TEN)]
     log += [seen(4, foreign, "W1", NINE), seen(5, known, "W1", NINE), seen(6, own[:-1], "W1", NINE)]
-    picks = [pick(1, "c", TOWEL, f"{own},{own}"), pick(2, "c", MAT, own), pick(3, "c", "END", own), pick(4, "c", "END", own)]
+    picks = [
+        pick(1, "c", TOWEL, f"{own},{own}"),
+        pick(2, "c", MAT, own),
+        pick(3, "c", "END", own),
+        pick(4, "c", "END", own),
+    ]
     assert answer("tag_registration", {TAG_LOG: log, TAG_ITEMS: [item(known)], PICK_STAGING: picks}) == [
         (own, "Picking", own, "form", "2025-06-01 09:00:00.000000", "L1", "L1", MAT, True),
         (known, *[None] * 7, False),
@@ -167,9 +186,19 @@ def test_inventory_as_of(answer):
 
 
 def test_inventory_drift_audit(answer):
-    log = [seen(1, "A", "W1", NINE), seen(2, "A", "W2", TEN), seen(3, "B", "L1", None, "picking"), seen(4, "C", "W1", NINE)]
+    log = [
+        seen(1, "A", "W1", NINE),
+        seen(2, "A", "W2", TEN),
+        seen(3, "B", "L1", None, "picking"),
+        seen(4, "C", "W1", NINE),
+    ]
     ledger = [("s1", "A", "receiving"), ("s2", "A", "picking"), ("s3", "B", "picking"), *[("s4", "C", "receiving")] * 2]
-    items = [item("A", status="receiving", listing_id="W1"), item("B", status="picking", listing_id="L1"), item("C"), item("D")]
+    items = [
+        item("A", status="receiving", listing_id="W1"),
+        item("B", status="picking", listing_id="L1"),
+        item("C"),
+        item("D"),
+    ]
     assert answer("inventory_drift_audit", {TAG_LOG: log, LEDGER: ledger, TAG_ITEMS: items}) == [
         ("B", "picking", "Picking", "L1", "L1", 3),
         ("C", None, "receiving", None, "W1", 4),
@@ -214,7 +243,11 @@ def test_location_flows(answer):
 
 
 def test_daily_tags_on_hand(answer):
-    log = [seen(1, "A", "W1", at("09:00", "2025-04-01")), seen(2, "A", "W3", at("00:00")), seen(3, "A", "W2", at("00:00"))]
+    log = [
+        seen(1, "A", "W1", at("09:00", "2025-04-01")),
+        seen(2, "A", "W3", at("00:00")),
+        seen(3, "A", "W2", at("00:00")),
+    ]
     days = {(place, day): counts for place, day, *counts in answer("daily_tags_on_hand", {TAG_LOG: log})}
     assert len(days) == 3 * 61
     assert days["W1", date(2025, 5, 1)] == days["W1", date(2025, 5, 31)] == days["W2", date(2025, 6, 30)] == [1, 0, 0]
@@ -223,7 +256,11 @@ def test_daily_tags_on_hand(answer):
 
 def test_linen_turnaround(answer):
     log = [seen(1, "A", None, NINE, "picking"), seen(2, "A", None, TEN, "picking"), seen(3, "A", None, at("10:30"))]
-    log += [seen(4, "A", None, NOON, "picking"), seen(5, "A", None, NOON), seen(6, "A", None, at("00:00", "2025-06-02"), "picking")]
+    log += [
+        seen(4, "A", None, NOON, "picking"),
+        seen(5, "A", None, NOON),
+        seen(6, "A", None, at("00:00", "2025-06-02"), "picking"),
+    ]
     assert answer("linen_turnaround", {TAG_LOG: log, TAG_ITEMS: [item("A", "")]}) == [
         ("(none)", date(2025, 5, 26), 2, 2, 0.75, 1.5),
         ("(none)", date(2025, 6, 2), 1, 0, None, None),
@@ -232,7 +269,12 @@ def test_linen_turnaround(answer):
 
 def test_pick_job_progress(answer):
     tours = [(2, "c1", "L2", "Two"), (1, "c1", "L1", None), (3, "c4", "L4", "Four"), (4, "", "L5", "Five")]
-    picks = [pick(1, "c1", "END", "A,a", True), pick(2, "c1", "END", "A", None), pick(3, "c2", "end", None), pick(4, "c3", "END", ",", True)]
+    picks = [
+        pick(1, "c1", "END", "A,a", True),
+        pick(2, "c1", "END", "A", None),
+        pick(3, "c2", "end", None),
+        pick(4, "c3", "END", ",", True),
+    ]
     assert answer("pick_job_progress", {CLEANING_TOURS: tours, PICK_STAGING: picks}) == [
         ("c1", True, "L1", None, 2, 2, "waiting"),
         ("c2", False, None, None, 1, 0, "open"),
@@ -285,7 +327,10 @@ def test_reader_sync_status(answer):
     reads = [{"row_no": 0, "hardware_key": "G1", "read_id": read_id, "processed": flag} for read_id, flag in staged]
     reads = [read | {"row_no": row_no, "read_timestamp": NINE if row_no else TEN} for row_no, read in enumerate(reads)]
     tables = {GATE_STAGING: reads, GATE_READERS: [("G2",), ("",)], TAG_LOG: [(1, "gate", "s1"), (2, "handheld", "s2")]}
-    assert answer("reader_sync_status", tables) == [("G1", False, 6, 4, 1, 1, 1, TEN), ("G2", True, 0, 0, 0, 0, 0, None)]
+    assert answer("reader_sync_status", tables) == [
+        ("G1", False, 6, 4, 1, 1, 1, TEN),
+        ("G2", True, 0, 0, 0, 0, 0, None),
+    ]
 
 
 def test_stock_quantity_audit(answer):
@@ -299,8 +344,16 @@ def test_stock_quantity_audit(answer):
 
 def test_stock_movement_outcomes(answer):
     entries = [entry(1, REGULAR_ISSUE, bathmat="-2", bathtowel="1", bathrobe="1", pillowcase="0", done=DONE_MARK[0])]
-    entries += [entry(2, REGULAR_RECEIPT, stockroom=None, bathmat="1"), entry(3, DEFECTIVE, bathmat="1", done=f" {DONE_MARK}")]
-    balances = [(9, "D1", None, MAT, None, "x"), (8, "D1", None, MAT), (7, "D1", None, TOWEL, None, " "), (6, None, None, MAT)]
+    entries += [
+        entry(2, REGULAR_RECEIPT, stockroom=None, bathmat="1"),
+        entry(3, DEFECTIVE, bathmat="1", done=f" {DONE_MARK}"),
+    ]
+    balances = [
+        (9, "D1", None, MAT, None, "x"),
+        (8, "D1", None, MAT),
+        (7, "D1", None, TOWEL, None, " "),
+        (6, None, None, MAT),
+    ]
     columns = ("row_no", "sku_name", "delta", "balance_row_no", "outcome")
     assert answer("stock_movement_outcomes", {STOCK_FORM: entries, STOCK_BALANCES: balances}, *columns) == [
         (1, "bathmat", 2, 8, "applied"),
@@ -311,7 +364,11 @@ def test_stock_movement_outcomes(answer):
 
 
 def test_stock_daily_movements(answer):
-    lines = [(REGULAR_RECEIPT, "2025/6/1", "5"), (EXTRA_RECEIPT, "2025/06/01 23:59:59", "1"), (DEFECTIVE, "2025/6/1", "-1")]
+    lines = [
+        (REGULAR_RECEIPT, "2025/6/1", "5"),
+        (EXTRA_RECEIPT, "2025/06/01 23:59:59", "1"),
+        (DEFECTIVE, "2025/6/1", "-1"),
+    ]
     lines += [(TRANSFER_OUT, "2025/6/3", "9"), (REGULAR_ISSUE, "2025/6/31", "1"), (REGULAR_ISSUE, "2025/6/2", "0")]
     entries = [entry(row_no, category, day, bathmat=cell) for row_no, (category, day, cell) in enumerate(lines)]
     assert answer("stock_daily_movements", {STOCK_FORM: entries}) == [
@@ -322,7 +379,10 @@ def test_stock_daily_movements(answer):
 
 def test_gate_staging_to_inventory(answer):
     staged = [("r1", "G1", "A"), ("r1", "G1", "B"), ("s7", "G1", "C"), ("r4", "G2", "D")]
-    reads = [(row_no, read_id, NINE, reader, tag, *[None] * 5, "FALSE") for row_no, (read_id, reader, tag) in enumerate(staged)]
+    reads = [
+        (row_no, read_id, NINE, reader, tag, *[None] * 5, "FALSE")
+        for row_no, (read_id, reader, tag) in enumerate(staged)
+    ]
     tables = {
         GATE_STAGING: reads,
         API_REQUESTS: [(1, "gate_sync", datetime.now(UTC), json.dumps({"hardwareKey": "G1"}))],

@@ -149,7 +149,9 @@ def _dense(entries: DataFrame, size: int) -> np.ndarray:
     return array
 
 
-def _items(benchmark: DataFrame, frequencies: np.ndarray, seed_words: int, min_words: int, max_sharing: int) -> DataFrame:
+def _items(
+    benchmark: DataFrame, frequencies: np.ndarray, seed_words: int, min_words: int, max_sharing: int
+) -> DataFrame:
     """Each distinct item of at least ``min_words``: its key and id, its own words as ``item``, and its ``seeds``."""
 
     def split(batch: pa.RecordBatch) -> Columns:
@@ -178,8 +180,8 @@ def _items(benchmark: DataFrame, frequencies: np.ndarray, seed_words: int, min_w
     item = f"item_id {benchmark.schema['item_id'].dataType.simpleString()}, item array<long>"
     texts = benchmark.select("item_id", F.make_valid_utf8("text").alias("text"))
     worded = map_rows(texts, split, f"{item}, grams array<long>").where(F.size("item") >= min_words)
-    distinct = worded.groupBy(F.xxhash64("item").alias("item_key"), "item", "grams").agg(F.min("item_id").alias("item_id"))
-    distinct = stash(distinct, "items")
+    equals = worded.groupBy(F.xxhash64("item").alias("item_key"), "item", "grams")
+    distinct = stash(equals.agg(F.min("item_id").alias("item_id")), "items")
     grams = distinct.select("item_key", F.explode(F.array_distinct("grams")).alias("gram"))
     common = per_key(grams, ["gram"], F.count("*").alias("n")).where(F.col("n") > max_sharing)
     templates = grams.join(common, "gram").groupBy("item_key").agg(F.collect_list("gram").alias("template"))
@@ -224,7 +226,11 @@ def _align_pairs(passages: DataFrame, seeds: DataFrame, items: DataFrame) -> Dat
 
     def align(batch: pa.RecordBatch) -> Columns:
         points, ends = smith_waterman(batch["passage"], batch["item"])
-        found = {"points": points, "end_word": batch["start"].to_numpy() + ends, "n_words": batch["item"].value_lengths()}
+        found = {
+            "points": points,
+            "end_word": batch["start"].to_numpy() + ends,
+            "n_words": batch["item"].value_lengths(),
+        }
         return {name: batch[name] for name in ("doc_id", "version", "item_key")} | found
 
     passages = passages.withColumn("passage_key", F.xxhash64(*DOCUMENT, "start"))

@@ -48,6 +48,8 @@ _LETTER_RANGES = {
     "HANGUL": "가힣",
     "CJK": "一龥",
 }
+# The range that each character of a form stands for. ``f`` and ``F`` are the letters among hex digits.
+_ALPHABETS = {ends[0]: ends for ends in ("09", "az", "AZ", *_LETTER_RANGES.values())} | {"f": "af", "F": "AF"}
 # After so many collisions a stand-in may outgrow its form, which then has too few values left.
 _ATTEMPTS_IN_FORM = 6
 
@@ -191,9 +193,8 @@ def _sample_of(character: str) -> str:
 
 
 def _alphabet(sample: str) -> list[str]:
-    """The characters that ``sample`` stands for; ``f`` and ``F`` stand for the letters among hex digits."""
-    ranges = {"0": "09", "a": "az", "A": "AZ", "f": "af", "F": "AF"} | {ends[0]: ends for ends in _LETTER_RANGES.values()}
-    first, last = ranges.get(sample, sample * 2)
+    """The characters that ``sample`` stands for. Punctuation stands for itself."""
+    first, last = _ALPHABETS.get(sample, sample * 2)
     return [chr(point) for point in range(ord(first), ord(last) + 1)]
 
 

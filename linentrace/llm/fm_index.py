@@ -83,7 +83,9 @@ class FMIndex:
         first, at = bounds[:-1], bounds[1:] - 1
         interval, length = np.repeat(everything, len(at), axis=1), np.zeros(len(at), np.int64)
         while len(reading := np.flatnonzero(at >= first)):
-            first, at, ages, length, interval = (state.take(reading, -1) for state in (first, at, ages, length, interval))
+            first, at, ages, length, interval = (
+                state.take(reading, -1) for state in (first, at, ages, length, interval)
+            )
             symbol = symbols[at].astype(np.int64)
             extended = self.starts[symbol] + self.transform.rank(symbol, interval)
             stuck = np.flatnonzero(~self._has_older(extended, ages))

@@ -18,7 +18,16 @@ from pyspark.sql import functions as F
 
 from linentrace.llm.batches import MEGABYTE, Columns, map_column, map_rows
 from linentrace.llm.documents import stash, with_fields
-from linentrace.llm.flat import bounds_of, code_points, flat_bytes, gram_hashes, mix, number_distinct, to_binaries, translate
+from linentrace.llm.flat import (
+    bounds_of,
+    code_points,
+    flat_bytes,
+    gram_hashes,
+    mix,
+    number_distinct,
+    to_binaries,
+    translate,
+)
 
 UNDETERMINED = "und"
 
@@ -78,7 +87,8 @@ def fit_language_models(
         (F.pmod(F.xxhash64("text"), F.lit(_HELD_BACK_EVERY)) == 0).alias("held_back"),
         F.make_valid_utf8("text").alias("text"),
     )
-    seen = map_rows(rows, partial(_count_grams, order=order), "lang string, gram binary, n long, n_fit long", 4 * MEGABYTE)
+    schema = "lang string, gram binary, n long, n_fit long"
+    seen = map_rows(rows, partial(_count_grams, order=order), schema, 4 * MEGABYTE)
     counts = stash(seen.groupBy("lang", "gram").agg(F.sum("n").alias("n"), F.sum("n_fit").alias("n_fit")), "grams")
     shares = counts.join(counts.groupBy("lang").agg(F.sum("n").alias("total")), "lang")
     frequent = (
@@ -165,7 +175,8 @@ def _count_grams(batch: pa.RecordBatch, order: int) -> Columns:
         real = grams.distinct[:, -1] != _PADDING
         n = np.bincount(grams.numbers)[real]
         spelled = to_binaries(grams.distinct[real], 4 * order * np.arange(len(n) + 1))
-        parts.append(pa.record_batch({"lang": pa.repeat(lang, len(n)), "gram": spelled, "n": n, "n_fit": n * (not held_back)}))
+        columns = {"lang": pa.repeat(lang, len(n)), "gram": spelled, "n": n, "n_fit": n * (not held_back)}
+        parts.append(pa.record_batch(columns))
     counted = pa.concat_batches(parts)
     return dict(zip(counted.column_names, counted.columns, strict=True))
 
@@ -195,8 +206,8 @@ def _kneser_ney(grams: np.ndarray, counts: np.ndarray) -> list[_Order]:
         contexts, context, followers = np.unique(_row_hashes(grams[:, :-1]), return_inverse=True, return_counts=True)
         totals = np.bincount(context, counts)
         hashes, by_hash = np.unique(_row_hashes(grams), return_index=True)
-        discounted = (counts - _DISCOUNT) / totals[context]
-        orders.insert(0, _Order(_Lookup(hashes, discounted[by_hash]), _Lookup(contexts, _DISCOUNT * followers / totals)))
+        discounted = _Lookup(hashes, ((counts - _DISCOUNT) / totals[context])[by_hash])
+        orders.insert(0, _Order(discounted, _Lookup(contexts, _DISCOUNT * followers / totals)))
         _, example, counts = np.unique(_row_hashes(grams[:, 1:]), return_index=True, return_counts=True)
         grams = grams[example, 1:]
     return orders

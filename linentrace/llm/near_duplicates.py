@@ -122,7 +122,9 @@ def _tiles(circles: DataFrame, block_docs: int) -> DataFrame:
     )
     own, other = F.col("own"), F.col("other")
     tile = F.xxhash64("leader", F.least(own, other), F.greatest(own, other))
-    return met.select(tile.alias("tile"), *DOCUMENT, "group", (own <= other).alias("left"), (own >= other).alias("right"))
+    return met.select(
+        tile.alias("tile"), *DOCUMENT, "group", (own <= other).alias("left"), (own >= other).alias("right")
+    )
 
 
 def _links(circles: DataFrame, members: DataFrame, shingle_words: int, threshold: float, block_docs: int) -> DataFrame:

@@ -66,7 +66,9 @@ def nearest_neighbours(
     tiles = F.when(F.col("asks"), F.sequence(block * n_shards, (block + 1) * n_shards - 1)).otherwise(
         F.sequence(shard, F.lit(n_blocks * n_shards - 1), F.lit(n_shards))
     )
-    coded = both.withColumn("code", map_column(both, F.col("embedding"), partial(_codes, projection=projection), "binary"))
+    coded = both.withColumn(
+        "code", map_column(both, F.col("embedding"), partial(_codes, projection=projection), "binary")
+    )
     found = map_groups(
         coded.withColumn("tile", F.explode(tiles)),
         "tile",

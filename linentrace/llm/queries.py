@@ -64,7 +64,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, by models of the three quarters that are not held out."""
     docs = read_table(spark, data_dir, "documents")
     identified = identify_language(docs, fit_language_models(docs.where(~is_held_out())))
-    return identified.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score", "bits_per_char", "rejected")
+    return identified.select(
+        "doc_id", is_held_out().alias("held_out"), "lang_pred", "score", "bits_per_char", "rejected"
+    )
 
 
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +112,8 @@ def repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text without the lines that are similar to an earlier line, and how many it had and lost."""
-    return remove_similar_lines(read_table(spark, data_dir, "documents")).select("doc_id", "text", "n_lines", "n_removed")
+    cleaned = remove_similar_lines(read_table(spark, data_dir, "documents"), threshold=0.8)
+    return cleaned.select("doc_id", "text", "n_lines", "n_removed")
 
 
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,8 +63,8 @@ def read_shards(spark: SparkSession, layout: Layout) -> DataFrame:
     for paths in layout.files:
         first_slots += zip(paths, np.cumsum([0] + [counts.get(path, 0) for path in paths]).tolist(), strict=False)
     placed = rows.join(_small_table(spark, first_slots, "file string, first_slot long"), "file")
-    slot = F.col("first_slot") + F.col("row_index")
-    return placed.select(F.col("doc").withField("shard", F.col("shard")).withField("slot", slot).alias("doc")).select("doc.*")
+    doc = F.col("doc").withField("shard", F.col("shard")).withField("slot", F.col("first_slot") + F.col("row_index"))
+    return placed.select(doc.alias("doc")).select("doc.*")
 
 
 def reshard(
@@ -196,7 +196,9 @@ class _Blocking(NamedTuple):
         return bucketed.join(self.pieces, ["shard", "bucket"], "left").withColumn("piece", piece)
 
 
-def _fill(flow: np.ndarray, capacities: np.ndarray, sources: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _fill(
+    flow: np.ndarray, capacities: np.ndarray, sources: np.ndarray, sizes: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """The new shard of each block, taken largest first, and the bytes that the shard held before it.
 
     A block follows the flow from its shard that has the most left to carry. If that would overfill a shard by

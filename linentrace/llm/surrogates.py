@@ -44,7 +44,9 @@ def replace_personal_data(docs: DataFrame, secret: str) -> DataFrame:
     replacement = F.struct("start", "end", "kind", "stand_in")
     assigned = mentions.join(_assign_stand_ins(mentions, key), "entity").groupBy(*DOCUMENT)
     marked = with_findings(docs, assigned.agg(F.sort_array(F.collect_set(replacement)).alias("replacements")))
-    affected = F.when(F.col("replacements").isNotNull(), F.struct(F.make_valid_utf8("text").alias("text"), "replacements"))
+    affected = F.when(
+        F.col("replacements").isNotNull(), F.struct(F.make_valid_utf8("text").alias("text"), "replacements")
+    )
     return marked.withColumns(
         {
             "text": F.coalesce(map_column(marked, affected, _splice, "string"), "text"),
@@ -80,9 +82,8 @@ def _entity(kind: str, spelling: str, key: bytes) -> bytes:
 
 def _detect(batch: pa.RecordBatch, key: bytes) -> Columns:
     texts = batch["text"].fill_null("")
-    formatted, names = (
-        pc.match_substring_regex(texts, test).to_numpy(zero_copy_only=False) for test in (MAY_HOLD_FORMATTED, MAY_HOLD_NAME)
-    )
+    formatted = np.array(pc.match_substring_regex(texts, MAY_HOLD_FORMATTED))
+    names = np.array(pc.match_substring_regex(texts, MAY_HOLD_NAME))
     rows = np.flatnonzero(formatted | names)
     mentions = [
         [

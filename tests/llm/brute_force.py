@@ -32,7 +32,9 @@ def kept_words(rows: list[tuple], length: int) -> dict[int, list[bytes]]:
 def kept_lines(rows: list[tuple], threshold: str) -> dict[int, str | None]:
     """Per id the text without the lines that are similar to an earlier one."""
     lines = [(doc_id, line) for doc_id, text in sorted(rows) for line in (text or "").split("\n")]
-    later = {second for _, second in _similar_pairs([set(line.lower().encode().split()) for _, line in lines], threshold)}
+    later = {
+        second for _, second in _similar_pairs([set(line.lower().encode().split()) for _, line in lines], threshold)
+    }
     kept = defaultdict(list)
     for number, (doc_id, line) in enumerate(lines):
         kept[doc_id] += [] if number in later else [line]

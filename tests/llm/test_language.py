@@ -42,7 +42,9 @@ def test_cross_entropy_equals_the_formula(spark):
     counts = Counter(gram for text in training for gram in grams(text))
     models = fit_language_models(corpus(spark, [(0, text, "en") for text in training], LABELLED), order=3)
     for text, bits in rows_of(identify_language(corpus(spark, enumerate(asked)), models), "text", "bits_per_char"):
-        assert bits == pytest.approx(-sum(math.log2(probability(gram, counts)) for gram in grams(text)) / len(grams(text)))
+        assert bits == pytest.approx(
+            -sum(math.log2(probability(gram, counts)) for gram in grams(text)) / len(grams(text))
+        )
 
 
 def test_new_texts_are_identified_and_unknown_languages_rejected(spark, models):
@@ -58,7 +60,15 @@ def test_new_texts_are_identified_and_unknown_languages_rejected(spark, models):
 def test_odd_rows(spark, models):
     draw = random.Random(3)
     mostly_east = f"{text_in(draw, SYLLABLES['north'], 20_000)} {text_in(draw, SYLLABLES['east'], 300_000)}"
-    rows = [(None, "misu téra"), (1, None), (2, ""), (3, "12 ́ ?!"), (4, "VENDOR ish"), (4, "VENDOR ish"), (5, mostly_east)]
+    rows = [
+        (None, "misu téra"),
+        (1, None),
+        (2, ""),
+        (3, "12 ́ ?!"),
+        (4, "VENDOR ish"),
+        (4, "VENDOR ish"),
+        (5, mostly_east),
+    ]
     result = identify_language(with_clashes(corpus(spark, rows), "score", "lang_pred"), models)
     expected = ["north", "und", "und", "und", "south", "south", "east"]
     assert [lang for _, lang in rows_of(result, "doc_id", "lang_pred")] == expected
@@ -74,5 +84,7 @@ def test_a_tie_goes_to_the_first_language_and_models_are_bounded(spark):
 
 def test_empty_tables(spark, models):
     assert identify_language(corpus(spark, []), models).collect() == []
-    result = identify_language(corpus(spark, [(1, "words"), (2, "1")]), fit_language_models(corpus(spark, [], LABELLED)))
+    result = identify_language(
+        corpus(spark, [(1, "words"), (2, "1")]), fit_language_models(corpus(spark, [], LABELLED))
+    )
     assert rows_of(result, "doc_id", "lang_pred", "score", "rejected") == [(1, "und", 0, False), (2, "und", 0, True)]

@@ -16,7 +16,11 @@ from tests.support import rows_of
 @pytest.mark.parametrize(("shared", "deviation"), [(160, 0.035), (190, 0.02)])
 def test_odd_sketches_estimate_high_similarities_closely(shared, deviation):
     own = (200 - shared) // 2
-    texts = [" ".join(f"{pair}-{word}" for word in range(start, start + own + shared)) for start in (0, own) for pair in range(300)]
+    texts = [
+        " ".join(f"{pair}-{word}" for word in range(start, start + own + shared))
+        for start in (0, own)
+        for pair in range(300)
+    ]
     samples = minhash.minhash_samples(minhash.shingle_sets(pa.array(texts), 1))
     estimates = minhash.estimate_similarities(*np.split(minhash.odd_sketches(samples), 2))
     assert estimates.diagonal().mean() == pytest.approx(shared / 200, abs=0.01)
@@ -35,7 +39,16 @@ def test_groups_equal_brute_force(spark, width, threshold, block_docs):
 
 def test_odd_rows_and_the_exact_threshold(spark):
     long_text = " ".join(f"w{number}" for number in range(300_000))
-    rows = [(None, "a b c d"), (1, "a b c d"), (1, "a b c d"), (2, "A b c d e"), (3, "a b c"), (4, None), (5, ""), (6, "")]
+    rows = [
+        (None, "a b c d"),
+        (1, "a b c d"),
+        (1, "a b c d"),
+        (2, "A b c d e"),
+        (3, "a b c"),
+        (4, None),
+        (5, ""),
+        (6, ""),
+    ]
     rows += [(7, "É"), (8, "é"), (9, long_text), (10, f"{long_text} more")]
     result = near_duplicate_groups(with_clashes(corpus(spark, rows), "kept", "component_id"), shingle_words=1)
     assert rows_of(result, "doc_id", "n_shingles", "component_id", "kept") == [

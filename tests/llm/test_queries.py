@@ -28,7 +28,9 @@ def docs(folder):
 
 
 def read(folder, table, *columns):
-    return sorted(tuple(row.values()) for row in pq.read_table(f"{folder}/{table}.parquet", columns=list(columns)).to_pylist())
+    return sorted(
+        tuple(row.values()) for row in pq.read_table(f"{folder}/{table}.parquet", columns=list(columns)).to_pylist()
+    )
 
 
 def digest(data: bytes) -> str:
@@ -105,7 +107,9 @@ def test_deduplicated_lines(spark, sample_dirs):
 
 
 def test_embedding_neighbours(spark, folder):
-    ids, matrix = map(np.array, zip(*[row for row in read(folder, "embeddings", "vec_id", "embedding") if row[1]], strict=True))
+    ids, matrix = map(
+        np.array, zip(*[row for row in read(folder, "embeddings", "vec_id", "embedding") if row[1]], strict=True)
+    )
     exact = set()
     for row in np.flatnonzero(ids % 20 == 0):
         nearest = np.argsort(-(matrix @ matrix[row]), kind="stable")

@@ -20,7 +20,9 @@ from tests.support import rows_of
 
 runs = st.tuples(st.sampled_from([b"\x00", b"a", b"b", b"ab", b"cba", b"\xff"]), st.integers(1, 20))
 repetitive_bytes = st.lists(runs, min_size=1, max_size=12).map(lambda parts: b"".join(run * n for run, n in parts))
-sequences = st.lists(st.tuples(st.integers(0, 3), st.lists(st.integers(0, 2), min_size=1, max_size=25)), min_size=1, max_size=6)
+sequences = st.lists(
+    st.tuples(st.integers(0, 3), st.lists(st.integers(0, 2), min_size=1, max_size=25)), min_size=1, max_size=6
+)
 
 
 @settings(max_examples=300, deadline=None)
@@ -69,7 +71,9 @@ def test_repeated_bytes_equal_brute_force(spark, length, max_crowd):
 def test_repeated_words_equal_brute_force(spark, length, max_crowd):
     rows = tangled_texts(length, 150, 60)
     result = remove_repeated_words(corpus(spark, rows), length, max_crowd)
-    assert {doc_id: kept.encode().split() for doc_id, kept in rows_of(result, "doc_id", "kept")} == kept_words(rows, length)
+    assert {
+        doc_id: kept.encode().split() for doc_id, kept in rows_of(result, "doc_id", "kept")
+    } == kept_words(rows, length)
 
 
 def test_overlapping_repeats_in_periodic_texts_equal_brute_force(spark):
@@ -92,7 +96,15 @@ def test_odd_rows_lose_the_stated_bytes(spark):
 
 
 def test_odd_rows_lose_the_stated_words(spark):
-    rows = [(None, "a b c"), (1, "a b c a b c"), (1, "a b c a b c"), (2, "x a\tb  c\ny"), (2, "x y z"), (3, None), (4, "")]
+    rows = [
+        (None, "a b c"),
+        (1, "a b c a b c"),
+        (1, "a b c a b c"),
+        (2, "x a\tb  c\ny"),
+        (2, "x y z"),
+        (3, None),
+        (4, ""),
+    ]
     result = remove_repeated_words(with_clashes(corpus(spark, rows), "spans", "kept"), 3)
     kept = [kept for _, _, kept in rows_of(result, "doc_id", "text", "kept")]
     assert kept == ["a b c", "a b c a b c", "a b c a b c", "x \ny", "x y z", "", ""]

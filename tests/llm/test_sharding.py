@@ -58,7 +58,9 @@ def hundred_byte_rows(spark, first, count):
 
 
 def test_only_the_excess_moves_and_only_changed_shards_are_written(spark, layout_of, tmp_path):
-    old = layout_of(hundred_byte_rows(spark, 0, 700), hundred_byte_rows(spark, 1000, 400), hundred_byte_rows(spark, 2000, 100))
+    old = layout_of(
+        hundred_byte_rows(spark, 0, 700), hundred_byte_rows(spark, 1000, 400), hundred_byte_rows(spark, 2000, 100)
+    )
     new, transfers = reshard(spark, old, 3, str(tmp_path / "new"), file_bytes=15_000)
     assert [transfer[:2] for transfer in transfers] == [(0, 2)]
     assert transfers[0].size == pytest.approx(30_000, abs=200)
@@ -80,7 +82,9 @@ def test_a_closed_shard_goes_where_it_costs_least(spark, layout_of, tmp_path):
 def test_odd_rows_and_a_very_common_text(spark, layout_of, tmp_path):
     draw = random.Random(1)
     rows = [(number, "é" * draw.randrange(200) + str(number % 900)) for number in range(1000)]
-    rows += [(number, "common " * 30) for number in range(1000, 2000)] + [(None, None), (None, ""), (7, "twice"), (7, "twice")]
+    rows += [
+        (number, "common " * 30) for number in range(1000, 2000)
+    ] + [(None, None), (None, ""), (7, "twice"), (7, "twice")]
     old = layout_of(with_clashes(corpus(spark, rows), "shard", "slot", "size", "target", "part", "_metadata"))
     new, _ = reshard(spark, old, 8, str(tmp_path / "new"))
     sizes = shard_sizes(spark, new)

@@ -38,14 +38,22 @@ def test_mentions(text, expected):
 
 
 def replaced(spark, texts, secret="made up"):
-    return [text for _, text in rows_of(replace_personal_data(corpus(spark, enumerate(texts)), secret), "doc_id", "text")]
+    return [
+        text for _, text in rows_of(replace_personal_data(corpus(spark, enumerate(texts)), secret), "doc_id", "text")
+    ]
 
 
 def test_formats_check_digits_and_coreference_are_kept(spark):
     def shape(text):
         return re.sub("[a-z]", "a", re.sub("[A-Z]", "A", re.sub("[а-я]", "я", re.sub("[0-9]", "9", text))))
 
-    texts = ["Jo.12@post.example.org", "jo.12@post.example.org", "иван@example.org", "+1 (017) 555-0113", "017-555-0113"]
+    texts = [
+        "Jo.12@post.example.org",
+        "jo.12@post.example.org",
+        "иван@example.org",
+        "+1 (017) 555-0113",
+        "017-555-0113",
+    ]
     texts += ["4111-1111-1111-1111", "GB82 WEST 1234 5698 7654 32", "at 192.0.2.17.", 'key = "00ff00ff00ff"']
     new = replaced(spark, texts)
     assert all(after != before and shape(after) == shape(before) for before, after in zip(texts, new, strict=True))
@@ -61,11 +69,18 @@ def test_formats_check_digits_and_coreference_are_kept(spark):
 
 @pytest.mark.parametrize(
     ("text", "script", "gender"),
-    [("Laura Quill", "LATIN", "female"), ("Mr. Xan Quill", "LATIN", "male"), ("Иван Зорин", "CYRILLIC", "male"), ("佐藤恵子", "CJK", "female")],
+    [
+        ("Laura Quill", "LATIN", "female"),
+        ("Mr. Xan Quill", "LATIN", "male"),
+        ("Иван Зорин", "CYRILLIC", "male"),
+        ("佐藤恵子", "CJK", "female"),
+    ],
 )
 def test_given_names_keep_gender_and_script(text, script, gender):
     (form,) = [mention.form for mention in find_mentions(text) if mention.form.startswith("given")]
-    assert {invent("name", form, 0, random.Random(seed)) for seed in range(50)} <= set(GIVEN_NAMES[script, gender].split())
+    assert {
+        invent("name", form, 0, random.Random(seed)) for seed in range(50)
+    } <= set(GIVEN_NAMES[script, gender].split())
 
 
 def test_names_corefer_within_and_across_documents(spark):
@@ -92,7 +107,14 @@ def test_odd_rows(spark):
     found = rows_of(result.selectExpr("doc_id", "size(replacements)", "text"))
     new = found[0][2]
     assert new != mail
-    assert found == [(None, 1, new), (1, 0, None), (2, 0, ""), (3, 0, "clean"), *[(3, 1, new)] * 2, (4, 1, rows[-1][1].replace(mail, new))]
+    assert found == [
+        (None, 1, new),
+        (1, 0, None),
+        (2, 0, ""),
+        (3, 0, "clean"),
+        *[(3, 1, new)] * 2,
+        (4, 1, rows[-1][1].replace(mail, new)),
+    ]
     assert_passed_through(result)
 
 

@@ -13,12 +13,12 @@ from linentrace.sources.store import Store
 from linentrace.sources.tables import GATE_READERS
 from tests.support import assert_equals_sql, sql_of
 
+UNSCALABLE_NODES = ("CartesianProduct", "NestedLoopJoin", "Python", "InArrow", "InPandas")
+
 
 def assert_scalable(rows: DataFrame) -> None:
     plan = rows._jdf.queryExecution().executedPlan().toString()
-    assert not [
-        node for node in ("CartesianProduct", "NestedLoopJoin", "Python", "InArrow", "InPandas") if node in plan
-    ]
+    assert not [node for node in UNSCALABLE_NODES if node in plan]
 
 
 def compare(spark, data_dir: str, name: str) -> None:
@@ -44,10 +44,10 @@ def inspected_writes():
 @pytest.fixture(scope="module", params=["sample", "odd", "idle"])
 def comparisons(request, spark, inspected_writes):
     """The selected comparisons on one set of tables, run several at a time, since each leaves most cores idle."""
-    is_sample = request.param == "sample"
-    folder = request.getfixturevalue("sample_dirs") / "sf0.001" if is_sample else request.getfixturevalue(
-        f"{request.param}_dir"
-    )
+    if request.param == "sample":
+        folder = request.getfixturevalue("sample_dirs") / "sf0.001"
+    else:
+        folder = request.getfixturevalue(f"{request.param}_dir")
     cases = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
     names = [case["name"] for case in cases if case["comparisons"] == request.param]
     pool = ThreadPoolExecutor(4)

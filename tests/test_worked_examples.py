@@ -98,9 +98,8 @@ def test_skip_log_retention(answer):
 
 
 def test_submission_batches(answer):
-    scans = [
-        scan(10 * seq, "s", "A,A") for seq in range(10, 0, -1)
-    ] + [scan(5, "s", None), scan(1, "s", "A", processed=None)]
+    scans = [scan(10 * seq, "s", "A,A") for seq in range(10, 0, -1)]
+    scans += [scan(5, "s", None), scan(1, "s", "A", processed=None)]
     picks = [pick(7, None, "END", "A, ,B"), pick(8, "c", MAT, "A"), pick(9, "c", "END", "A", formatted=None)]
     assert answer("submission_batches", {HANDHELD_STAGING: scans, PICK_STAGING: picks}) == [
         ("handheld", 1, 5, 90, 10, 18),
@@ -112,9 +111,8 @@ def test_submission_batches(answer):
 def test_ledger_gap_audit(answer):
     log = [seen(seq, tag, place, None, log_id="s") for seq, (tag, place) in enumerate(["AW", "AW", "BW", ("C", "")])]
     log += [seen(8, "A", "W", None), seen(9, "A", "W", None)]
-    ledger = [
-        ("s", tag, "receiving") for tag in ("A", "A", "C", "")
-    ] + [("s8", "A", "receiving"), (None, "A", "picking")]
+    ledger = [("s", tag, "receiving") for tag in ("A", "A", "C", "")]
+    ledger += [("s8", "A", "receiving"), (None, "A", "picking")]
     assert answer("ledger_gap_audit", {TAG_LOG: log, LEDGER: ledger}) == [("receiving", "s", 2, 2, 1, 1)]
 
 

@@ -4,6 +4,8 @@ A stage is a function of the session, the documents that the stage before it kep
 All but the last return the columns that they were given. Empty input gives empty output.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from linentrace.llm.language import fit_language_models, identify_language
 from linentrace.llm.lines import remove_similar_lines
 from linentrace.llm.near_duplicates import drop_near_duplicates
 from linentrace.llm.queries import default_vocabulary, is_held_out, read_table
+from linentrace.session import session_builder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -84,3 +87,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _shielded(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``text`` beside the whole ``row``, where an operator's columns cannot replace any of it."""
     return docs.select("doc_id", "text", F.struct("*").alias("row"))
+
+
+def main() -> None:
+    """Run all stages on a folder of tables and write the tokenized documents."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("data", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the result as Parquet")
+    args = parser.parse_args()
+    run(session_builder("corpus pipeline").getOrCreate(), args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

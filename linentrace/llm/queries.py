@@ -1,10 +1,12 @@
 """Each corpus operator on the whole tables of a folder, with its usual parameters, as ``query(spark, data_dir)``.
 
-Where the real output is as large as the corpus, the query reports its sizes and digests instead.
+Where the real output is as large as the corpus, the query reports its sizes and digests instead. Beside
+those that SQL can state stands, as ``<NAME>_SQL``, that statement for DuckDB, with which the tests compare them.
 """
 
 import os
 from pathlib import Path
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +30,15 @@ _TRIAL_SECRET = "trial"
 _WORD = r"[^\x20\x09-\x0D]+"
 
 
+def _similar_pairs(sets: str, key: str) -> str:
+    """SQL for the ``earlier`` and ``later`` ``key`` of all ``sets`` whose ``elements`` have a similarity of 0.8."""
+    members = f"(SELECT {key} AS id, len(elements) AS size, unnest(elements) AS element FROM {sets})"
+    return f"""(
+        SELECT a.id AS earlier, b.id AS later FROM {members} a JOIN {members} b USING (element)
+        WHERE a.id < b.id AND 5 * least(a.size, b.size) >= 4 * greatest(a.size, b.size)
+        GROUP BY a.id, b.id, a.size, b.size HAVING 5 * count(*) >= 4 * (a.size + b.size - count(*)))"""
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``name`` of a folder."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -81,6 +92,25 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+REPEATED_BYTES_SQL = """
+    WITH texts AS (SELECT doc_id, encode(coalesce(text, '')) AS data FROM documents),
+    windows AS (
+        SELECT doc_id, place, md5_number(data[place : place + 399]) AS digest
+        FROM (SELECT *, unnest(range(1, octet_length(data) - 398)) AS place FROM texts)),
+    marks AS (
+        SELECT doc_id, place, true AS repeats FROM windows QUALIFY count(*) OVER (PARTITION BY digest) > 1
+        UNION ALL SELECT doc_id, octet_length(data) + 1, false FROM texts),
+    gaps AS (
+        SELECT *, lag(place + 400, 1, 1) OVER (PARTITION BY doc_id ORDER BY place) AS since FROM marks
+        QUALIFY since < place OR since = 1),
+    remains AS (
+        SELECT doc_id, octet_length(data) AS n_bytes, count(*) FILTER (repeats) AS n_spans,
+            unhex(string_agg(if(since < place, hex(data[since : place - 1]), ''), '' ORDER BY place)) AS kept
+        FROM gaps JOIN texts USING (doc_id) GROUP BY ALL)
+    SELECT doc_id, n_bytes, n_bytes - octet_length(kept) AS n_removed, n_spans, sha256(kept) AS kept_sha256
+    FROM remains"""
+
+
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document lies once the files of the table are resharded into 40 shards of equal bytes."""
     old = layout_of_files(read_table(spark, data_dir, "documents"))
@@ -110,12 +140,38 @@ def repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+REPEATED_WORDS_SQL = f"""
+    WITH texts AS (SELECT doc_id, regexp_extract_all(coalesce(text, ''), '{_WORD}') AS words FROM documents),
+    windows AS (
+        SELECT *, CASE WHEN count(*) OVER ahead = 50 THEN md5(array_to_string(list(word) OVER ahead, ' ')) END AS digest
+        FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts)
+        WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING)),
+    judged AS (
+        SELECT *, bool_or(known) OVER (PARTITION BY doc_id ORDER BY place ROWS 49 PRECEDING) AS removed FROM (
+            SELECT *, digest IS NOT NULL AND doc_id > min(doc_id) OVER (PARTITION BY digest) AS known FROM windows))
+    SELECT doc_id, count(word) AS n_words, count(word) FILTER (removed) AS n_removed,
+        sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
+    FROM texts LEFT JOIN judged USING (doc_id) GROUP BY ALL"""
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text without the lines that are similar to an earlier line, and how many it had and lost."""
     cleaned = remove_similar_lines(read_table(spark, data_dir, "documents"), threshold=0.8)
     return cleaned.select("doc_id", "text", "n_lines", "n_removed")
 
 
+DEDUPLICATED_LINES_SQL = f"""
+    WITH lines AS (
+        SELECT *, row_number() OVER (ORDER BY doc_id, line_no) AS place,
+            list_distinct(regexp_extract_all(lower(line), '{_WORD}')) AS elements
+        FROM (SELECT doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS line_no
+              FROM (SELECT doc_id, string_split(text, chr(10)) AS parts FROM documents WHERE text <> ''))),
+    judged AS (SELECT *, place IN (SELECT later FROM {_similar_pairs("lines", "place")}) AS removed FROM lines)
+    SELECT doc_id, coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT removed), text[:0]) AS text,
+        count(line) AS n_lines, count(line) FILTER (removed) AS n_removed
+    FROM documents LEFT JOIN judged USING (doc_id) GROUP BY doc_id, documents.text"""
+
+
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest embeddings to each one whose id is divisible by 20."""
     vectors = read_table(spark, data_dir, "embeddings")
@@ -128,6 +184,24 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return grouped.select("doc_id", "n_shingles", "component_id", "kept")
 
 
+NEAR_DUPLICATES_SQL = f"""
+    WITH RECURSIVE texts AS (
+        SELECT doc_id, regexp_extract_all(
+            translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}'), '{_WORD}') AS words
+        FROM documents),
+    shingled AS (
+        SELECT doc_id, list_distinct([
+            array_to_string(words[place : place + 3], ' ')
+            FOR place IN generate_series(1, greatest(len(words) - 3, sign(len(words))))]) AS elements
+        FROM texts),
+    pairs AS {_similar_pairs("shingled", "doc_id")},
+    links(one, other) AS (FROM pairs UNION ALL SELECT later, earlier FROM pairs),
+    reach(doc_id, reached) AS (
+        SELECT doc_id, doc_id FROM texts UNION SELECT doc_id, other FROM reach JOIN links ON one = reached)
+    SELECT doc_id, len(elements) AS n_shingles, min(reached) AS component_id, doc_id = component_id AS kept
+    FROM shingled JOIN reach USING (doc_id) GROUP BY doc_id, n_shingles"""
+
+
 def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text with stand-ins for its personal data, and how many it got."""
     secret = spark.conf.get(SECRET_SETTING, _TRIAL_SECRET)

@@ -17,9 +17,8 @@ def tables(spark, tmp_path):
 
     def write(docs, items):
         docs.write.parquet(str(tmp_path / "documents.parquet"))
-        corpus(
-            spark, enumerate(items), "item_id bigint, text string"
-        ).write.parquet(str(tmp_path / "benchmark.parquet"))
+        benchmark = corpus(spark, enumerate(items), "item_id bigint, text string")
+        benchmark.write.parquet(str(tmp_path / "benchmark.parquet"))
         return str(tmp_path)
 
     return write

@@ -14,7 +14,8 @@ from tokenizers import Tokenizer
 
 from linentrace.llm import queries
 from tests.llm import brute_force
-from tests.support import rows_of
+from tests.llm.support import corpus, tangled_texts
+from tests.support import assert_equals_sql, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -42,6 +43,12 @@ def typed_rows(result, *types):
     return rows_of(result)
 
 
+@pytest.mark.parametrize("name", ["repeated_bytes", "repeated_words", "deduplicated_lines", "near_duplicates"])
+def test_query_equals_its_sql_on_tangled_texts(spark, tmp_path, name):
+    corpus(spark, tangled_texts(1, 80, 150)).write.parquet(str(tmp_path / "documents.parquet"))
+    assert_equals_sql(getattr(queries, name)(spark, str(tmp_path)), tmp_path, getattr(queries, f"{name.upper()}_SQL"))
+
+
 def test_token_digests(spark, folder, docs):
     library = Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")))
     encoded = [(doc_id, library.encode(text or "", add_special_tokens=False).ids) for doc_id, text in docs]
@@ -107,9 +114,7 @@ def test_deduplicated_lines(spark, sample_dirs):
 
 
 def test_embedding_neighbours(spark, folder):
-    ids, matrix = map(
-        np.array, zip(*[row for row in read(folder, "embeddings", "vec_id", "embedding") if row[1]], strict=True)
-    )
+    ids, matrix = map(np.array, zip(*read(folder, "embeddings", "vec_id", "embedding"), strict=True))
     exact = set()
     for row in np.flatnonzero(ids % 20 == 0):
         nearest = np.argsort(-(matrix @ matrix[row]), kind="stable")

@@ -71,9 +71,8 @@ def test_repeated_bytes_equal_brute_force(spark, length, max_crowd):
 def test_repeated_words_equal_brute_force(spark, length, max_crowd):
     rows = tangled_texts(length, 150, 60)
     result = remove_repeated_words(corpus(spark, rows), length, max_crowd)
-    assert {
-        doc_id: kept.encode().split() for doc_id, kept in rows_of(result, "doc_id", "kept")
-    } == kept_words(rows, length)
+    found = {doc_id: kept.encode().split() for doc_id, kept in rows_of(result, "doc_id", "kept")}
+    assert found == kept_words(rows, length)
 
 
 def test_overlapping_repeats_in_periodic_texts_equal_brute_force(spark):

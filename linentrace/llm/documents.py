@@ -1,14 +1,19 @@
 """Telling documents apart, keeping intermediate tables, and bringing findings back to the input rows."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linentrace.sources.files import new_folder
+from linentrace.sources.files import new_folder, temporary_folder
 
 # What identifies a document. The version, a hash of the text, keeps findings about one text away from
 # another that was given the same id.
 DOCUMENT = ["doc_id", "version"]
 
+# Intermediate tables are mostly hashes, on which dictionaries and hard compression are wasted.
+_STASH_FORMAT = {"compression": "zstd", "parquet.compression.codec.zstd.level": 1, "parquet.enable.dictionary": False}
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -57,16 +62,24 @@ def _unpack(rows: DataFrame, holder: str) -> DataFrame:
 
 
 def stash(rows: DataFrame, purpose: str) -> DataFrame:
-    """``rows``, computed once and read back from a table in the cluster's shared folder.
+    """``rows``, computed once and read back from a table in the cluster's shared folder."""
+    return _written(rows, new_folder(rows.sparkSession, purpose))
 
-    The table outlives lost executors, so the shuffle files that led to it are given up at once.
-    """
+
+@contextmanager
+def stashed_briefly(rows: DataFrame) -> Iterator[DataFrame]:
+    """As ``stash``, for a large table that nothing reads after the block and that is then removed."""
+    with temporary_folder(rows.sparkSession) as folder:
+        yield _written(rows, f"{folder}/table")
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    """The table outlives lost executors, so the shuffle files that led to it are given up at once."""
     spark = rows.sparkSession
-    folder = new_folder(spark, purpose)
     cleanup = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        rows.write.parquet(folder, compression="zstd")
+        rows.write.options(**_STASH_FORMAT).parquet(folder)
     finally:
         spark.conf.set(_SHUFFLE_CLEANUP, cleanup)
     return spark.read.schema(rows.schema).parquet(folder)

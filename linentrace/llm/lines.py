@@ -17,19 +17,33 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linentrace.functions.evaluation import using
-from linentrace.llm.documents import DOCUMENT, comparable, stash, unused_name, with_findings
+from linentrace.functions.evaluation import opaque, using
+from linentrace.llm.documents import (
+    DOCUMENT,
+    beside_texts,
+    comparable,
+    stash,
+    stashed_briefly,
+    unused_name,
+    with_fields,
+    with_findings,
+)
 from linentrace.operators.keyed import narrow_to, per_key
 
 _PLACE = ["doc_id", "line_no"]
 _LINE = [*DOCUMENT, "line_no"]
+_DIGEST = ["digest_high", "digest_low"]
 # A leader is the first line that has the same few words at one end, or the same few lowest or highest tokens.
 _LEAD_WORDS = 4
+# A group of at most so many lines needs no leader: the join finds its few pairs more cheaply.
+_SMALL_GROUP = 4
 # The join runs on one share of the tokens after another, which divides the disk space that its shuffle needs.
 _WAVES = 2
+# Above this size a line's tokens crowd one bitmap of 64 bits, and it gets a second.
+_ONE_BITMAP_SIZE = 64
 
 
-def remove_similar_lines(docs: DataFrame, threshold: float = 0.8, rarity_bits: int = 20) -> DataFrame:
+def remove_similar_lines(docs: DataFrame, threshold: float = 0.8, rarity_bits: int = 18) -> DataFrame:
     """``docs`` with the remaining lines as ``text``, and with ``n_lines`` before and ``n_removed``.
 
     Lines end at line feeds, and a line's set is its distinct words between ASCII white space, in lower case. A
@@ -45,12 +59,15 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.8, rarity_bits: i
     if not 0 < share <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
     texts = comparable(docs)
-    sketches = stash(_sketch(stash(_tokenize(texts), "lines"), share, rarity_bits), "line-sketches")
-    distinct = sketches.where(~F.col("is_copy"))
-    settled = _verify(stash(_leader_pairs(distinct), "line-pairs"), texts, share)
-    waves = [stash(_prefix_pairs(distinct, settled, share, wave), "line-pairs") for wave in range(_WAVES)]
+    with stashed_briefly(_tokenize(texts)) as tokenized:
+        lines = tokenized.where(F.col("size") > 0)
+        with stashed_briefly(_distinct_lines(lines)) as distinct:
+            settled = _verify(stash(_leader_pairs(distinct), "line-pairs"), texts, share)
+            sketches = stash(_with_status(_sketch(lines, share, rarity_bits), distinct, settled), "line-sketches")
+    originals = sketches.where(~F.col("is_copy"))
+    waves = [stash(_prefix_pairs(originals, share, wave), "line-pairs") for wave in range(_WAVES)]
     matched = _verify(reduce(DataFrame.union, waves).distinct(), texts, share)
-    return _without_lines(docs, sketches.where("is_copy").select(_LINE).union(settled).union(matched))
+    return _without_lines(docs, sketches.where("is_copy OR settled").select(_LINE).union(matched.select(_LINE)))
 
 
 def _lines_of(text: Column) -> Column:
@@ -58,31 +75,51 @@ def _lines_of(text: Column) -> Column:
 
 
 def _words_of(line: Column) -> Column:
-    # Splitting at one character is several times faster than by a pattern, and most lines need no more.
+    """The distinct words in lower case. Splitting by a pattern would be slower."""
     spaced = reduce(lambda text, blank: F.replace(text, F.lit(blank), F.lit(" ")), "\t\v\f\r", F.lower(line))
-    return F.array_remove(F.array_distinct(F.split(spaced, " ")), "")
+    return F.array_except(F.split(spaced, " "), F.lit([""]))
+
+
+def _digest_of(line: str) -> list[Column]:
+    return [F.xxhash64(F.lit(seed), line).alias(name) for seed, name in enumerate(_DIGEST)]
 
 
 def _tokenize(texts: DataFrame) -> DataFrame:
-    """Each line with words: its ``tokens``, a 128-bit ``digest`` of it, and the ``leads`` that find its leaders."""
+    """Each line's digest, one of ``tokens`` per distinct word, their ``size``, and the ``leads`` to its leaders."""
 
-    def ends(values: Column) -> list[Column]:
+    def ends(values: str) -> list[Column]:
         last = F.greatest(F.size(values) - _LEAD_WORDS + 1, F.lit(1))
         return [F.xxhash64(F.slice(values, start, _LEAD_WORDS)) for start in (1, last)]
 
     lines = texts.select(*DOCUMENT, F.posexplode(_lines_of(F.col("text"))).alias("line_no", "line"))
-    digest = F.struct(F.xxhash64("line").alias("high"), F.xxhash64(F.lit(1), "line").alias("low"))
-    worded = lines.where(F.col("line").rlike(r"\S")).select(
-        *_LINE, digest.alias("digest"), _words_of(F.col("line")).alias("words")
-    )
-    hashed = worded.withColumn("tokens", F.sort_array(F.transform("words", lambda word: F.hash(word))))
-    leads = F.array_distinct(F.array(*ends(F.col("words")), *ends(F.col("tokens"))))
-    return hashed.withColumn("leads", leads).drop("words")
+    # As a column of their own the words are found by generated code; list functions are interpreted.
+    worded = lines.select(*_LINE, *_digest_of("line"), opaque(_words_of(F.col("line"))).alias("words"))
+    hashed = worded.withColumn("tokens", F.transform("words", lambda word: F.hash(word)))
+    leads = F.array_distinct(F.array(*ends("tokens"), *ends("sorted"))).alias("leads")
+    in_order = hashed.withColumn("sorted", F.sort_array("tokens"))
+    return in_order.select(*_LINE, *_DIGEST, "tokens", F.size("tokens").alias("size"), leads)
+
+
+def _distinct_lines(lines: DataFrame) -> DataFrame:
+    """Each digest with the ``first`` place that has it, its number of ``copies`` and its ``leads``."""
+    first = F.min(F.struct(*_PLACE)).alias("first")
+    return lines.groupBy(_DIGEST).agg(first, F.count("*").alias("copies"), F.any_value("leads").alias("leads"))
+
+
+def _leader_pairs(distinct: DataFrame) -> DataFrame:
+    """Each line as ``later`` with each of its leaders as ``earlier``."""
+    leads = distinct.select("first.*", F.explode("leads").alias("lead"))
+    crowded = per_key(leads, ["lead"], F.count("*").alias("n")).where(F.col("n") > _SMALL_GROUP)
+    led = leads.join(crowded.hint("shuffle_hash"), "lead")
+    led = stash(led.select("lead", F.struct(*_PLACE).alias("later")), "leads")
+    pairs = led.join(per_key(led, ["lead"], F.min("later").alias("earlier")), "lead")
+    return pairs.where("earlier < later").select("later", "earlier").distinct()
 
 
 def _frequency_table(lines: DataFrame, bits: int) -> Column:
     """A list with the number of lines for each bucket of tokens, capped at 30 bits and moved up by 32."""
-    buckets = lines.select(F.explode("tokens").alias("token")).select(F.shiftrightunsigned("token", 32 - bits).alias("id"))
+    tokens = lines.select(F.explode("tokens").alias("token"))
+    buckets = tokens.select(F.shiftrightunsigned("token", 32 - bits).alias("id"))
     counts = buckets.union(lines.sparkSession.range(1 << bits)).groupBy("id").count()
     entry = F.shiftleft("id", 32) + F.least("count", F.lit(1 << 30))
     return counts.agg(F.transform(F.sort_array(F.collect_list(entry)), lambda packed: F.shiftleft(packed, 32))).scalar()
@@ -91,11 +128,11 @@ def _frequency_table(lines: DataFrame, bits: int) -> Column:
 def _prefix_length(size: Column, needed_share: Fraction) -> Column:
     """How many first tokens of a set are sure to include one of any ``needed_share`` of it."""
     spare = 1 - needed_share
-    return (F.floor(size.cast("long") * spare.numerator / spare.denominator) + 1).cast("int")
+    return (size.cast("long") * spare.numerator / spare.denominator).cast("int") + 1
 
 
 def _sketch(lines: DataFrame, share: Fraction, rarity_bits: int) -> DataFrame:
-    """Each line's ``size``, ``prefix`` and two bitmaps, and whether it ``is_copy`` of an earlier one."""
+    """Each line's ``prefix``, and its tokens' parities in the bitmaps ``all_bits`` and, if long, ``half_bits``."""
 
     def ranked(token: Column) -> Column:
         return F.coalesce(F.col("frequencies")[F.shiftrightunsigned(token, 32 - rarity_bits)] + token, F.lit(0))
@@ -106,46 +143,36 @@ def _sketch(lines: DataFrame, share: Fraction, rarity_bits: int) -> DataFrame:
     def bitmap_of(tokens: Column) -> Column:
         return F.aggregate(tokens, F.lit(0).cast("long"), flip)
 
-    size = F.size("tokens")
+    size = F.col("size")
     # A list function cannot name a subquery, but the optimizer puts it in place of a column that is used once.
-    sketches = lines.withColumn("frequencies", _frequency_table(lines, rarity_bits)).select(
+    return lines.withColumn("frequencies", _frequency_table(lines, rarity_bits)).select(
         *_LINE,
-        "digest.*",
-        "leads",
-        size.alias("size"),
+        *_DIGEST,
+        size,
         F.slice(F.sort_array(F.transform("tokens", ranked)), 1, _prefix_length(size, share)).alias("prefix"),
         bitmap_of(F.col("tokens")).alias("all_bits"),
-        bitmap_of(F.filter("tokens", lambda token: token < 0)).alias("half_bits"),
+        F.when(size > _ONE_BITMAP_SIZE, bitmap_of(F.filter("tokens", lambda token: token < 0))).alias("half_bits"),
     )
-    place = F.struct(*_PLACE)
-    repeated = per_key(sketches, ["high", "low"], F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
-    marked = sketches.join(repeated, ["high", "low"], "left")
-    return marked.withColumn("is_copy", F.coalesce(place > F.col("first"), F.lit(False))).drop(*repeated.columns)
 
 
-def _leader_pairs(sketches: DataFrame) -> DataFrame:
-    """Each line as ``later`` with each of its leaders as ``earlier``."""
-    leads = sketches.select(*_PLACE, F.explode("leads").alias("lead"))
-    leaders = per_key(leads, ["lead"], F.min(F.struct(*_PLACE)).alias("earlier"), F.count("*").alias("n")).where("n > 1")
-    pairs = leads.join(leaders, "lead").select(F.struct(*_PLACE).alias("later"), "earlier")
-    return pairs.where("earlier < later").distinct()
+def _with_status(sketches: DataFrame, distinct: DataFrame, settled: DataFrame) -> DataFrame:
+    """``sketches`` with whether each line ``is_copy`` of an earlier one, and whether a leader has ``settled`` it."""
+    place = F.struct(*_PLACE)
+    known = distinct.where("copies > 1").unionByName(settled.withColumn("settled_at", place), allowMissingColumns=True)
+    status = per_key(known, _DIGEST, F.min("first").alias("first"), F.min("settled_at").alias("settled_at"))
+    marked = sketches.join(status.hint("shuffle_hash"), _DIGEST, "left")
+    flagged = marked.withColumns({"is_copy": place > F.col("first"), "settled": place == F.col("settled_at")})
+    return flagged.drop(*status.columns).fillna(False)
 
 
-def _prefix_pairs(sketches: DataFrame, settled: DataFrame, share: Fraction, wave: int) -> DataFrame:
+def _prefix_pairs(sketches: DataFrame, share: Fraction, wave: int) -> DataFrame:
     """The pairs ``later``, ``earlier`` that share a prefix token of this ``wave`` and pass all filters.
 
     Of two unsettled lines the longer one probes. The shorter must share more of its tokens, so a shorter prefix
     of it is indexed.
     """
-    lines = sketches.join(settled.select(*_LINE, F.lit(True).alias("settled")), _LINE, "left")
-    entries = lines.select(
-        *_PLACE,
-        "size",
-        "all_bits",
-        "half_bits",
-        F.col("settled").isNotNull().alias("settled"),
-        F.posexplode("prefix").alias("position", "token"),
-    ).where(F.pmod("token", F.lit(_WAVES)) == wave)
+    entries = sketches.select("*", F.posexplode("prefix").alias("position", "ranked"))
+    entries = entries.withColumn("token", F.col("ranked").bitwiseAND(0xFFFFFFFF)).where(F.col("token") % _WAVES == wave)
     in_short_prefix = F.col("position") < _prefix_length(F.col("size"), 2 * share / (1 + share))
     probing = entries.where(~F.col("settled")).alias("x")
     indexed = entries.where(F.col("settled") | in_short_prefix).alias("y")
@@ -160,7 +187,7 @@ def _prefix_pairs(sketches: DataFrame, settled: DataFrame, share: Fraction, wave
         return overlap.cast("long") * (share.numerator + share.denominator) >= total * share.numerator
 
     all_bits, half_bits = (x.bitwiseXOR(y) for x, y in map(both, ("all_bits", "half_bits")))
-    unshared = F.bit_count(half_bits) + F.bit_count(all_bits.bitwiseXOR(half_bits))
+    unshared = F.coalesce(F.bit_count(half_bits) + F.bit_count(all_bits.bitwiseXOR(half_bits)), F.bit_count(all_bits))
     length_filter = suffices(F.least(x_size, y_size))
     positional_filter = suffices(F.least(x_size - F.col("x.position"), y_size - F.col("y.position")))
     bitmap_filter = suffices(F.shiftright(total - unshared, 1))
@@ -173,24 +200,24 @@ def _prefix_pairs(sketches: DataFrame, settled: DataFrame, share: Fraction, wave
 
 
 def _verify(pairs: DataFrame, texts: DataFrame, share: Fraction) -> DataFrame:
-    """The lines that are the ``later`` one of a pair whose words are similar enough."""
+    """The lines, with their digests, that are the ``later`` one of a pair whose words are similar enough."""
+
+    def numbered(line_no: Column) -> Column:
+        return F.struct(line_no.alias("line_no"), F.get("lines", line_no).alias("line"))
+
     places = pairs.select(F.inline(F.array("later", "earlier")))
     wanted = stash(places.groupBy("doc_id").agg(F.collect_set("line_no").alias("wanted")), "line-places")
     split = narrow_to(texts, wanted, ["doc_id"]).select(*DOCUMENT, _lines_of(F.col("text")).alias("lines"))
-    picked = F.transform("wanted", lambda line_no: F.struct(line_no.alias("line_no"), F.get("lines", line_no).alias("line")))
-    lines = split.join(wanted, "doc_id").select(*DOCUMENT, F.inline(picked))
-    lines = stash(lines.select(F.struct(*_PLACE).alias("later"), "version", "line").distinct(), "line-texts")
+    lines = split.join(beside_texts(wanted), "doc_id").select(*DOCUMENT, F.inline(F.transform("wanted", numbered)))
+    lines = stash(lines.distinct(), "line-texts").select(*_LINE, "line", F.struct(*_PLACE).alias("later"))
 
     others = lines.select(F.col("later").alias("earlier"), F.col("line").alias("other"))
-    sets = F.array(_words_of(F.col("line")), _words_of(F.col("other")))
-
-    def are_similar(pair: Column) -> Column:
-        shared = F.size(F.array_intersect(pair[0], pair[1])).cast("long")
-        total = F.size(pair[0]).cast("long") + F.size(pair[1])
-        return shared * (share.numerator + share.denominator) >= total * share.numerator
-
-    similar = pairs.join(others, "earlier").join(lines, "later").where(using(sets, are_similar))
-    return stash(similar.select("later.doc_id", "version", "later.line_no").distinct(), "similar-lines")
+    paired = pairs.join(others, "earlier").join(lines, "later")
+    one, two = (opaque(_words_of(F.col(line))) for line in ("line", "other"))
+    sets = paired.select("*", one.alias("one"), two.alias("two"))
+    shared, total = F.size(F.array_intersect("one", "two")).cast("long"), F.size("one").cast("long") + F.size("two")
+    similar = sets.where(shared * (share.numerator + share.denominator) >= total * share.numerator)
+    return stash(similar.select(*_LINE, *_digest_of("line")), "similar-lines")
 
 
 def _without_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
@@ -198,15 +225,13 @@ def _without_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
     marked = with_findings(docs, lines.groupBy(DOCUMENT).agg(F.collect_set("line_no").alias(name)))
     text, removed = F.col("text"), F.col(name)
 
-    def remainder(all_lines: Column) -> Column:
+    def outcome(all_lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), removed)
-        return F.array_join(F.transform(kept, lambda line_no: all_lines[line_no]), "\n")
-
-    line_feeds = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n")))
-    return marked.withColumns(
-        {
-            "text": F.when(removed.isNull(), text).otherwise(using(_lines_of(text), remainder)),
-            "n_lines": F.when(text != "", line_feeds + 1).otherwise(0).cast("long"),
-            "n_removed": F.coalesce(F.array_size(removed), F.lit(0)).cast("long"),
-        }
-    ).drop(name)
+        remainder = F.array_join(F.transform(kept, lambda line_no: all_lines[line_no]), "\n")
+        return F.struct(
+            F.coalesce(remainder, text).alias("text"),
+            F.when(text != "", F.size(all_lines)).otherwise(0).cast("long").alias("n_lines"),
+            F.coalesce(F.array_size(removed), F.lit(0)).cast("long").alias("n_removed"),
+        )
+
+    return with_fields(marked, using(_lines_of(text), outcome)).drop(name)

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from linentrace.llm import lines
+from linentrace.llm import documents
 from linentrace.llm.lines import remove_similar_lines
 from tests.llm.brute_force import kept_lines
 from tests.llm.support import assert_passed_through, corpus, edited, made_up_words, with_clashes
@@ -13,14 +13,15 @@ from tests.support import physical_plan, rows_of
 
 @pytest.fixture
 def stashed(monkeypatch):
-    """The purpose and the plan of every intermediate table."""
-    tables, stash = [], lines.stash
+    """The plan and the number of rows of every intermediate table."""
+    tables, write = [], documents._written
 
-    def record(rows, purpose):
-        tables.append((purpose, rows))
-        return stash(rows, purpose)
+    def record(rows, folder):
+        plan, table = rows._jdf.queryExecution().toString(), write(rows, folder)
+        tables.append((plan, table.count()))
+        return table
 
-    monkeypatch.setattr(lines, "stash", record)
+    monkeypatch.setattr(documents, "_written", record)
     return tables
 
 
@@ -39,7 +40,15 @@ def test_result_equals_brute_force(spark, threshold, rarity_bits):
 
 def test_odd_rows(spark):
     long_line = " ".join(f"w{number}" for number in range(30_000))
-    rows = [(None, "a b"), (1, "a b\n\n \nB a\n"), (1, "a b\n\n \nB a\n"), (2, "a b\nc"), (2, "d\ne"), (3, None), (4, "")]
+    rows = [
+        (None, "a b"),
+        (1, "a b\n\n \nB a\n"),
+        (1, "a b\n\n \nB a\n"),
+        (2, "a b\nc"),
+        (2, "d\ne"),
+        (3, None),
+        (4, ""),
+    ]
     rows += [(5, long_line), (6, f"start {long_line} end\nf")]
     result = remove_similar_lines(with_clashes(corpus(spark, rows), "n_lines", "line_no"), rarity_bits=8)
     assert rows_of(result, "doc_id", "text", "n_lines", "n_removed") == [
@@ -57,7 +66,9 @@ def test_odd_rows(spark):
 
 def test_words_whose_hashes_collide_are_not_equal(spark):
     words = spark.range(300_000).selectExpr("concat('word', id) AS word").selectExpr("word", "hash(word) AS token")
-    _, twins = words.groupBy("token").agg({"word": "collect_list"}).toDF("token", "twins").where("size(twins) > 1").first()
+    _, twins = words.groupBy("token").agg(
+        {"word": "collect_list"}
+    ).toDF("token", "twins").where("size(twins) > 1").first()
     assert rows_of(remove_similar_lines(corpus(spark, enumerate(twins)), rarity_bits=8), "n_removed") == [(0,), (0,)]
 
 
@@ -65,8 +76,9 @@ def test_a_template_is_not_expanded_into_its_pairs_and_no_python_runs(spark, sta
     template = "this page was made for visitor {} by one of our many tireless and friendly little robots"
     result = remove_similar_lines(corpus(spark, [(number, template.format(number)) for number in range(2000)]), 0.8, 8)
     assert rows_of(result.where("n_removed = 0"), "doc_id") == [(0,)]
-    assert sum(rows.count() for purpose, rows in stashed if purpose == "line-pairs") < 3 * 2000
-    for plan in [physical_plan(result), *[rows._jdf.queryExecution().toString() for _, rows in stashed]]:
+    plans, sizes = zip(*stashed, strict=True)
+    assert max(sizes) <= 4 * 2000
+    for plan in (physical_plan(result), *plans):
         assert not any(node in plan for node in ("Python", "Arrow", "Pandas", "Cartesian", "NestedLoop"))
 
 

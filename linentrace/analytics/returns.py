@@ -4,7 +4,7 @@ from dataclasses import dataclass
 from datetime import datetime, timedelta
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -95,11 +95,13 @@ def _fit_and_score(past: DataFrame, held_out: DataFrame, overall: float) -> Data
     if not 0 < overall < 1:
         return held_out.withColumn("p_return", F.lit(overall))
     shares = [F.col(f"{feature}_smoothed") for feature in _FEATURES]
-    features = array_to_vector(F.array(*[F.log(share / (1 - share)) for share in shares]))
+    log_odds = [F.log(share / (1 - share)) for share in shares]
+    features = array_to_vector(F.array(*log_odds))
     examples = past.select(features.alias("features"), F.col("returned").cast("double").alias("label"))
     model = LogisticRegression(regParam=1e-3, tol=1e-4).fit(examples)
-    scored = model.transform(held_out.withColumn("features", features))
-    return scored.select(*held_out.columns, vector_to_array("probability")[1].alias("p_return"))
+    # Only the weights go to the executors. The fitted model holds on to the session, which cannot always be sent.
+    margin = sum(value * weight for value, weight in zip(log_odds, model.coefficients.tolist(), strict=True))
+    return held_out.withColumn("p_return", 1 / (1 + F.exp(-margin - model.intercept)))
 
 
 def area_under_roc(rows: DataFrame, score: str, label: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from linentrace.functions.evaluation import opaque
 from linentrace.operators.keyed import key_hash
 
-_CUTS_PER_PARTITION = 4
+_SLICES_PER_PARTITION = 4
 _MAX_CUTS = 10_000
 
 
@@ -34,7 +34,7 @@ class Timeline:
             # A plain constant would be folded away, turning the joins on it into nested loops.
             rows, keys = rows.withColumn("_whole", opaque(F.lit(True))), ["_whole"]
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        sliced = _slice(rows, keys, order, min(partitions * _CUTS_PER_PARTITION, _MAX_CUTS))
+        sliced = _slice(rows, keys, order, min(partitions * _SLICES_PER_PARTITION - 1, _MAX_CUTS))
         shuffled = sliced.select("*", key_hash([*keys, "_slice"])).repartition("_hash")
         # If a summary's filter and choice of columns passed the shuffle, it would read the input anew.
         sealed = shuffled.select(F.inline(F.array(F.struct(*sliced.columns))), "_hash")
@@ -104,8 +104,6 @@ def _slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str], n_cuts: i
         .limit(n_cuts)
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list("_place")).alias("_cuts"))
-        # A stage of its own keeps the scan out of the time limit for broadcasts.
-        .repartition(1)
     )
     sliced = placed.join(F.broadcast(cuts), list(keys), "left").withColumns(
         {"_is_cut": F.col("_cuts").isNotNull(), "_slice": F.lit(0)}

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from linentrace.operators import keyed
 from linentrace.operators.components import connected_components
-from tests.support import frame, rows_of, values_of
+from tests.support import frame, physical_plan, rows_of, values_of
 
 
 def test_a_matched_null_overwrites_and_nothing_is_inserted(spark):

@@ -49,12 +49,13 @@ def beside_texts(rows: DataFrame) -> DataFrame:
 def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
     """``docs`` with the columns of ``findings``, which has at most one row per document; null where it has none."""
     holder = unused_name(docs, findings)
-    key = F.col(f"{holder}key")
-    packed = findings.select(
-        F.struct(*DOCUMENT).alias(f"{holder}key"), F.struct(*findings.drop(*DOCUMENT).columns).alias(holder)
-    )
-    same = F.col("doc_id").cast("long").eqNullSafe(key["doc_id"]) & (F.xxhash64("text") == key["version"])
-    return _unpack(docs.join(beside_texts(packed), same, "left").drop(f"{holder}key"), holder)
+    doc_id, version, found = (f"{holder}{part}" for part in ("id", "version", "found"))
+    # With the version computed before the join, the texts are shuffled only if the caller goes on to use them.
+    # The hash of an id is as distinct as the id, and a null has one too.
+    keyed = docs.withColumns({doc_id: F.xxhash64(F.col("doc_id").cast("long")), version: F.xxhash64("text")})
+    packed = findings.select(F.xxhash64("doc_id"), "version", F.struct(*findings.drop(*DOCUMENT).columns))
+    joined = keyed.join(beside_texts(packed.toDF(doc_id, version, found)), [doc_id, version], "left")
+    return _unpack(joined.drop(doc_id, version), found)
 
 
 def _unpack(rows: DataFrame, holder: str) -> DataFrame:

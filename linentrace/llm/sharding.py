@@ -85,7 +85,7 @@ def reshard(
     Every row is kept with all its columns, whatever is null or repeated. Equal texts of one old shard stay
     together unless they would fill most of a new one. Without rows, all shards are empty.
     """
-    sized = _scan(spark, layout).select("shard", "text_hash", "id_hash", document_size(F.col("doc.text")).alias("size"))
+    sized = _scan(spark, layout).select("shard", "text_hash", "row_hash", document_size(F.col("doc.text")).alias("size"))
     sized = stash(sized, "sizes")
     sizes = np.zeros(len(layout.files), np.int64)
     for shard, size in sized.groupBy("shard").sum("size").collect():
@@ -175,7 +175,7 @@ _BLOCK = ["shard", "bucket", "piece"]
 
 
 class _Blocking(NamedTuple):
-    """How old shards are cut into blocks: into buckets by text, and overfull buckets into pieces by id."""
+    """How old shards are cut into blocks: into buckets by text, and overfull buckets into pieces by row."""
 
     buckets: DataFrame
     pieces: DataFrame
@@ -192,7 +192,7 @@ class _Blocking(NamedTuple):
 
     def assign(self, rows: DataFrame) -> DataFrame:
         bucketed = rows.join(self.buckets, "shard").withColumn("bucket", F.pmod("text_hash", "n_buckets"))
-        piece = F.coalesce(F.pmod("id_hash", "n_pieces"), F.lit(0))
+        piece = F.coalesce(F.pmod("row_hash", "n_pieces"), F.lit(0))
         return bucketed.join(self.pieces, ["shard", "bucket"], "left").withColumn("piece", piece)
 
 
@@ -247,7 +247,7 @@ def _scan(spark: SparkSession, layout: Layout) -> DataFrame:
         origin["file_path"].alias("file"),
         origin["row_index"].alias("row_index"),
         F.xxhash64("text").alias("text_hash"),
-        F.xxhash64("doc_id").alias("id_hash"),
+        F.xxhash64("doc_id", origin["row_index"]).alias("row_hash"),
     )
     return rows.join(_small_table(spark, shards, "file string, shard int"), "file")
 

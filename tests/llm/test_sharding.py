@@ -82,7 +82,7 @@ def test_a_closed_shard_goes_where_it_costs_least(spark, layout_of, tmp_path):
 def test_odd_rows_and_a_very_common_text(spark, layout_of, tmp_path):
     draw = random.Random(1)
     rows = [(number, "é" * draw.randrange(200) + str(number % 900)) for number in range(1000)]
-    rows += [(number, "common " * 30) for number in range(1000, 2000)]
+    rows += [(None, "common " * 30)] * 1000
     rows += [(None, None), (None, ""), (7, "twice"), (7, "twice")]
     old = layout_of(with_clashes(corpus(spark, rows), "shard", "slot", "size", "target", "part", "_metadata"))
     new, _ = reshard(spark, old, 8, str(tmp_path / "new"))

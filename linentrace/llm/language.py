@@ -79,8 +79,8 @@ def fit_language_models(
     """Models of every language among the rows of ``labelled`` that have a ``lang`` and a ``text`` with words.
 
     All texts are counted, repeats included. The models keep the ``max_grams`` n-grams with the largest share
-    of their language, which bounds what reaches the driver and every task. The tolerance is set so that about
-    the share ``false_rejections`` of held-back texts would be rejected.
+    of their language, which bounds what is collected and sent to every task. The tolerance is set so that
+    about the share ``false_rejections`` of held-back texts would be rejected.
     """
     rows = labelled.where(F.col("lang").isNotNull()).select(
         F.col("lang").cast("string"),

@@ -45,10 +45,13 @@ def map_rows(rows: DataFrame, kernel: Kernel, schema: str, budget: int = MEGABYT
     return _map(rows, cut, kernel, schema)
 
 
-def map_groups(rows: DataFrame, key: str, kernel: Kernel, schema: str, budget: int = MEGABYTE) -> DataFrame:
+def map_groups(
+    rows: DataFrame, key: str, kernel: Kernel, schema: str, budget: int = MEGABYTE, partitions: int | None = None
+) -> DataFrame:
     """As ``map_rows``, but rows with the same integer ``key`` are adjacent and reach ``kernel`` in one call.
 
-    A call gets many small groups at once. The caller sees to it that no group is large.
+    A call gets many small groups at once. The caller sees to it that no group is large. Unless ``partitions``
+    is given, Spark chooses the number of tasks by the size of ``rows``.
     """
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -62,7 +65,8 @@ def map_groups(rows: DataFrame, key: str, kernel: Kernel, schema: str, budget: i
             waiting = [last]
         yield from waiting
 
-    return _map(rows.repartition(key).sortWithinPartitions(key), cut, kernel, schema)
+    dealt = rows.repartition(partitions, key) if partitions else rows.repartition(key)
+    return _map(dealt.sortWithinPartitions(key), cut, kernel, schema)
 
 
 def groups(keys: pa.Array) -> Iterator[slice]:

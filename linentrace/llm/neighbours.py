@@ -9,7 +9,8 @@ The rows are dealt to shards and the queries to blocks, both of bounded size, an
 """
 
 from functools import partial
-from math import ceil, comb
+from math import ceil
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +25,10 @@ SUBSTRINGS, SUBSTRING_BITS = 12, 12
 CODE_BITS = SUBSTRINGS * SUBSTRING_BITS
 
 _QUANTIZATION_STEPS = 30
-# The first ball around a query grows until it holds so many times the wanted number of neighbours.
+_NOT_RETRIEVED = CODE_BITS + 1
+# The first ball around a query holds so many spare rows for each neighbour that a shard must be sure of.
 _FIRST_BALL = 8
+_MAX_TASKS = 100_000
 
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
@@ -51,9 +54,9 @@ def nearest_neighbours(
     query never finds its own id. An id that several rows have counts once, with its best score. Other columns
     are ignored, and without vectors or queries there are no rows.
 
-    Each query widens its radius until a vector that beats its ``k``-th best would lie outside with a chance of
-    at most ``miss_rate``; with 0 the search is exact. The rotations are fitted on at most ``sample_rows``
-    vectors, and every vector is indexed. A task holds about ``shard_rows`` vectors and ``block_rows`` queries.
+    Each query widens its radius until one of its true neighbours would lie outside with a chance of less than
+    about ``miss_rate``; with 0 the search is exact. The rotations are fitted on at most ``sample_rows`` vectors,
+    and every vector is indexed. A task holds about ``shard_rows`` vectors and ``block_rows`` queries.
     """
     vectors, queries = usable_vectors(vectors), usable_vectors(queries)
     both = vectors.withColumn("asks", F.lit(False)).unionByName(queries.withColumn("asks", F.lit(True)))
@@ -72,8 +75,10 @@ def nearest_neighbours(
     found = map_groups(
         coded.withColumn("tile", F.explode(tiles)),
         "tile",
-        partial(_search_tiles, k=k, miss_rate=miss_rate, dimensions=len(projection)),
+        partial(_search_tiles, goal=_Goal.of(k, n_shards, miss_rate), dimensions=len(projection)),
         "query_id long, vec_ids array<long>, scores array<double>",
+        # A tile is much work for its size, so Spark must not merge tiles into few tasks.
+        partitions=min(2 * n_shards * n_blocks, _MAX_TASKS),
     )
     neighbours = found.select("query_id", F.inline(F.arrays_zip("vec_ids", "scores")).alias("vec_id", "score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
@@ -133,18 +138,20 @@ class Ball:
     def __init__(self, index: MultiIndex, code: np.ndarray) -> None:
         self.index, self.code = index, code
         self.probed = 0
-        self.retrieved = np.zeros(index.words.shape[1], bool)
+        self.distances = np.full(index.words.shape[1], _NOT_RETRIEVED, np.uint8)
 
     def within(self, radius: int) -> np.ndarray:
         """Every row whose code is at most ``radius`` bits away."""
         index = self.index
         fresh = slice(self.probed, max(self.probed, index.probes_needed[radius]))
         self.probed = fresh.stop
-        keys = (self.code + index.tables)[index.probe_table[fresh]] ^ index.probe_flips[fresh]
-        self.retrieved[index.rows.take(ranges(index.starts[keys], index.sizes[keys]))] = True
-        rows = np.flatnonzero(self.retrieved)
+        keys = (self.code + index.tables).take(index.probe_table[fresh]) ^ index.probe_flips[fresh]
+        hit = np.zeros(len(self.distances), bool)
+        hit[index.rows.take(ranges(index.starts.take(keys), index.sizes.take(keys)))] = True
+        rows = np.flatnonzero(hit & (self.distances == _NOT_RETRIEVED))
         differing = index.words.take(rows, axis=1) ^ self.code.view(np.uint64)[:, None]
-        return rows[np.bitwise_count(differing).sum(axis=0, dtype=np.uint8) <= radius]
+        self.distances[rows] = np.bitwise_count(differing).sum(axis=0, dtype=np.uint8)
+        return np.flatnonzero(self.distances <= radius)
 
 
 def _sample(vectors: DataFrame, n_vectors: int, sample_rows: int) -> pa.Array:
@@ -174,16 +181,26 @@ def _codes(embeddings: pa.Array, projection: np.ndarray) -> pa.Array:
     return to_binaries(codes, 2 * SUBSTRINGS * np.arange(len(codes) + 1))
 
 
-def _safe_radii(miss_rate: float) -> np.ndarray:
-    """For each whole degree of angle, the radius that two codes exceed with a chance of at most ``miss_rate``.
+def _binomial_bounds(trials: int, chances: np.ndarray, miss_rate: float) -> np.ndarray:
+    """For each of ``chances``, the number of successes that is exceeded with a chance of at most ``miss_rate``."""
+    spread = np.eye(1, trials + 1)
+    for _ in range(trials):
+        spread = spread * (1 - chances[:, None]) + np.roll(spread, 1, axis=1) * chances[:, None]
+    return np.count_nonzero(spread.cumsum(axis=1)[:, :-1].clip(max=1) <= 1 - miss_rate, axis=1)
 
-    A bit differs with a chance of the angle over 180 degrees.
-    """
-    bits = np.arange(CODE_BITS + 1)
-    chance = np.linspace(0, 1, 181)[:, None]
-    ways = np.array([comb(CODE_BITS, n) for n in bits], float)
-    covered = np.cumsum(ways * chance**bits * (1 - chance) ** (CODE_BITS - bits), axis=1)
-    return np.count_nonzero(covered[:, :-1].clip(max=1) <= 1 - miss_rate, axis=1)
+
+class _Goal(NamedTuple):
+    """A shard gives ``k`` neighbours and must be sure of the first ``depth``, by the radius for their angle."""
+
+    k: int
+    depth: int
+    radius_by_degree: np.ndarray
+
+    @classmethod
+    def of(cls, k: int, n_shards: int, miss_rate: float) -> "_Goal":
+        """A neighbour lies in any shard alike, and a bit differs with a chance of the angle over 180 degrees."""
+        (depth,) = _binomial_bounds(k, np.array([1 / n_shards]), miss_rate)
+        return cls(k, max(1, depth), _binomial_bounds(CODE_BITS, np.linspace(0, 1, 181), miss_rate))
 
 
 def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -201,41 +218,44 @@ def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.n
 class _Shard:
     """The vectors of one shard with their index."""
 
-    def __init__(self, ids: np.ndarray, matrix: np.ndarray, codes: np.ndarray, safe_radii: np.ndarray) -> None:
-        self.ids, self.matrix, self.norms = ids, matrix, _norms(matrix)
-        self.index, self.safe_radii = MultiIndex(codes), safe_radii
+    def __init__(self, ids: np.ndarray, matrix: np.ndarray, codes: np.ndarray, goal: _Goal) -> None:
+        self.ids, self.matrix, self.norms = ids, matrix, np.sort(_norms(matrix))
+        self.index, self.goal = MultiIndex(codes), goal
+
+    def search(self, query_id: int, query: np.ndarray, code: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids and scores of the best rows. A first ball tells how near they are, and so how far to look."""
+        k, depth, _ = self.goal
 
-    def search(self, query_id: int, query: np.ndarray, code: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         def ranked(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             rows = rows[self.ids[rows] != query_id]
             return _best(self.ids[rows], np.einsum("ij,j->i", self.matrix.take(rows, axis=0), query), k)
 
         ball = Ball(self.index, code)
-        for radius in (*range(SUBSTRINGS - 1, CODE_BITS, SUBSTRINGS), CODE_BITS):
+        for radius in (*range(2 * SUBSTRINGS - 1, CODE_BITS, SUBSTRINGS), CODE_BITS):
             rows = ball.within(radius)
-            if len(rows) >= min(_FIRST_BALL * k, len(self.ids)):
+            if len(rows) >= min(k + _FIRST_BALL * depth, len(self.ids)):
                 break
         ids, scores = ranked(rows)
-        safe = self._safe_radius(scores[-1] / _norms(query[None])[0]) if len(ids) == k else CODE_BITS
+        safe = self._safe_radius(scores[depth - 1] / _norms(query[None])[0]) if len(ids) == k else CODE_BITS
         return ranked(ball.within(safe)) if safe > radius else (ids, scores)
 
     def _safe_radius(self, reach: float) -> int:
         """The radius that holds the vectors which extend at least ``reach`` in the direction of the query."""
-        cosine = min(reach / self.norms.max(), reach / self.norms.min())
-        return self.safe_radii[ceil(np.degrees(np.arccos(np.nan_to_num(cosine, nan=-1).clip(-1, 1))))]
+        cosine = min(reach / self.norms[0], reach / self.norms[-1])
+        return self.goal.radius_by_degree[ceil(np.degrees(np.arccos(np.nan_to_num(cosine, nan=-1).clip(-1, 1))))]
 
 
-def _search_tiles(batch: pa.RecordBatch, k: int, miss_rate: float, dimensions: int) -> Columns:
+def _search_tiles(batch: pa.RecordBatch, goal: _Goal, dimensions: int) -> Columns:
     found = {"query_id": [], "vec_ids": [], "scores": []}
     for tile in (batch[part] for part in groups(batch["tile"])):
         ids, asks = tile["vec_id"].to_numpy(), tile["asks"].to_numpy(zero_copy_only=False)
         matrix = _matrix(tile["embedding"], dimensions)
         codes = flat_bytes(tile["code"])[0].view(np.uint16).reshape(-1, SUBSTRINGS)
-        shard = _Shard(ids[~asks], matrix[~asks], codes[~asks], _safe_radii(miss_rate))
+        shard = _Shard(ids[~asks], matrix[~asks], codes[~asks], goal)
         askers = np.flatnonzero(asks)
         for query_id in np.unique(ids[askers]):
-            answers = [shard.search(query_id, matrix[row], codes[row], k) for row in askers[ids[askers] == query_id]]
-            best = _best(*map(np.concatenate, zip(*answers, strict=True)), k)
+            answers = [shard.search(query_id, matrix[row], codes[row]) for row in askers[ids[askers] == query_id]]
+            best = _best(*map(np.concatenate, zip(*answers, strict=True)), goal.k)
             for column, value in zip(found.values(), (query_id, *best), strict=True):
                 column.append(value)
     return found

@@ -28,7 +28,9 @@ def map_column(
     """The column that ``kernel`` computes from ``values`` of ``rows``, given about ``budget`` bytes at a time."""
 
     def compute(batch: pa.Array) -> pa.Array:
-        return pa.concat_arrays([kernel(batch[part]) for part in _parts(_row_bytes([batch]), budget)])
+        result = pa.concat_arrays([kernel(batch[part]) for part in _parts(_row_bytes([batch]), budget)])
+        _release_memory()
+        return result
 
     _limit_transfers(rows.sparkSession)
     # The mark only keeps the optimizer from computing the column again for each of its uses.
@@ -83,11 +85,17 @@ def _map(
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in cut(filter(len, batches)):
             yield pa.RecordBatch.from_pydict(kernel(batch), fields)
+        _release_memory()
 
     _limit_transfers(rows.sparkSession)
     return rows.mapInArrow(run, schema)
 
 
+def _release_memory() -> None:
+    """Workers outlive their tasks, and idle ones would each hold on to the most that Arrow ever needed."""
+    pa.default_memory_pool().release_unused()
+
+
 def _limit_transfers(spark: SparkSession) -> None:
     """Have Spark hand over a few megabytes at a time, unless the session has chosen a size."""
     if spark.conf.get(_BATCH_BYTES, None) is None:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from linentrace.functions.evaluation import using
 from linentrace.llm.batches import MEGABYTE, Columns, map_groups, map_rows
-from linentrace.llm.documents import DOCUMENT, beside_texts, comparable, stash, with_findings
+from linentrace.llm.documents import DOCUMENT, beside_texts, comparable, stash, stashed_briefly, with_findings
 from linentrace.llm.flat import flat_bytes, gram_hashes, owners_of, ranges, slide
 from linentrace.operators.keyed import per_key
 
@@ -70,8 +70,12 @@ def remove_repeats(docs: DataFrame, repeats: Repeats, max_crowd: int) -> DataFra
     for share in _GRAM_SHARES:
         places = _shared_places(texts, repeats, max(1, int(repeats.length * share)))
         is_first = F.col("doc_id") == F.col("first_doc_id")
-        copies.append(places.where(~is_first if repeats.spares_first else F.col("n_copies") > 1).select(_SPAN))
-        pieces = _with_bytes(places.where(F.col("contested") & is_first), texts)
+        if repeats.spares_first:
+            is_copy, is_searched = ~is_first, is_first
+        else:
+            is_copy, is_searched = F.col("n_copies") > 1, is_first & (F.col("start") == F.col("example_start"))
+        copies.append(places.where(is_copy).select(_SPAN))
+        pieces = _with_bytes(places.where(F.col("contested") & is_searched), texts)
         crowded = (F.col("crowd") > max_crowd) & F.lit(share < 1)
         searchable.append(pieces.where(~crowded).drop("crowd"))
         texts = pieces.where(crowded).select(texts.columns)
@@ -93,14 +97,15 @@ def remove_repeats(docs: DataFrame, repeats: Repeats, max_crowd: int) -> DataFra
 def _shared_places(texts: DataFrame, repeats: Repeats, gram: int) -> DataFrame:
     """Where the pieces stand whose anchor occurs more than once.
 
-    A piece is ``contested`` if its anchor recurs within it or in a different piece. ``n_copies`` and
-    ``first_doc_id`` tell of equal pieces.
+    A piece is ``contested`` if its anchor recurs within it or in a different piece. Its ``n_copies`` equals
+    begin in ``first_doc_id``, where one of them stands at ``example_start``.
     """
-    places = stash(map_rows(texts, partial(_cut, repeats=repeats, gram=gram), _PLACE, MEGABYTE // 4), "places")
     contested = (F.bool_or("recurs") | (F.min("digest_high") != F.max("digest_high"))).alias("contested")
-    anchors = per_key(places, ["anchor"], F.count("*").alias("n"), contested).where("n > 1 OR contested").drop("n")
-    shared = stash(places.join(anchors, "anchor"), "shared-places")
-    equals = per_key(shared, _DIGEST, F.count("*").alias("n_copies"), F.min("doc_id").alias("first_doc_id"))
+    with stashed_briefly(map_rows(texts, partial(_cut, repeats=repeats, gram=gram), _PLACE, MEGABYTE // 4)) as places:
+        anchors = per_key(places, ["anchor"], F.count("*").alias("n"), contested).where("n > 1 OR contested")
+        shared = stash(places.join(anchors.drop("n"), "anchor"), "shared-places")
+    first = F.min("doc_id").alias("first_doc_id"), F.min_by("start", "doc_id").alias("example_start")
+    equals = per_key(shared, _DIGEST, F.count("*").alias("n_copies"), *first)
     return stash(shared.join(equals, _DIGEST), "shared-places")
 
 

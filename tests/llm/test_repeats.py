@@ -118,6 +118,12 @@ def test_the_end_of_a_very_long_text_is_searched(spark):
         assert sizes == {1: first_keeps, 2: len(words) - 100}
 
 
+def test_a_very_long_run_of_one_word(spark):
+    docs = corpus(spark, [(1, "a " * 100_000 + "b"), (2, "c" + " a" * 500)])
+    assert rows_of(remove_repeated_bytes(docs), "kept") == [(b"b",), (b"c",)]
+    assert rows_of(remove_repeated_words(docs).selectExpr("length(kept)")) == [(2,), (200_001,)]
+
+
 @pytest.mark.parametrize("remove", [remove_repeated_bytes, remove_repeated_words])
 def test_an_empty_table_stays_empty(spark, remove):
     assert remove(corpus(spark, [])).collect() == []

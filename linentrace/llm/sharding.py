@@ -4,10 +4,14 @@ A shard is a list of Parquet files. From the sizes of the old shards and the cap
 minimum-cost flow gives the bytes that each shard hands to each other. These amounts are filled with whole blocks
 of documents, and only the shards that gain or lose a block are written again. The old files are never changed.
 
-The planning sees shards and blocks but no documents, and the number of blocks has a fixed bound.
+The planning sees shards and blocks but no documents, and the number of blocks has a fixed bound. It holds nothing
+per pair of shards unless the caller names a cost for each.
 """
 
-from collections.abc import Sequence
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterable, Sequence
+from functools import partial
+from heapq import heapreplace
 from math import ceil
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -20,6 +24,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from linentrace.llm.documents import stash, unused_name
+from linentrace.llm.transfers import Transfer, min_cost_flow
 
 # What a document takes up besides its text.
 ROW_OVERHEAD = 16
@@ -37,14 +42,6 @@ class Layout(NamedTuple):
     schema: StructType
 
 
-class Transfer(NamedTuple):
-    """So many bytes of documents went from one shard to another."""
-
-    source: int
-    target: int
-    size: int
-
-
 def document_size(text: Column) -> Column:
     """The UTF-8 bytes of ``text``, none if it is null, plus ``ROW_OVERHEAD``."""
     return F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + ROW_OVERHEAD
@@ -93,20 +90,22 @@ def reshard(
     if isinstance(capacities, int):
         capacities = [ceil(sizes.sum() / capacities)] * capacities
     capacities = np.array(capacities, np.int64)
-    moves = 1 - np.eye(len(sizes), len(capacities), dtype=np.int64)
-    flow = min_cost_flow(sizes, capacities, moves if costs is None else moves * costs)
+    if costs is not None:
+        costs = np.where(np.eye(len(sizes), len(capacities), dtype=bool), 0, costs)
+    flow = min_cost_flow(sizes, capacities, costs)
 
     smallest = min(capacities[capacities > 0], default=1)
     block_bytes = max(1, sizes.sum() / _MAX_BLOCKS, min(smallest * _BLOCK_SHARE, file_bytes))
     blocking = _Blocking.of(sized, np.ceil(sizes / block_bytes), block_bytes, max(block_bytes, 0.75 * smallest))
     blocks = blocking.assign(sized).groupBy(*_BLOCK).agg(F.sum("size").alias("size")).toArrow()
     blocks = blocks.sort_by([("size", "descending"), *[(name, "ascending") for name in _BLOCK]])
-    sources, block_sizes = blocks["shard"].to_numpy(), blocks["size"].to_numpy()
-    targets, filled = _fill(flow, capacities, sources, block_sizes)
+    sources, block_sizes = blocks["shard"].to_pylist(), blocks["size"].to_pylist()
+    targets, filled = _fill(flow, capacities.tolist(), sources, block_sizes)
 
-    moved = np.zeros_like(flow)
-    np.add.at(moved, (sources, targets), block_sizes)
-    transfers = [Transfer(*route, int(moved[*route])) for route in np.argwhere(moved * moves).tolist()]
+    moved = Counter()
+    for source, target, size in zip(sources, targets.tolist(), block_sizes, strict=True):
+        moved[source, target] += size
+    transfers = sorted(Transfer(source, target, size) for (source, target), size in moved.items() if source != target)
     changed = {shard for transfer in transfers for shard in transfer[:2]}
     files = [[] if shard in changed else paths for shard, paths in enumerate(layout.files[: len(capacities)])]
     files += [[] for _ in capacities[len(files) :]]
@@ -119,58 +118,6 @@ def reshard(
     return layout._replace(files=files), transfers
 
 
-def min_cost_flow(supplies: np.ndarray, capacities: np.ndarray, costs: np.ndarray) -> np.ndarray:
-    """The cheapest amounts ``[i, j]`` that take every supply ``i`` to places ``j`` within their ``capacities``.
-
-    ``costs`` are whole numbers, not negative. Amounts are pushed along successive cheapest paths, on which
-    taking back an earlier amount earns its cost.
-    """
-    if supplies.sum() > capacities.sum():
-        raise ValueError(f"{supplies.sum()} bytes do not fit into a capacity of {capacities.sum()}")
-    flow, left, room = np.zeros(costs.shape, np.int64), supplies.copy(), capacities.copy()
-
-    def push(forward: list[tuple[int, int]], backward: list[tuple[int, int]]) -> None:
-        source, target = forward[-1][0], forward[0][1]
-        amount = min(left[source], room[target], *[flow[edge] for edge in backward])
-        for edges, change in ((forward, amount), (backward, -amount)):
-            for edge in edges:
-                flow[edge] += change
-        left[source] -= amount
-        room[target] -= amount
-
-    for source, target in np.argwhere(costs == 0):
-        push([(source, target)], [])
-    while left.any():
-        push(*_cheapest_path(flow, costs, left > 0, room > 0))
-    return flow
-
-
-def _cheapest_path(
-    flow: np.ndarray, costs: np.ndarray, has_supply: np.ndarray, has_room: np.ndarray
-) -> tuple[list[tuple[int, int]], list[tuple[int, int]]]:
-    """The edges to add to and to take from, last first, found by Bellman-Ford relaxation."""
-    at_source, at_target = np.where(has_supply, 0, np.inf), np.full(len(has_room), np.inf)
-    via_target, via_source = np.full(len(has_supply), -1), np.full(len(has_room), -1)
-    while True:
-        onward = at_source[:, None] + costs
-        better = onward.min(axis=0) < at_target
-        at_target[better], via_source[better] = onward.min(axis=0)[better], onward.argmin(axis=0)[better]
-        back = np.where(flow > 0, at_target - costs, np.inf)
-        better = back.min(axis=1) < at_source
-        if not better.any():
-            break
-        at_source[better], via_target[better] = back.min(axis=1)[better], back.argmin(axis=1)[better]
-
-    target = np.where(has_room, at_target, np.inf).argmin()
-    forward, backward = [], []
-    while target >= 0:
-        source = via_source[target]
-        forward.append((source, target))
-        target = via_target[source]
-        backward.append((source, target))
-    return forward, backward[:-1]
-
-
 _BLOCK = ["shard", "bucket", "piece"]
 
 
@@ -196,22 +143,46 @@ class _Blocking(NamedTuple):
         return bucketed.join(self.pieces, ["shard", "bucket"], "left").withColumn("piece", piece)
 
 
+class _Ranking:
+    """Shards in the order of a ``value`` that only ever falls."""
+
+    def __init__(self, shards: Iterable[int], value: Callable[[int], int]) -> None:
+        self.value = value
+        self.heap = sorted((-value(shard), shard) for shard in shards)
+
+    def best(self) -> int:
+        """The first of the shards whose value is now the highest."""
+        while True:
+            listed, shard = self.heap[0]
+            if listed == -self.value(shard):
+                return shard
+            heapreplace(self.heap, (-self.value(shard), shard))
+
+
 def _fill(
-    flow: np.ndarray, capacities: np.ndarray, sources: np.ndarray, sizes: np.ndarray
+    flow: list[Transfer], capacities: list[int], sources: list[int], sizes: list[int]
 ) -> tuple[np.ndarray, np.ndarray]:
     """The new shard of each block, taken largest first, and the bytes that the shard held before it.
 
     A block follows the flow from its shard that has the most left to carry. If that would overfill a shard by
     more than half of the block, it goes where most room is left.
     """
-    unspent, room = flow.copy(), capacities.copy()
+    unspent, room = defaultdict(dict), capacities.copy()
+    for source, target, size in flow:
+        unspent[source][target] = size
+
+    def left_to_carry(source: int, target: int) -> int:
+        return min(unspent[source][target], room[target])
+
+    routes = {source: _Ranking(amounts, partial(left_to_carry, source)) for source, amounts in unspent.items()}
+    roomiest = _Ranking(range(len(room)), room.__getitem__)
     targets, filled = np.zeros((2, len(sizes)), np.int64)
     for block, (source, size) in enumerate(zip(sources, sizes, strict=True)):
-        target = np.where(flow[source] > 0, np.minimum(unspent[source], room), -np.inf).argmax()
+        target = routes[source].best()
         if room[target] < size / 2:
-            target = room.argmax()
+            target = roomiest.best()
         targets[block], filled[block] = target, capacities[target] - room[target]
-        unspent[source, target] -= size
+        unspent[source][target] -= size
         room[target] -= size
     return targets, filled
 

@@ -10,7 +10,8 @@ from hypothesis import assume, given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
-from linentrace.llm.sharding import ROW_OVERHEAD, Layout, layout_of_files, min_cost_flow, read_shards, reshard
+from linentrace.llm.sharding import ROW_OVERHEAD, Layout, layout_of_files, read_shards, reshard
+from linentrace.llm.transfers import min_cost_flow
 from tests.llm.support import assert_passed_through, corpus, with_clashes
 from tests.support import rows_of
 
@@ -19,6 +20,13 @@ def amounts(shape, largest):
     return arrays(np.int64, shape, elements=st.integers(0, largest), fill=st.nothing())
 
 
+def as_matrix(transfers, shape):
+    flow = np.zeros(shape, np.int64)
+    for source, target, size in transfers:
+        flow[source, target] += size
+    return flow
+
+
 @settings(deadline=None)
 @given(amounts(3, 2), amounts(3, 4), amounts((3, 3), 9))
 def test_flows_are_the_cheapest(supplies, capacities, costs):
@@ -26,11 +34,32 @@ def test_flows_are_the_cheapest(supplies, capacities, costs):
     units = np.repeat(range(3), supplies)
     ways = [list(way) for way in product(range(3), repeat=len(units))]
     cheapest = min(costs[units, way].sum() for way in ways if all(way.count(j) <= capacities[j] for j in range(3)))
-    flow = min_cost_flow(supplies, capacities, costs)
+    flow = as_matrix(min_cost_flow(supplies, capacities, costs), costs.shape)
     assert (flow >= 0).all() and (flow.sum(axis=1) == supplies).all() and (flow.sum(axis=0) <= capacities).all()
     assert (flow * costs).sum() == cheapest
 
 
+@settings(deadline=None)
+@given(st.lists(st.integers(0, 9), max_size=6), st.lists(st.integers(0, 20), max_size=6))
+def test_without_costs_only_what_cannot_stay_moves(sizes, capacities):
+    assume(sum(sizes) <= sum(capacities))
+    flow = as_matrix(min_cost_flow(sizes, capacities), (len(sizes), len(capacities)))
+    assert (flow >= 0).all() and flow.sum(axis=1).tolist() == sizes and (flow.sum(axis=0) <= capacities).all()
+    assert flow.diagonal().tolist() == list(map(min, sizes, capacities))
+
+
+def test_an_excess_goes_to_as_few_shards_as_it_can():
+    assert [move for move in min_cost_flow([16, 8, 8, 2], [10] * 4) if move.source != move.target] == [(0, 3, 6)]
+
+
+def test_the_plan_for_many_shards_grows_with_their_number():
+    sizes = np.random.default_rng(1).integers(1 << 30, size=20_000)
+    capacity = sizes.sum() // 25_000 + 1
+    flow = min_cost_flow(sizes, [capacity] * 25_000)
+    assert len(flow) < 2 * 25_000
+    assert sum(move.size for move in flow if move.source != move.target) == (sizes - capacity).clip(min=0).sum()
+
+
 @pytest.fixture
 def layout_of(spark, tmp_path):
     """Write each table as one shard, in a folder whose name needs escaping."""

@@ -30,6 +30,8 @@ TITLES = {
     "male": "Mr Monsieur Herr Señor Sr",
     "any": "Dr Prof",
 }
+# Words that may stand before a family name.
+_PARTICLES = "da de del den der di du la van von"
 # For invented names, per script: the two halves of a syllable, then female, male and family endings.
 _NAME_PARTS = {
     "LATIN": ("bdfgklmnprstv", "aeiou", "lia na rina sa", "ro n rik mas", "son ler ton rez"),
@@ -60,18 +62,23 @@ def _any_of(*word_lists: str) -> str:
 
 _GENDERS = {name: gender for (_, gender), names in GIVEN_NAMES.items() for name in names.split()}
 _GENDERS |= {title: gender for gender, titles in TITLES.items() for title in titles.split()}
-_CAPITALISED = r"\p{Lu}\p{Ll}+(?:-?\p{Lu}\p{Ll}+)?\b"
+_CAPITALISED = r"(?:[DO]['’])?\p{Lu}\p{Ll}+(?:-?\p{Lu}\p{Ll}+)?\b"
+_IN_CAPITALS = r"\p{Lu}++(?:['’-]\p{Lu}{2,}+)?\b"
+_PARTICLE = _any_of(_PARTICLES)
 _TITLE = _any_of(*TITLES.values())
 _GIVEN = _any_of(*[names for (script, _), names in GIVEN_NAMES.items() if script != "CJK"])
 _CJK_GIVEN = _any_of(GIVEN_NAMES["CJK", "female"], GIVEN_NAMES["CJK", "male"])
 _CJK_FAMILY = _any_of(FAMILY_NAMES["CJK"])
 _NAME = regex.compile(
-    rf"""\b(?P<title>{_TITLE})\.?[ ](?:(?P<given>{_CAPITALISED})[ ])?(?P<family>{_CAPITALISED})
-    | \b(?P<given>{_GIVEN})[ ](?P<family>{_CAPITALISED})
+    rf"""\b(?: (?P<title>{_TITLE})\.?[ ](?:(?P<given>{_CAPITALISED})[ ](?=\p{{Lu}}))? | (?P<given>{_GIVEN})[ ] )
+      (?: (?P<given>{_GIVEN})[ ] | \p{{Lu}}\.[ ]? ){{0,3}}
+      (?:{_PARTICLE}[ ]){{0,2}} (?P<family>{_CAPITALISED})
+      (?:[ ](?!{_TITLE}\b|{_GIVEN}\b)(?P<family>{_CAPITALISED}))?
     | (?P<family>{_CJK_FAMILY})(?:\p{{Zs}}?(?P<given>{_CJK_GIVEN})|(?=さん|様|氏))""",
     regex.VERBOSE,
 )
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
+_HEXTET = "[0-9A-Fa-f]{1,4}"
 _FORMATTED = regex.compile(
     rf"""(?<![\w.+%-])(?P<email>[\w.+%-]++@[\w-]++(?:\.[\w-]++)+)
     | (?i:key|secret|token|passw(?:or)?d)["']?\s{{0,3}}[:=]\s{{0,3}}
@@ -80,7 +87,8 @@ _FORMATTED = regex.compile(
         (?:AKIA|gh[opsu]_|sk-|xox[bp]-)(?P<secret>[A-Za-z0-9]{{16,}})
       | (?P<iban>[A-Z]{{2}}[0-9]{{2}}(?:[ ]?[A-Z0-9]{{4}}){{2,7}}(?:[ ]?[0-9]{{1,3}})?)
       | (?<![0-9]\.)(?P<ip>{_OCTET}(?:\.{_OCTET}){{3}})(?!\.[0-9])
-      | (?P<ipv6>[0-9A-Fa-f]{{1,4}}(?::[0-9A-Fa-f]{{1,4}}){{7}})
+      | (?P<ipv6>{_HEXTET}(?::{_HEXTET}){{7}})
+      | (?P<ipv6>(?:(?:{_HEXTET}:){{2,6}}|fe80:|FE80:)(?::{_HEXTET}){{1,5}})
       | (?<![0-9]\.)(?P<card>[0-9]{{13,19}}|[0-9]{{4}}(?:[ -][0-9]{{4}}){{3}}|[0-9]{{4}}[ -][0-9]{{6}}[ -][0-9]{{5}})
       | (?P<ssn>[0-9]{{3}}-[0-9]{{2}}-[0-9]{{4}})
       | (?:\+[0-9]{{1,3}}[ .-]?)?(?P<phone>(?:\([0-9]{{3}}\)[ ]?|[0-9]{{3}}[.-])[0-9]{{3}}[.-][0-9]{{4}})
@@ -90,7 +98,7 @@ _FORMATTED = regex.compile(
     regex.VERBOSE,
 )
 # Cheap tests, in RE2 syntax, that every text with such a mention passes.
-MAY_HOLD_NAME = rf"(?:{_TITLE}\.?|{_GIVEN}) \p{{Lu}}|{_CJK_FAMILY}"
+MAY_HOLD_NAME = rf"(?:{_TITLE}\.?|{_GIVEN}) (?:{_PARTICLE} )*\p{{Lu}}|{_CJK_FAMILY}"
 MAY_HOLD_FORMATTED = r"[0-9@:=_]|AKIA|sk-|xox"
 
 
@@ -117,6 +125,8 @@ def canonical(kind: str, spelling: str) -> str:
     """What all spellings of one entity have in common."""
     if kind in ("card", "iban", "phone", "ssn"):
         return "".join(filter(str.isalnum, spelling))
+    if kind == "name":
+        return spelling.casefold()
     return spelling if kind == "secret" else spelling.lower()
 
 
@@ -125,8 +135,10 @@ def spell_like(kind: str, spelling: str, stand_in: str) -> str:
     if kind in ("card", "iban", "phone", "ssn"):
         fresh = iter(stand_in)
         return "".join(next(fresh) if character.isalnum() else character for character in spelling) + "".join(fresh)
-    if kind in ("secret", "name"):
+    if kind == "secret":
         return stand_in
+    if kind == "name":
+        return stand_in.upper() if spelling.isupper() else stand_in
     capitals = {place for place, character in enumerate(spelling) if character.isupper()}
     return "".join(character.upper() if place in capitals else character for place, character in enumerate(stand_in))
 
@@ -199,17 +211,22 @@ def _alphabet(sample: str) -> list[str]:
 
 
 def _name_mentions(text: str) -> Iterator[Mention]:
-    """Full or titled names, and every other place where one of their parts stands in the same text."""
+    """Full or titled names, and every other place where one of their parts stands in the same text, also in capitals.
+
+    Middle and second family names are parts too. Initials and particles are not, and stay as they are.
+    """
     forms = {}
     for match in _NAME.finditer(text):
-        gender = _GENDERS.get(match["given"]) or _GENDERS.get(match["title"], "any")
+        given_names = match.captures("given")
+        gender = next((_GENDERS[word] for word in (*given_names, match["title"]) if word in _GENDERS), "any")
         script = _script(match["family"][0])
-        # Of these scripts only Cyrillic shows gender in the family name.
-        forms.setdefault(match["family"], f"family {script} {'female' if match['family'].endswith('а') else 'any'}")
-        if match["given"]:
-            forms[match["given"]] = f"given {script} {gender}"
+        for family in match.captures("family"):
+            # Of these scripts only Cyrillic shows gender in the family name.
+            forms.setdefault(family, f"family {script} {'female' if family.endswith('а') else 'any'}")
+        forms |= {given: f"given {script} {_GENDERS.get(given, gender)}" for given in given_names}
     if forms:
-        for match in regex.finditer(rf"\b{_CAPITALISED}|{_CJK_FAMILY}|{_CJK_GIVEN}", text):
+        forms |= {part.upper(): form for part, form in forms.items()}
+        for match in regex.finditer(rf"\b(?:{_CAPITALISED}|{_IN_CAPITALS})|{_CJK_FAMILY}|{_CJK_GIVEN}", text):
             if match[0] in forms:
                 yield Mention(*match.span(), "name", forms[match[0]])
 

@@ -25,6 +25,13 @@ from tests.support import rows_of
         ("2001:db8:0:0:0:0:0:1", [("ipv6", "2001:db8:0:0:0:0:0:1")]),
         ("Mary McLean left. McLean and Marya", [("name", "Mary"), ("name", "McLean"), ("name", "McLean")]),
         ("Dr. Okoro и Ольга Зорина", [("name", "Okoro"), ("name", "Ольга"), ("name", "Зорина")]),
+        ("2001:db8::8a2e:7334, fe80::1.", [("ipv6", "2001:db8::8a2e:7334"), ("ipv6", "fe80::1")]),
+        ("Dr. Mary Jane Quill", [("name", "Mary"), ("name", "Jane"), ("name", "Quill")]),
+        ("John F. Quill, Mr. J.R. Xan", [("name", "John"), ("name", "Quill"), ("name", "Xan")]),
+        ("Juan Quill Xan Dr. Okoro", [("name", "Juan"), ("name", "Quill"), ("name", "Xan"), ("name", "Okoro")]),
+        ("Hans van der Quill, Herr Xan von Werk", [("name", "Hans"), ("name", "Quill"), ("name", "Xan")]),
+        ("John O'Quill. BY O'QUILL'S HAND", [("name", "John"), ("name", "O'Quill"), ("name", "O'QUILL")]),
+        ("face::add(values[1000::2]) at 12:30:45", []),
         ("山本花子と田中さん", [("name", "山本"), ("name", "花子"), ("name", "田中")]),
         ("CC BY-NC 4.0, v1.2.3.4.5, 999.1.1.1, 01-02-2024, 1700000000000, 3.1415926535897932", []),
         ("Mary had a secret: something. The The", []),
@@ -91,6 +98,13 @@ def test_names_corefer_within_and_across_documents(spark):
     assert re.fullmatch("[А-Я][а-я]+[ая] [А-Я][а-я]+а", third)
 
 
+def test_no_part_of_a_long_name_is_left_and_capitals_corefer(spark):
+    (text,) = replaced(spark, ["Mary Jane F. von Quiß wrote it. Signed: MARY QUISS"])
+    given, middle, family, signed = re.fullmatch(r"(\w+) (\w+) F\. von (\w+) wrote it\. Signed: (.+)", text).groups()
+    assert len({given, middle, family, "Mary", "Jane", "Quiß"}) == 6
+    assert signed == f"{given} {family}".upper()
+
+
 def test_stand_ins_stay_distinct_where_they_must_collide(spark):
     addresses = [f"1.{number // 81 + 1}.{number // 9 % 9 + 1}.{number % 9 + 1}" for number in range(300)]
     names = [f"Mr. Qu{first}{second}" for first in "abcdefgh" for second in "abcdefgh"] + ["Mr. Smith"]

@@ -167,7 +167,7 @@ def _fill(
     A block follows the flow from its shard that has the most left to carry. If that would overfill a shard by
     more than half of the block, it goes where most room is left.
     """
-    unspent, room = defaultdict(dict), capacities.copy()
+    unspent, room = defaultdict(Counter), capacities.copy()
     for source, target, size in flow:
         unspent[source][target] = size
 

@@ -10,7 +10,7 @@ from hypothesis import assume, given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
-from linentrace.llm.sharding import ROW_OVERHEAD, Layout, layout_of_files, read_shards, reshard
+from linentrace.llm.sharding import ROW_OVERHEAD, Layout, _fill, layout_of_files, read_shards, reshard
 from linentrace.llm.transfers import min_cost_flow
 from tests.llm.support import assert_passed_through, corpus, with_clashes
 from tests.support import rows_of
@@ -60,6 +60,15 @@ def test_the_plan_for_many_shards_grows_with_their_number():
     assert sum(move.size for move in flow if move.source != move.target) == (sizes - capacity).clip(min=0).sum()
 
 
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.tuples(st.integers(1, 30), st.integers(0, 3)), min_size=1, max_size=30), st.integers(1, 6))
+def test_every_block_finds_a_shard_even_if_its_routes_are_full(blocks, n_shards):
+    sizes, sources = zip(*sorted(blocks, reverse=True), strict=True)
+    capacities = [sum(sizes) // n_shards + 1] * n_shards
+    targets, _ = _fill(min_cost_flow(np.bincount(sources, sizes), capacities), capacities, sources, sizes)
+    assert np.bincount(targets, sizes).max() < capacities[0] + max(sizes)
+
+
 @pytest.fixture
 def layout_of(spark, tmp_path):
     """Write each table as one shard, in a folder whose name needs escaping."""

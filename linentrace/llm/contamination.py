@@ -53,12 +53,13 @@ def find_leaks(
 
     The columns are ``doc_id``, ``version``, ``item_id``, ``score`` and ``end_word``, the number of the document's
     words up to the end of the copy. ``score`` is the points of the best alignment over those of a perfect copy.
-    An item has leaked if it scores ``threshold`` or the points of ``sure_words`` equal words, but never with
-    less than those of ``min_words``, as shorter matches happen by chance.
+    An item has leaked if it reaches the points of the share ``threshold`` of its own words or of ``sure_words`` of
+    them, but never with less than those of ``min_words``, as shorter matches happen by chance.
 
     N-grams of ``seed_words`` that more than ``max_sharing_items`` items hold are a template, such as an
-    instruction. Their words are left out of every item that has enough others. Items with equal words are
-    reported once, under their smallest id.
+    instruction or a frame with slots; the words outside them are an item's own. Items are aligned whole, but all
+    template words together weigh less than one own word, and a copy may lack them. In an item with fewer than
+    ``min_words`` own words, all count as its own. Items with equal words are reported once, under their smallest id.
     """
     items = _items(benchmark, _word_frequencies(docs), seed_words, max(min_words, seed_words), max_sharing_items)
     n_seeds, longest = items.agg(F.sum(F.size("seeds")), F.max(F.size("item"))).fillna(0).first()
@@ -70,8 +71,8 @@ def find_leaks(
         "doc_id long, version long, start long, passage array<long>, seeds array<long>, places array<int>",
     )
     aligned = _align_pairs(stash(passages, "passages"), seeds, items)
-    needed_words = F.greatest(F.least(F.col("n_words") * threshold, F.lit(sure_words)), F.lit(min_words))
-    best = F.max(F.struct((F.col("points") / (MATCH * F.col("n_words"))).alias("score"), "end_word")).alias("best")
+    needed_words = F.greatest(F.least(F.col("n_own") * threshold, F.lit(sure_words)), F.lit(min_words))
+    best = F.max(F.struct("score", "end_word")).alias("best")
     leaks = aligned.where(F.col("points") >= MATCH * needed_words).groupBy(*DOCUMENT, "item_key").agg(best)
     return leaks.join(items.select("item_key", "item_id"), "item_key").select(*DOCUMENT, "item_id", "best.*")
 
@@ -93,31 +94,47 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, **options: float) -
     return flagged.withColumn("contaminated", F.col("n_items") > 0)
 
 
-def smith_waterman(passages: pa.Array, items: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def smith_waterman(
+    passages: pa.Array, items: pa.Array, weights: pa.Array | None = None
+) -> tuple[np.ndarray, np.ndarray]:
     """For each pair of non-empty word lists, the points of the best local alignment and its end in the passage.
 
+    ``weights``, a positive integer per item word, multiply its points. A word lighter than the heaviest of its item
+    is omitted at no cost, and a word that the passage adds weighs as much as the lighter item word beside it.
+
     All pairs advance together, one item word at a time. Gaps along a row are a running maximum: after adding
     the cost of the gaps from the row's start, the best cell so far is the best one to leave by a gap.
     """
     item_words, item_bounds = flat_lists(items)
+    weight = np.ones(len(item_words), np.int64) if weights is None else flat_lists(weights)[0]
+    heaviest = np.repeat(np.maximum.reduceat(weight, item_bounds[:-1]), np.diff(item_bounds))
+    following = np.roll(weight, -1)
+    following[item_bounds[1:] - 1] = weight[item_bounds[1:] - 1]
+    omitted, added = GAP * weight * (weight == heaviest), GAP * np.minimum(weight, following)
+    rules = np.stack([item_words, MATCH * weight, MISMATCH * weight, omitted, added])
+
     longest_first = np.argsort(-np.diff(item_bounds), kind="stable")
     item_starts, item_lengths = item_bounds[longest_first], np.diff(item_bounds)[longest_first]
     words, bounds = flat_lists(passages.take(longest_first))
     lengths = np.diff(bounds)
-    # The step between pairs is more than any alignment is worth, so that no maximum runs on into the next pair.
-    ramp = np.repeat(np.arange(len(lengths)) * MATCH * item_lengths[0], lengths) - GAP * np.arange(len(words))
+    places = ranges(1, lengths)
+    # The step between pairs is more than any alignment and its gaps, so that no maximum runs on into the next pair.
+    floors = np.repeat(np.arange(len(lengths)) * weight.max() * (MATCH * item_lengths[0] - GAP * places.max()), lengths)
     row, best = np.zeros((2, len(words)), np.int64)
     for step in range(item_lengths[0]):
         active = np.count_nonzero(item_lengths > step)
         width = bounds[active]
+        wanted, match, mismatch, omit, add = np.repeat(rules[:, item_starts[:active] + step], lengths[:active], axis=1)
         diagonal = np.roll(row[:width], 1)
         diagonal[bounds[:active]] = 0
-        equal = words[:width] == np.repeat(item_words[item_starts[:active] + step], lengths[:active])
-        row = np.maximum(diagonal + np.where(equal, MATCH, MISMATCH), row[:width] + GAP).clip(min=0)
-        row = np.maximum.accumulate(row + ramp[:width]) - ramp[:width]
+        row = np.maximum(diagonal + np.where(words[:width] == wanted, match, mismatch), row[:width] + omit).clip(min=0)
+        ramp = floors[:width] - add * places[:width]
+        row = np.maximum.accumulate(row + ramp) - ramp
         np.maximum(best[:width], row, out=best[:width])
-    winners = np.maximum.reduceat(best << 32 | ranges(1, lengths), bounds[:-1])[np.argsort(longest_first)]
-    return winners >> 32, winners & 0xFFFFFFFF
+    points = np.maximum.reduceat(best, bounds[:-1])
+    ends = np.maximum.reduceat(places * (best == np.repeat(points, lengths)), bounds[:-1])
+    as_given = np.argsort(longest_first)
+    return points[as_given], ends[as_given]
 
 
 def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -152,7 +169,7 @@ def _dense(entries: DataFrame, size: int) -> np.ndarray:
 def _items(
     benchmark: DataFrame, frequencies: np.ndarray, seed_words: int, min_words: int, max_sharing: int
 ) -> DataFrame:
-    """Each distinct item of at least ``min_words``: its key and id, its own words as ``item``, and its ``seeds``."""
+    """Each distinct item of at least ``min_words``: key, id, words as ``item``, their ``weights``, and ``seeds``."""
 
     def split(batch: pa.RecordBatch) -> Columns:
         words, bounds = _word_hashes(batch["text"])
@@ -160,21 +177,25 @@ def _items(
         return {"item_id": batch["item_id"], "item": to_lists(words.view(np.int64), bounds), "grams": grams}
 
     def own_words(item: np.ndarray, template: np.ndarray) -> np.ndarray:
-        in_template = np.convolve(np.isin(gram_hashes(item, seed_words), template), np.ones(seed_words, bool))
-        return item[~in_template] if np.count_nonzero(~in_template) >= min_words else item
+        own = ~np.convolve(np.isin(gram_hashes(item, seed_words), template), np.ones(seed_words, bool))
+        return own if np.count_nonzero(own) >= min_words else np.ones_like(own)
 
-    def rarest_grams(item: np.ndarray) -> np.ndarray:
+    def seed_grams(item: np.ndarray, own: np.ndarray) -> np.ndarray:
+        """The rarest n-grams of own words, and all that join own words to a template, as a slot may have no others."""
+        n_own = np.convolve(own, np.ones(seed_words, int), "valid")
         commonness = np.convolve(np.log1p(frequencies[_bucket(item)]), np.ones(seed_words), "valid").round(6)
-        return np.unique(gram_hashes(item, seed_words)[commonness <= np.quantile(commonness, _SEED_SHARE)])
+        chosen, inner = n_own > 0, n_own == seed_words
+        if inner.any():
+            chosen[inner] = commonness[inner] <= np.quantile(commonness[inner], _SEED_SHARE)
+        return np.unique(gram_hashes(item, seed_words)[chosen])
 
     def seed(batch: pa.RecordBatch) -> Columns:
         flats = (flat_lists(batch[name]) for name in ("item", "template"))
-        items = list(map(own_words, *[np.split(hashes.view(np.uint64), bounds[1:-1]) for hashes, bounds in flats]))
-        return {
-            "item_key": batch["item_key"],
-            "item_id": batch["item_id"],
-            "item": [item.view(np.int64) for item in items],
-            "seeds": [rarest_grams(item).view(np.int64) for item in items],
+        items, templates = (np.split(hashes.view(np.uint64), bounds[1:-1]) for hashes, bounds in flats)
+        owned = list(map(own_words, items, templates))
+        return {name: batch[name] for name in ("item_key", "item_id", "item")} | {
+            "weights": [1 + own * np.count_nonzero(~own) for own in owned],
+            "seeds": [grams.view(np.int64) for grams in map(seed_grams, items, owned)],
         }
 
     item = f"item_id {benchmark.schema['item_id'].dataType.simpleString()}, item array<long>"
@@ -186,7 +207,7 @@ def _items(
     common = per_key(grams, ["gram"], F.count("*").alias("n")).where(F.col("n") > max_sharing)
     templates = grams.join(common, "gram").groupBy("item_key").agg(F.collect_list("gram").alias("template"))
     described = distinct.drop("grams").join(templates, "item_key", "left")
-    return stash(map_rows(described, seed, f"item_key long, {item}, seeds array<long>"), "items")
+    return stash(map_rows(described, seed, f"item_key long, {item}, weights array<long>, seeds array<long>"), "items")
 
 
 def _seed_filter(seeds: DataFrame, n_seeds: int) -> np.ndarray:
@@ -222,14 +243,20 @@ def _cut_passages(batch: pa.RecordBatch, cells: np.ndarray, seed_words: int, rea
 
 
 def _align_pairs(passages: DataFrame, seeds: DataFrame, items: DataFrame) -> DataFrame:
-    """Align each passage with each item that it shares a seed with, within two item lengths of these seeds."""
+    """Align each passage with each item that it shares a seed with, within two item lengths of these seeds.
+
+    ``points`` are scaled to a weight of 1 for each of the item's ``n_own`` own words.
+    """
 
     def align(batch: pa.RecordBatch) -> Columns:
-        points, ends = smith_waterman(batch["passage"], batch["item"])
+        points, ends = smith_waterman(batch["passage"], batch["item"], batch["weights"])
+        weights, bounds = flat_lists(batch["weights"])
+        own_weight = np.maximum.reduceat(weights, bounds[:-1])
         found = {
-            "points": points,
+            "points": points / own_weight,
+            "score": points / (MATCH * np.add.reduceat(weights, bounds[:-1])),
             "end_word": batch["start"].to_numpy() + ends,
-            "n_words": batch["item"].value_lengths(),
+            "n_own": np.add.reduceat(weights == np.repeat(own_weight, np.diff(bounds)), bounds[:-1]),
         }
         return {name: batch[name] for name in ("doc_id", "version", "item_key")} | found
 
@@ -237,14 +264,16 @@ def _align_pairs(passages: DataFrame, seeds: DataFrame, items: DataFrame) -> Dat
     hits = passages.select("passage_key", F.inline(F.arrays_zip("seeds", "places")).alias("seed", "place"))
     extent = F.min("place").alias("first"), F.max("place").alias("last")
     pairs = per_key(hits.join(seeds, "seed"), ["passage_key", "item_key"], *extent)
-    pairs = pairs.join(items.select("item_key", "item"), "item_key").join(passages, "passage_key")
+    pairs = pairs.join(items.select("item_key", "item", "weights"), "item_key").join(passages, "passage_key")
     reach = 2 * F.size("item")
     skipped = F.greatest(F.col("first") - reach, F.lit(0))
     nearby = pairs.select(
         *DOCUMENT,
         "item_key",
         "item",
+        "weights",
         (F.col("start") + skipped).alias("start"),
         F.slice("passage", skipped + 1, F.col("last") + reach - skipped).alias("passage"),
     )
-    return map_rows(nearby, align, "doc_id long, version long, item_key long, points long, end_word long, n_words int")
+    schema = "doc_id long, version long, item_key long, points double, score double, end_word long, n_own long"
+    return map_rows(nearby, align, schema)

@@ -12,6 +12,11 @@ from tests.support import rows_of
 
 BENCHMARK = "item_id bigint, text string"
 word_lists = st.lists(st.integers(0, 3), min_size=1, max_size=15)
+# A question frame that is made up for the tests, as are the numbers in its slots and the edits to its copies.
+FRAME = (
+    "A train leaves the station at {} km per hour and travels for {} minutes before it stops for {} minutes "
+    "and then goes on at {} km per hour for another {} minutes so how far does it get"
+)
 
 
 @settings(deadline=None)
@@ -29,6 +34,24 @@ def test_alignment_equals_the_recurrence(pairs):
     assert list(zip(points, ends, strict=True)) == [best(*pair) for pair in pairs]
 
 
+@settings(deadline=None)
+@given(st.lists(st.tuples(word_lists, word_lists, st.integers(1, 20)), min_size=1, max_size=5), st.randoms())
+def test_weighted_alignment_equals_the_recurrence(cases, draw):
+    def best(passage, item, weights):
+        cells = {}
+        for i, (wanted, weight) in enumerate(zip(item, weights, strict=True), 1):
+            for j, word in enumerate(passage, 1):
+                diagonal = cells.get((i - 1, j - 1), 0) + weight * (MATCH if word == wanted else MISMATCH)
+                omitted = cells.get((i - 1, j), 0) + GAP * weight * (weight == max(weights))
+                added = cells.get((i, j - 1), 0) + GAP * min(weights[i - 1 : i + 1])
+                cells[i, j] = max(0, diagonal, omitted, added)
+        return max((points, j) for (_, j), points in cells.items())
+
+    cases = [(passage, item, [draw.choice([1, full]) for _ in item]) for passage, item, full in cases]
+    points, ends = smith_waterman(*map(pa.array, zip(*cases, strict=True)))
+    assert list(zip(points, ends, strict=True)) == [best(*case) for case in cases]
+
+
 def test_exact_edited_and_reordered_copies_are_found_and_nothing_else(spark):
     draw = random.Random(1)
     template = "read the passage below with care and then choose which one of the following answers fits best".split()
@@ -49,6 +72,28 @@ def test_exact_edited_and_reordered_copies_are_found_and_nothing_else(spark):
     assert rows_of(flagged.where("contaminated"), "doc_id", "item_id") == [(number, number) for number in range(60)]
 
 
+def test_copies_of_items_that_fill_the_slots_of_one_frame_are_found(spark):
+    items = [FRAME.format(*range(100 + 5 * number, 105 + 5 * number)) for number in range(30)]
+    reworded = [item.replace("travels", "runs").replace(" km", " whole km").replace("then ", "") for item in items]
+    harmless = [FRAME.format(*range(900, 905)), FRAME.format(100, *range(900, 904)), FRAME.format(*[""] * 5)]
+    docs = corpus(spark, enumerate(f"some words before {text} and after" for text in items + reworded + harmless))
+    leaks = find_leaks(docs, corpus(spark, enumerate(items), BENCHMARK))
+    found = rows_of(leaks, "doc_id", "item_id", "score", "end_word")
+    assert [row[:2] for row in found] == [(number, number % 30) for number in range(60)]
+    assert {row[2:] for row in found[:30]} == {(1.0, 3 + len(FRAME.split()))}
+    assert all(0.9 < score < 1 for _, _, score, _ in found[30:])
+
+
+def test_a_long_template_inside_an_item_neither_hides_nor_makes_a_leak(spark):
+    draw = random.Random(4)
+    templates = [" ".join(made_up_words(draw, 200)) for _ in range(2)]
+    item = "a{0} b{0} c{0} {1} d{0} e{0} f{0}".format
+    items = [item(number, template) for template in templates for number in range(25)]
+    texts = [items[3], items[28], item(3, ""), f"{templates[0]} d3 e3 f3", templates[1]]
+    flagged = flag_contaminated(corpus(spark, enumerate(texts)), corpus(spark, enumerate(items), BENCHMARK))
+    assert rows_of(flagged.where("contaminated"), "doc_id", "item_id") == [(0, 3), (1, 28), (2, 3)]
+
+
 def test_an_item_in_most_documents_still_has_seeds(spark):
     item = " ".join(made_up_words(random.Random(2), 20))
     docs = corpus(spark, [(number, f"{number} {item}") for number in range(500)])

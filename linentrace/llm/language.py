@@ -1,13 +1,14 @@
 """Language identification with one interpolated Kneser-Ney character model per language.
 
-Training counts the character n-grams of all labelled texts in one aggregate. The most frequent ones, a bounded
-number, become sorted hash arrays that every task gets. A text takes the language under which its cross-entropy
-per character is lowest. It is rejected if even that exceeds what held-back texts of the language reached.
+Training counts the character n-grams of all labelled texts in one aggregate, and all orders are estimated from all
+of them. The lower orders and the most frequent n-grams of the highest become sorted hash arrays that every task
+gets. A text takes the language under which its cross-entropy per character is lowest. It is rejected if even that
+exceeds what held-back texts of the language reached.
 """
 
 import unicodedata
 from collections import defaultdict
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -28,6 +29,7 @@ from linentrace.llm.flat import (
     to_binaries,
     translate,
 )
+from linentrace.operators.keyed import per_key
 
 UNDETERMINED = "und"
 
@@ -53,6 +55,8 @@ class _Lookup(NamedTuple):
     values: np.ndarray
 
     def get(self, wanted: np.ndarray, default: float) -> np.ndarray:
+        if not len(self.hashes):
+            return np.full(len(wanted), default)
         at = np.searchsorted(self.hashes[:-1], wanted)
         return np.where(self.hashes[at] == wanted, self.values[at], default)
 
@@ -78,8 +82,9 @@ def fit_language_models(
 ) -> LanguageModels:
     """Models of every language among the rows of ``labelled`` that have a ``lang`` and a ``text`` with words.
 
-    All texts are counted, repeats included. The models keep the ``max_grams`` n-grams with the largest share
-    of their language, which bounds what is collected and sent to every task. The tolerance is set so that
+    All texts are counted, repeats included, and context totals and lower orders come from all their n-grams. Only
+    then is the highest order pruned: the languages share ``max_grams`` evenly, each keeps its most frequent
+    n-grams, and the others pass their mass to the lower orders, which stay whole. The tolerance is set so that
     about the share ``false_rejections`` of held-back texts would be rejected.
     """
     rows = labelled.where(F.col("lang").isNotNull()).select(
@@ -90,15 +95,14 @@ def fit_language_models(
     schema = "lang string, gram binary, n long, n_fit long"
     seen = map_rows(rows, partial(_count_grams, order=order), schema, 4 * MEGABYTE)
     counts = stash(seen.groupBy("lang", "gram").agg(F.sum("n").alias("n"), F.sum("n_fit").alias("n_fit")), "grams")
-    shares = counts.join(counts.groupBy("lang").agg(F.sum("n").alias("total")), "lang")
-    frequent = (
-        shares.where(F.col("n") / F.col("total") >= 0.01 / max_grams)
-        .orderBy((F.col("n") / F.col("total")).desc(), "lang", "gram")
-        .limit(max_grams)
-        .toArrow()
-    )
-    usual_bits, tolerance = _calibrate(rows.where("held_back"), _estimate(frequent, "n_fit", order), false_rejections)
-    return _estimate(frequent, "n", order)._replace(usual_bits=usual_bits, tolerance=tolerance)
+    in_context = counts.withColumn("context", F.substring("gram", 1, 4 * (order - 1)))
+    totals = per_key(in_context, ["lang", "context"], *[F.sum(n).alias(f"total_{n}") for n in ("n", "n_fit")])
+    highest = _most_frequent(in_context, max_grams).join(totals, ["lang", "context"]).drop("context").toArrow()
+    endings = counts.groupBy("lang", F.substring("gram", 5, 4 * (order - 1)).alias("gram"))
+    continued = endings.agg(*[F.count_if(F.col(n) > 0).alias(n) for n in ("n", "n_fit")]).toArrow()
+    estimate = partial(_estimate, highest, continued, order=order)
+    usual_bits, tolerance = _calibrate(rows.where("held_back"), estimate("n_fit"), false_rejections)
+    return estimate("n")._replace(usual_bits=usual_bits, tolerance=tolerance)
 
 
 def identify_language(docs: DataFrame, models: LanguageModels) -> DataFrame:
@@ -114,6 +118,18 @@ def identify_language(docs: DataFrame, models: LanguageModels) -> DataFrame:
     return with_fields(docs, map_column(docs, F.make_valid_utf8("text"), kernel, fields, 2 * MEGABYTE))
 
 
+def _most_frequent(counts: DataFrame, max_grams: int) -> DataFrame:
+    """Each language's most frequent n-grams, up to an even part of ``max_grams`` and what smaller ones leave over."""
+    sizes = sorted((size, lang) for lang, size in counts.groupBy("lang").count().collect())
+    pruned = {}
+    for served, (size, lang) in enumerate(sizes):
+        quota = min(size, max_grams // (len(sizes) - served))
+        max_grams -= quota
+        if quota < size:
+            pruned[lang] = counts.where(F.col("lang") == lang).orderBy(F.desc("n"), "gram").limit(quota)
+    return reduce(DataFrame.unionByName, pruned.values(), counts.where(~F.col("lang").isin(list(pruned))))
+
+
 def _calibrate(held_back: DataFrame, models: LanguageModels, false_rejections: float) -> tuple[dict[str, float], float]:
     """The usual bits of each language and the tolerance, from texts that ``models`` has not seen."""
 
@@ -188,31 +204,43 @@ def _row_hashes(grams: np.ndarray) -> np.ndarray:
     return hashes
 
 
-def _estimate(counts: pa.Table, column: str, order: int) -> LanguageModels:
-    """Uncalibrated models from the n-gram counts in ``column``."""
-    counts = counts.filter(pc.field(column) > 0)
+def _estimate(highest: pa.Table, continued: pa.Table, column: str, order: int) -> LanguageModels:
+    """Uncalibrated models from ``column`` of the ``highest`` order's counts and of the continuation counts below."""
+
+    def of_language(counts: pa.Table, lang: str, length: int, *columns: str) -> list[np.ndarray]:
+        own = counts.filter((pc.field("lang") == lang) & (pc.field(column) > 0))
+        grams = flat_bytes(own["gram"].combine_chunks())[0].view(np.uint32).reshape(len(own), length)
+        return [grams, *(own[name].to_numpy() for name in columns)]
+
     orders = {}
-    for lang in sorted(counts["lang"].unique().to_pylist()):
-        own = counts.filter(pc.field("lang") == lang)
-        grams = flat_bytes(own["gram"].combine_chunks())[0].view(np.uint32).reshape(-1, order)
-        orders[lang] = _kneser_ney(grams, own[column].to_numpy())
+    for lang in sorted(continued.filter(pc.field(column) > 0)["lang"].unique().to_pylist()):
+        lower = _kneser_ney(*of_language(continued, lang, order - 1, column))
+        orders[lang] = [*lower, _discounted(*of_language(highest, lang, order, column, f"total_{column}"))]
     return LanguageModels(order, orders, {}, np.inf)
 
 
 def _kneser_ney(grams: np.ndarray, counts: np.ndarray) -> list[_Order]:
-    """All orders of one model. Below the highest, an n-gram counts the distinct symbols seen before it."""
+    """The orders up to that of ``grams``. Below it, an n-gram counts the distinct symbols seen before it."""
     orders = []
     while grams.shape[1]:
-        contexts, context, followers = np.unique(_row_hashes(grams[:, :-1]), return_inverse=True, return_counts=True)
-        totals = np.bincount(context, counts)
-        hashes, by_hash = np.unique(_row_hashes(grams), return_index=True)
-        discounted = _Lookup(hashes, ((counts - _DISCOUNT) / totals[context])[by_hash])
-        orders.insert(0, _Order(discounted, _Lookup(contexts, _DISCOUNT * followers / totals)))
+        orders.insert(0, _discounted(grams, counts))
         _, example, counts = np.unique(_row_hashes(grams[:, 1:]), return_index=True, return_counts=True)
         grams = grams[example, 1:]
     return orders
 
 
+def _discounted(grams: np.ndarray, counts: np.ndarray, context_totals: np.ndarray | None = None) -> _Order:
+    """One order. If it is pruned, each n-gram brings its context's total, and what is missing joins the reserve."""
+    contexts, example, context, followers = np.unique(
+        _row_hashes(grams[:, :-1]), return_index=True, return_inverse=True, return_counts=True
+    )
+    kept = np.bincount(context, counts)
+    totals = kept if context_totals is None else context_totals[example]
+    hashes, by_hash = np.unique(_row_hashes(grams), return_index=True)
+    discounted = _Lookup(hashes, ((counts - _DISCOUNT) / totals[context])[by_hash])
+    return _Order(discounted, _Lookup(contexts, (totals - kept + _DISCOUNT * followers) / totals))
+
+
 def _identify(texts: pa.Array, models: LanguageModels) -> pa.Array:
     grams = _grams_of(texts, models.order)
     last = grams.distinct[:, -1]

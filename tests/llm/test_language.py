@@ -47,6 +47,42 @@ def test_cross_entropy_equals_the_formula(spark):
         )
 
 
+@pytest.mark.parametrize("order", [1, 3])
+def test_pruned_grams_pass_their_mass_to_whole_lower_orders(spark, order):
+    def grams(text):
+        symbols = "^" * (order - 1) + f"{text} "
+        return [symbols[at : at + order] for at in range(len(text) + 1)]
+
+    def probability(gram, counts, kept):
+        if not gram:
+            return 1 / 65536
+        continued = Counter(seen[1:] for seen in counts)
+        total = sum(n for seen, n in counts.items() if seen[:-1] == gram[:-1])
+        shares = {seen: (counts[seen] - 0.75) / total for seen in kept if seen[:-1] == gram[:-1]}
+        return shares.get(gram, 0) + (1 - sum(shares.values())) * probability(gram[1:], continued, continued)
+
+    training, asked = ["the cat the hat", "that is that", "at a chat", "a zebra"], ["the chat", "a zebra", "this"]
+    counts = Counter(gram for text in training for gram in grams(text))
+    kept = [gram for gram, n in counts.items() if n > 2]
+    labelled = corpus(spark, [(0, text, "en") for text in training], LABELLED)
+    models = fit_language_models(labelled, order=order, max_grams=len(kept))
+    for text, bits in rows_of(identify_language(corpus(spark, enumerate(asked)), models), "text", "bits_per_char"):
+        assert bits == pytest.approx(
+            -sum(math.log2(probability(gram, counts, kept)) for gram in grams(text)) / len(grams(text))
+        )
+
+
+@pytest.mark.parametrize(("max_grams", "sizes"), [(1, [0, 1]), (6, [3, 3]), (100, [6, 94])])
+def test_a_language_with_a_large_alphabet_is_not_crowded_out(spark, max_grams, sizes):
+    draw = random.Random(4)
+    signs = " ".join(map(chr, range(0x4E00, 0x4F00)))
+    rows = [(0, "ab " * 5, "narrow"), *[(0, text_in(draw, signs), "wide") for _ in range(30)]]
+    models = fit_language_models(corpus(spark, rows, LABELLED), max_grams=max_grams)
+    result = identify_language(corpus(spark, enumerate(["ab ab", text_in(draw, signs)])), models)
+    assert rows_of(result, "doc_id", "lang_pred", "rejected") == [(0, "narrow", False), (1, "wide", False)]
+    assert [len(orders[-1].grams.hashes) for orders in models.orders.values()] == sizes
+
+
 def test_new_texts_are_identified_and_unknown_languages_rejected(spark, models):
     draw = random.Random(2)
     known = [(0, text_in(draw, SYLLABLES[lang], draw.randint(8, 200)), lang) for lang in [*SYLLABLES] * 50]

@@ -5,6 +5,7 @@ import random
 import sys
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -81,3 +82,16 @@ def test_texts_are_encoded_once_and_not_shuffled(spark, vocabulary):
 def test_other_kinds_of_tokenizer_are_refused():
     with pytest.raises(ValueError, match="byte-level"):
         bpe.read_vocabulary(Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
+def test_few_pairs_need_a_binary_search(vocabulary, library, monkeypatch):
+    words, searched, search = made_up_words(random.Random(2), 2000), [], np.searchsorted
+
+    def record(keys, wanted):
+        searched.append(len(wanted))
+        return search(keys, wanted)
+
+    monkeypatch.setattr(np, "searchsorted", record)
+    ids = bpe._merge_rounds(pa.array(words), vocabulary).to_pylist()
+    assert ids == [library.encode(word, add_special_tokens=False).ids for word in words]
+    assert sum(searched) < sum(map(len, words)) / 2

@@ -1,10 +1,11 @@
 """The removal of similar lines, against brute force."""
 
 import random
+from fractions import Fraction
 
 import pytest
 
-from linentrace.llm import documents
+from linentrace.llm import documents, lines
 from linentrace.llm.lines import remove_similar_lines
 from tests.llm.brute_force import kept_lines
 from tests.llm.support import assert_passed_through, corpus, edited, made_up_words, with_clashes
@@ -84,3 +85,25 @@ def test_a_template_is_not_expanded_into_its_pairs_and_no_python_runs(spark, sta
 
 def test_an_empty_table_stays_empty(spark):
     assert remove_similar_lines(corpus(spark, []), rarity_bits=8).collect() == []
+
+
+def test_lines_of_unlike_sizes_do_not_meet_under_a_common_token(spark):
+    common_token = "array(9000L << 32) AS prefix"
+    sketches = spark.range(1, 201).selectExpr("int(id * id) AS size", "false AS settled", common_token)
+    probing, indexed = lines._prefix_entries(sketches, Fraction(4, 5), wave=0)
+    met = set(rows_of(probing.join(indexed, "key"), "x.size", "y.size"))
+    sizes = [root * root for root in range(1, 201)]
+    assert met >= {(x, y) for x in sizes for y in sizes if 4 * x <= 5 * y <= 5 * x}
+    assert len(met) < len(sizes) ** 2 / 5
+
+
+def test_no_link_is_lost_between_bands_of_sizes(spark):
+    draw, pool = random.Random(3), []
+    for family, size in enumerate([*range(1, 60)] * 2):
+        words = [f"f{family}w{number}" for number in range(2 * size + 1)]
+        longer = size * 5 // 4
+        pool += [words[:length] for length in (size, longer, longer + 1, longer + 2, longer * 5 // 4)]
+        pool += [draw.sample(words[-length:], length) for length in (size, longer)]
+    rows = list(enumerate(map(" ".join, draw.sample(pool, len(pool)))))
+    result = remove_similar_lines(corpus(spark, rows), rarity_bits=1)
+    assert dict(rows_of(result, "doc_id", "text")) == kept_lines(rows, "0.8")

@@ -125,7 +125,10 @@ def _nights(sightings: DataFrame, last_day: date) -> DataFrame:
 
 
 def tags_on_hand(sightings: DataFrame, first_day: date, last_day: date) -> DataFrame:
-    """For every location and day of the period: its tags at the day's end, and how many came and went."""
+    """For every location and day of the period: its tags at the day's end, and how many came and went.
+
+    Only days with a change are aggregated and sorted. The quiet ones are added last, so no task holds them.
+    """
     by_day = Window.partitionBy("rfid_id").orderBy("day")
     moved = (
         _nights(sightings, last_day)
@@ -133,23 +136,24 @@ def tags_on_hand(sightings: DataFrame, first_day: date, last_day: date) -> DataF
         .where(~F.equal_null("listing_id", "came_from"))
     )
     # Everything before the period is booked on its eve, which gives the opening stock.
-    stock_day = F.greatest("day", F.date_sub(F.lit(first_day), 1)).alias("stock_day")
-    ends = moved.select(stock_day, F.col("listing_id").alias("arrived"), F.col("came_from").alias("departed"))
-    changes = ends.unpivot("stock_day", ["arrived", "departed"], "change", "listing_id").dropna()
-    calendar = (
-        sightings.select("listing_id")
-        .distinct()
-        .withColumn("stock_day", F.explode(F.sequence(F.lit(first_day), F.lit(last_day))))
-    )
+    eve = F.date_sub(F.lit(first_day), 1)
+    day = F.greatest("day", eve).alias("day")
+    ends = moved.select(day, F.col("listing_id").alias("arrived"), F.col("came_from").alias("departed"))
+    kinds = ["arrived", "departed"]
+    changes = ends.unpivot("day", kinds, "change", "listing_id").dropna()
+    openings = sightings.select("listing_id", eve.alias("day"))
     days = (
-        changes.unionByName(calendar, allowMissingColumns=True)
-        .groupBy("listing_id", "stock_day")
-        .agg(*[F.count_if(F.col("change") == change).alias(change) for change in ("arrived", "departed")])
+        changes.unionByName(openings, allowMissingColumns=True)
+        .groupBy("listing_id", "day")
+        .agg(*[F.count_if(F.col("change") == kind).alias(kind) for kind in kinds])
     )
-    so_far = Window.partitionBy("listing_id").orderBy("stock_day")
+    so_far = Window.partitionBy("listing_id").orderBy("day")
     on_hand = F.sum(F.col("arrived") - F.col("departed")).over(so_far)
-    stock = days.select("listing_id", "stock_day", on_hand.alias("on_hand"), "arrived", "departed")
-    return stock.where(F.col("stock_day") >= F.lit(first_day))
+    unchanged_until = F.coalesce(F.date_sub(F.lead("day").over(so_far), 1), F.lit(last_day))
+    stock = days.withColumns({"on_hand": on_hand, "until": unchanged_until})
+    daily = stock.withColumn("stock_day", F.explode(F.sequence("day", "until")))
+    counts = [F.when(F.col("stock_day") == F.col("day"), F.col(kind)).otherwise(0).alias(kind) for kind in kinds]
+    return daily.where(F.col("stock_day") >= F.lit(first_day)).select("listing_id", "stock_day", "on_hand", *counts)
 
 
 def project_positions(sightings: DataFrame, today: date, days: int = 14) -> DataFrame:

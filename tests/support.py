@@ -151,6 +151,11 @@ def work_done(spark: SparkSession) -> Iterator[Counter]:
         context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker = context.statusTracker()
-    for number in {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}:
+    numbers = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    # In a long session Spark forgets skipped stages at once. They did no work, and all others must still be known.
+    known = [info for info in map(tracker.getStageInfo, numbers) if info]
+    jobs = map(context._jsc.sc().statusStore().job, tracker.getJobIdsForGroup(group))
+    assert sum(info.numCompletedTasks for info in known) >= sum(job.numCompletedTasks() for job in jobs)
+    for number in (info.stageId for info in known):
         stage = context._jsc.sc().statusStore().lastStageAttempt(number)
         work.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords(), written=stage.outputRecords())

@@ -9,7 +9,7 @@ from linentrace.llm import documents, lines
 from linentrace.llm.lines import remove_similar_lines
 from tests.llm.brute_force import kept_lines
 from tests.llm.support import assert_passed_through, corpus, edited, made_up_words, with_clashes
-from tests.support import physical_plan, rows_of
+from tests.support import physical_plan, rows_of, work_done
 
 
 @pytest.fixture
@@ -107,3 +107,12 @@ def test_no_link_is_lost_between_bands_of_sizes(spark):
     rows = list(enumerate(map(" ".join, draw.sample(pool, len(pool)))))
     result = remove_similar_lines(corpus(spark, rows), rarity_bits=1)
     assert dict(rows_of(result, "doc_id", "text")) == kept_lines(rows, "0.8")
+
+
+def test_leads_that_few_lines_have_are_shuffled_only_to_be_counted(spark):
+    leads = "array(id, -id, if(id <= 10, 0, id + 5000)) AS leads"
+    distinct = spark.range(1, 1001).selectExpr("named_struct('doc_id', id, 'line_no', 0) AS first", leads)
+    with work_done(spark) as work:
+        pairs = rows_of(lines._leader_pairs(distinct), "later.doc_id", "earlier.doc_id")
+    assert sorted(pairs) == [(later, 1) for later in range(2, 11)]
+    assert work["shuffled"] < 4000

@@ -116,3 +116,30 @@ def test_leads_that_few_lines_have_are_shuffled_only_to_be_counted(spark):
         pairs = rows_of(lines._leader_pairs(distinct), "later.doc_id", "earlier.doc_id")
     assert sorted(pairs) == [(later, 1) for later in range(2, 11)]
     assert work["shuffled"] < 4000
+
+
+def test_lines_that_only_begin_alike_are_not_compared_word_by_word(spark, monkeypatch):
+    compared, verify = [], lines._verify
+
+    def record(pairs, *others):
+        compared.extend(rows_of(pairs, "later.doc_id", "earlier.doc_id"))
+        return verify(pairs, *others)
+
+    monkeypatch.setattr(lines, "_verify", record)
+    rows = [(number, "once upon a time " + " ".join(f"d{number}w{at}" for at in range(20))) for number in range(200)]
+    rows.append((200, f"{rows[0][1]} again"))
+    result = remove_similar_lines(corpus(spark, rows), rarity_bits=8)
+    assert rows_of(result.where("n_removed > 0"), "doc_id") == [(200,)]
+    assert compared == [(200, 0)]
+    assert spark.conf.get("spark.sql.parquet.writeLegacyFormat") == "false"
+
+
+def test_bitmaps_hold_the_parities_of_all_tokens_of_short_and_long_lines(spark):
+    rows = [(size, " ".join(f"w{at}" for at in range(size))) for size in range(200)]
+    found = lines._tokenize(documents.comparable(corpus(spark, rows))).collect()
+    assert sorted((line.doc_id, line.size, len(line.tokens)) for line in found) == [(size,) * 3 for size in range(200)]
+    for line in found:
+        bitmaps = [0, 0]
+        for token in line.tokens:
+            bitmaps[token >= 0] ^= 1 << token % 64
+        assert [line.low_bits % 2**64, line.high_bits % 2**64] == bitmaps

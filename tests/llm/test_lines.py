@@ -143,3 +143,43 @@ def test_bitmaps_hold_the_parities_of_all_tokens_of_short_and_long_lines(spark):
         for token in line.tokens:
             bitmaps[token >= 0] ^= 1 << token % 64
         assert [line.low_bits % 2**64, line.high_bits % 2**64] == bitmaps
+
+
+def test_long_lines_that_share_few_words_are_not_compared_word_by_word(spark, monkeypatch):
+    compared, verify = [], lines._verify
+
+    def record(pairs, *others):
+        compared.extend(rows_of(pairs, "later.doc_id", "earlier.doc_id"))
+        return verify(pairs, *others)
+
+    monkeypatch.setattr(lines, "_verify", record)
+    # Any two of these lines have exactly one word in common.
+    rows = [(one, " ".join(f"{min(one, two)}-{max(one, two)}" for two in range(400))) for one in range(400)]
+    rows.append((400, f"{rows[0][1]} again"))
+    result = remove_similar_lines(corpus(spark, rows), rarity_bits=8)
+    assert rows_of(result.where("n_removed > 0"), "doc_id") == [(400,)]
+    assert compared == [(400, 0)]
+
+
+def test_no_link_is_lost_between_long_lines_at_the_threshold(spark):
+    pool = []
+    for shared in (127, 128, 144, 159, 160, 161, 256, 288, 319, 320, 480):
+        for spare in (shared // 4, shared // 4 + 1):
+            for own in (0, 1, spare // 2, spare):
+                words = [f"f{len(pool)}w{number}" for number in range(shared + spare)]
+                pool += [words[: own + shared], words[own:]]
+    rows = list(enumerate(map(" ".join, pool)))
+    result = dict(rows_of(remove_similar_lines(corpus(spark, rows)), "doc_id", "text"))
+    assert result == kept_lines(rows, "0.8")
+    assert sum(not text for text in result.values()) == len(rows) // 4
+
+
+@pytest.mark.parametrize("max_broadcast", [0, 1000])
+def test_leaders_settle_a_template_with_values_at_both_ends(spark, stashed, monkeypatch, max_broadcast):
+    monkeypatch.setattr(lines, "_MAX_BROADCAST_PLACES", max_broadcast)
+    frame = " ".join(f"w{at}" for at in range(40))
+    rows = [(number, f"a{number} b{number} {frame} c{number} d{number}") for number in range(500)]
+    rows += [(-(2**63), "twice\ntwice"), (2**63 - 1, "twice")]
+    result = remove_similar_lines(corpus(spark, rows), rarity_bits=8)
+    assert dict(rows_of(result.where("text != ''"), "doc_id", "text")) == {-(2**63): "twice", 0: rows[0][1]}
+    assert max(size for _, size in stashed) <= 4 * 500
